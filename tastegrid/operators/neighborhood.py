@@ -35,6 +35,11 @@ def as_anchors(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("user_id", "anchor_id")
 
 
+def cohorts_for(n_anchors: int) -> int:
+    """How many cohorts that many anchors fill; at least one."""
+    return n_anchors // COHORT_SIZE + 1
+
+
 def neighborhoods(users: DataFrame, places: DataFrame, radius: Radius) -> DataFrame:
     """The table that operators call `near`: one row per `anchor_id` and nearby `restaurant_id`.
 

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.batches import ship_with_tasks, to_lists, to_matrix
-from tastegrid.operators.skew import split, spread
+from tastegrid.operators.skew import count_slices, split, spread
 
-# An id is hot once it has more examples than this; see `count_slices`.
+# An id is hot once it has more examples than this.
 SLICE_EXAMPLES = 10_000
 
 
@@ -94,6 +94,12 @@ def _solve_all(base_penalty: float, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"id": rows.id[starts], "n": n, "solution": to_lists(solutions)})
 
 
+def hot_ids(rows: DataFrame, *keys: str) -> list[Column]:
+    """For each of `keys`, the `slices` for `ridge_by_id` when `rows` are fitted by that column."""
+    ids = (rows.select(F.col(key).alias("id")) for key in keys)
+    return count_slices(["id"], *ids, slice_rows=SLICE_EXAMPLES)
+
+
 def ridge_by_id(
     examples: DataFrame, slices: Column | None = None, base_penalty: float = 0.0
 ) -> DataFrame:
@@ -102,7 +108,7 @@ def ridge_by_id(
         Σ (y - x · solution)²  +  (base_penalty + Σ penalty) |solution|²
 
     `examples` has the columns `id`, `x`, `y` and `penalty`, and further integer columns that tell
-    an id's rows apart. `slices` marks hot ids, as `count_slices` gives it. Their examples are first
+    an id's rows apart. `slices` is from `hot_ids`. The examples of a hot id are first
     compressed slice by slice in separate tasks, which changes no solution.
     """
     examples = examples.withColumn("n", F.lit(1).cast("bigint"))

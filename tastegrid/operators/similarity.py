@@ -7,7 +7,6 @@ products are summed over shared items, and divided by each rater's norm over all
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +15,9 @@ from pyspark.sql import functions as F
 from tastegrid.functions.geo import Radius
 from tastegrid.functions.numeric import clip, is_finite, to_percent, total
 from tastegrid.operators.neighborhood import (
-    COHORT_SIZE,
     as_anchors,
     by_anchor_and_rater,
+    cohorts_for,
     own_ratings,
     send_to_cohorts,
 )
@@ -95,7 +94,7 @@ def similarity_matrix(ratings: DataFrame) -> DataFrame:
         drop_constant_raters(ratings).select("user_id", *MENU, unit_deviation().alias("weight"))
     )
     users, found = materialize_measured(weights.select("user_id").distinct(), n=F.count("*"))
-    n_cohorts = F.lit(max(math.ceil(found["n"] / COHORT_SIZE), 1))
+    n_cohorts = F.lit(cohorts_for(found["n"]))
     cohort = F.pmod(F.xxhash64("anchor_id"), n_cohorts).cast("int")
 
     anchors = as_anchors(weights).withColumn("cohort", cohort)

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.numeric import rmse, snap_to_zero
 from tastegrid.operators.factor_model import RATING_SCALE, FactorModel
 from tastegrid.operators.ordering import dense_index
-from tastegrid.operators.ridge import SLICE_EXAMPLES, ridge_by_id
-from tastegrid.operators.skew import count_slices
+from tastegrid.operators.ridge import hot_ids, ridge_by_id
 from tastegrid.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -70,11 +69,6 @@ def rating_triples(ratings: DataFrame, item: str) -> DataFrame:
     return indexed.join(dense_index(ratings, item, "item_index"), item)
 
 
-def _hot_ids(ratings: DataFrame, *keys: str) -> list[Column]:
-    ids = (ratings.select(F.col(key).alias("id")) for key in keys)
-    return count_slices(["id"], *ids, slice_rows=SLICE_EXAMPLES)
-
-
 def _features(factors: str | Column) -> Column:
     return F.concat(F.array(F.lit(_BIAS_FEATURE).cast("float")), factors).alias("x")
 
@@ -96,7 +90,7 @@ def alternate(
     Ratings that share no ids do not affect each other. So with the mean and the regularization
     given as columns, one call trains any number of separate models.
     """
-    slices = dict(zip(("user_id", item), _hot_ids(ratings, "user_id", item)))
+    slices = dict(zip(("user_id", item), hot_ids(ratings, "user_id", item)))
 
     def refit(key: str, fixed: DataFrame, fixed_key: str) -> DataFrame:
         known = fixed.select(fixed_key, "bias", _features("factors"))
@@ -180,7 +174,7 @@ def fold_in_users(model: FactorModel, ratings: DataFrame, regularization: float)
         F.lit(float(regularization)).alias("penalty"),
     )
     solution = F.transform("solution", snap_to_zero)
-    return ridge_by_id(examples, *_hot_ids(unknown, "user_id")).select(
+    return ridge_by_id(examples, *hot_ids(unknown, "user_id")).select(
         F.col("id").alias("user_id"),
         F.col("n").alias("n_ratings"),
         F.get(solution, 0).alias("bias"),
@@ -196,7 +190,7 @@ def nudge(model: FactorModel, ratings: DataFrame, inertia: float) -> FactorModel
     ratings an id has. Unknown ids start from zero.
     """
     zeros = F.array_repeat(F.lit(0.0).cast("float"), model.rank)
-    slices = dict(zip(("user", "item"), _hot_ids(ratings, "user_id", model.item)))
+    slices = dict(zip(("user", "item"), hot_ids(ratings, "user_id", model.item)))
 
     def moved(current: FactorModel, side: str, other: str) -> DataFrame:
         keys = {"user": "user_id", "item": model.item}

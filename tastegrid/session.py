@@ -6,8 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these settings; they keep large runs balanced and within memory.
-SETTINGS = {
+# Results depend on none of these settings. The first group can only be set when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates a few hundred classes, and iterative jobs come back to the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+DEFAULT_SETTINGS = {
     # Split a skewed join even where the next step would have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams hold one state row per rating, which must not have to fit on the heap.
@@ -21,12 +28,12 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Values from `settings` or `spark-submit` win over `SETTINGS`."""
-    builder = SparkSession.builder.appName("tastegrid").config("spark.ui.enabled", "false")
+    """Start or join a session. `DEFAULT_SETTINGS` apply only where nobody has set another value."""
+    builder = SparkSession.builder.appName("tastegrid")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for name, value in SETTINGS.items():
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
