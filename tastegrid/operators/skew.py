@@ -25,6 +25,9 @@ SLICE_ROWS = 2_000
 # Only the heaviest keys are split. Any other holds less than 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
 
+# Slices are hashed to partitions, so it takes several per partition to fill them evenly.
+_MAX_SLICES_PER_PARTITION = 4
+
 
 def count_slices(
     keys: Sequence[str],
@@ -37,7 +40,7 @@ def count_slices(
     Runs one job that counts rows per key, and collects at most `max_hot_keys` counts per table.
     """
     slice_rows = slice_rows or SLICE_ROWS
-    most_slices = shuffle_partitions(tables[0].sparkSession)
+    most_slices = _MAX_SLICES_PER_PARTITION * shuffle_partitions(tables[0].sparkSession)
     key = F.xxhash64(*keys)
     heaviest = [
         table.groupBy(key.alias("key"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
@@ -163,29 +163,44 @@ def finite_or_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.when(is_finite(name), F.col(name)) for name in floats})
 
 
-def load_if_absent(rows: DataFrame, database: Database, table: str, columns: str) -> None:
-    """Create `table` with the column definitions `columns` and fill it, unless it exists.
+@contextmanager
+def _staged(
+    rows: DataFrame, database: Database, connection: Connection, table: str
+) -> Iterator[str]:
+    """The name of a new table beside `table` that holds `rows` for the length of the block.
+
+    A task that has committed and is then lost runs again, so some rows may be in it twice.
+    """
+    staging = f"{table}_stage_{uuid.uuid4().hex[:12]}"
+    try:
+        insert_rows(finite_or_null(rows), database, staging)
+        yield staging
+    finally:
+        if connection.has_table(staging):
+            connection.execute(f"DROP TABLE {staging}")
+
+
+def load_if_absent(rows: DataFrame, database: Database, table: str, keys: Sequence[str]) -> None:
+    """Create `table` with the primary key `keys` and fill it with `rows`, unless it exists.
 
     It is filled under another name, so a load that stopped halfway never passes for the table.
     """
-    _check_names(table)
-    draft = f"{table}_load_{uuid.uuid4().hex[:12]}"
-    with connect(rows.sparkSession, database) as connection:
+    _check_names(table, *keys)
+    with connect(rows.sparkSession, database) as connection, ExitStack() as stages:
         if connection.has_table(table):
             return
-        connection.execute(f"CREATE TABLE {draft} ({columns})")
-        try:
-            insert_rows(finite_or_null(rows), database, draft)
-            # A task that committed and was then lost runs again, and inserts its rows twice.
-            if connection.first_value(f"SELECT COUNT(*) FROM {draft}") != rows.count():
-                raise DatabaseError(f"Rows were inserted twice while loading {table}; run it again")
-        except Exception:
-            connection.execute(f"DROP TABLE {draft}")
-            raise
+        draft = stages.enter_context(_staged(rows, database, connection, table))
+        if connection.first_value(f"SELECT COUNT(*) FROM {draft}") > rows.count():
+            with_copies = draft
+            draft = stages.enter_context(_staged(rows.limit(0), database, connection, table))
+            connection.execute(f"INSERT INTO {draft} SELECT DISTINCT * FROM {with_copies}")
+        rename = f"ALTER TABLE {draft} RENAME TO {table}"
         if database.dialect == "derby":
-            connection.execute(f"RENAME TABLE {draft} TO {table}")
-        else:
-            connection.execute(f"ALTER TABLE {draft} RENAME TO {table}")
+            rename = f"RENAME TABLE {draft} TO {table}"
+            for key in keys:
+                connection.execute(f"ALTER TABLE {draft} ALTER COLUMN {key} SET NOT NULL")
+        connection.execute(f"ALTER TABLE {draft} ADD PRIMARY KEY ({', '.join(keys)})")
+        connection.execute(rename)
 
 
 def upsert_statement(
@@ -244,28 +259,23 @@ def write_upsert(
     _check_names(table, update, *keys, *rows.columns)
     if slice_rows < 1:
         raise ValueError("A slice must hold at least one row")
-    suffix = uuid.uuid4().hex[:12]
-    staging = f"{table}_stage_{suffix}"
     sliced = (
-        finite_or_null(rows)
-        .repartition(database.connections, *keys)
+        rows.repartition(database.connections, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("slice_no", run_number(slice_rows))
     )
-    insert_rows(sliced.limit(0), database, staging)
-    with connect(rows.sparkSession, database) as connection:
-        try:
-            insert_rows(sliced, database, staging)
-            connection.execute(f"CREATE INDEX slices_{suffix} ON {staging} (slice_no)")
-            following = f"SELECT MIN(slice_no) FROM {staging} WHERE slice_no > "
-            slice_no, n_slices = -1, 0
-            while (slice_no := connection.first_value(f"{following}{slice_no}")) is not None:
-                connection.execute(
-                    upsert_statement(
-                        database.dialect, table, staging, rows.columns, keys, update, slice_no
-                    )
+    with (
+        connect(rows.sparkSession, database) as connection,
+        _staged(sliced, database, connection, table) as staging,
+    ):
+        connection.execute(f"CREATE INDEX slices_{uuid.uuid4().hex[:12]} ON {staging} (slice_no)")
+        following = f"SELECT MIN(slice_no) FROM {staging} WHERE slice_no > "
+        slice_no, n_slices = -1, 0
+        while (slice_no := connection.first_value(f"{following}{slice_no}")) is not None:
+            connection.execute(
+                upsert_statement(
+                    database.dialect, table, staging, rows.columns, keys, update, slice_no
                 )
-                n_slices += 1
-            return n_slices
-        finally:
-            connection.execute(f"DROP TABLE {staging}")
+            )
+            n_slices += 1
+    return n_slices
