@@ -1,14 +1,20 @@
-"""Positions, great-circle distances and the two rules for "nearby"."""
+"""Positions, great-circle distances and the two rules for "nearby".
+
+The longer formulas are SQL text, which reaches Spark in one call instead of one per operator.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tastegrid.functions.numeric import sql_double
+
 # The spheres behind the two distance rules. They differ by 0.11%, or 3.4 m at 3 km.
 EARTH_RADIUS_M = 6_378_168.0
 EARTH_RADIUS_KM = 6_371.0
@@ -19,36 +25,50 @@ DEFAULT_RADIUS_KM = 3.0
 
 
 class Point(NamedTuple):
-    """A latitude and a longitude in degrees, as column expressions."""
+    """A latitude and a longitude in degrees, each a column name or a constant in SQL."""
 
-    lat: Column
-    lng: Column
+    lat: str
+    lng: str
 
     @classmethod
     def of(cls, prefix: str = "") -> Point:
         """The position in the columns `<prefix>lat` and `<prefix>lng`."""
-        return cls(F.col(f"{prefix}lat"), F.col(f"{prefix}lng"))
+        return cls(f"{prefix}lat", f"{prefix}lng")
 
     @classmethod
     def at(cls, lat: float, lng: float) -> Point:
         """A fixed position."""
-        return cls(F.lit(float(lat)), F.lit(float(lng)))
+        return cls(sql_double(lat), sql_double(lng))
 
     def is_valid(self) -> Column:
         """False if a coordinate is null, NaN or out of range. Filters on it reach the scan."""
-        filled = self.lat.isNotNull() & self.lng.isNotNull()
-        return filled & self.lat.between(-90.0, 90.0) & self.lng.between(-180.0, 180.0)
+        return F.expr(
+            " AND ".join(
+                f"{degrees} IS NOT NULL AND {degrees} >= -{limit} AND {degrees} <= {limit}"
+                for degrees, limit in ((self.lat, 90), (self.lng, 180))
+            )
+        )
 
+    def unit_vector(self) -> list[str]:
+        """The three coordinates on the unit sphere, in SQL."""
+        lat, lng = f"radians({self.lat})", f"radians({self.lng})"
+        return [f"cos({lat}) * cos({lng})", f"cos({lat}) * sin({lng})", f"sin({lat})"]
 
-def central_angle(a: Point, b: Point) -> Column:
-    """The angle between two positions in radians, or null unless both are valid.
 
-    The haversine form is accurate at short range and exactly 0 for equal positions.
-    """
-    along = F.sin(F.radians(b.lat - a.lat) / 2) ** 2
-    across = F.sin(F.radians(b.lng - a.lng) / 2) ** 2
-    haversine = along + across * F.cos(F.radians(a.lat)) * F.cos(F.radians(b.lat))
-    return F.when(a.is_valid() & b.is_valid(), 2 * F.asin(F.sqrt(F.least(haversine, F.lit(1.0)))))
+def squared_chord(a: Sequence[str], b: Sequence[str]) -> Column:
+    """The squared straight distance between two unit vectors."""
+    return F.expr(" + ".join(f"({p} - {q}) * ({p} - {q})" for p, q in zip(a, b)))
+
+
+def angle_over(chord2: Column) -> Column:
+    """The angle over a `squared_chord`: accurate at short range, and 0 for equal positions."""
+    return 2 * F.asin(F.least(F.sqrt(chord2) / 2, F.lit(1.0)))
+
+
+def central_angle(a: Point, b: Point) -> Column:
+    """The angle between two positions in radians, or null unless both are valid."""
+    chord2 = squared_chord(a.unit_vector(), b.unit_vector())
+    return F.when(a.is_valid() & b.is_valid(), angle_over(chord2))
 
 
 def distance_m(a: Point, b: Point) -> Column:
@@ -61,12 +81,6 @@ def distance_km(a: Point, b: Point) -> Column:
     return central_angle(a, b) * EARTH_RADIUS_KM
 
 
-def unit_vector(point: Point) -> dict[str, Column]:
-    """The position as `x`, `y` and `z` on the unit sphere."""
-    lat, lng = F.radians(point.lat), F.radians(point.lng)
-    return {"x": F.cos(lat) * F.cos(lng), "y": F.cos(lat) * F.sin(lng), "z": F.sin(lat)}
-
-
 @dataclass(frozen=True)
 class Radius:
     """A rule for "nearby": a limit, the sphere it is measured on, and whether the edge counts."""
@@ -101,3 +115,9 @@ class Radius:
     def covers(self, distance: Column) -> Column:
         """Whether a distance in this rule's unit counts as nearby."""
         return distance <= self.limit if self.inclusive else distance < self.limit
+
+    def covers_chord(self, chord2: Column) -> Column:
+        """Like `covers`, for a `squared_chord`, which spares the trigonometry."""
+        half_angle = self.limit / self.sphere / 2
+        limit = (2 * math.sin(half_angle)) ** 2 if half_angle <= math.pi / 2 else math.inf
+        return chord2 <= limit if self.inclusive else chord2 < limit

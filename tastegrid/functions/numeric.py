@@ -13,6 +13,11 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def sql_double(value: float) -> str:
+    """A number as an exact double constant in SQL."""
+    return f"double('{float(value)!r}')"
+
+
 def is_finite(value: Column | str) -> Column:
     """True for an ordinary number; false for null, NaN and both infinities."""
     value = _column(value)
@@ -24,6 +29,11 @@ def is_missing(value: Column | str) -> Column:
     return F.isnull(value) | F.isnan(value)
 
 
+def squared(value: Column) -> Column:
+    """`value` times itself, which is far cheaper than Spark's general power function."""
+    return value * value
+
+
 def clip(value: Column, low: float, high: float) -> Column:
     """Limit `value` to `low`..`high`. It must not be missing: Spark would turn that into an end."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
@@ -41,7 +51,7 @@ def to_percent(correlation: Column) -> Column:
 
 def rmse(predicted: Column | str, actual: Column | str = "rating") -> Column:
     """Aggregate: root mean squared error over the rows that have both values."""
-    return F.sqrt(F.avg((_column(predicted) - _column(actual)) ** 2))
+    return F.sqrt(F.avg(squared(_column(predicted) - _column(actual))))
 
 
 def total(value: Column | str) -> Column:

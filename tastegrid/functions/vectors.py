@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A spelled-out sum stays in generated code and is several times faster than a fold, until the
-# generated method gets too long for the JVM to compile.
-_MAX_SPELLED_OUT = 16
+# The most products that fit into a whole-stage method which the JVM will still compile.
+_MAX_INLINED = 16
+
+# The most products that are spelled out at all.
+_MAX_SPELLED_OUT = 128
 
 
 def dot(left: str, right: str, length: int) -> Column:
-    """The dot product, in double precision, of two array columns of the given length."""
-    if 0 < length <= _MAX_SPELLED_OUT:
-        terms = (f"double(get(`{left}`, {i})) * get(`{right}`, {i})" for i in range(length))
-        return F.expr(" + ".join(terms))
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+    """The dot product, in double precision, of two array columns of the given length.
+
+    Spelled-out products run several times faster than a fold. A long sum ends with a fold over
+    what is left, even if that is nothing: this takes it out of whole-stage code generation, and
+    Spark then cuts it into methods that are short enough to compile.
+    """
+    spelled = min(length, _MAX_SPELLED_OUT)
+    terms = [f"double(get({left}, {i})) * get({right}, {i})" for i in range(spelled)]
+    if length > _MAX_INLINED:
+        rests = ", ".join(f"slice({side}, {spelled + 1}, {length})" for side in (left, right))
+        products = f"zip_with({rests}, (a, b) -> double(a) * b)"
+        terms.append(f"aggregate({products}, 0D, (so_far, product) -> so_far + product)")
+    return F.expr(" + ".join(terms) or "0D")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.numeric import snap_to_zero, total
 from tastegrid.operators.reshape import stack
-from tastegrid.operators.skew import count_slices, salted_lookup
+from tastegrid.operators.skew import find_salts, salted_lookup
 from tastegrid.workspace import materialize, materialize_measured
 
 # A bias is estimated as if there were this many more ratings that show none.
@@ -59,13 +59,13 @@ def converged_biases(
     when one more sweep would move no bias by more than `tolerance`.
     """
     mean = global_mean(ratings)
-    (user_slices,) = count_slices(["user_id"], ratings)
+    (user_salt,) = find_salts(["user_id"], ratings)
     links = ratings.select("user_id", "restaurant_id")
 
     def absorbed(rows: DataFrame, residual: Column) -> DataFrame:
         """Per restaurant, how much of `residual` the biases of its users would take up."""
         users = damped_bias(rows, "user_id", residual, USER_DAMPING).drop("n_ratings")
-        linked = salted_lookup(links, users, ["user_id"], slices=user_slices)
+        linked = salted_lookup(links, users, ["user_id"], salt=user_salt)
         return linked.groupBy("restaurant_id").agg(F.sum("bias").alias("absorbed"))
 
     centered = F.col("rating") - mean

@@ -5,9 +5,9 @@ These change values or types, so no job applies them on its own accord.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastegrid.functions.numeric import is_finite, is_missing
@@ -22,12 +22,19 @@ def numeric_columns(table: DataFrame) -> dict[str, str]:
     return {name: kind for name, kind in table.dtypes if kind in (*INTEGER_BITS, *FLOAT_TYPES)}
 
 
-def _per_column(table: DataFrame, measure: Callable[[Column, str], dict[str, Column]]) -> DataFrame:
-    """One row per numeric column, from one scan. `measure` gets its values and its type."""
+def _per_column(table: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    """One row per numeric column, from one scan.
+
+    `measures` are SQL aggregates over the `{column}`, its `{value}` as a double, or `{finite}`,
+    which is that with null for NaN and infinities.
+    """
     rows = []
-    for name, kind in numeric_columns(table).items():
-        measures = {"column_name": F.lit(name), **measure(F.col(name).cast("double"), kind)}
-        rows.append(F.struct(*(value.alias(label) for label, value in measures.items())))
+    for name in numeric_columns(table):
+        value = f"double(`{name}`)"
+        finite = f"if(abs({value}) < double('inf'), {value}, NULL)"
+        terms = {"column": f"`{name}`", "value": value, "finite": finite}
+        fields = (F.expr(f"{sql.format(**terms)} AS {label}") for label, sql in measures.items())
+        rows.append(F.struct(F.lit(name).alias("column_name"), *fields))
     if not rows:
         raise ValueError("The table has no numeric column")
     return table.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
@@ -35,33 +42,26 @@ def _per_column(table: DataFrame, measure: Callable[[Column, str], dict[str, Col
 
 def profile_numeric(table: DataFrame) -> DataFrame:
     """Per numeric column: missing and infinite values, the finite range, and if all are whole."""
-
-    def measure(value: Column, kind: str) -> dict[str, Column]:
-        finite = F.when(is_finite(value), value)
-        return {
-            "n_rows": F.count("*"),
-            "n_missing": F.count_if(is_missing(value)),
-            "n_infinite": F.count_if(F.abs(value) == float("inf")),
-            "min_value": F.min(finite),
-            "max_value": F.max(finite),
-            "all_whole": F.count_if(finite != F.rint(finite)) == 0,
-        }
-
-    return _per_column(table, measure)
+    measures = {
+        "n_rows": "count(*)",
+        "n_missing": "count_if({value} IS NULL OR isnan({value}))",
+        "n_infinite": "count_if(abs({value}) = double('inf'))",
+        "min_value": "min({finite})",
+        "max_value": "max({finite})",
+        "all_whole": "count_if({finite} <> rint({finite})) = 0",
+    }
+    return _per_column(table, measures)
 
 
 def describe_types(table: DataFrame) -> DataFrame:
     """Per numeric column: its `type`, and the count and range of its non-null values."""
-
-    def measure(value: Column, kind: str) -> dict[str, Column]:
-        return {
-            "type": F.lit(kind),
-            "n_values": F.count(value),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-        }
-
-    return _per_column(table, measure)
+    measures = {
+        "type": "typeof(min({column}))",
+        "n_values": "count({value})",
+        "min_value": "min({value})",
+        "max_value": "max({value})",
+    }
+    return _per_column(table, measures)
 
 
 def fill_below_min(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -7,12 +7,13 @@ large tiles to the small ones, keeping only those that can still hold one of its
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.functions.geo import Point, distance_m, unit_vector
+from tastegrid.functions.geo import EARTH_RADIUS_M, angle_over, squared_chord
 from tastegrid.operators.ordering import top_k
 from tastegrid.operators.skew import spread
+from tastegrid.operators.spatial import HERE, on_unit_sphere
 from tastegrid.workspace import materialize, materialize_measured
 
 # A tile splits into SPLIT by SPLIT tiles of the next level. The last level is a few cm wide.
@@ -22,54 +23,56 @@ LEVELS = 10
 # The walk ends at the first level at which no tile holds more places than this.
 LEAF_PLACES = 64
 
-_AXES = ("x", "y", "z")
+# Allowance for rounding when two straight distances on the unit sphere are compared.
 _SLACK = 1e-12
 
 
-def _tile(level: int) -> Column:
+def _tile(level: int) -> str:
+    """The number of a position's tile, in SQL. Level 0 is the whole sphere."""
     side = SPLIT**level
-    row = F.least(F.floor((F.col("lat") + 90) / 180 * side), F.lit(side - 1))
-    column = F.least(F.floor((F.col("lng") + 180) / 360 * side), F.lit(side - 1))
-    return row * side + column
-
-
-def _summarize(places: DataFrame) -> tuple[DataFrame, int]:
-    """Every occupied tile with its parent, size and bounding box; and the level to stop at."""
-    levels = range(1, LEVELS + 1)
-    path = F.array(*(_tile(level) for level in range(LEVELS + 1)))
-    tiles, found = materialize_measured(
-        places.withColumns({**unit_vector(Point.of()), "path": path})
-        .withColumn("level", F.explode(F.lit(list(levels))))
-        .groupBy(
-            "level",
-            F.get("path", F.col("level") - 1).alias("parent"),
-            F.get("path", "level").alias("tile"),
-        )
-        .agg(
-            F.count("*").alias("n_places"),
-            *(F.min(axis).alias(f"{axis}_low") for axis in _AXES),
-            *(F.max(axis).alias(f"{axis}_high") for axis in _AXES),
-        ),
-        crowded=F.max(F.when(F.col("n_places") > LEAF_PLACES, F.col("level"))),
+    row = f"least(floor((lat + 90) / 180 * {side}), {side - 1})"
+    column = f"least(floor((lng + 180) / 360 * {side}), {side - 1})"
+    return f"{row} * {side} + {column}"
+
+
+def _summarize(places: DataFrame) -> DataFrame:
+    """Every occupied `tile` with its `level`, `parent`, `n_places` and bounding box."""
+    levels = places.withColumn("level", F.expr(f"explode(sequence(1, {LEVELS}))"))
+    tiles = levels.selectExpr("*", "path[level - 1] AS parent", "path[level] AS tile")
+    return tiles.groupBy("level", "parent", "tile").agg(
+        F.count("*").alias("n_places"),
+        *(F.min(f"place_{axis}").alias(f"low_{axis}") for axis in "xyz"),
+        *(F.max(f"place_{axis}").alias(f"high_{axis}") for axis in "xyz"),
     )
-    return tiles, min((found["crowded"] or 0) + 1, LEVELS)
 
 
-def _promising(candidates: DataFrame, origin: str, k: int) -> DataFrame:
-    """Drop the tiles that begin beyond a distance within which `k` places are certain."""
-    below = [F.col(f"{axis}_low") - F.col(axis) for axis in _AXES]
-    above = [F.col(axis) - F.col(f"{axis}_high") for axis in _AXES]
-    closest = F.sqrt(sum(F.greatest(b, a, F.lit(0.0)) ** 2 for b, a in zip(below, above)))
-    farthest = F.sqrt(sum(F.least(b, a) ** 2 for b, a in zip(below, above)))
+def _walk(candidates: DataFrame, origin: str, tiles: DataFrame, depth: int, k: int) -> DataFrame:
+    """From each origin's first-level tiles to those at `depth` that can hold its `k` nearest."""
+    zero = ["0"] * 3
+    gaps = [f"low_{axis} - origin_{axis}, origin_{axis} - high_{axis}" for axis in "xyz"]
+    closest = F.sqrt(squared_chord([f"greatest({gap}, 0)" for gap in gaps], zero))
+    farthest = F.sqrt(squared_chord([f"least({gap})" for gap in gaps], zero))
+
+    # Within `bound`, k places are certain. A tile that begins beyond it cannot matter.
     per_origin = Window.partitionBy(origin)
-    certain = F.sum("n_places").over(per_origin.orderBy("farthest"))
-    bound = F.min(F.when(F.col("certain") >= k, F.col("farthest"))).over(per_origin)
-    return (
-        candidates.withColumns({"closest": closest, "farthest": farthest})
-        .withColumn("certain", certain)
-        .withColumn("bound", bound)
-        .where(F.isnull("bound") | (F.col("closest") <= F.col("bound") + _SLACK))
-    )
+    so_far = per_origin.orderBy("farthest").rowsBetween(Window.unboundedPreceding, 0)
+    certain = F.when(F.sum("n_places").over(so_far) >= k, F.col("farthest"))
+    bound = F.min("certain").over(per_origin)
+    promising = F.isnull("bound") | (F.col("closest") <= F.col("bound") + _SLACK)
+
+    carried = candidates.columns
+    for level in range(1, depth + 1):
+        link = "tile" if level == 1 else "parent"
+        candidates = (
+            candidates.withColumnRenamed("tile", link)
+            .join(tiles.where(f"level = {level}"), link)
+            .withColumns({"closest": closest, "farthest": farthest})
+            .withColumn("certain", certain)
+            .withColumn("bound", bound)
+            .where(promising)
+            .select(*carried)
+        )
+    return candidates
 
 
 def nearest_places(
@@ -80,27 +83,24 @@ def nearest_places(
     `origin` and `place` name the id columns. Equal distances go to the smaller place id, and rows
     without a valid position are left out.
     """
-    valid = Point.of().is_valid()
     # Of the places that share a position, only the first k can be anyone's nearest.
-    places = top_k(places.where(valid).select(place, "lat", "lng"), ["lat", "lng"], [place], k)
-    places = materialize(places.drop("rank"))
-    tiles, depth = _summarize(places)
-
-    origins = origins.where(valid).select(origin, "lat", "lng")
-    carried = [*origins.columns, *_AXES]
-    walk = spread(origins, origin).withColumns(unit_vector(Point.of()))
-    # The first level has at most SPLIT * SPLIT tiles.
-    first = [row.tile for row in tiles.where(F.col("level") == 1).select("tile").collect()]
-    walk = walk.withColumn("tile", F.explode(F.lit(first).cast("array<bigint>")))
-    for level in range(1, depth + 1):
-        link = "tile" if level == 1 else "parent"
-        step = walk.withColumnRenamed("tile", link).join(tiles.where(F.col("level") == level), link)
-        walk = _promising(step, origin, k).select(*carried, "tile")
-
-    leaves = places.withColumn("tile", _tile(depth))
-    leaves = leaves.withColumnsRenamed({"lat": "place_lat", "lng": "place_lng"})
-    distance = distance_m(Point.of(), Point.of("place_")).alias("distance_m")
-    pairs = walk.join(leaves, "tile").select(origin, place, distance)
-    return top_k(pairs, [origin], ["distance_m", place], k).select(
-        origin, "rank", place, "distance_m"
+    places = top_k(places.where(HERE.is_valid()).select(place, *HERE), HERE, [place], k)
+    path = F.expr(f"array({', '.join(map(_tile, range(LEVELS + 1)))})")
+    places, there = on_unit_sphere(places.drop("rank").withColumn("path", path), "place")
+    places = materialize(places)
+    tiles, found = materialize_measured(
+        _summarize(places),
+        crowded=F.max(F.when(F.col("n_places") > LEAF_PLACES, F.col("level"))),
+        # The first level has at most SPLIT * SPLIT tiles.
+        first=F.collect_list(F.when(F.col("level") == 1, F.col("tile"))),
     )
+    depth = min((found["crowded"] or 0) + 1, LEVELS)
+
+    origins, here = on_unit_sphere(origins.where(HERE.is_valid()).select(origin, *HERE), "origin")
+    first_tiles = F.explode(F.lit(found["first"]).cast("array<bigint>"))
+    start = spread(origins, origin).withColumn("tile", first_tiles)
+    leaves = places.withColumn("tile", F.get("path", depth))
+    distance = angle_over(squared_chord(here, there)) * EARTH_RADIUS_M
+    pairs = _walk(start, origin, tiles, depth, k).join(leaves, "tile")
+    ranked = top_k(pairs.withColumn("distance_m", distance), [origin], ["distance_m", place], k)
+    return ranked.select(origin, "rank", place, "distance_m")

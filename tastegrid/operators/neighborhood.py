@@ -13,14 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tastegrid.functions.geo import Point, Radius
+from tastegrid.functions.geo import Radius
 from tastegrid.operators.ordering import run_number
 from tastegrid.operators.ratings import MENU, menu_ratings, restaurant_ratings, valid_reviews
-from tastegrid.operators.skew import balanced_join, count_slices, spread
-from tastegrid.operators.spatial import Grid, radius_join
+from tastegrid.operators.skew import Salt, balanced_join, find_salts, spread
+from tastegrid.operators.spatial import HERE, Grid, radius_join
 from tastegrid.workspace import materialize
 
 # The most anchors in one cohort, and so in any list of anchors.
@@ -45,10 +45,9 @@ def neighborhoods(users: DataFrame, places: DataFrame, radius: Radius) -> DataFr
 
     It is materialized, and also holds the anchor's `cohort`.
     """
-    home = Point.of()
     anchors = (
-        as_anchors(users.where(home.is_valid()))
-        .orderBy(Grid(radius, _COHORT_CELL_RADII).cell(home), "anchor_id")
+        as_anchors(users.where(HERE.is_valid()))
+        .orderBy(Grid(radius, _COHORT_CELL_RADII).cell(), "anchor_id")
         .withColumn("cohort", run_number(COHORT_SIZE))
     )
     pairs = radius_join(materialize(anchors), places, radius)
@@ -59,13 +58,13 @@ def send_to_cohorts(
     anchor_rows: DataFrame,
     rater_rows: DataFrame,
     keys: Sequence[str],
-    slices: Sequence[Column],
+    salts: Sequence[Salt],
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Copy each of `rater_rows` to the cohorts whose `anchor_rows` match it on `keys`.
 
     The matching anchors come as the list `anchors`, and each column in `carry` as a list in the
-    same order. `slices` is from `count_slices`.
+    same order. `salts` are from `find_salts`.
     """
     members = F.collect_list(F.struct("anchor_id", *carry)).alias("members")
     lists = (
@@ -78,7 +77,7 @@ def send_to_cohorts(
             *(f"members.{name}" for name in carry),
         )
     )
-    return balanced_join(lists, rater_rows, keys, slices)
+    return balanced_join(lists, rater_rows, keys, salts)
 
 
 def by_anchor_and_rater(sent: DataFrame, *more_keys: str) -> GroupedData:
@@ -86,16 +85,16 @@ def by_anchor_and_rater(sent: DataFrame, *more_keys: str) -> GroupedData:
 
     `member` is the anchor's position in the carried lists.
     """
-    expanded = spread(sent, "cohort", "user_id").select(
-        "*", F.posexplode("anchors").alias("member", "anchor_id")
-    )
+    # Sorting the few packed rows keeps the groups that are being added to in the processor's cache.
+    packed = spread(sent, "cohort", "user_id").sortWithinPartitions("cohort", "user_id")
+    expanded = packed.select("*", F.posexplode("anchors").alias("member", "anchor_id"))
     return expanded.groupBy("cohort", "anchor_id", "user_id", *more_keys)
 
 
 def local_raters(near: DataFrame, rows: DataFrame, *more_keys: str) -> GroupedData:
     """Group `rows` by their `user_id` and by each anchor who has their restaurant nearby."""
     keys = ["restaurant_id"]
-    sent = send_to_cohorts(near, rows, keys, count_slices(keys, near, rows))
+    sent = send_to_cohorts(near, rows, keys, find_salts(keys, near, rows))
     return by_anchor_and_rater(sent, *more_keys)
 
 
@@ -157,9 +156,9 @@ def impute_user_mean(near: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     means = own_ratings(near, ratings).groupBy("anchor_id").agg(F.avg("rating").alias("mean"))
     menus = ratings.select(*MENU).distinct()
-    slices = count_slices(["restaurant_id"], near, menus)
+    salts = find_salts(["restaurant_id"], near, menus)
     rated_near = near.select("anchor_id", "restaurant_id").join(means, "anchor_id")
-    cells = balanced_join(rated_near, menus, ["restaurant_id"], slices)
+    cells = balanced_join(rated_near, menus, ["restaurant_id"], salts)
     return cells.join(as_anchors(ratings), ["anchor_id", *MENU], "left").select(
         "anchor_id",
         *MENU,

@@ -25,7 +25,8 @@ def top_k(rows: DataFrame, per: Sequence[str], order: Sequence[Column | str], k:
 
 def best_first(score: str, decimals: int, tie_break: str) -> list[Column]:
     """A descending order in which scores that differ only by noise count as tied."""
-    return [F.round(score, decimals).desc(), F.col(tie_break)]
+    # The same order as by Spark's rounding function, which is slow as it goes through decimals.
+    return [F.floor(F.col(score) * 10.0**decimals + 0.5).desc(), F.col(tie_break)]
 
 
 def row_in_partition() -> Column:

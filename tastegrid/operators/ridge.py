@@ -11,11 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.batches import ship_with_tasks, to_lists, to_matrix
-from tastegrid.operators.skew import count_slices, split, spread
+from tastegrid.operators.skew import Salt, find_salts, spread
 
 # An id is hot once it has more examples than this.
 SLICE_EXAMPLES = 10_000
@@ -94,21 +94,19 @@ def _solve_all(base_penalty: float, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"id": rows.id[starts], "n": n, "solution": to_lists(solutions)})
 
 
-def hot_ids(rows: DataFrame, *keys: str) -> list[Column]:
-    """For each of `keys`, the `slices` for `ridge_by_id` when `rows` are fitted by that column."""
+def hot_ids(rows: DataFrame, *keys: str) -> list[Salt]:
+    """For each of `keys`, the salt for `ridge_by_id` when `rows` are fitted by that column."""
     ids = (rows.select(F.col(key).alias("id")) for key in keys)
-    return count_slices(["id"], *ids, slice_rows=SLICE_EXAMPLES)
+    return find_salts(["id"], *ids, slice_rows=SLICE_EXAMPLES)
 
 
-def ridge_by_id(
-    examples: DataFrame, slices: Column | None = None, base_penalty: float = 0.0
-) -> DataFrame:
+def ridge_by_id(examples: DataFrame, salt: Salt, base_penalty: float = 0.0) -> DataFrame:
     """For each `id`, the number `n` of its examples and the vector `solution` that minimizes
 
         Σ (y - x · solution)²  +  (base_penalty + Σ penalty) |solution|²
 
     `examples` has the columns `id`, `x`, `y` and `penalty`, and further integer columns that tell
-    an id's rows apart. `slices` is from `hot_ids`. The examples of a hot id are first
+    an id's rows apart. `salt` is from `hot_ids`. The examples of a hot id are first
     compressed slice by slice in separate tasks, which changes no solution.
     """
     examples = examples.withColumn("n", F.lit(1).cast("bigint"))
@@ -117,11 +115,11 @@ def ridge_by_id(
     def arranged(rows: DataFrame, *keys: str) -> DataFrame:
         return spread(rows, *keys).select(*columns).sortWithinPartitions("id", "y")
 
-    if slices is not None:
-        hot = arranged(split(examples.where(slices > 1), slices, "slice"), "id", "slice")
+    if salt.slices is not None:
+        hot = arranged(salt.split(examples.where(salt.slices > 1)), "id", salt.name)
         dtype = "float32" if dict(hot.dtypes)["x"] == "array<float>" else "float64"
         compressed = hot.mapInArrow(partial(_compress_all, dtype), hot.schema)
-        examples = examples.where(slices == 1).select(*columns).union(compressed)
+        examples = examples.where(salt.slices == 1).select(*columns).union(compressed)
     return arranged(examples, "id").mapInArrow(
         partial(_solve_all, base_penalty), "id bigint, n bigint, solution array<double>"
     )

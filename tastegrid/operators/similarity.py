@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.geo import Radius
-from tastegrid.functions.numeric import clip, is_finite, to_percent, total
+from tastegrid.functions.numeric import clip, is_finite, squared, to_percent, total
 from tastegrid.operators.neighborhood import (
     as_anchors,
     by_anchor_and_rater,
@@ -23,7 +23,7 @@ from tastegrid.operators.neighborhood import (
 )
 from tastegrid.operators.ordering import best_first, top_k
 from tastegrid.operators.ratings import MENU, drop_constant_raters, rating_profiles, unit_deviation
-from tastegrid.operators.skew import balanced_join, count_slices, replicate
+from tastegrid.operators.skew import Salt, balanced_join, find_salts
 from tastegrid.operators.spatial import radius_join
 from tastegrid.workspace import materialize, materialize_measured
 
@@ -65,9 +65,9 @@ def user_similarity(near: DataFrame, ratings: DataFrame) -> DataFrame:
 
     # A rater's local mean and norm come from their totals at each nearby restaurant, and the
     # products from the menus that the anchor rated too. One aggregation adds up both kinds of row.
-    slices = count_slices(["restaurant_id"], near, ratings)
-    sent = send_to_cohorts(kept, totals, ["restaurant_id"], slices).unionByName(
-        send_to_cohorts(weights, ratings, MENU, slices, carry=["weight"]), allowMissingColumns=True
+    salts = find_salts(["restaurant_id"], near, ratings)
+    sent = send_to_cohorts(kept, totals, ["restaurant_id"], salts).unionByName(
+        send_to_cohorts(weights, ratings, MENU, salts, carry=["weight"]), allowMissingColumns=True
     )
     weight = F.get("weight", "member")
     sums = by_anchor_and_rater(sent).agg(
@@ -79,7 +79,7 @@ def user_similarity(near: DataFrame, ratings: DataFrame) -> DataFrame:
 
     mean = F.col("sum") / F.col("n")
     # The two extremes alone contribute range² / 2, which cancellation must not undercut.
-    deviations = F.greatest(F.col("squares") - F.col("sum") * mean, F.col("range") ** 2 / 2)
+    deviations = F.greatest(F.col("squares") - F.col("sum") * mean, squared(F.col("range")) / 2)
     correlation = F.try_divide(F.col("weighted") - mean * F.col("weights"), F.sqrt(deviations))
     return _edges(sums.where(F.col("range") > 0), correlation)
 
@@ -99,13 +99,13 @@ def similarity_matrix(ratings: DataFrame) -> DataFrame:
 
     anchors = as_anchors(weights).withColumn("cohort", cohort)
     raters = weights.withColumnRenamed("weight", "rater_weight")
-    shared = send_to_cohorts(anchors, raters, MENU, count_slices(MENU, raters) * 2, ["weight"])
+    shared = send_to_cohorts(anchors, raters, MENU, find_salts(MENU, anchors, raters), ["weight"])
     # Pairs that share no menu have a similarity too, 0, so every user visits every cohort.
     everyone = send_to_cohorts(
         as_anchors(users).withColumns({"cohort": cohort, "stop": cohort}),
-        replicate(users, n_cohorts, "stop"),
+        Salt("stop", n_cohorts).replicate(users),
         ["stop"],
-        [F.lit(1), F.lit(1)],
+        [Salt(), Salt()],
     )
     sums = by_anchor_and_rater(shared.unionByName(everyone, allowMissingColumns=True)).agg(
         total(F.get("weight", "member") * F.col("rater_weight")).alias("correlation")

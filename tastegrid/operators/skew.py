@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,52 +30,71 @@ MAX_HOT_KEYS = 10_000
 _MAX_SLICES_PER_PARTITION = 4
 
 
-def count_slices(
+@dataclass(frozen=True)
+class Salt:
+    """A further join column `name` that cuts each key into `slices`, or nothing if none is hot."""
+
+    name: str = "slice"
+    slices: Column | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        """What to add to the join keys."""
+        return [] if self.slices is None else [self.name]
+
+    def split(self, rows: DataFrame) -> DataFrame:
+        """Put each row in one of its key's slices.
+
+        Only integer columns decide. They are the same when a lost task runs again, which a random
+        number or the last bit of a floating-point sum is not.
+        """
+        if self.slices is None:
+            return rows
+        integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+        return rows.withColumn(self.name, F.pmod(F.xxhash64(*integers), self.slices).cast("int"))
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Copy each row to all of its key's slices."""
+        if self.slices is None:
+            return rows
+        return rows.withColumn(self.name, F.explode(F.sequence(F.lit(0), self.slices - 1)))
+
+
+def find_salts(
     keys: Sequence[str],
     *tables: DataFrame,
     slice_rows: int | None = None,
     max_hot_keys: int = MAX_HOT_KEYS,
-) -> list[Column]:
-    """For each table, an expression over `keys` giving the number of slices that a key needs.
+) -> list[Salt]:
+    """For each table, the salt that its hot values of `keys` need.
 
     Runs one job that counts rows per key, and collects at most `max_hot_keys` counts per table.
     """
     slice_rows = slice_rows or SLICE_ROWS
     most_slices = _MAX_SLICES_PER_PARTITION * shuffle_partitions(tables[0].sparkSession)
-    key = F.xxhash64(*keys)
+    key = f"xxhash64({', '.join(keys)})"
     heaviest = [
-        table.groupBy(key.alias("key"))
-        .agg(F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > slice_rows)
-        .orderBy(F.desc("n_rows"), "key")
+        table.selectExpr(f"{key} AS key")
+        .groupBy("key")
+        .count()
+        .where(f"count > {slice_rows}")
+        .orderBy(F.desc("count"), "key")
         .limit(max_hot_keys)
-        .withColumn("table", F.lit(position))
+        .withColumn("position", F.lit(position))
         for position, table in enumerate(tables)
     ]
-    # Powers of two keep each expression down to a handful of set lookups.
-    keys_by_slices = defaultdict(list)
-    for row in reduce(DataFrame.union, heaviest).collect():
-        slices = 2 ** math.ceil(math.log2(row.n_rows / slice_rows))
-        keys_by_slices[row.table, min(slices, most_slices)].append(row.key)
-    expressions = [F.lit(1) for _ in tables]
-    for (position, slices), hot in keys_by_slices.items():
-        expressions[position] = F.when(key.isin(hot), slices).otherwise(expressions[position])
-    return expressions
-
-
-def split(rows: DataFrame, slices: Column, name: str) -> DataFrame:
-    """Give each row one of its key's slices in column `name`.
-
-    Only integer columns decide. They are the same when a lost task runs again, which a random
-    number or the last bit of a floating-point sum is not.
-    """
-    integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    return rows.withColumn(name, F.pmod(F.xxhash64(*integers), slices).cast("int"))
+    # Powers of two keep each salt down to a handful of set lookups.
+    hot = [defaultdict(list) for _ in tables]
+    for hashed, n_rows, position in reduce(DataFrame.union, heaviest).collect():
+        slices = min(2 ** math.ceil(math.log2(n_rows / slice_rows)), most_slices)
+        hot[position][slices].append(f"{hashed}L")
 
+    def salt(position: int) -> Salt:
+        cases = [f"WHEN {key} IN ({', '.join(of)}) THEN {n}" for n, of in hot[position].items()]
+        slices = F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
+        return Salt(f"slice_{position}", slices)
 
-def replicate(rows: DataFrame, slices: Column, name: str) -> DataFrame:
-    """Copy each row to all of its key's slices."""
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return [salt(position) for position in range(len(tables))]
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -85,32 +105,30 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-BLOCK = ("left_slice", "right_slice")
-
-
 def into_blocks(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], slices: Sequence[Column]
-) -> tuple[DataFrame, DataFrame]:
-    """Partition both sides by `keys` and `BLOCK`, so that two rows of a key meet exactly once."""
-    left_slices, right_slices = slices
-    left = replicate(split(left, left_slices, "left_slice"), right_slices, "right_slice")
-    right = replicate(split(right, right_slices, "right_slice"), left_slices, "left_slice")
-    return spread(left, *keys, *BLOCK), spread(right, *keys, *BLOCK)
+    left: DataFrame, right: DataFrame, keys: Sequence[str], salts: Sequence[Salt]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Partition both sides so that two rows of a key meet in exactly one block.
+
+    Returns them with the columns that, together with `keys`, name a block.
+    """
+    left_salt, right_salt = salts
+    block = left_salt.columns + right_salt.columns
+    left = right_salt.replicate(left_salt.split(left))
+    right = left_salt.replicate(right_salt.split(right))
+    return spread(left, *keys, *block), spread(right, *keys, *block), block
 
 
 def balanced_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    slices: Sequence[Column] | None = None,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], salts: Sequence[Salt] | None = None
 ) -> DataFrame:
     """Many-to-many inner join in which a key may be hot on either side or on both.
 
-    Both sides are read once more to find hot keys, unless `slices` from `count_slices` is given.
+    Both sides are read once more to find hot keys, unless their `salts` are given.
     """
-    left, right = into_blocks(left, right, keys, slices or count_slices(keys, left, right))
+    left, right, block = into_blocks(left, right, keys, salts or find_salts(keys, left, right))
     # Size estimates ignore replication, so they must not be trusted with a broadcast.
-    return left.join(right.hint("merge"), [*keys, *BLOCK]).drop(*BLOCK)
+    return left.join(right.hint("merge"), [*keys, *block]).drop(*block)
 
 
 def salted_lookup(
@@ -118,10 +136,9 @@ def salted_lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    slices: Column | None = None,
+    salt: Salt | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `table` with one row per key."""
-    if slices is None:
-        (slices,) = count_slices(keys, rows)
-    salted = split(rows, slices, "slice")
-    return salted.join(replicate(table, slices, "slice"), [*keys, "slice"], how).drop("slice")
+    salt = salt or find_salts(keys, rows)[0]
+    joined = salt.split(rows).join(salt.replicate(table), [*keys, *salt.columns], how)
+    return joined.drop(*salt.columns)

@@ -5,26 +5,26 @@ A row whose position is null, NaN or out of range is near nothing.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.geo import Point, Radius
+from tastegrid.functions.geo import Point, Radius, angle_over, squared_chord
+from tastegrid.functions.numeric import sql_double
 from tastegrid.operators.skew import balanced_join
 
 # The smallest cell edge in degrees, about 10 cm. It keeps band and column within 32 bits each.
 _MIN_CELL = 1e-6
 
-_POSITION = ("lat", "lng")
+HERE = Point.of()
 
 
 def within(places: DataFrame, lat: float, lng: float, radius: Radius) -> DataFrame:
     """The places near one point, with their `distance` from it."""
     # The scan can skip files by a latitude band, which it cannot do by a distance.
     band = F.col("lat").between(lat - radius.degrees, lat + radius.degrees)
-    distance = radius.distance(Point.at(lat, lng), Point.of())
+    distance = radius.distance(Point.at(lat, lng), HERE)
     return places.where(band & radius.covers(distance)).withColumn("distance", distance)
 
 
@@ -36,55 +36,63 @@ class Grid:
     cell_radii: float = 1.0
 
     @property
-    def _edge(self) -> float:
-        return max(self.radius.degrees * self.cell_radii, _MIN_CELL)
+    def _edge(self) -> str:
+        return sql_double(max(self.radius.degrees * self.cell_radii, _MIN_CELL))
 
-    def _band(self, lat: Column) -> Column:
-        return F.floor((lat + 90) / self._edge)
+    def _band(self, lat: str) -> str:
+        return f"floor(({lat} + 90) / {self._edge})"
 
-    def _n_columns(self, band: Column) -> Column:
+    def _n_columns(self, band: str) -> str:
         # A parabola stands in for the cosine, whose last bit may differ between machines.
-        middle = ((band + 0.5) * self._edge - 90) / 90
-        return F.greatest(F.floor((1 - middle * middle) * (360 / self._edge)), F.lit(1))
+        middle = f"(({band} + 0.5D) * {self._edge} / 90 - 1)"
+        return f"greatest(floor((1 - {middle} * {middle}) * 360 / {self._edge}), 1)"
 
     @staticmethod
-    def _column(lng: Column, n_columns: Column) -> Column:
-        return F.floor((lng + 180) / 360 * n_columns)
+    def _column(lng: str, n_columns: str) -> str:
+        return f"floor(({lng} + 180) / 360 * {n_columns})"
 
     @staticmethod
-    def _number(band: Column, column: Column, n_columns: Column) -> Column:
-        return F.shiftleft(band, 32) + F.pmod(column, n_columns)
+    def _cell(band: str, column: str, n_columns: str) -> Column:
+        return F.expr(f"shiftleft({band}, 32) + pmod({column}, {n_columns})")
 
-    def cell(self, point: Point) -> Column:
+    def cell(self, point: Point = HERE) -> Column:
         """The number of the cell that holds a valid position."""
         band = self._band(point.lat)
         n_columns = self._n_columns(band)
-        return self._number(band, self._column(point.lng, n_columns), n_columns)
+        return self._cell(band, self._column(point.lng, n_columns), n_columns)
 
     def reach(self, places: DataFrame) -> DataFrame:
         """A copy of each valid place for every `cell` that its circle may touch."""
-        lat, lng = Point.of()
-        height = self.radius.degrees
-        ratio = math.sin(math.radians(height)) / F.cos(F.radians(lat))
-        width = F.degrees(F.asin(F.least(ratio, F.lit(1.0))))
-        width = F.when(F.abs(lat) + height >= 90, 180.0).otherwise(width)
-        bands = F.sequence(
-            self._band(F.greatest(lat - height, F.lit(-90.0))),
-            self._band(F.least(lat + height, F.lit(90.0))),
-        )
-        band, n_columns = F.col("_band"), F.col("_n_columns")
-        first = self._column(lng - F.col("_width"), n_columns)
-        # Around a pole the circle spans all longitudes; no column may come up twice.
-        last = F.least(self._column(lng + F.col("_width"), n_columns), first + n_columns - 1)
+        height = sql_double(self.radius.degrees)
+        width = f"degrees(asin(least(sin(radians({height})) / cos(radians(lat)), 1)))"
+        south = self._band(f"greatest(lat - {height}, -90)")
+        north = self._band(f"least(lat + {height}, 90)")
+        west, east = (self._column(f"lng {sign} _width", "_n") for sign in "-+")
+        # Around a pole the circle spans all longitudes, and no column may come up twice.
         return (
-            places.where(Point.of().is_valid())
-            .select("*", width.alias("_width"), F.explode(bands).alias("_band"))
-            .withColumn("_n_columns", self._n_columns(band))
-            .withColumn("_column", F.explode(F.sequence(first, last)))
-            .select(*places.columns, self._number(band, F.col("_column"), n_columns).alias("cell"))
+            places.where(HERE.is_valid())
+            .selectExpr(
+                "*",
+                f"if(abs(lat) + {height} < 90, {width}, 180) AS _width",
+                f"explode(sequence({south}, {north})) AS _band",
+            )
+            .selectExpr("*", f"{self._n_columns('_band')} AS _n")
+            .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + _n - 1))) AS _column")
+            .withColumn("cell", self._cell("_band", "_column", "_n"))
+            .drop("_width", "_band", "_n", "_column")
         )
 
 
+def on_unit_sphere(rows: DataFrame, label: str) -> tuple[DataFrame, list[str]]:
+    """Replace the position by three columns that hold its unit vector, and return their names.
+
+    Done before a join, this leaves only additions and multiplications for each pair.
+    """
+    names = [f"{label}_{axis}" for axis in "xyz"]
+    axes = (f"{value} AS {name}" for value, name in zip(HERE.unit_vector(), names))
+    return rows.selectExpr("*", *axes).drop(*HERE), names
+
+
 def radius_join(
     origins: DataFrame, places: DataFrame, radius: Radius, cell_radii: float = 1.0
 ) -> DataFrame:
@@ -97,15 +105,17 @@ def radius_join(
     cells one radius wide; wider cells mean fewer copies and more distances to test. Both sides are
     read twice, so materialize those that are costly to compute.
     """
-    shared = [name for name in origins.columns if name in places.columns and name not in _POSITION]
+    shared = [name for name in origins.columns if name in places.columns and name not in HERE]
     grid = Grid(radius, cell_radii)
-    located = origins.where(Point.of().is_valid()).withColumn("cell", grid.cell(Point.of()))
-    offered = grid.reach(places).withColumnsRenamed({name: f"place_{name}" for name in _POSITION})
+    located = origins.where(HERE.is_valid()).withColumn("cell", grid.cell())
+    located, origin = on_unit_sphere(located, "origin")
+    offered, place = on_unit_sphere(grid.reach(places), "place")
+    chord2 = squared_chord(origin, place)
     return (
         balanced_join(located, offered, ["cell", *shared])
-        .withColumn("distance", radius.distance(Point.of(), Point.of("place_")))
-        .where(radius.covers(F.col("distance")))
-        .drop("cell", "lat", "lng", "place_lat", "place_lng")
+        .where(radius.covers_chord(chord2))
+        .withColumn("distance", angle_over(chord2) * radius.sphere)
+        .drop("cell", *origin, *place)
     )
 
 
@@ -115,11 +125,8 @@ def with_both_positions(pairs: DataFrame, users: DataFrame, restaurants: DataFra
     No pair is dropped; all of these are null where an id is not in its table.
     """
     for side, table in (("user", users), ("restaurant", restaurants)):
-        position = table.select(
-            f"{side}_id",
-            F.lit(True).alias(f"{side}_known"),
-            F.col("lat").alias(f"{side}_lat"),
-            F.col("lng").alias(f"{side}_lng"),
+        position = table.selectExpr(
+            f"{side}_id", f"true AS {side}_known", f"lat AS {side}_lat", f"lng AS {side}_lng"
         )
         pairs = pairs.join(position, f"{side}_id", "left")
     return pairs

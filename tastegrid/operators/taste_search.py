@@ -1,51 +1,85 @@
-"""Approximate best taste matches among all users, in time linear in the number of ratings."""
+"""Approximate best taste matches among all users, in time linear in the number of ratings.
+
+A trait is rating one menu above, or below, one's own mean; its weight is how far. A similarity is
+large when two users put much of their weight on the same traits. So each trait keeps only its
+champions, the few users with the most weight on it, and users are compared with those.
+
+A menu that very many users rated has too few champions to go round. Among such common traits, a
+user's heaviest two, three and four together therefore count as traits with champions of their own.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.numeric import NOISE
 from tastegrid.operators.ordering import best_first, top_k
 from tastegrid.operators.ratings import MENU, drop_constant_raters, unit_deviation
 from tastegrid.operators.similarity import best_matches, pair_similarity
-from tastegrid.operators.skew import salted_lookup, spread
+from tastegrid.operators.skew import Salt, find_salts, salted_lookup, spread
 from tastegrid.workspace import materialize
 
 # Weights that agree to this many decimals count as tied, so that noise cannot change a shortlist.
 _DECIMALS = 9
 
+_PAIR = ("user_id", "target_user_id")
 
-def approx_best_matches(
-    ratings: DataFrame, k: int, champions: int = 48, shortlist: int = 30
-) -> DataFrame:
-    """Up to `k` matches per user with their true similarity. Some better ones may be missed.
 
-    A similarity is a sum over shared menus, and is large when both users put much of their weight
-    on the same side of the same menus. So each side of a menu keeps only its `champions`, the users
-    with the most weight there. Users add up what they share with those, and their `shortlist` best
-    candidates are scored exactly. Raising either number finds more and costs more.
-    """
-    side = [*MENU, "above_mean"]
-    weight = unit_deviation()
-    weights = materialize(
-        drop_constant_raters(ratings)
-        .select("user_id", *MENU, (weight > 0).alias("above_mean"), F.abs(weight).alias("weight"))
-        .where(F.col("weight") > NOISE)
-    )
+@dataclass(frozen=True)
+class Effort:
+    """How hard to look. Raising a count finds more of the best matches, and costs more."""
+
+    champions: int = 32
+    shortlist: int = 25
+    common_above: int = 400
+    longest_combination: int = 4
+    combination_champions: int = 8
+
+
+def _meet_champions(traits: DataFrame, n_champions: int, salt: Salt | None = None) -> DataFrame:
+    """Pair each user with the other champions of each of their traits, with both weights."""
     champion = F.struct(F.col("user_id").alias("target_user_id"), F.col("weight").alias("theirs"))
     lists = (
-        top_k(weights, side, best_first("weight", _DECIMALS, "user_id"), max(champions, k + 1))
-        .groupBy(*side)
+        top_k(traits, ["trait"], best_first("weight", _DECIMALS, "user_id"), n_champions)
+        .groupBy("trait")
         .agg(F.collect_list(champion).alias("champions"))
     )
+    packed = spread(salted_lookup(traits, lists, ["trait"], salt=salt), "user_id")
+    pairs = packed.sortWithinPartitions("user_id").select("user_id", "weight", F.inline("champions"))
+    return pairs.where("user_id <> target_user_id")
+
+
+def _combinations(traits: DataFrame, effort: Effort, salt: Salt) -> DataFrame:
+    """Each user's heaviest common traits, taken two at once, three at once and so on."""
+    common = traits.groupBy("trait").count().where(F.col("count") > effort.common_above)
+    shared = salted_lookup(traits, common, ["trait"], "left_semi", salt)
+    order = best_first("weight", _DECIMALS, "trait")
+    so_far = Window.partitionBy("user_id").orderBy("rank")
+    combined = {"trait": F.bit_xor("trait").over(so_far), "weight": F.sum("weight").over(so_far)}
+    heaviest = top_k(shared, ["user_id"], order, effort.longest_combination)
+    return materialize(heaviest.withColumns(combined).where("rank > 1").drop("rank"))
+
+
+def approx_best_matches(ratings: DataFrame, k: int, effort: Effort = Effort()) -> DataFrame:
+    """Up to `k` matches per user with their true similarity. Some better ones may be missed."""
+    weight = unit_deviation()
+    trait = F.xxhash64(*MENU, weight > 0)
+    traits = materialize(
+        drop_constant_raters(ratings)
+        .select("user_id", trait.alias("trait"), F.abs(weight).alias("weight"))
+        .where(F.col("weight") > NOISE)
+    )
+    (salt,) = find_salts(["trait"], traits)
     overlaps = (
-        spread(salted_lookup(weights, lists, side), "user_id")
-        .select("user_id", "weight", F.inline("champions"))
-        .where("user_id <> target_user_id")
-        .groupBy("user_id", "target_user_id")
+        _meet_champions(traits, max(effort.champions, k + 1), salt)
+        .groupBy(*_PAIR)
         .agg(F.sum(F.col("weight") * F.col("theirs")).alias("overlap"))
     )
     order = best_first("overlap", _DECIMALS, "target_user_id")
-    candidates = top_k(overlaps, ["user_id"], order, max(shortlist, k))
+    shortlisted = top_k(overlaps, ["user_id"], order, max(effort.shortlist, k))
+    alike = _meet_champions(_combinations(traits, effort, salt), effort.combination_champions)
+    candidates = shortlisted.select(*_PAIR).union(alike.select(*_PAIR)).distinct()
     return best_matches(pair_similarity(candidates, ratings, "user_id", MENU).drop("n_shared"), k)

@@ -69,16 +69,16 @@ def rating_triples(ratings: DataFrame, item: str) -> DataFrame:
     return indexed.join(dense_index(ratings, item, "item_index"), item)
 
 
-def _features(factors: str | Column) -> Column:
-    return F.concat(F.array(F.lit(_BIAS_FEATURE).cast("float")), factors).alias("x")
+def _features(factors: str) -> Column:
+    return F.expr(f"concat(array({_BIAS_FEATURE}F), {factors}) AS x")
 
 
 def _as_side(solved: DataFrame, key: str, rank: int) -> DataFrame:
-    return solved.select(
-        F.col("id").alias(key),
-        F.col("n").alias("n_ratings"),
-        (F.get("solution", 0) * _BIAS_FEATURE).alias("bias"),
-        F.slice("solution", 2, rank).cast("array<float>").alias("factors"),
+    return solved.selectExpr(
+        f"id AS {key}",
+        "n AS n_ratings",
+        f"solution[0] * {_BIAS_FEATURE}D AS bias",
+        f"CAST(slice(solution, 2, {rank}) AS array<float>) AS factors",
     )
 
 
@@ -90,18 +90,15 @@ def alternate(
     Ratings that share no ids do not affect each other. So with the mean and the regularization
     given as columns, one call trains any number of separate models.
     """
-    slices = dict(zip(("user_id", item), hot_ids(ratings, "user_id", item)))
+    salts = dict(zip(("user_id", item), hot_ids(ratings, "user_id", item)))
+    unexplained = (F.col("rating") - global_mean - F.col("bias")).alias("y")
+    penalty = F.lit(training.regularization).cast("double").alias("penalty")
 
     def refit(key: str, fixed: DataFrame, fixed_key: str) -> DataFrame:
         known = fixed.select(fixed_key, "bias", _features("factors"))
-        examples = ratings.join(known, fixed_key).select(
-            F.col(key).alias("id"),
-            fixed_key,
-            "x",
-            (F.col("rating") - global_mean - F.col("bias")).alias("y"),
-            F.lit(training.regularization).cast("double").alias("penalty"),
-        )
-        solved = ridge_by_id(examples, slices[key], training.damping)
+        examples = ratings.withColumnRenamed(key, "id").join(known, fixed_key)
+        examples = examples.select("id", fixed_key, "x", unexplained, penalty)
+        solved = ridge_by_id(examples, salts[key], training.damping)
         return materialize(_as_side(solved, key, training.rank))
 
     width = _START_LENGTH * math.sqrt(12 / training.rank)
@@ -189,22 +186,22 @@ def nudge(model: FactorModel, ratings: DataFrame, inertia: float) -> FactorModel
     the squared length of the step. Unlike a gradient step, that cannot overshoot, however many
     ratings an id has. Unknown ids start from zero.
     """
-    zeros = F.array_repeat(F.lit(0.0).cast("float"), model.rank)
-    slices = dict(zip(("user", "item"), hot_ids(ratings, "user_id", model.item)))
+    zeros = f"array_repeat(0F, {model.rank})"
+    salts = dict(zip(("user", "item"), hot_ids(ratings, "user_id", model.item)))
 
     def moved(current: FactorModel, side: str, other: str) -> DataFrame:
         keys = {"user": "user_id", "item": model.item}
         examples = current.with_terms(ratings).select(
             F.col(keys[side]).alias("id"),
             keys[other],
-            _features(F.coalesce(f"{other}_factors", zeros)),
+            _features(f"coalesce({other}_factors, {zeros})"),
             (F.col("rating") - current.estimate()).alias("y"),
             F.lit(0.0).alias("penalty"),
         )
-        steps = _as_side(ridge_by_id(examples, slices[side], inertia), keys[side], model.rank)
+        steps = _as_side(ridge_by_id(examples, salts[side], inertia), keys[side], model.rank)
         before = current.users if side == "user" else current.items
         before = before.select(keys[side], F.struct("bias", "factors").alias("before"))
-        factors = F.zip_with("factors", F.coalesce("before.factors", zeros), lambda a, b: a + b)
+        factors = F.expr(f"zip_with(factors, coalesce(before.factors, {zeros}), (a, b) -> a + b)")
         bias = F.col("bias") + F.coalesce("before.bias", F.lit(0.0))
         after = steps.join(before, keys[side], "left")
         return materialize(after.withColumns({"bias": bias, "factors": factors}).drop("before"))

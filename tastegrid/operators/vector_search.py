@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.batches import ship_with_tasks, to_lists, to_matrix
 from tastegrid.operators.ordering import top_k
-from tastegrid.operators.skew import BLOCK, count_slices, into_blocks, spread
+from tastegrid.operators.skew import find_salts, into_blocks, spread
 from tastegrid.sources.schemas import small_table
 from tastegrid.workspace import materialize, materialize_measured
 
@@ -32,8 +32,13 @@ BLOCK_VECTORS = 50_000
 _MAX_COSINES = 4_000_000
 
 
+def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    vectors = to_matrix(rows["vector"])
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _closest(queries: np.ndarray, targets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each unit query, the positions of its `k` closest unit targets, best first; and cosines."""
+    """For each query, the positions of its `k` closest targets, best first, and their cosines."""
     k = min(k, len(targets))
     positions, cosines = [], []
     for block in np.array_split(queries, math.ceil(len(queries) * len(targets) / _MAX_COSINES)):
@@ -46,47 +51,70 @@ def _closest(queries: np.ndarray, targets: np.ndarray, k: int) -> tuple[np.ndarr
 
 
 def _matches(queries: pa.Table, targets: pa.Table, k: int) -> pa.Table:
-    """Each query's `k` closest other targets: the target's columns, `query_id` and `cosine`."""
+    """At least each query's `k` closest other targets, as `query_id`, `id` and `cosine`."""
     positions, cosines = np.empty((len(queries), 0), int), np.empty((len(queries), 0))
     if len(queries) and len(targets):
-        positions, cosines = _closest(to_matrix(queries["unit"]), to_matrix(targets["unit"]), k + 1)
+        positions, cosines = _closest(_units(queries), _units(targets), k + 1)
     query_ids = np.broadcast_to(queries["id"].to_numpy()[:, None], positions.shape)
-    other = targets["id"].to_numpy()[positions] != query_ids
-    found = targets.take(positions[other])
-    return found.append_column("query_id", [query_ids[other]]).append_column(
-        "cosine", [np.clip(cosines[other], -1.0, 1.0)]
-    )
+    ids = targets["id"].to_numpy()[positions]
+    columns = {"query_id": query_ids, "id": ids, "cosine": np.clip(cosines, -1.0, 1.0)}
+    return pa.table({name: values[ids != query_ids] for name, values in columns.items()})
+
 
+_MATCHES = "query_id bigint, id bigint, cosine double"
 
-def _sample(vectors: DataFrame, size: int, salt: str) -> pa.Table:
-    return vectors.select("id", "unit").orderBy(F.xxhash64("id", F.lit(salt))).limit(size).toArrow()
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    return top_k(matches, ["query_id"], [F.desc("cosine"), "id"], k)
+
+
+def _sample(vectors: DataFrame, size: int, purpose: str) -> pa.Table:
+    return vectors.orderBy(F.xxhash64("id", F.lit(purpose))).limit(size).toArrow()
 
 
 def _cells_needed(vectors: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
-    """In how many cells a vector must be offered for the sample to reach `recall`."""
+    """In how many cells a vector must be offered for a sample of queries to reach `recall`."""
     queries = _sample(vectors, CALIBRATION_SAMPLE, "queries")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _matches(queries, pa.Table.from_batches([batch]), k).to_batches()
 
-    found = (
-        vectors.where("offered")
-        .select("id", "unit")
-        .mapInArrow(search, "id bigint, unit array<double>, query_id bigint, cosine double")
-    )
-    exact = top_k(found, ["query_id"], [F.desc("cosine"), "id"], k).toArrow()
+    offered = vectors.where("offered")
+    exact = _best(offered.mapInArrow(search, _MATCHES), k)
+    # At most k rows for each query in the sample.
+    exact = offered.join(F.broadcast(exact), "id").toArrow()
     if not len(exact):
         return 1
-    homes = _closest(to_matrix(queries["unit"]), centres, 1)[0][:, 0]
-    home_of = dict(zip(queries["id"].to_pylist(), homes))
+    home = dict(zip(queries["id"].to_pylist(), _closest(_units(queries), centres, 1)[0][:, 0]))
     needed = []
-    for query, neighbor in zip(exact["query_id"].to_pylist(), to_matrix(exact["unit"])):
+    for query, neighbor in zip(exact["query_id"].to_pylist(), _units(exact)):
         closeness = centres @ neighbor
-        needed.append((closeness >= closeness[home_of[query]]).sum())
+        needed.append((closeness >= closeness[home[query]]).sum())
     return int(np.quantile(needed, recall, method="higher"))
 
 
+def _with_cells(vectors: DataFrame, centres: np.ndarray, n_cells: int) -> DataFrame:
+    """Add each vector's `n_cells` closest `cells`, the closest first."""
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cells, _ = _closest(_units(batch), shared.value, n_cells)
+            yield batch.append_column("cells", to_lists(cells.astype(np.int32)))
+
+    return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cells array<int>")
+
+
+def _search_cells(assigned: DataFrame, k: int) -> DataFrame:
+    queries = assigned.select("id", "vector", F.get("cells", 0).alias("cell"))
+    targets = assigned.where("offered").select("id", "vector", F.explode("cells").alias("cell"))
+    salts = find_salts(["cell"], queries, targets, slice_rows=BLOCK_VECTORS, max_hot_keys=MAX_CELLS)
+    queries, targets, block = into_blocks(queries, targets, ["cell"], salts)
+    blocks = queries.groupBy("cell", *block).cogroup(targets.groupBy("cell", *block))
+    return blocks.applyInArrow(lambda asking, offered: _matches(asking, offered, k), _MATCHES)
+
+
 def approx_similar_vectors(
     table: DataFrame, key: str, column: str, k: int, recall: float = 0.92
 ) -> DataFrame:
@@ -94,54 +122,22 @@ def approx_similar_vectors(
 
     About the share `recall` of the exact neighbours is found. Vectors of zeros are left out.
     """
-    values = F.col(column).cast("array<double>")
-    length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + x * x))
-    units = (
-        table.select(F.col(key).alias("id"), values.alias("values"), length.alias("length"))
-        .where(F.col("length") > 0)
-        .select("id", F.transform("values", lambda x: x / F.col("length")).alias("unit"))
-    )
+    vectors = table.select(key, column).toDF("id", "vector")
+    vectors = spread(vectors.where("array_min(vector) < 0 OR array_max(vector) > 0"), "id")
     # Among equal vectors, only the first k + 1 can be anyone's match.
-    offered = top_k(units, ["unit"], ["id"], k + 1).select("id", "rank")
+    firsts = top_k(vectors, ["vector"], ["id"], k + 1).drop("vector")
     vectors, found = materialize_measured(
-        spread(units, "id")
-        .join(offered, "id", "left")
-        .select("id", "unit", F.isnotnull("rank").alias("offered")),
+        vectors.join(firsts, "id", "left").selectExpr("id", "vector", "rank IS NOT NULL AS offered"),
         n=F.count_if("offered"),
     )
-    result = f"{key} bigint, rank int, target_{key} bigint, cosine double"
-    if not found["n"]:
-        return small_table(table.sparkSession, [], result)
-
-    n_cells = min(math.ceil(2 * math.sqrt(found["n"])), MAX_CELLS)
-    centres = np.unique(to_matrix(_sample(vectors.where("offered"), n_cells, "cells")["unit"]), axis=0)
-    n_offers = _cells_needed(vectors, centres, k, recall)
-    shared_centres = table.sparkSession.sparkContext.broadcast(centres)
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            cells, _ = _closest(to_matrix(batch["unit"]), shared_centres.value, n_offers)
-            yield batch.append_column("cells", to_lists(cells.astype(np.int32)))
-
-    assigned = materialize(
-        vectors.mapInArrow(assign, "id bigint, unit array<double>, offered boolean, cells array<int>")
-    )
-    queries = assigned.select("id", "unit", F.get("cells", 0).alias("cell"))
-    targets = assigned.where("offered").select("id", "unit", F.explode("cells").alias("cell"))
-    slices = count_slices(
-        ["cell"], queries, targets, slice_rows=BLOCK_VECTORS, max_hot_keys=MAX_CELLS
-    )
-    queries, targets = (
-        side.groupBy("cell", *BLOCK) for side in into_blocks(queries, targets, ["cell"], slices)
-    )
-    matches = queries.cogroup(targets).applyInArrow(
-        lambda asking, offers: _matches(asking, offers, k).select(["query_id", "id", "cosine"]),
-        "query_id bigint, id bigint, cosine double",
-    )
-    ranked = top_k(matches, ["query_id"], [F.desc("cosine"), "id"], k)
-    return ranked.select("query_id", "rank", "id", "cosine").toDF(
-        key, "rank", f"target_{key}", "cosine"
-    )
+    matches = small_table(table.sparkSession, [], _MATCHES)
+    if found["n"]:
+        n_centres = min(math.ceil(2 * math.sqrt(found["n"])), MAX_CELLS)
+        centres = np.unique(_units(_sample(vectors.where("offered"), n_centres, "centres")), axis=0)
+        n_cells = _cells_needed(vectors, centres, k, recall)
+        matches = _search_cells(materialize(_with_cells(vectors, centres, n_cells)), k)
+    ranked = _best(matches, k).select("query_id", "rank", "id", "cosine")
+    return ranked.toDF(key, "rank", f"target_{key}", "cosine")
 
 
 ship_with_tasks(__name__)

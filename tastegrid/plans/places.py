@@ -11,7 +11,7 @@ from tastegrid import plain_sql as sql
 from tastegrid.functions import geo
 from tastegrid.functions.geo import DEFAULT_RADIUS_KM, DEFAULT_RADIUS_M, Point, Radius
 from tastegrid.inputs import Inputs, Source
-from tastegrid.operators import coverage, graphs, ratings, spatial
+from tastegrid.operators import coverage, graphs, spatial
 from tastegrid.operators.nearest import nearest_places
 from tastegrid.operators.neighborhood import as_anchors
 
@@ -101,7 +101,7 @@ LEFT JOIN restaurant_info r USING (restaurant_id)"""
 def nearest_restaurants(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     """Each active user's closest restaurants at any distance, for those with none in range."""
     inputs = Inputs(spark, source)
-    anchors = as_anchors(ratings.active_users(inputs.users, inputs.reviews))
+    anchors = as_anchors(inputs.anchors)
     return nearest_places(anchors, "anchor_id", inputs.places, "restaurant_id", k)
 
 

@@ -77,22 +77,23 @@ class Connection:
     @contextmanager
     def _transaction(self, sql: str) -> Iterator[JavaObject]:
         try:
-            with closing(self._jdbc.createStatement()) as statement:
-                yield statement
+            with closing(self._jdbc.createStatement()) as cursor:
+                yield cursor
             self._jdbc.commit()
         except Py4JJavaError as error:
             self._jdbc.rollback()
             raise DatabaseError(f"{error.java_exception.getMessage()} in: {sql}") from error
 
-    def execute(self, sql: str) -> None:
-        """Run one statement as one transaction."""
-        with self._transaction(sql) as statement:
-            statement.execute(sql)
+    def execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
+        with self._transaction("; ".join(statements)) as cursor:
+            for statement in statements:
+                cursor.execute(statement)
 
     def first_value(self, sql: str) -> object:
         """The first value that a query returns, or None."""
-        with self._transaction(sql) as statement:
-            result = statement.executeQuery(sql)
+        with self._transaction(sql) as cursor:
+            result = cursor.executeQuery(sql)
             return result.getObject(1) if result.next() else None
 
     def stored_name(self, name: str) -> str:
@@ -203,7 +204,7 @@ def load_if_absent(rows: DataFrame, database: Database, table: str, keys: Sequen
         connection.execute(rename)
 
 
-def upsert_statement(
+def upsert_statements(
     dialect: str,
     table: str,
     staging: str,
@@ -211,34 +212,26 @@ def upsert_statement(
     keys: Sequence[str],
     update: str,
     slice_no: int,
-) -> str:
-    """The statement that upserts one slice of `staging` into `table`.
-
-    DISTINCT absorbs rows that were staged twice by a task that ran again. Derby can merge only
-    from a whole table, so there such rows fail the slice instead.
-    """
+) -> list[str]:
+    """The statements that upsert one slice of `staging`, repeated rows and all, into `table`."""
     names = ", ".join(columns)
-    staged = f"SELECT DISTINCT {names} FROM {staging} WHERE slice_no = {slice_no}"
+    in_slice = f"FROM {staging} s WHERE slice_no = {slice_no}"
+    insert, staged = f"INSERT INTO {table} ({names})", f"SELECT DISTINCT {names} {in_slice}"
     if dialect in ("postgresql", "sqlite", "duckdb"):
-        return (
-            f"INSERT INTO {table} ({names}) {staged}"
-            f" ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {update} = EXCLUDED.{update}"
-        )
+        overwrite = f"DO UPDATE SET {update} = EXCLUDED.{update}"
+        return [f"{insert} {staged} ON CONFLICT ({', '.join(keys)}) {overwrite}"]
     if dialect in ("mysql", "mariadb"):
-        return (
-            f"INSERT INTO {table} ({names}) SELECT * FROM ({staged}) s"
-            f" ON DUPLICATE KEY UPDATE {update} = s.{update}"
-        )
-    source, in_slice = f"({staged})", ""
-    if dialect == "derby":
-        source, in_slice = staging, f" AND s.slice_no = {slice_no}"
-    same_key = " AND ".join(f"t.{key} = s.{key}" for key in keys)
-    values = ", ".join(f"s.{name}" for name in columns)
-    return (
-        f"MERGE INTO {table} t USING {source} s ON ({same_key}{in_slice})"
-        f" WHEN MATCHED THEN UPDATE SET {update} = s.{update}"
-        f" WHEN NOT MATCHED{in_slice} THEN INSERT ({names}) VALUES ({values})"
-    )
+        overwrite = f"ON DUPLICATE KEY UPDATE {update} = n.{update}"
+        return [f"{insert} SELECT * FROM ({staged}) n {overwrite}"]
+    # Plain SQL rather than MERGE, which in Derby lets rows slip past CHECK constraints.
+    same_key = " AND ".join(f"{table}.{key} = s.{key}" for key in keys)
+    low, high = (f"(SELECT {end}({keys[0]}) {in_slice})" for end in ("MIN", "MAX"))
+    return [
+        f"UPDATE {table} SET {update} = (SELECT MAX({update}) {in_slice} AND {same_key})"
+        f" WHERE {keys[0]} >= {low} AND {keys[0]} <= {high}"
+        f" AND EXISTS (SELECT 1 {in_slice} AND {same_key})",
+        f"{insert} {staged} AND NOT EXISTS (SELECT 1 FROM {table} WHERE {same_key})",
+    ]
 
 
 def write_upsert(
@@ -259,8 +252,9 @@ def write_upsert(
     _check_names(table, update, *keys, *rows.columns)
     if slice_rows < 1:
         raise ValueError("A slice must hold at least one row")
+    # A slice is a range of keys, so it touches only one stretch of the table's index.
     sliced = (
-        rows.repartition(database.connections, *keys)
+        rows.repartitionByRange(database.connections, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("slice_no", run_number(slice_rows))
     )
@@ -268,12 +262,13 @@ def write_upsert(
         connect(rows.sparkSession, database) as connection,
         _staged(sliced, database, connection, table) as staging,
     ):
-        connection.execute(f"CREATE INDEX slices_{uuid.uuid4().hex[:12]} ON {staging} (slice_no)")
+        index = f"slices_{uuid.uuid4().hex[:12]}"
+        connection.execute(f"CREATE INDEX {index} ON {staging} (slice_no, {', '.join(keys)})")
         following = f"SELECT MIN(slice_no) FROM {staging} WHERE slice_no > "
         slice_no, n_slices = -1, 0
         while (slice_no := connection.first_value(f"{following}{slice_no}")) is not None:
             connection.execute(
-                upsert_statement(
+                *upsert_statements(
                     database.dialect, table, staging, rows.columns, keys, update, slice_no
                 )
             )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid import plain_sql as sql
+from tastegrid.functions.numeric import squared
 from tastegrid.operators import ratings, training
 from tastegrid.operators.upsert import MergeRule
 from tastegrid.streaming.runner import Pace, StreamJob
@@ -38,7 +39,7 @@ def stream_model_error(
         days = model.predict(reviews).groupBy("day").agg(
             F.count("*").alias("n_reviews"),
             F.sum("predict").alias("predict_sum"),
-            F.sum((F.col("predict") - F.col("like_dislike")) ** 2).alias("squared_error"),
+            F.sum(squared(F.col("predict") - F.col("like_dislike"))).alias("squared_error"),
         )
         # Days, not reviews, are copied into their windows.
         starts = F.sequence(F.date_sub("day", window_days - 1), "day")

@@ -89,17 +89,18 @@ def test_names_cannot_carry_sql(spark, database):
     ("engine", "dialect"), [(duckdb, "postgresql"), (sqlite3, "sqlite"), (duckdb, "db2")]
 )
 def test_other_dialects_apply_one_slice_and_absorb_copies(engine, dialect):
-    statement = jdbc.upsert_statement(dialect, "scores", "stage", ["id", "score"], ["id"], "score", 0)
+    names = ("scores", "stage", ["id", "score"], ["id"], "score")
     with closing(engine.connect(":memory:")) as connection:
         connection.execute("CREATE TABLE scores (id INT PRIMARY KEY, score INT)")
         connection.execute("CREATE TABLE stage (id INT, score INT, slice_no INT)")
         connection.execute("INSERT INTO scores VALUES (1, 10), (2, 20)")
         connection.execute("INSERT INTO stage VALUES (2, 21, 0), (3, 30, 0), (3, 30, 0), (4, 40, 1)")
-        connection.execute(statement)
+        for statement in jdbc.upsert_statements(dialect, *names, 0):
+            connection.execute(statement)
         found = connection.execute("SELECT * FROM scores ORDER BY id").fetchall()
     assert found == [(1, 10), (2, 21), (3, 30)]
 
 
 def test_the_mysql_statement_updates_only_the_named_column():
-    statement = jdbc.upsert_statement("mysql", "t", "stage", ["id", "a", "b"], ["id"], "b", 3)
-    assert statement.endswith("WHERE slice_no = 3) s ON DUPLICATE KEY UPDATE b = s.b")
+    (statement,) = jdbc.upsert_statements("mysql", "t", "stage", ["id", "a", "b"], ["id"], "b", 3)
+    assert statement.endswith("WHERE slice_no = 3) n ON DUPLICATE KEY UPDATE b = n.b")
