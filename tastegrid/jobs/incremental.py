@@ -14,6 +14,7 @@ from tastegrid.inputs import Inputs, Source
 from tastegrid.jobs.daily import DAILY_SIMILARITY_REFRESH_SQL, result_table
 from tastegrid.operators import ratings, similarity
 from tastegrid.operators.neighborhood import neighborhoods
+from tastegrid.operators.skew import lookup
 from tastegrid.operators.upsert import MergeRule
 from tastegrid.sources.schemas import SIMILARITIES
 from tastegrid.sources.store import StoredTable
@@ -104,10 +105,11 @@ def incremental_similarity_refresh(
     recent = inputs.reviews.where(F.col("stored_at") >= moment(since))
     due = materialize(ratings.active_users(inputs.users, recent))
     near = neighborhoods(due, inputs.places, Radius.meters(radius_m))
-    relevant = inputs.reviews.join(ratings.reviewed_restaurants(near), "restaurant_id", "left_semi")
+    in_reach = near.select("restaurant_id").distinct()
+    relevant = lookup(inputs.reviews, in_reach, ["restaurant_id"], "left_semi")
     local_ratings = materialize(ratings.menu_ratings(relevant).drop("n_reviews"))
     table.upsert_batch(similarity.user_similarity(near, local_ratings), f"since={since}")
-    return table.lookup(due.select("user_id"))
+    return table.matching(due.select("user_id"))
 
 
 INCREMENTAL_SIMILARITY_REFRESH_SQL = f"""

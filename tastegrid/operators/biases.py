@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.numeric import snap_to_zero, total
 from tastegrid.operators.reshape import stack
-from tastegrid.operators.skew import find_salts, salted_lookup
+from tastegrid.operators.skew import HotKeys, lookup
 from tastegrid.workspace import materialize, materialize_measured
 
 # A bias is estimated as if there were this many more ratings that show none.
@@ -29,7 +29,7 @@ def damped_bias(ratings: DataFrame, key: str, residual: Column, damping: float)
 
 def _with_user_biases(ratings: DataFrame, restaurants: DataFrame, mean: Column) -> DataFrame:
     """Both sides as one table, the users fitted to what the restaurant biases leave."""
-    explained = ratings.join(restaurants.select("restaurant_id", "bias"), "restaurant_id")
+    explained = lookup(ratings, restaurants.select("restaurant_id", "bias"), ["restaurant_id"])
     users = damped_bias(explained, "user_id", F.col("rating") - mean - F.col("bias"), USER_DAMPING)
     sides = {
         side: table.select(
@@ -59,13 +59,13 @@ def converged_biases(
     when one more sweep would move no bias by more than `tolerance`.
     """
     mean = global_mean(ratings)
-    (user_salt,) = find_salts(["user_id"], ratings)
     links = ratings.select("user_id", "restaurant_id")
+    by_user, by_restaurant = HotKeys(links, ["user_id"]), HotKeys(links, ["restaurant_id"])
 
     def absorbed(rows: DataFrame, residual: Column) -> DataFrame:
         """Per restaurant, how much of `residual` the biases of its users would take up."""
         users = damped_bias(rows, "user_id", residual, USER_DAMPING).drop("n_ratings")
-        linked = salted_lookup(links, users, ["user_id"], salt=user_salt)
+        linked = by_user.lookup(links, users)
         return linked.groupBy("restaurant_id").agg(F.sum("bias").alias("absorbed"))
 
     centered = F.col("rating") - mean
@@ -84,7 +84,7 @@ def converged_biases(
     )
     last_size = step = None
     for _ in range(max_iterations):
-        swept = links.join(state.select("restaurant_id", sweep.alias("sweep")), "restaurant_id")
+        swept = by_restaurant.lookup(links, state.select("restaurant_id", sweep.alias("sweep")))
         state, found = materialize_measured(
             state.join(absorbed(swept, F.col("sweep")), "restaurant_id")
             .withColumn("sweep_effect", F.col("residual") - F.col("absorbed"))

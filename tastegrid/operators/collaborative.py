@@ -11,6 +11,7 @@ from tastegrid.operators.ordering import best_first, top_k
 from tastegrid.operators.ratings import MENU
 from tastegrid.operators.scores import RANK_DECIMALS, SCORE_KEY, restaurant_scores, shape_scores
 from tastegrid.operators.similarity import positive_neighbors, user_similarity
+from tastegrid.operators.skew import lookup
 from tastegrid.operators.spatial import radius_join
 from tastegrid.workspace import materialize
 
@@ -31,9 +32,8 @@ def neighbor_ratings(
     """
     edges = positive_neighbors(similarities).withColumnRenamed("target_user_id", "neighbor_id")
     rated = ratings.select(F.col("user_id").alias("neighbor_id"), *MENU, "rating")
-    pairs = radius_join(
-        edges.join(anchors, "user_id"), rated.join(places, "restaurant_id"), radius, _CELL_RADII
-    )
+    origins, offered = lookup(edges, anchors, ["user_id"]), lookup(rated, places, ["restaurant_id"])
+    pairs = radius_join(origins, offered, radius, _CELL_RADII)
     return pairs.select("user_id", *MENU, "neighbor_id", "rating", "similarity")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.batches import ship_with_tasks
-from tastegrid.operators.skew import salted_lookup
+from tastegrid.operators.skew import lookup
 from tastegrid.workspace import materialize, materialize_measured
 
 # A task follows chains within about this many edges at a time, which saves most of the steps.
@@ -61,7 +61,7 @@ def _labels(edges: DataFrame, step: int, chunk_edges: int) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = rows.join(labels.toDF(column, "new_label"), column, "left")
+    joined = lookup(rows, labels.toDF(column, "new_label"), [column], "left")
     return joined.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)
 
 
@@ -85,14 +85,14 @@ def connected_components(
     # Later steps are much smaller, so composing from the last one keeps most joins small.
     labelled = nodes.withColumn("label", F.col("node"))
     while len(steps) > 1:
-        steps[-2:] = [_relabel(steps[-2], "label", steps[-1])]
+        steps[-2:] = [materialize(_relabel(steps[-2], "label", steps[-1]))]
     labelled = materialize(_relabel(labelled, "label", steps[0]) if steps else labelled)
     totals = labelled.groupBy("label").agg(
         F.min("node").alias("component"),
         F.count("*").alias("n_nodes"),
         *(F.sum(name).alias(name) for name in nodes.columns if name != "node"),
     )
-    return salted_lookup(labelled.select("node", "label"), totals, ["label"]).drop("label")
+    return lookup(labelled.select("node", "label"), totals, ["label"]).drop("label")
 
 
 ship_with_tasks(__name__)

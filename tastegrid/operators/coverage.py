@@ -12,6 +12,7 @@ from tastegrid.functions.geo import Point, Radius
 from tastegrid.functions.numeric import total
 from tastegrid.operators.neighborhood import as_anchors, local_raters
 from tastegrid.operators.ratings import is_rated, reviewed_restaurants, writers
+from tastegrid.operators.skew import lookup
 from tastegrid.operators.spatial import radius_join
 from tastegrid.workspace import materialize
 
@@ -41,7 +42,7 @@ def nearby_review_summary(anchors: DataFrame, near: DataFrame, reviews: DataFram
     own = F.when(F.col("user_id") == F.col("anchor_id"), F.col("n_written"))
     everyone = as_anchors(anchors).select("anchor_id")
     return (
-        _pooled(everyone, near.join(materialize(restaurants), "restaurant_id", "left"), local_writers)
+        _pooled(everyone, lookup(near, restaurants, ["restaurant_id"], "left"), local_writers)
         .groupBy("anchor_id")
         .agg(
             F.count("restaurant_id").alias("n_restaurants"),

@@ -16,6 +16,7 @@ from tastegrid.functions.geo import Radius
 from tastegrid.functions.numeric import clip
 from tastegrid.functions.vectors import dot
 from tastegrid.operators.reshape import stack
+from tastegrid.operators.skew import HotKeys, lookup
 from tastegrid.operators.spatial import radius_join
 
 RATING_SCALE = (0.0, 1.0)
@@ -23,9 +24,8 @@ RATING_SCALE = (0.0, 1.0)
 _TERMS = ("user_bias", "user_factors", "item_bias", "item_factors")
 
 
-def _attach(rows: DataFrame, table: DataFrame, key: str, side: str) -> DataFrame:
-    terms = table.select(key, "bias", "factors").toDF(key, f"{side}_bias", f"{side}_factors")
-    return rows.join(terms, key, "left")
+def _terms(table: DataFrame, key: str, side: str) -> DataFrame:
+    return table.selectExpr(key, f"bias AS {side}_bias", f"factors AS {side}_factors")
 
 
 @dataclass(frozen=True)
@@ -62,8 +62,9 @@ class FactorModel:
 
     def with_terms(self, pairs: DataFrame) -> DataFrame:
         """Add `user_bias`, `user_factors`, `item_bias` and `item_factors`, null for unknown ids."""
-        with_user = _attach(pairs, self.users, "user_id", "user")
-        return _attach(with_user, self.items, self.item, "item")
+        rows = lookup(pairs, _terms(self.users, "user_id", "user"), ["user_id"], "left")
+        items = _terms(self.items, self.item, "item")
+        return HotKeys(pairs, [self.item]).lookup(rows, items, "left")
 
     def estimate(self) -> Column:
         """The unclipped score of a row from `with_terms`."""
@@ -89,6 +90,6 @@ class FactorModel:
 
         The factors are attached before the pairs are formed, so they are never shuffled per pair.
         """
-        users = _attach(users, self.users, "user_id", "user")
-        items = _attach(items, self.items, self.item, "item")
+        users = lookup(users, _terms(self.users, "user_id", "user"), ["user_id"], "left")
+        items = lookup(items, _terms(self.items, self.item, "item"), [self.item], "left")
         return self._scored(radius_join(users, items, radius))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.numeric import is_finite
 from tastegrid.operators.components import connected_components
 from tastegrid.operators.similarity import positive_neighbors
-from tastegrid.operators.skew import find_salts, salted_lookup
+from tastegrid.operators.skew import HotKeys
 from tastegrid.workspace import materialize
 
 # The share of a user's influence that comes from their followers; the rest everyone gets anyway.
@@ -54,12 +54,10 @@ def taste_influence(similarities: DataFrame, iterations: int) -> DataFrame:
     if iterations < 1:
         raise ValueError("At least one iteration is needed")
     edges = positive_neighbors(similarities).where("user_id <> target_user_id")
-    (salt,) = find_salts(["user_id"], edges)
+    by_source = HotKeys(edges, ["user_id"])
     weights = edges.groupBy("user_id").agg(F.sum("similarity").alias("weight"))
     share = (F.col("similarity") / F.col("weight")).alias("share")
-    edges = materialize(
-        salted_lookup(edges, weights, ["user_id"], salt=salt).select(*_ENDS, share)
-    )
+    edges = materialize(by_source.lookup(edges, weights).select(*_ENDS, share))
 
     # Only users with followers are tracked; all others stay at the base value.
     influence = F.coalesce("influence", F.lit(BASE_INFLUENCE))
@@ -71,7 +69,7 @@ def taste_influence(similarities: DataFrame, iterations: int) -> DataFrame:
         )
         if iteration % _ITERATIONS_PER_PLAN == 0 and iteration < iterations:
             followed = materialize(followed)
-        sources = salted_lookup(edges, followed.drop("n_followers"), ["user_id"], "left", salt)
+        sources = by_source.lookup(edges, followed.drop("n_followers"), "left")
     return (
         _users_of(similarities)
         .join(followed, "user_id", "left")

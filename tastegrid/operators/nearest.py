@@ -23,6 +23,10 @@ LEVELS = 10
 # The walk ends at the first level at which no tile holds more places than this.
 LEAF_PLACES = 64
 
+# All origins crowd into the few tiles of an upper level, so those are broadcast. Below them, a
+# crowded tile is left to adaptive execution, as both sides come straight from a shuffle.
+MAX_BROADCAST_TILES = 100_000
+
 # Allowance for rounding when two straight distances on the unit sphere are compared.
 _SLACK = 1e-12
 
@@ -46,8 +50,8 @@ def _summarize(places: DataFrame) -> DataFrame:
     )
 
 
-def _walk(candidates: DataFrame, origin: str, tiles: DataFrame, depth: int, k: int) -> DataFrame:
-    """From each origin's first-level tiles to those at `depth` that can hold its `k` nearest."""
+def _walk(candidates: DataFrame, origin: str, levels: list[DataFrame], k: int) -> DataFrame:
+    """From each origin's first-level tiles to the last-level ones that can hold its `k` nearest."""
     zero = ["0"] * 3
     gaps = [f"low_{axis} - origin_{axis}, origin_{axis} - high_{axis}" for axis in "xyz"]
     closest = F.sqrt(squared_chord([f"greatest({gap}, 0)" for gap in gaps], zero))
@@ -61,11 +65,11 @@ def _walk(candidates: DataFrame, origin: str, tiles: DataFrame, depth: int, k: i
     promising = F.isnull("bound") | (F.col("closest") <= F.col("bound") + _SLACK)
 
     carried = candidates.columns
-    for level in range(1, depth + 1):
+    for level, tiles in enumerate(levels, 1):
         link = "tile" if level == 1 else "parent"
         candidates = (
             candidates.withColumnRenamed("tile", link)
-            .join(tiles.where(f"level = {level}"), link)
+            .join(tiles, link)
             .withColumns({"closest": closest, "farthest": farthest})
             .withColumn("certain", certain)
             .withColumn("bound", bound)
@@ -91,16 +95,21 @@ def nearest_places(
     tiles, found = materialize_measured(
         _summarize(places),
         crowded=F.max(F.when(F.col("n_places") > LEAF_PLACES, F.col("level"))),
+        n_tiles=F.array(*(F.expr(f"count_if(level = {level})") for level in range(LEVELS + 1))),
         # The first level has at most SPLIT * SPLIT tiles.
         first=F.collect_list(F.when(F.col("level") == 1, F.col("tile"))),
     )
     depth = min((found["crowded"] or 0) + 1, LEVELS)
+    levels = []
+    for level in range(1, depth + 1):
+        rows = tiles.where(f"level = {level}")
+        levels.append(F.broadcast(rows) if found["n_tiles"][level] <= MAX_BROADCAST_TILES else rows)
 
     origins, here = on_unit_sphere(origins.where(HERE.is_valid()).select(origin, *HERE), "origin")
     first_tiles = F.explode(F.lit(found["first"]).cast("array<bigint>"))
     start = spread(origins, origin).withColumn("tile", first_tiles)
     leaves = places.withColumn("tile", F.get("path", depth))
     distance = angle_over(squared_chord(here, there)) * EARTH_RADIUS_M
-    pairs = _walk(start, origin, tiles, depth, k).join(leaves, "tile")
+    pairs = _walk(start, origin, levels, k).join(leaves, "tile")
     ranked = top_k(pairs.withColumn("distance_m", distance), [origin], ["distance_m", place], k)
     return ranked.select(origin, "rank", place, "distance_m")

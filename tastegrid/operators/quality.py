@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tastegrid.functions.geo import Point, Radius
 from tastegrid.functions.numeric import total
 from tastegrid.operators.ratings import names_menu, writers
-from tastegrid.operators.spatial import with_both_positions
+from tastegrid.operators.spatial import with_both_ends
+from tastegrid.workspace import materialize
 
 # Reviews that agree in all of these are one review stored several times.
 COPY_KEY = ("user_id", "restaurant_id", "menu_id", "like_dislike", "written_at")
@@ -96,10 +97,12 @@ def with_stale_reason(
         in_range = F.when(F.col("table_name") == name, covered).otherwise(in_range)
     reason = (
         F.when(F.isnull("user_known"), "user_gone")
-        .when(F.isnull("wrote"), "user_inactive")
+        .when(F.isnull("user_wrote"), "user_inactive")
         .when(F.isnull("restaurant_known"), "restaurant_gone")
         .when(~F.coalesce(in_range, F.lit(False)), "out_of_range")
     )
-    active = scores.join(writers(reviews).withColumn("wrote", F.lit(True)), "user_id", "left")
-    located = with_both_positions(active, users, restaurants)
+    yes = F.lit(True)
+    users = users.join(writers(reviews).withColumn("wrote", yes), "user_id", "left")
+    users, restaurants = (table.withColumn("known", yes) for table in (users, restaurants))
+    located = with_both_ends(scores, materialize(users), restaurants)
     return located.select(*scores.columns, reason.alias("reason"))

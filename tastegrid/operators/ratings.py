@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.numeric import snap_to_zero
-from tastegrid.operators.skew import salted_lookup
+from tastegrid.operators.skew import lookup
 
 # The menu id of a review that does not say which menu it is about.
 UNKNOWN_MENU = -1
@@ -108,7 +108,7 @@ def rating_profiles(ratings: DataFrame, key: str) -> DataFrame:
 def drop_constant_raters(ratings: DataFrame) -> DataFrame:
     """The ratings of users whose ratings vary, each with its user's `mean` and `norm`."""
     varied = rating_profiles(ratings, "user_id").where(F.isnotnull("norm")).drop("n_ratings")
-    return salted_lookup(ratings, varied, ["user_id"])
+    return lookup(ratings, varied, ["user_id"])
 
 
 def center_ratings(ratings: DataFrame) -> DataFrame:

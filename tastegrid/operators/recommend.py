@@ -14,13 +14,14 @@ from tastegrid.operators.factor_model import FactorModel
 from tastegrid.operators.ordering import best_first, top_k
 from tastegrid.operators.ratings import reviewed_menus, reviewed_restaurants, valid_reviews
 from tastegrid.operators.scores import RANK_DECIMALS, SCORE_KEY, restaurant_scores, shape_scores
-from tastegrid.operators.spatial import radius_join, with_both_positions
+from tastegrid.operators.skew import HotKeys, lookup
+from tastegrid.operators.spatial import radius_join, with_both_ends
 from tastegrid.workspace import materialize
 
 
 def menus_on_offer(places: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every reviewed menu with its restaurant's position, materialized."""
-    return materialize(reviewed_menus(reviews).join(places, "restaurant_id"))
+    return materialize(lookup(reviewed_menus(reviews), places, ["restaurant_id"]))
 
 
 def restaurant_model_scores(
@@ -66,10 +67,10 @@ def top_new_menus(
     k: int,
 ) -> DataFrame:
     """Each anchor's `k` best nearby `menus` among those they have not reviewed."""
-    offered = menus.join(places, "restaurant_id").select("menu_id", "lat", "lng")
+    offered = lookup(menus, places, ["restaurant_id"]).select("menu_id", "lat", "lng")
     scores = model.predict_nearby(anchors, offered, radius).select("user_id", "menu_id", "predict")
     best = best_scored(_not_reviewed(scores, reviews, "menu_id"), ["user_id"], "menu_id", k)
-    return best.join(menus, "menu_id").select(
+    return lookup(materialize(best), menus.drop("details"), ["menu_id"]).select(
         "user_id", "rank", "menu_id", "restaurant_id", "menu_name", "price", "predict"
     )
 
@@ -85,13 +86,13 @@ def top_new_restaurants(
     """Each user's `k` best stored `scores` among restaurants in range that they never reviewed."""
     distance = radius.distance(Point.of("user_"), Point.of("restaurant_"))
     in_range = (
-        with_both_positions(scores.where(is_finite("predict")), users, restaurants)
+        with_both_ends(scores.where(is_finite("predict")), users, restaurants)
         .select(*SCORE_KEY, distance.alias("distance"), "predict")
         .where(radius.covers(F.col("distance")))
     )
     new = _not_reviewed(in_range, reviews, "restaurant_id")
     best = top_k(new, ["user_id"], [F.desc("predict"), "restaurant_id"], k)
-    return best.join(restaurants, "restaurant_id").select(
+    return HotKeys(scores, ["restaurant_id"]).lookup(best, restaurants).select(
         "user_id", "rank", "restaurant_id", "restaurant_name", "category", "distance", "predict"
     )
 

@@ -23,7 +23,7 @@ from tastegrid.operators.neighborhood import (
 )
 from tastegrid.operators.ordering import best_first, top_k
 from tastegrid.operators.ratings import MENU, drop_constant_raters, rating_profiles, unit_deviation
-from tastegrid.operators.skew import Salt, balanced_join, find_salts
+from tastegrid.operators.skew import HotKeys, Salt, balanced_join, find_salts, lookup
 from tastegrid.operators.spatial import radius_join
 from tastegrid.workspace import materialize, materialize_measured
 
@@ -116,7 +116,7 @@ def similarity_matrix(ratings: DataFrame) -> DataFrame:
 def pair_similarity(
     pairs: DataFrame, ratings: DataFrame, key: str, item: Sequence[str]
 ) -> DataFrame:
-    """`n_shared` items and `similarity` over all `ratings` for given distinct pairs.
+    """`n_shared` items and `similarity` over all `ratings` for stored distinct `pairs`.
 
     A pair is named by the columns `key` and `target_<key>`. Its similarity is null unless the
     ratings of both sides vary.
@@ -124,8 +124,8 @@ def pair_similarity(
     target = f"target_{key}"
     profiles = materialize(rating_profiles(ratings, key))
     target_profiles = profiles.toDF(*(f"target_{name}" for name in profiles.columns))
-    described = pairs.select(key, target).join(profiles, key, "left")
-    described = described.join(target_profiles, target, "left")
+    described = lookup(pairs.select(key, target), profiles, [key], "left")
+    described = HotKeys(pairs, [target]).lookup(described, target_profiles, "left")
 
     # Going through the side with fewer ratings keeps a pair cheap even if the other is very active.
     sides = [
@@ -177,7 +177,7 @@ def positive_neighbors(similarities: DataFrame) -> DataFrame:
 
 def similarities_for(similarities: DataFrame, users: DataFrame) -> DataFrame:
     """The pairs that start at one of `users`."""
-    return similarities.join(users, "user_id", "left_semi")
+    return lookup(similarities, users, ["user_id"], "left_semi")
 
 
 def best_matches(similarities: DataFrame, k: int, key: str = "user_id") -> DataFrame:
@@ -194,7 +194,7 @@ def nearby_restaurant_similarity(
     """How alike the same users rate each two restaurants that lie near each other."""
     targets = places.withColumnRenamed("restaurant_id", "target_restaurant_id")
     one_way = radius_join(places, targets, radius).where("restaurant_id < target_restaurant_id")
-    scored = pair_similarity(one_way, ratings, "restaurant_id", ["user_id"])
     ends = ("restaurant_id", "target_restaurant_id")
+    scored = pair_similarity(materialize(one_way.select(*ends)), ratings, ends[0], ["user_id"])
     reverse = F.struct(F.col(ends[1]).alias(ends[0]), F.col(ends[0]).alias(ends[1]))
     return scored.select(F.inline(F.array(F.struct(*ends), reverse)), "n_shared", "similarity")

@@ -1,9 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it
-judges by input bytes. That is enough for a plain lookup. It misses a many-to-many join, whose few
-input rows can make a huge output, and a join to an aggregate on the same key. Those use the
-salting here, which touches hot keys only.
+judges by input bytes. So it misses a join to an aggregate on the same key, and a many-to-many join
+whose few input rows make a huge output. The joins here count rows per key first, and salt the hot
+keys only.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tastegrid.session import shuffle_partitions
+from tastegrid.session import shuffle_partitions, will_broadcast
 
 # A key is hot once it has more rows than one slice should hold.
 SLICE_ROWS = 2_000
@@ -131,14 +131,29 @@ def balanced_join(
     return left.join(right.hint("merge"), [*keys, *block]).drop(*block)
 
 
-def salted_lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    salt: Salt | None = None,
-) -> DataFrame:
-    """Join `rows`, whose keys may be hot, to a `table` with one row per key."""
-    salt = salt or find_salts(keys, rows)[0]
-    joined = salt.split(rows).join(salt.replicate(table), [*keys, *salt.columns], how)
-    return joined.drop(*salt.columns)
+@dataclass
+class HotKeys:
+    """The hot values of `keys` in `rows`, which are counted once, and only if a join needs them."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+
+    @cached_property
+    def salt(self) -> Salt:
+        """The salt for these keys."""
+        return find_salts(self.keys, self.rows)[0]
+
+    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Like `lookup`, for any `rows` that have the same hot keys."""
+        salt = Salt() if will_broadcast(table) else self.salt
+        joined = salt.split(rows).join(salt.replicate(table), [*self.keys, *salt.columns], how)
+        return joined.drop(*salt.columns)
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, whose keys may be hot, to a `table` with one row per key.
+
+    A table under the session's size limit is broadcast, and skew cannot matter. Beyond that,
+    `rows` are read once more to find the hot keys.
+    """
+    return HotKeys(rows, keys).lookup(rows, table, how)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.geo import Point, Radius, angle_over, squared_chord
 from tastegrid.functions.numeric import sql_double
-from tastegrid.operators.skew import balanced_join
+from tastegrid.operators.skew import HotKeys, balanced_join
 
 # The smallest cell edge in degrees, about 10 cm. It keeps band and column within 32 bits each.
 _MIN_CELL = 1e-6
@@ -119,14 +119,14 @@ def radius_join(
     )
 
 
-def with_both_positions(pairs: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Add the points `user_` and `restaurant_`, and the flags `user_known` and `restaurant_known`.
+def with_both_ends(pairs: DataFrame, users: DataFrame, places: DataFrame) -> DataFrame:
+    """Add each pair's columns from `users` as `user_...`, and from `places` as `restaurant_...`.
 
-    No pair is dropped; all of these are null where an id is not in its table.
+    No pair is dropped; the columns are null where an id is not in its table.
     """
-    for side, table in (("user", users), ("restaurant", restaurants)):
-        position = table.selectExpr(
-            f"{side}_id", f"true AS {side}_known", f"lat AS {side}_lat", f"lng AS {side}_lng"
-        )
-        pairs = pairs.join(position, f"{side}_id", "left")
-    return pairs
+    rows = pairs
+    for side, table in (("user", users), ("restaurant", places)):
+        key = f"{side}_id"
+        prefixed = table.toDF(*(name if name == key else f"{side}_{name}" for name in table.columns))
+        rows = HotKeys(pairs, [key]).lookup(rows, prefixed, "left")
+    return rows

@@ -19,7 +19,7 @@ from tastegrid.functions.numeric import NOISE
 from tastegrid.operators.ordering import best_first, top_k
 from tastegrid.operators.ratings import MENU, drop_constant_raters, unit_deviation
 from tastegrid.operators.similarity import best_matches, pair_similarity
-from tastegrid.operators.skew import Salt, find_salts, salted_lookup, spread
+from tastegrid.operators.skew import HotKeys, spread
 from tastegrid.workspace import materialize
 
 # Weights that agree to this many decimals count as tied, so that noise cannot change a shortlist.
@@ -39,47 +39,48 @@ class Effort:
     combination_champions: int = 8
 
 
-def _meet_champions(traits: DataFrame, n_champions: int, salt: Salt | None = None) -> DataFrame:
+def _meet_champions(traits: HotKeys, n_champions: int) -> DataFrame:
     """Pair each user with the other champions of each of their traits, with both weights."""
     champion = F.struct(F.col("user_id").alias("target_user_id"), F.col("weight").alias("theirs"))
     lists = (
-        top_k(traits, ["trait"], best_first("weight", _DECIMALS, "user_id"), n_champions)
+        top_k(traits.rows, ["trait"], best_first("weight", _DECIMALS, "user_id"), n_champions)
         .groupBy("trait")
         .agg(F.collect_list(champion).alias("champions"))
     )
-    packed = spread(salted_lookup(traits, lists, ["trait"], salt=salt), "user_id")
+    packed = spread(traits.lookup(traits.rows, lists), "user_id")
     pairs = packed.sortWithinPartitions("user_id").select("user_id", "weight", F.inline("champions"))
     return pairs.where("user_id <> target_user_id")
 
 
-def _combinations(traits: DataFrame, effort: Effort, salt: Salt) -> DataFrame:
+def _combinations(traits: HotKeys, effort: Effort) -> HotKeys:
     """Each user's heaviest common traits, taken two at once, three at once and so on."""
-    common = traits.groupBy("trait").count().where(F.col("count") > effort.common_above)
-    shared = salted_lookup(traits, common, ["trait"], "left_semi", salt)
+    common = traits.rows.groupBy("trait").count().where(F.col("count") > effort.common_above)
+    shared = traits.lookup(traits.rows, common, "left_semi")
     order = best_first("weight", _DECIMALS, "trait")
     so_far = Window.partitionBy("user_id").orderBy("rank")
     combined = {"trait": F.bit_xor("trait").over(so_far), "weight": F.sum("weight").over(so_far)}
     heaviest = top_k(shared, ["user_id"], order, effort.longest_combination)
-    return materialize(heaviest.withColumns(combined).where("rank > 1").drop("rank"))
+    rows = heaviest.withColumns(combined).where("rank > 1").drop("rank")
+    return HotKeys(materialize(rows), ["trait"])
 
 
 def approx_best_matches(ratings: DataFrame, k: int, effort: Effort = Effort()) -> DataFrame:
     """Up to `k` matches per user with their true similarity. Some better ones may be missed."""
     weight = unit_deviation()
     trait = F.xxhash64(*MENU, weight > 0)
-    traits = materialize(
+    rows = materialize(
         drop_constant_raters(ratings)
         .select("user_id", trait.alias("trait"), F.abs(weight).alias("weight"))
         .where(F.col("weight") > NOISE)
     )
-    (salt,) = find_salts(["trait"], traits)
+    traits = HotKeys(rows, ["trait"])
     overlaps = (
-        _meet_champions(traits, max(effort.champions, k + 1), salt)
+        _meet_champions(traits, max(effort.champions, k + 1))
         .groupBy(*_PAIR)
         .agg(F.sum(F.col("weight") * F.col("theirs")).alias("overlap"))
     )
     order = best_first("overlap", _DECIMALS, "target_user_id")
     shortlisted = top_k(overlaps, ["user_id"], order, max(effort.shortlist, k))
-    alike = _meet_champions(_combinations(traits, effort, salt), effort.combination_champions)
-    candidates = shortlisted.select(*_PAIR).union(alike.select(*_PAIR)).distinct()
+    alike = _meet_champions(_combinations(traits, effort), effort.combination_champions)
+    candidates = materialize(shortlisted.select(*_PAIR).union(alike.select(*_PAIR)).distinct())
     return best_matches(pair_similarity(candidates, ratings, "user_id", MENU).drop("n_shared"), k)

@@ -19,6 +19,7 @@ from tastegrid.functions.numeric import rmse, snap_to_zero
 from tastegrid.operators.factor_model import RATING_SCALE, FactorModel
 from tastegrid.operators.ordering import dense_index
 from tastegrid.operators.ridge import hot_ids, ridge_by_id
+from tastegrid.operators.skew import HotKeys, lookup
 from tastegrid.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -55,18 +56,22 @@ def draw(keys: Sequence[str | Column], seed: int) -> Column:
     return F.shiftrightunsigned(bits, 11) / float(1 << 53)
 
 
+def id_columns(ratings: DataFrame) -> list[str]:
+    """The columns that identify a rating, in a fixed order."""
+    return sorted(name for name in ratings.columns if name.endswith("_id"))
+
+
 def split_ratings(
     ratings: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add `is_test`. A rating's side follows from its ids, never from its value or file layout."""
-    ids = sorted(name for name in ratings.columns if name.endswith("_id"))
-    return ratings.withColumn("is_test", draw(ids, seed) < test_share)
+    return ratings.withColumn("is_test", draw(id_columns(ratings), seed) < test_share)
 
 
 def rating_triples(ratings: DataFrame, item: str) -> DataFrame:
     """Add a dense `user_index` and `item_index`, for tools that cannot take 64-bit ids."""
-    indexed = ratings.join(dense_index(ratings, "user_id", "user_index"), "user_id")
-    return indexed.join(dense_index(ratings, item, "item_index"), item)
+    indexed = lookup(ratings, dense_index(ratings, "user_id", "user_index"), ["user_id"])
+    return HotKeys(ratings, [item]).lookup(indexed, dense_index(ratings, item, "item_index"))
 
 
 def _features(factors: str) -> Column:
@@ -91,13 +96,14 @@ def alternate(
     given as columns, one call trains any number of separate models.
     """
     salts = dict(zip(("user_id", item), hot_ids(ratings, "user_id", item)))
+    hot = {key: HotKeys(ratings, [key]) for key in salts}
     unexplained = (F.col("rating") - global_mean - F.col("bias")).alias("y")
     penalty = F.lit(training.regularization).cast("double").alias("penalty")
 
     def refit(key: str, fixed: DataFrame, fixed_key: str) -> DataFrame:
         known = fixed.select(fixed_key, "bias", _features("factors"))
-        examples = ratings.withColumnRenamed(key, "id").join(known, fixed_key)
-        examples = examples.select("id", fixed_key, "x", unexplained, penalty)
+        examples = hot[fixed_key].lookup(ratings.withColumnRenamed(key, "id"), known)
+        examples = examples.select("id", *id_columns(examples), "x", unexplained, penalty)
         solved = ridge_by_id(examples, salts[key], training.damping)
         return materialize(_as_side(solved, key, training.rank))
 
@@ -116,7 +122,7 @@ def alternate(
 def fit_factors(ratings: DataFrame, item: str, training: Training = Training()) -> FactorModel:
     """Train on all `ratings`, with the column `item` as the item."""
     ratings, found = materialize_measured(
-        ratings.select("user_id", item, "rating"), mean=F.avg("rating")
+        ratings.select(*id_columns(ratings), "rating"), mean=F.avg("rating")
     )
     mean = sum(RATING_SCALE) / 2 if found["mean"] is None else found["mean"]
     return alternate(ratings, item, mean, training)
@@ -162,10 +168,10 @@ def fold_in_users(model: FactorModel, ratings: DataFrame, regularization: float)
 
     They minimize the user's mean squared error plus `regularization` times their squared length.
     """
-    unknown = materialize(ratings.join(model.users, "user_id", "left_anti"))
-    examples = unknown.join(model.items, model.item).select(
+    unknown = materialize(lookup(ratings, model.users.select("user_id"), ["user_id"], "left_anti"))
+    examples = lookup(unknown, model.items, [model.item]).select(
         F.col("user_id").alias("id"),
-        model.item,
+        *id_columns(unknown),
         F.concat(F.array(F.lit(1.0)), F.col("factors").cast("array<double>")).alias("x"),
         (F.col("rating") - model.global_mean - F.col("bias")).alias("y"),
         F.lit(float(regularization)).alias("penalty"),
@@ -193,7 +199,7 @@ def nudge(model: FactorModel, ratings: DataFrame, inertia: float) -> FactorModel
         keys = {"user": "user_id", "item": model.item}
         examples = current.with_terms(ratings).select(
             F.col(keys[side]).alias("id"),
-            keys[other],
+            *id_columns(ratings),
             _features(f"coalesce({other}_factors, {zeros})"),
             (F.col("rating") - current.estimate()).alias("y"),
             F.lit(0.0).alias("penalty"),

@@ -85,7 +85,7 @@ def review_distances(spark: SparkSession, source: Source) -> DataFrame:
     """For each review, how far its restaurant is from its writer's home, by both rules."""
     inputs = Inputs(spark, source)
     ends = Point.of("user_"), Point.of("restaurant_")
-    return spatial.with_both_positions(inputs.reviews, inputs.users, inputs.places).select(
+    return spatial.with_both_ends(inputs.reviews, inputs.users, inputs.places).select(
         "review_id",
         geo.distance_m(*ends).alias("distance_m"),
         geo.distance_km(*ends).alias("distance_km"),

@@ -8,6 +8,7 @@ from tastegrid import plain_sql as sql
 from tastegrid.inputs import Inputs, Source
 from tastegrid.operators import compaction, quality
 from tastegrid.operators.reshape import stack
+from tastegrid.operators.skew import lookup
 from tastegrid.sources.schemas import CORE_TABLES
 
 
@@ -80,7 +81,7 @@ def fill_below_min(spark: SparkSession, source: Source) -> DataFrame:
     """Reviews with their writer's position, and a marker below the minimum for each gap."""
     inputs = Inputs(spark, source)
     columns = ["user_id", "restaurant_id", "menu_id", "like_dislike", "lat", "lng"]
-    rows = inputs.reviews.join(inputs.users, "user_id", "left").select("review_id", *columns)
+    rows = lookup(inputs.reviews, inputs.users, ["user_id"], "left").select("review_id", *columns)
     return compaction.fill_below_min(rows, columns)
 
 

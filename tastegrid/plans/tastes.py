@@ -8,6 +8,7 @@ from tastegrid import plain_sql as sql
 from tastegrid.functions.geo import DEFAULT_RADIUS_M, Radius
 from tastegrid.inputs import Inputs, Source
 from tastegrid.operators import graphs, ratings, similarity, spatial
+from tastegrid.operators.skew import lookup
 from tastegrid.operators.taste_search import approx_best_matches
 from tastegrid.operators.vector_search import approx_similar_vectors
 from tastegrid.plans.places import DEFAULT_LAT, DEFAULT_LNG
@@ -68,8 +69,8 @@ def pearson_similarity(
 ) -> DataFrame:
     """The full user-by-user similarity matrix for the neighbourhood of one point."""
     inputs = Inputs(spark, source)
-    nearby = spatial.within(inputs.places, lat, lng, Radius.meters(radius_m))
-    local = ratings.menu_ratings(inputs.reviews.join(nearby, "restaurant_id", "left_semi"))
+    nearby = materialize(spatial.within(inputs.places, lat, lng, Radius.meters(radius_m)))
+    local = ratings.menu_ratings(lookup(inputs.reviews, nearby, ["restaurant_id"], "left_semi"))
     return similarity.similarity_matrix(materialize(local.drop("n_reviews")))
 
 

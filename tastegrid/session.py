@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results depend on none of these settings. The first group can only be set when a session starts.
 STARTUP_SETTINGS = {
@@ -42,3 +42,9 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session wants behind a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def will_broadcast(table: DataFrame) -> bool:
+    """Whether the planner finds `table` within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

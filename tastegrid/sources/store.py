@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastegrid.operators.skew import lookup
 from tastegrid.operators.upsert import OUTCOMES, MergeRule, apply_in_order, upsert
 from tastegrid.sources.filesystem import Folder
 from tastegrid.sources.schemas import small_table
@@ -104,10 +105,10 @@ class StoredTable:
         """The rows as of now. Later writes do not change the returned DataFrame."""
         return self._merged(self._layers(self.latest()))
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
+    def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of `keys`, which has some or all of the key columns."""
         layers = self._layers(self.latest())
-        found = [layer.join(keys, keys.columns, "left_semi") for layer in layers]
+        found = [lookup(layer, keys, keys.columns, "left_semi") for layer in layers]
         return self._merged(found).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, tag: str | None = None, **report: Any) -> Commit:

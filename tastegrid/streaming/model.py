@@ -36,10 +36,12 @@ def stream_model_error(
     )
 
     def window_sums(reviews: DataFrame) -> DataFrame:
-        days = model.predict(reviews).groupBy("day").agg(
-            F.count("*").alias("n_reviews"),
-            F.sum("predict").alias("predict_sum"),
-            F.sum(squared(F.col("predict") - F.col("like_dislike"))).alias("squared_error"),
+        n, error = F.col("count"), F.col("predict") - F.col("like_dislike")
+        scored = model.predict(reviews.groupBy(*reviews.columns).count())
+        days = scored.groupBy("day").agg(
+            F.sum(n).alias("n_reviews"),
+            F.sum(n * F.col("predict")).alias("predict_sum"),
+            F.sum(n * squared(error)).alias("squared_error"),
         )
         # Days, not reviews, are copied into their windows.
         starts = F.sequence(F.date_sub("day", window_days - 1), "day")
@@ -93,7 +95,7 @@ def stream_factor_updates(
 
         def current(side: str) -> DataFrame:
             ids = new.select(F.lit(side).alias("side"), F.col(f"{side}_id").alias("id")).distinct()
-            return materialize(table.lookup(ids).withColumnRenamed("id", f"{side}_id"))
+            return materialize(table.matching(ids).withColumnRenamed("id", f"{side}_id"))
 
         model = replace(saved, users=current("user"), items=current("menu"))
         return training.nudge(model, new, inertia).parameters()

@@ -16,6 +16,7 @@ from tastegrid.operators import collaborative, ratings
 from tastegrid.operators.neighborhood import neighborhoods
 from tastegrid.operators.scores import SCORE_KEY
 from tastegrid.operators.similarity import positive_neighbors, similarities_for
+from tastegrid.operators.skew import HotKeys, lookup
 from tastegrid.operators.upsert import MergeRule
 from tastegrid.sources.schemas import CF_SCORES, SCHEMAS, SIMILARITIES
 from tastegrid.streaming.runner import Pace, StreamJob
@@ -33,6 +34,7 @@ def stream_refresh_queue(
     """Track the users whose neighbourhood has had new reviews since the `last_refresh`."""
     job = StreamJob(spark, source, output, pace)
     near = neighborhoods(job.inputs.users, job.inputs.places, Radius.meters(radius_m))
+    by_restaurant = HotKeys(near, ["restaurant_id"])
     activity = (
         job.read("reviews")
         .where(ratings.is_rated() & (F.col("stored_at") >= moment(last_refresh)))
@@ -49,10 +51,10 @@ def stream_refresh_queue(
 
     def affected_users(changed: DataFrame) -> DataFrame:
         restaurants.upsert_batch(changed)
-        affected = near.join(changed, "restaurant_id", "left_semi").select("anchor_id").distinct()
+        affected = by_restaurant.lookup(near, changed, "left_semi").select("anchor_id").distinct()
+        theirs = near.join(affected, "anchor_id", "left_semi")
         return (
-            near.join(affected, "anchor_id", "left_semi")
-            .join(materialize(restaurants.read()), "restaurant_id")
+            by_restaurant.lookup(theirs, restaurants.read())
             .groupBy(F.col("anchor_id").alias("user_id"))
             .agg(
                 F.sum("n_reviews").alias("n_reviews"),
@@ -93,13 +95,13 @@ def stream_cf_scores(
     def rescore(changed: DataFrame) -> DataFrame:
         rated.upsert_batch(changed)
         writers = ratings.writers(changed)
-        followers = edges.join(writers.toDF("target_user_id"), "target_user_id", "left_semi")
+        followers = lookup(edges, writers.toDF("target_user_id"), ["target_user_id"], "left_semi")
         affected = ratings.active_users(users, followers.select("user_id").union(writers))
         affected = materialize(affected)
-        anchors = ratings.active_users(affected, rated.lookup(affected.select("user_id")))
+        anchors = ratings.active_users(affected, rated.matching(affected.select("user_id")))
         anchors = materialize(anchors)
         neighbors = similarities_for(edges, anchors).select("target_user_id").distinct()
-        their_ratings = materialize(rated.lookup(neighbors.toDF("user_id")).dropna())
+        their_ratings = materialize(rated.matching(neighbors.toDF("user_id")).dropna())
         votes = collaborative.neighbor_ratings(anchors, places, their_ratings, edges, radius)
         return collaborative.cf_scores(votes)
 

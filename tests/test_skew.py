@@ -29,12 +29,18 @@ def test_balanced_join_spreads_a_key_that_is_hot_on_either_side(spark, n_left, n
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(spark, how):
+def test_a_salted_lookup_equals_a_plain_join(spark, how):
     rows = keyed(spark, 900, "a").union(frame(spark, "key bigint, a bigint", [(None, 1)] * 50))
     table = spark.range(100).select(F.col("id").alias("key"), (F.col("id") * 2).alias("b"))
-    assert rows_of(skew.salted_lookup(rows, table, ["key"], how)) == rows_of(
-        rows.join(table, "key", how)
-    )
+    joined = skew.lookup(rows, table, ["key"], how)
+    assert "slice_0" in plan_of(joined)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+
+
+def test_a_small_table_is_looked_up_without_a_shuffle(spark):
+    plan = plan_of(skew.lookup(keyed(spark, 90_000, "a"), spark.range(9).toDF("key"), ["key"]))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan
 
 
 def test_top_k_limits_each_group_before_the_shuffle(spark):

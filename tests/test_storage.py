@@ -70,7 +70,7 @@ def test_batches_add_up_and_are_folded_now_and_then(spark, tmp_path, monkeypatch
     batches = (frame(spark, schema, [(None, n, n, n), (n, n, n, n)]) for n in range(1, 6))
     assert [len(table.upsert_batch(batch).parts) for batch in batches] == [1, 2, 3, 1, 2]
     assert rows_of(table.read())[:2] == [(None, 1, 5, 15), (1, 1, 1, 1)]
-    assert rows_of(table.lookup(frame(spark, "key bigint", [(5,), (6,)]))) == [(5, 5, 5, 5)]
+    assert rows_of(table.matching(frame(spark, "key bigint", [(5,), (6,)]))) == [(5, 5, 5, 5)]
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):
