@@ -1,4 +1,4 @@
-"""`python -m tastegrid`, and the script to hand to `spark-submit`."""
+"""The entry point of `python -m tastegrid`."""
 
 from tastegrid.cli import main
 

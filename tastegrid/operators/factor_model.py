@@ -21,6 +21,9 @@ from tastegrid.operators.spatial import radius_join
 
 RATING_SCALE = (0.0, 1.0)
 
+# Items carry their factors, so fewer copies of them are worth more distance tests.
+_CELL_RADII = 2
+
 _TERMS = ("user_bias", "user_factors", "item_bias", "item_factors")
 
 
@@ -92,4 +95,4 @@ class FactorModel:
         """
         users = lookup(users, _terms(self.users, "user_id", "user"), ["user_id"], "left")
         items = lookup(items, _terms(self.items, self.item, "item"), [self.item], "left")
-        return self._scored(radius_join(users, items, radius))
+        return self._scored(radius_join(users, items, radius, _CELL_RADII))

@@ -50,6 +50,8 @@ def dense_index(rows: DataFrame, key: str, name: str) -> DataFrame:
         ordered.withColumns({"part": F.spark_partition_id(), "position": row_in_partition()})
     )
     sizes = dict(numbered.groupBy("part").count().collect())
+    if sum(sizes.values()) > 2**31:
+        raise OverflowError(f"{key} has more distinct values than an int can number")
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
     index = F.get(F.lit(list(starts)), "part") + F.col("position")
     return numbered.select(key, index.cast("int").alias(name))

@@ -111,15 +111,18 @@ def ridge_by_id(examples: DataFrame, salt: Salt, base_penalty: float = 0.0) -> D
     """
     examples = examples.withColumn("n", F.lit(1).cast("bigint"))
     columns = ["id", "n", "penalty", "x", "y"]
+    order = ["id", *(name for name in examples.columns if name not in columns), "y"]
 
     def arranged(rows: DataFrame, *keys: str) -> DataFrame:
-        return spread(rows, *keys).select(*columns).sortWithinPartitions("id", "y")
+        """A fixed order makes the solutions repeatable to the last bit."""
+        return spread(rows, *keys).sortWithinPartitions(*order).select(*columns)
 
     if salt.slices is not None:
         hot = arranged(salt.split(examples.where(salt.slices > 1)), "id", salt.name)
         dtype = "float32" if dict(hot.dtypes)["x"] == "array<float>" else "float64"
         compressed = hot.mapInArrow(partial(_compress_all, dtype), hot.schema)
-        examples = examples.where(salt.slices == 1).select(*columns).union(compressed)
+        others = examples.where(salt.slices == 1)
+        examples = others.unionByName(compressed, allowMissingColumns=True)
     return arranged(examples, "id").mapInArrow(
         partial(_solve_all, base_penalty), "id bigint, n bigint, solution array<double>"
     )

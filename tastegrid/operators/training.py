@@ -124,7 +124,8 @@ def fit_factors(ratings: DataFrame, item: str, training: Training = Training())
     ratings, found = materialize_measured(
         ratings.select(*id_columns(ratings), "rating"), mean=F.avg("rating")
     )
-    mean = sum(RATING_SCALE) / 2 if found["mean"] is None else found["mean"]
+    # The last digits of a sum depend on its order, and would make a seeded run unrepeatable.
+    mean = sum(RATING_SCALE) / 2 if found["mean"] is None else round(found["mean"], 12)
     return alternate(ratings, item, mean, training)
 
 

@@ -9,7 +9,7 @@ from tastegrid import plain_sql as sql
 from tastegrid.functions.geo import DEFAULT_RADIUS_M, Radius
 from tastegrid.functions.time import moment
 from tastegrid.inputs import Inputs, Source
-from tastegrid.operators import collaborative, evaluation, ratings
+from tastegrid.operators import collaborative, evaluation, ratings, scores
 from tastegrid.sources.schemas import SIMILARITIES
 from tastegrid.workspace import materialize
 
@@ -38,6 +38,18 @@ def weighted_menu_scores(
 WEIGHTED_MENU_SCORES_SQL = f"WITH {sql.STORED_CF} SELECT * FROM menu_scores"
 
 
+def restaurant_scores(
+    spark: SparkSession, source: Source, radius_m: float = DEFAULT_RADIUS_M
+) -> DataFrame:
+    """The scores that the daily job would store, with the number of menus that each rests on."""
+    return scores.restaurant_scores(weighted_menu_scores(spark, source, radius_m))
+
+
+RESTAURANT_SCORES_SQL = f"""WITH {sql.STORED_CF}
+SELECT user_id, restaurant_id, count(*) AS n_menus, avg(predict) AS predict
+FROM menu_scores GROUP BY 1, 2"""
+
+
 def explain_cf_scores(
     spark: SparkSession, source: Source, radius_m: float = DEFAULT_RADIUS_M, k: int = 3
 ) -> DataFrame:
@@ -82,8 +94,8 @@ def cf_holdout_error(
     # Only the scores of users who wrote something later can be tested.
     tested = materialize(ratings.active_users(inputs.users, later))
     known = materialize(ratings.menu_ratings(earlier).drop("n_reviews"))
-    scores = collaborative.fresh_cf_scores(tested, inputs.places, known, Radius.meters(radius_m))
-    return evaluation.later_error(scores, earlier, later)
+    scored = collaborative.fresh_cf_scores(tested, inputs.places, known, Radius.meters(radius_m))
+    return evaluation.later_error(scored, earlier, later)
 
 
 CF_HOLDOUT_ERROR_SQL = f"""WITH earlier AS (

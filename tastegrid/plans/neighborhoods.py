@@ -38,6 +38,20 @@ def approx_nearby_raters(
     return coverage.approx_nearby_raters(inputs.anchors, inputs.places, inputs.reviews, radius)
 
 
+def nearby_reviews(
+    spark: SparkSession, source: Source, radius_m: float = DEFAULT_RADIUS_M
+) -> DataFrame:
+    """Every verdict on a restaurant in each active user's neighbourhood, whoever gave it."""
+    inputs = Inputs(spark, source)
+    verdicts = inputs.reviews.select("review_id", *ratings.MENU_RATING_KEY, "like_dislike")
+    return neighborhood.nearby_rows(inputs.near(Radius.meters(radius_m)), verdicts)
+
+
+NEARBY_REVIEWS_SQL = f"""WITH {sql.NEAR}
+SELECT anchor_id, review_id, user_id, restaurant_id, menu_id, like_dislike
+FROM near JOIN reviews USING (restaurant_id)"""
+
+
 def local_menu_ratings(
     spark: SparkSession, source: Source, radius_m: float = DEFAULT_RADIUS_M
 ) -> DataFrame:

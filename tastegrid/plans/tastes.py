@@ -85,6 +85,15 @@ FROM (SELECT a.user_id, b.user_id AS target_user_id FROM kept a, kept b)
 LEFT JOIN products USING (user_id, target_user_id)"""
 
 
+def similarities_for(spark: SparkSession, source: Source) -> DataFrame:
+    """The stored similarities that start at an active user. No job reads any of the others."""
+    inputs = Inputs(spark, source)
+    return similarity.similarities_for(inputs.table(SIMILARITIES), inputs.anchors)
+
+
+SIMILARITIES_FOR_SQL = f"WITH {sql.ANCHORS} FROM user_comp SEMI JOIN anchors USING (user_id)"
+
+
 def rescore_stored_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Each stored pair's similarity over all their ratings anywhere, with the shared evidence."""
     inputs = Inputs(spark, source)

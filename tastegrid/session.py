@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +24,20 @@ DEFAULT_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    ),
+    # With one class loader, planning and tasks share their generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. `DEFAULT_SETTINGS` apply only where nobody has set another value."""
     builder = SparkSession.builder.appName("tastegrid")
-    if master:
-        builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for name, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
@@ -39,6 +45,15 @@ def build_session(
     return spark
 
 
+def local_session(
+    cores: int | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine alone, on all its cores unless told otherwise."""
+    cores = cores or os.cpu_count()
+    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**local, **LOCAL_SETTINGS, **(settings or {})})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session wants behind a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

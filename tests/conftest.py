@@ -5,22 +5,19 @@ import os
 import pytest
 
 from tastegrid.operators import neighborhood, ridge, skew
-from tastegrid.session import build_session
+from tastegrid.session import local_session
 from tests import tables
 from tests.support import settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+    session = local_session(
+        settings={
+            "spark.sql.shuffle.partitions": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.ui.showConsoleProgress": "false",
             "spark.sql.maxMetadataStringLength": "2000",
-        },
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     yield session
@@ -58,6 +55,10 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "SLICE_ROWS", 12)
     monkeypatch.setattr(ridge, "SLICE_EXAMPLES", 30)
     monkeypatch.setattr(neighborhood, "COHORT_SIZE", 7)
-    far_from_utc = {"spark.sql.session.timeZone": "Pacific/Chatham"}
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **far_from_utc}):
+    cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+    }
+    with settings(spark, cluster):
         yield
