@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,22 +30,22 @@ class Inputs:
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
         self._source = source
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[tuple[str, ...], DataFrame] = {}
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, without: Sequence[str] = ()) -> DataFrame:
         """An input table with its declared schema. Raises `SchemaError` if it does not fit."""
-        if name not in self._tables:
-            self._tables[name] = self._read(name)
-        return self._tables[name]
+        request = (name, *without)
+        if request not in self._tables:
+            self._tables[request] = self._read(name, without)
+        return self._tables[request]
 
-    def _read(self, name: str) -> DataFrame:
+    def _read(self, name: str, without: Sequence[str]) -> DataFrame:
         if not isinstance(self._source, Database):
-            return read_table(self.spark, self._source, name)
+            return read_table(self.spark, self._source, name).drop(*without)
         key = StructType.fromDDL(SCHEMAS[name]).names[0]
+        rows = read_query(self.spark, self._source, f"SELECT * FROM {name}", SCHEMAS[name], key)
         # One copy spares the database repeated scans, and shows every step the same rows.
-        return materialize(
-            read_query(self.spark, self._source, f"SELECT * FROM {name}", SCHEMAS[name], key)
-        )
+        return materialize(rows.drop(*without))
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """Several input tables by name."""
@@ -67,8 +68,8 @@ class Inputs:
 
     @property
     def reviews(self) -> DataFrame:
-        """Every stored like and dislike."""
-        return self.table("reviews")
+        """Every stored like and dislike, without its text."""
+        return self.table("reviews", without=["body"])
 
     @property
     def score_tables(self) -> dict[str, DataFrame]:

@@ -24,7 +24,9 @@ from tastegrid.workspace import materialize, new_folder
 class RatingLedger:
     """Restaurant ratings stored as running counts, so that a batch needs no earlier review."""
 
-    _SCHEMA = "user_id bigint, restaurant_id bigint, n_reviews bigint, likes bigint, last_batch date"
+    _SCHEMA = (
+        "user_id bigint, restaurant_id bigint, n_reviews bigint, likes bigint, last_batch date"
+    )
     _RULE = MergeRule(
         ratings.RESTAURANT_RATING_KEY, overwrite=("last_batch",), add=("n_reviews", "likes")
     )

@@ -31,7 +31,7 @@ def _set_aside(rows: DataFrame, path: str, key: str) -> StoredTable:
 
 def valid_reviews(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Return the reviews that name a user and a menu, and store the others with their reasons."""
-    reviews = Inputs(spark, source).reviews
+    reviews = Inputs(spark, source).table("reviews")
     output = output or new_folder(spark, "reviews")
     _set_aside(ratings.invalid_reviews(reviews), f"{output}/invalid_reviews", "review_id")
     return ratings.valid_reviews(reviews)

@@ -100,7 +100,7 @@ def top_new_restaurants(
 def best_liked_nearby(
     users: DataFrame, places: DataFrame, ratings: DataFrame, radius: Radius, k: int
 ) -> DataFrame:
-    """The `k` nearby restaurants with the highest damped mean rating. Needs no taste of the user."""
+    """Each user's `k` nearby restaurants with the highest damped mean rating."""
     mean = global_mean(ratings)
     biases = damped_bias(ratings, "restaurant_id", F.col("rating") - mean, RESTAURANT_DAMPING)
     liked = biases.select(

@@ -22,7 +22,7 @@ SLICE_EXAMPLES = 10_000
 
 
 class _Rows(NamedTuple):
-    """Examples sorted by id. `data` holds the features and then the target; a row stands for `n`."""
+    """Examples sorted by id. `data` holds `x` and then `y`; a row stands for `n` examples."""
 
     id: np.ndarray
     n: np.ndarray
@@ -106,8 +106,8 @@ def ridge_by_id(examples: DataFrame, salt: Salt, base_penalty: float = 0.0) -> D
         Σ (y - x · solution)²  +  (base_penalty + Σ penalty) |solution|²
 
     `examples` has the columns `id`, `x`, `y` and `penalty`, and further integer columns that tell
-    an id's rows apart. `salt` is from `hot_ids`. The examples of a hot id are first
-    compressed slice by slice in separate tasks, which changes no solution.
+    an id's rows apart. `salt` is from `hot_ids`. The examples of a hot id are first compressed
+    slice by slice in separate tasks, which changes no solution.
     """
     examples = examples.withColumn("n", F.lit(1).cast("bigint"))
     columns = ["id", "n", "penalty", "x", "y"]

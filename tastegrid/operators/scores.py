@@ -87,7 +87,7 @@ def learn_blend(
 
 
 def compare_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each two tables: their overlap, how close their scores are, and whose favourites match."""
+    """For each two tables: their overlap, and how well their scores and favourites agree."""
     pairings = list(combinations(tables, 2))
     both = (F.struct(F.col(a).alias("left"), F.col(b).alias("right")) for a, b in pairings)
     scores = (
@@ -134,7 +134,7 @@ def compare_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 def quantiles(
     table: DataFrame, column: str, percentiles: Sequence[int], accuracy: int = 5000
 ) -> DataFrame:
-    """Percentiles of a column's finite values from a mergeable sketch, to 1 / `accuracy` in rank."""
+    """Percentiles of a column's finite values from a sketch, to within 1 / `accuracy` in rank."""
     shares = [percentile / 100 for percentile in percentiles]
     summary = table.where(is_finite(column)).agg(
         F.count("*").alias("n_values"), F.percentile_approx(column, shares, accuracy).alias("all")

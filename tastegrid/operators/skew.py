@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tastegrid.session import shuffle_partitions, will_broadcast
+from tastegrid.operators.sizing import tasks_for, will_broadcast
 
 # A key is hot once it has more rows than one slice should hold.
 SLICE_ROWS = 2_000
@@ -71,7 +71,7 @@ def find_salts(
     Runs one job that counts rows per key, and collects at most `max_hot_keys` counts per table.
     """
     slice_rows = slice_rows or SLICE_ROWS
-    most_slices = _MAX_SLICES_PER_PARTITION * shuffle_partitions(tables[0].sparkSession)
+    most_slices = _MAX_SLICES_PER_PARTITION * tasks_for(*tables)
     key = f"xxhash64({', '.join(keys)})"
     heaviest = [
         table.selectExpr(f"{key} AS key")
@@ -102,7 +102,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     The count is explicit, since adaptive execution would merge partitions that only look small.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(tasks_for(rows), *keys)
 
 
 def into_blocks(
@@ -116,7 +116,8 @@ def into_blocks(
     block = left_salt.columns + right_salt.columns
     left = right_salt.replicate(left_salt.split(left))
     right = left_salt.replicate(right_salt.split(right))
-    return spread(left, *keys, *block), spread(right, *keys, *block), block
+    partitioning = (tasks_for(left, right), *keys, *block)
+    return left.repartition(*partitioning), right.repartition(*partitioning), block
 
 
 def balanced_join(

@@ -69,6 +69,7 @@ class Grid:
         north = self._band(f"least(lat + {height}, 90)")
         west, east = (self._column(f"lng {sign} _width", "_n") for sign in "-+")
         # Around a pole the circle spans all longitudes, and no column may come up twice.
+        east = f"least({east}, {west} + _n - 1)"
         return (
             places.where(HERE.is_valid())
             .selectExpr(
@@ -77,7 +78,7 @@ class Grid:
                 f"explode(sequence({south}, {north})) AS _band",
             )
             .selectExpr("*", f"{self._n_columns('_band')} AS _n")
-            .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + _n - 1))) AS _column")
+            .selectExpr("*", f"explode(sequence({west}, {east})) AS _column")
             .withColumn("cell", self._cell("_band", "_column", "_n"))
             .drop("_width", "_band", "_n", "_column")
         )
@@ -127,6 +128,6 @@ def with_both_ends(pairs: DataFrame, users: DataFrame, places: DataFrame) -> Dat
     rows = pairs
     for side, table in (("user", users), ("restaurant", places)):
         key = f"{side}_id"
-        prefixed = table.toDF(*(name if name == key else f"{side}_{name}" for name in table.columns))
-        rows = HotKeys(pairs, [key]).lookup(rows, prefixed, "left")
+        names = (name if name == key else f"{side}_{name}" for name in table.columns)
+        rows = HotKeys(pairs, [key]).lookup(rows, table.toDF(*names), "left")
     return rows

@@ -4,7 +4,7 @@ A trait is rating one menu above, or below, one's own mean; its weight is how fa
 large when two users put much of their weight on the same traits. So each trait keeps only its
 champions, the few users with the most weight on it, and users are compared with those.
 
-A menu that very many users rated has too few champions to go round. Among such common traits, a
+For a menu that very many users rated, a few champions say little. Among such common traits, a
 user's heaviest two, three and four together therefore count as traits with champions of their own.
 """
 
@@ -47,8 +47,8 @@ def _meet_champions(traits: HotKeys, n_champions: int) -> DataFrame:
         .groupBy("trait")
         .agg(F.collect_list(champion).alias("champions"))
     )
-    packed = spread(traits.lookup(traits.rows, lists), "user_id")
-    pairs = packed.sortWithinPartitions("user_id").select("user_id", "weight", F.inline("champions"))
+    packed = spread(traits.lookup(traits.rows, lists), "user_id").sortWithinPartitions("user_id")
+    pairs = packed.select("user_id", "weight", F.inline("champions"))
     return pairs.where("user_id <> target_user_id")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -31,7 +32,8 @@ TEST_SHARE = 0.25
 # factor, so that a user's first few ratings cannot swing it.
 _BIAS_FEATURE = 0.5
 
-# The expected length of the random vectors that training starts from.
+# Training starts each user at one of this many random vectors of about this length.
+_START_VECTORS = 1024
 _START_LENGTH = 0.7
 
 
@@ -78,6 +80,14 @@ def _features(factors: str) -> Column:
     return F.expr(f"concat(array({_BIAS_FEATURE}F), {factors}) AS x")
 
 
+def _start_factors(training: Training) -> str:
+    """SQL for a user's first factors: a stretch of one random list, so no table is needed."""
+    rng, scale = random.Random(training.seed), _START_LENGTH / math.sqrt(training.rank)
+    values = " ".join(f"{rng.gauss(0, scale):.4f}" for _ in range(_START_VECTORS + training.rank))
+    pool = f"CAST(split('{values}', ' ') AS array<float>)"
+    return f"slice({pool}, 1 + pmod(hash(user_id), {_START_VECTORS}), {training.rank})"
+
+
 def _as_side(solved: DataFrame, key: str, rank: int) -> DataFrame:
     return solved.selectExpr(
         f"id AS {key}",
@@ -100,22 +110,20 @@ def alternate(
     unexplained = (F.col("rating") - global_mean - F.col("bias")).alias("y")
     penalty = F.lit(training.regularization).cast("double").alias("penalty")
 
-    def refit(key: str, fixed: DataFrame, fixed_key: str) -> DataFrame:
-        known = fixed.select(fixed_key, "bias", _features("factors"))
-        examples = hot[fixed_key].lookup(ratings.withColumnRenamed(key, "id"), known)
-        examples = examples.select("id", *id_columns(examples), "x", unexplained, penalty)
+    def holding(fixed: DataFrame, key: str) -> DataFrame:
+        return hot[key].lookup(ratings, fixed.select(key, "bias", _features("factors")))
+
+    def refit(key: str, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumnRenamed(key, "id")
+        examples = rows.select("id", *id_columns(rows), "x", unexplained, penalty)
         solved = ridge_by_id(examples, salts[key], training.damping)
         return materialize(_as_side(solved, key, training.rank))
 
-    width = _START_LENGTH * math.sqrt(12 / training.rank)
-    start = F.transform(
-        F.sequence(F.lit(1), F.lit(training.rank)),
-        lambda position: ((draw(["user_id", position], training.seed) - 0.5) * width).cast("float"),
-    )
-    users = ratings.select("user_id").distinct().withColumns({"bias": F.lit(0.0), "factors": start})
+    start = ratings.select("*", F.lit(0.0).alias("bias"), _features(_start_factors(training)))
+    users = None
     for _ in range(training.iterations):
-        items = refit(item, users, "user_id")
-        users = refit("user_id", items, item)
+        items = refit(item, start if users is None else holding(users, "user_id"))
+        users = refit("user_id", holding(items, item))
     return FactorModel(global_mean, users, items, item, training.rank)
 
 

@@ -31,6 +31,8 @@ BLOCK_VECTORS = 50_000
 # The most cosines that a task holds at once.
 _MAX_COSINES = 4_000_000
 
+_MATCHES = "query_id bigint, id bigint, cosine double"
+
 
 def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     vectors = to_matrix(rows["vector"])
@@ -61,9 +63,6 @@ def _matches(queries: pa.Table, targets: pa.Table, k: int) -> pa.Table:
     return pa.table({name: values[ids != query_ids] for name, values in columns.items()})
 
 
-_MATCHES = "query_id bigint, id bigint, cosine double"
-
-
 def _best(matches: DataFrame, k: int) -> DataFrame:
     return top_k(matches, ["query_id"], [F.desc("cosine"), "id"], k)
 
@@ -126,10 +125,8 @@ def approx_similar_vectors(
     vectors = spread(vectors.where("array_min(vector) < 0 OR array_max(vector) > 0"), "id")
     # Among equal vectors, only the first k + 1 can be anyone's match.
     firsts = top_k(vectors, ["vector"], ["id"], k + 1).drop("vector")
-    vectors, found = materialize_measured(
-        vectors.join(firsts, "id", "left").selectExpr("id", "vector", "rank IS NOT NULL AS offered"),
-        n=F.count_if("offered"),
-    )
+    flagged = vectors.join(firsts, "id", "left").withColumn("offered", F.isnotnull("rank"))
+    vectors, found = materialize_measured(flagged.drop("rank"), n=F.count_if("offered"))
     matches = small_table(table.sparkSession, [], _MATCHES)
     if found["n"]:
         n_centres = min(math.ceil(2 * math.sqrt(found["n"])), MAX_CELLS)

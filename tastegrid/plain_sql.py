@@ -131,7 +131,8 @@ finite_scores AS (SELECT * FROM scores WHERE isfinite(predict))"""
 NUMERIC_CELLS = "cells AS ({})".format(
     " UNION ALL ".join(
         f"""SELECT '{table}' AS table_name, '{name}' AS column_name, '{kind}' AS kind, present, x
-        FROM (SELECT 1) LEFT JOIN (SELECT true AS present, {name}::DOUBLE AS x FROM {table}) ON true"""
+        FROM (SELECT 1)
+        LEFT JOIN (SELECT true AS present, {name}::DOUBLE AS x FROM {table}) ON true"""
         for table in CORE_TABLES
         for name, kind in map(str.split, SCHEMAS[table].split(","))
         if kind in ("int", "bigint", "double")

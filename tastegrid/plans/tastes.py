@@ -156,7 +156,8 @@ def taste_communities(
     return graphs.taste_communities(Inputs(spark, source).table(SIMILARITIES), min_similarity)
 
 
-_STORED_USERS = "users AS (SELECT user_id FROM user_comp UNION SELECT target_user_id FROM user_comp)"
+_STORED_USERS = """users AS (
+    SELECT user_id FROM user_comp UNION SELECT target_user_id FROM user_comp)"""
 
 TASTE_COMMUNITIES_SQL = f"""WITH RECURSIVE {_STORED_USERS}, strong AS (
     SELECT user_id AS a, target_user_id AS b FROM user_comp

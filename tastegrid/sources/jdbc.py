@@ -51,6 +51,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     It needs no server, and only this process sees it, so it serves local sessions only.
     """
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("Other processes cannot reach an embedded database; name a real one.")
     system = spark._jvm.java.lang.System
     if system.getProperty("derby.stream.error.file") is None:
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

@@ -61,9 +61,10 @@ def stream_daily_like_rates(
     job.append(reviews.where(F.isnotnull("reason")), "set_aside_reviews")
 
     keys = ["restaurant_id", "review_date"]
-    day = F.col("written_at").cast("date")
-    rates = ratings.mean_like(reviews.where(F.isnull("reason")).withColumn("review_date", day), keys)
-    return _keep_current(job, "like_rates", rates.withColumnRenamed("rating", "like_rate"), keys)
+    counted = reviews.where(F.isnull("reason"))
+    dated = counted.withColumn("review_date", F.col("written_at").cast("date"))
+    rates = ratings.mean_like(dated, keys).withColumnRenamed("rating", "like_rate")
+    return _keep_current(job, "like_rates", rates, keys)
 
 
 STREAM_DAILY_LIKE_RATES_SQL = """

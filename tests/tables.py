@@ -76,6 +76,9 @@ def village() -> Tables:
     }
 
 
+# Made up to test padding, quotes, line breaks and Unicode.
+_BODY = ' Ünï\n"👍" '
+
 _TOWNS = [(37.5, 127.0), (-16.0, 180.0), (89.99, 40.0), (0.0, 0.0)]
 _ODD_POSITIONS = [
     (None, None),
@@ -113,7 +116,7 @@ def _odd_reviews(rng: random.Random, users: dict, restaurants: dict, menus: dict
         menu = rng.choice(menus.get(restaurant, [404]) * 5 + [-1, 404, menus[hot_restaurant][0]])
         verdict = 1 if user % 9 == 0 else rng.choice([0] * 20 + [1] * 30 + [5, -1])
         stored = datetime(2025, 1, 2) - timedelta(hours=int(rng.expovariate(1 / 900)))
-        row = [user, restaurant, menu, verdict, stored - rng.choice(delays), stored, ' Ünï\n"👍" ']
+        row = [user, restaurant, menu, verdict, stored - rng.choice(delays), stored, _BODY]
         reviews.append(tuple(None if rng.random() < 0.03 else value for value in row))
     return [(7 * n, *review) for n, review in enumerate(reviews + reviews[:150] + reviews[:20])]
 

@@ -1,10 +1,12 @@
 """The approximate queries stay close to their exact, brute-force versions."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tastegrid import plain_sql as sql
 from tastegrid.operators import vector_search
+from tastegrid.operators.taste_search import approx_best_matches
 from tastegrid.plans import neighborhoods, scores, tastes
 from tests.support import frame, run_sql
 
@@ -84,13 +86,25 @@ def test_global_neighbors_carry_most_of_the_best_similarity(spark, folder):
     assert found.similarity.sum() >= 0.95 * np.sort(exact, axis=1)[:, -10:].clip(0).sum()
 
 
+def test_global_neighbors_when_everyone_rates_the_same_few_menus(spark):
+    matrix = np.random.default_rng(7).choice([0.0, 1.0, np.nan, np.nan, np.nan], (4000, 10))
+    ratings = pd.DataFrame(matrix)
+    ratings = ratings[ratings.nunique(axis=1) > 1]
+    exact = 100 * cosines_of(ratings.sub(ratings.mean(axis=1), axis=0).fillna(0).to_numpy())
+    cells = [(user, 1, menu, rating) for (user, menu), rating in ratings.stack().dropna().items()]
+    schema = "user_id bigint, restaurant_id bigint, menu_id bigint, rating double"
+    found = approx_best_matches(frame(spark, schema, cells).checkpoint(), 10).toPandas()
+    assert found.similarity.sum() >= 0.9 * np.sort(exact, axis=1)[:, -10:].sum()
+
+
 @ON_BOTH
 def test_nearby_raters_are_estimated_closely(spark, folder):
     exact = f"""WITH {sql.NEAR}
     SELECT a.user_id AS anchor_id, count(DISTINCT n.restaurant_id) AS n_restaurants,
            count(DISTINCT r.user_id) AS n_raters
     FROM anchors a LEFT JOIN near n ON n.anchor_id = a.user_id
-    LEFT JOIN reviews r ON r.restaurant_id = n.restaurant_id AND like_dislike IS NOT NULL GROUP BY 1"""
+    LEFT JOIN reviews r ON r.restaurant_id = n.restaurant_id AND like_dislike IS NOT NULL
+    GROUP BY 1"""
     found = neighborhoods.approx_nearby_raters(spark, folder).toPandas()
     both = found.merge(run_sql(folder, exact).to_pandas(), how="outer", validate="1:1")
     assert (abs(both.approx_raters - both.n_raters) <= 0.05 * both.n_raters).all()

@@ -21,5 +21,5 @@ def test_components_of_a_long_chain_a_star_and_loners(spark, chunk_edges):
         chunk_edges,
     )
     groups = [chain, star, *([loner] for loner in loners)]
-    expected = [(node, min(group), len(group), 2 * len(group)) for group in groups for node in group]
+    expected = [(node, min(own), len(own), 2 * len(own)) for own in groups for node in own]
     assert rows_of(found) == sorted(expected)

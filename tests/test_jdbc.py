@@ -81,6 +81,7 @@ def test_a_load_survives_tasks_that_run_twice(spark, database, monkeypatch):
 
 
 def test_names_cannot_carry_sql(spark, database):
+    # The hostile table name is made up for this test.
     with pytest.raises(ValueError, match="plain SQL name"):
         jdbc.write_upsert(frame(spark, SCORES, []), database, "t; DROP TABLE u", ["id"], "score")
 
@@ -94,7 +95,8 @@ def test_other_dialects_apply_one_slice_and_absorb_copies(engine, dialect):
         connection.execute("CREATE TABLE scores (id INT PRIMARY KEY, score INT)")
         connection.execute("CREATE TABLE stage (id INT, score INT, slice_no INT)")
         connection.execute("INSERT INTO scores VALUES (1, 10), (2, 20)")
-        connection.execute("INSERT INTO stage VALUES (2, 21, 0), (3, 30, 0), (3, 30, 0), (4, 40, 1)")
+        connection.execute("INSERT INTO stage VALUES (2, 21, 0), (3, 30, 0), (3, 30, 0)")
+        connection.execute("INSERT INTO stage VALUES (1, 11, 1), (4, 40, 1)")
         for statement in jdbc.upsert_statements(dialect, *names, 0):
             connection.execute(statement)
         found = connection.execute("SELECT * FROM scores ORDER BY id").fetchall()

@@ -1,7 +1,9 @@
 """What the batch jobs store, and how they behave when they are stopped or run again."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tastegrid import cli
@@ -9,8 +11,9 @@ from tastegrid.inputs import Inputs
 from tastegrid.jobs import daily, incremental, upkeep
 from tastegrid.operators import recommend, similarity
 from tastegrid.sources import jdbc
-from tastegrid.sources.schemas import SCHEMAS, SCORE_TABLES
+from tastegrid.sources.schemas import SCHEMAS, SCORE_TABLES, SchemaError
 from tastegrid.sources.store import StoredTable
+from tests import tables
 from tests.support import as_dict, assert_same_rows, frame, rows_of, run_sql
 
 
@@ -62,14 +65,22 @@ def test_a_daily_job_can_read_from_and_publish_to_a_database(spark, village_dir,
     with jdbc.embedded_database(spark) as database:
         for name, table in Inputs(spark, village_dir).tables(*names).items():
             jdbc.insert_rows(table, database, name)
-        daily.refresh(spark, database, str(tmp_path), ["cf"], publish_to=database)
+        daily.daily_refresh_all(spark, database, str(tmp_path), ["cf"], publish_to=database)
         published = Inputs(spark, database).table("user_predict_2")
     assert_same_rows(published, run_sql(village_dir, daily.DAILY_CF_REFRESH_SQL))
 
 
+def test_a_bad_input_stops_the_run_before_anything_is_written(spark, tmp_path):
+    source = tables.write_tables(tmp_path / "source", tables.village(), skip="user_predict")
+    pq.write_table(tables.to_arrow([], "user_id bigint"), f"{source}/user_predict.parquet")
+    with pytest.raises(SchemaError, match="predict is missing"):
+        daily.daily_refresh_all(spark, source, str(tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
+
+
 def test_an_unknown_job_is_refused(spark, village_dir, tmp_path):
     with pytest.raises(ValueError, match="Unknown jobs"):
-        daily.refresh(spark, village_dir, str(tmp_path), ["similarity", "typo"])
+        daily.daily_refresh_all(spark, village_dir, str(tmp_path), ["similarity", "typo"])
 
 
 def test_a_day_of_reviews_counts_once(spark, tmp_path):
@@ -102,9 +113,9 @@ def test_a_partial_refresh_leaves_other_users_untouched(spark, small_dir, tmp_pa
         due = incremental.incremental_similarity_refresh(spark, small_dir, str(tmp_path))
         assert_same_rows(due, expected)
     before = Inputs(spark, small_dir).table("user_comp").join(due, "user_id", "left_anti")
-    after = StoredTable.open(spark, f"{tmp_path}/user_comp").read().join(due, "user_id", "left_anti")
+    after = StoredTable.open(spark, f"{tmp_path}/user_comp").read()
     assert before.count() > 0
-    assert_same_rows(after, before.toArrow())
+    assert_same_rows(after.join(due, "user_id", "left_anti"), before.toArrow())
 
 
 def test_pruning_removes_exactly_the_stale_rows(spark, odd_dir, tmp_path):
@@ -134,7 +145,7 @@ def test_narrowed_tables_keep_their_rows(spark, odd_dir, tmp_path):
     upkeep.narrow_types(spark, odd_dir, str(tmp_path))
     narrowed = spark.read.parquet(f"{tmp_path}/reviews.parquet")
     assert dict(narrowed.dtypes)["like_dislike"] == "tinyint"
-    assert rows_of(narrowed) == rows_of(Inputs(spark, odd_dir).reviews)
+    assert rows_of(narrowed) == rows_of(Inputs(spark, odd_dir).table("reviews"))
 
 
 def test_the_command_line_passes_options_and_saves_the_result(spark, village_dir, tmp_path):
@@ -143,6 +154,11 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, village_dir
     assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == [("user_predict_2", 3, 0, 1, 2, 3)]
 
 
+def test_every_command_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in cli.commands() if f"- `{name}`:" not in catalogue] == []
+
+
 def test_the_command_line_runs_a_stream(spark, village_dir, tmp_path, capsys):
     options = f"--source {village_dir} --output {tmp_path} --files-per-batch 1"
     cli.main(f"stream_menu_ratings {options}".split())

@@ -30,8 +30,8 @@ def test_ridge_is_exact_for_small_hot_and_straddling_groups(spark):
     rng = np.random.default_rng(4)
     ids = np.repeat([1, 2, 3, 4, 5, 2**62], [1, 3, 3, 6, 25, 900])
     x, y = rng.normal(size=(len(ids), 6)), rng.normal(size=len(ids))
-    table = pd.DataFrame({"id": ids, "row": range(len(ids)), "x": x.tolist(), "y": y, "penalty": 0.1})
-    examples = spark.createDataFrame(table)
+    table = pd.DataFrame({"id": ids, "x": x.tolist(), "y": y, "penalty": 0.1})
+    examples = spark.createDataFrame(table.reset_index())
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         solved = ridge.ridge_by_id(examples, *ridge.hot_ids(examples, "id"), 0.5).collect()
     assert len(solved) == 6
@@ -45,7 +45,8 @@ def test_scores_fall_back_for_unknown_ids_and_are_clipped(spark):
     side = "bigint, bias double, factors array<float>"
     users = frame(spark, f"user_id {side}", [(1, 0.125, [0.25] * 20)])
     menus = frame(spark, f"menu_id {side}", [(1, -0.25, [0.0625] * 20), (2, 0.0, [-1.0] * 20)])
-    pairs = frame(spark, "user_id bigint, menu_id bigint", [(1, 1), (1, 2), (1, 9), (9, 1), (None,)])
+    ids = [(1, 1), (1, 2), (1, 9), (9, 1), (None, None)]
+    pairs = frame(spark, "user_id bigint, menu_id bigint", ids)
     predicted = FactorModel.from_tables(0.5, users, menus, "menu_id").predict(pairs)
     assert rows_of(predicted.select("basis", "predict")) == [
         ("both", 0.0),
@@ -158,8 +159,10 @@ def test_converged_biases_are_at_the_joint_minimum(spark, odd_dir):
 
 
 def test_the_learned_blend_is_the_ridge_solution(spark, odd_dir):
-    query = f"""WITH {sql.RESTAURANT_RATINGS} SELECT 1.0::DOUBLE, menu_model, restaurant_model, cf, rating
-    FROM ({scores.BLEND_SCORES_SQL}) JOIN ratings USING (user_id, restaurant_id) WHERE n_models = 3"""
+    query = f"""WITH {sql.RESTAURANT_RATINGS}
+    SELECT 1.0::DOUBLE, menu_model, restaurant_model, cf, rating
+    FROM ({scores.BLEND_SCORES_SQL}) JOIN ratings USING (user_id, restaurant_id)
+    WHERE n_models = 3"""
     examples = run_sql(odd_dir, query).to_pandas().to_numpy()
     expected = solve_ridge(examples[:, :4], examples[:, 4], np.array([0, 1, 1, 1]))
     found = scores.learn_score_blend(spark, odd_dir).toPandas()
@@ -199,7 +202,8 @@ def test_a_backtest_month_sees_nothing_of_later_ones(spark, small_dir):
     alone = collaborative.cf_holdout_error(spark, small_dir, cutoff="2024-12-01").toPandas()
     assert december.n_pairs["cf"] == alone.n_pairs.sum()
     assert december.n_scored["cf"] == alone.n_scored.sum()
-    assert december.rmse["cf"] ** 2 == pytest.approx(np.average(alone.rmse**2, weights=alone.n_scored))
+    mean_square = np.average(alone.rmse**2, weights=alone.n_scored)
+    assert december.rmse["cf"] ** 2 == pytest.approx(mean_square)
 
 
 @pytest.mark.parametrize(

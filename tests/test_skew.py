@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tastegrid.operators import ordering, skew
+from tastegrid.operators import ordering, sizing, skew
 from tests.support import frame, plan_of, rows_of, settings
 
 
@@ -43,6 +43,12 @@ def test_a_small_table_is_looked_up_without_a_shuffle(spark):
     assert "hashpartitioning" not in plan
 
 
+def test_only_small_inputs_get_fewer_tasks_than_the_session_asks_for(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        assert sizing.tasks_for(spark.range(10)) == spark.sparkContext.defaultParallelism
+        assert sizing.tasks_for(spark.range(10), spark.range(10**10)) == 5000
+
+
 def test_top_k_limits_each_group_before_the_shuffle(spark):
     best = ordering.top_k(keyed(spark, 900, "a"), ["key"], [F.desc("a")], 2)
     assert "Partial" in plan_of(best)
