@@ -4,10 +4,9 @@ import os
 
 import pytest
 
-from tastegrid.operators import neighborhood, ridge, skew
 from tastegrid.session import local_session
 from tests import tables
-from tests.support import settings
+from tests.support import large_input_paths
 
 
 @pytest.fixture(scope="session")
@@ -50,15 +49,6 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: hot keys, many cohorts and no broadcasts."""
-    monkeypatch.setattr(skew, "SLICE_ROWS", 12)
-    monkeypatch.setattr(ridge, "SLICE_EXAMPLES", 30)
-    monkeypatch.setattr(neighborhood, "COHORT_SIZE", 7)
-    cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "Pacific/Chatham",
-    }
-    with settings(spark, cluster):
+def as_if_large(spark):
+    with large_input_paths(spark):
         yield

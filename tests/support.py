@@ -9,8 +9,10 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegrid.operators import neighborhood, ridge, skew
 from tastegrid.sources.schemas import SCHEMAS
 from tests.tables import to_arrow
 
@@ -81,3 +83,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def large_input_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the paths of large ones: hot keys, many cohorts and no broadcasts."""
+    cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+    }
+    with pytest.MonkeyPatch.context() as patch, settings(spark, cluster):
+        patch.setattr(skew, "SLICE_ROWS", 12)
+        patch.setattr(ridge, "SLICE_EXAMPLES", 30)
+        patch.setattr(neighborhood, "COHORT_SIZE", 7)
+        yield
