@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Hashable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,14 +30,18 @@ class Inputs:
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
         self._source = source
-        self._tables: dict[tuple[str, ...], DataFrame] = {}
+        self._made: dict[Hashable, DataFrame] = {}
+        self._locks: dict[Hashable, Lock] = {}
+
+    def _once(self, key: Hashable, make: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._made:
+                self._made[key] = make()
+            return self._made[key]
 
     def table(self, name: str, without: Sequence[str] = ()) -> DataFrame:
         """An input table with its declared schema. Raises `SchemaError` if it does not fit."""
-        request = (name, *without)
-        if request not in self._tables:
-            self._tables[request] = self._read(name, without)
-        return self._tables[request]
+        return self._once((name, *without), lambda: self._read(name, without))
 
     def _read(self, name: str, without: Sequence[str]) -> DataFrame:
         if not isinstance(self._source, Database):
@@ -76,24 +80,30 @@ class Inputs:
         """The stored scores of the three recommenders."""
         return self.tables(*SCORE_TABLES)
 
-    @cached_property
+    @property
     def anchors(self) -> DataFrame:
         """The users who wrote any review, materialized."""
-        return materialize(ratings.active_users(self.users, self.reviews))
+        return self._once("anchors", lambda: materialize(self._active_users()))
 
-    @cached_property
+    @property
     def menu_ratings(self) -> DataFrame:
         """The `rating` per user, restaurant and menu, materialized."""
-        return materialize(ratings.menu_ratings(self.reviews).drop("n_reviews"))
+        return self._ratings(ratings.menu_ratings)
 
-    @cached_property
+    @property
     def restaurant_ratings(self) -> DataFrame:
         """The `rating` per user and restaurant, materialized."""
-        return materialize(ratings.restaurant_ratings(self.reviews).drop("n_reviews"))
+        return self._ratings(ratings.restaurant_ratings)
+
+    def _active_users(self) -> DataFrame:
+        return ratings.active_users(self.users, self.reviews)
+
+    def _ratings(self, rate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return self._once(rate, lambda: materialize(rate(self.reviews).drop("n_reviews")))
 
     def near(self, radius: Radius) -> DataFrame:
         """The neighbourhoods of the users who wrote any review."""
-        return neighborhoods(ratings.active_users(self.users, self.reviews), self.places, radius)
+        return neighborhoods(self._active_users(), self.places, radius)
 
     def saved_model(self, global_mean: float = SAVED_GLOBAL_MEAN) -> FactorModel:
         """The stored user-by-menu factor model."""

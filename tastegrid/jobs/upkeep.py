@@ -16,6 +16,7 @@ from tastegrid.operators import compaction, quality, ratings
 from tastegrid.operators.reshape import stack
 from tastegrid.operators.scores import SCORE_KEY
 from tastegrid.operators.upsert import MergeRule, collapse_changes, has_key
+from tastegrid.session import for_each
 from tastegrid.sources.schemas import CORE_TABLES, SCORE_TABLES
 from tastegrid.sources.store import StoredTable
 from tastegrid.workspace import materialize, new_folder
@@ -96,8 +97,12 @@ def prune_stale_scores(
     judged = materialize(
         quality.with_stale_reason(scores, inputs.users, inputs.places, inputs.reviews, radii)
     )
-    for name, table in tables.items():
-        table.replace(judged.where((F.col("table_name") == name) & F.isnull("reason")), "pruned")
+
+    def prune(name: str) -> None:
+        current = judged.where((F.col("table_name") == name) & F.isnull("reason"))
+        tables[name].replace(current, "pruned")
+
+    for_each(spark, tables, prune)
     return judged.where(F.isnotnull("reason")).select("table_name", *SCORE_KEY, "reason")
 
 
@@ -117,12 +122,14 @@ def narrow_types(spark: SparkSession, source: Source, output: str | None = None)
     Each goes to `<output>/<name>.parquet`, which must not exist yet.
     """
     output = output or new_folder(spark, "narrow")
-    reports = {}
-    for name, table in Inputs(spark, source).tables(*CORE_TABLES).items():
+    tables = Inputs(spark, source).tables(*CORE_TABLES)
+
+    def rewrite(name: str) -> DataFrame:
         path = f"{output}/{name}.parquet"
-        compaction.narrow_types(table).write.parquet(path)
-        reports[name] = compaction.describe_types(spark.read.parquet(path))
-    return stack(reports).withColumnRenamed("type", "new_type")
+        compaction.narrow_types(tables[name]).write.parquet(path)
+        return compaction.describe_types(spark.read.parquet(path))
+
+    return stack(for_each(spark, tables, rewrite)).withColumnRenamed("type", "new_type")
 
 
 NARROW_TYPES_SQL = f"""WITH {sql.NUMERIC_CELLS}, ranges AS (

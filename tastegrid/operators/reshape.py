@@ -12,7 +12,7 @@ from tastegrid.operators.ordering import top_k
 from tastegrid.operators.ratings import MENU
 
 
-def stack(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
+def stack(tables: Mapping[object, DataFrame], label: str = "table_name") -> DataFrame:
     """Tables with the same columns as one, with each row's origin in a first column `label`."""
     labelled = [table.select(F.lit(name).alias(label), "*") for name, table in tables.items()]
     return reduce(DataFrame.unionByName, labelled)

@@ -16,6 +16,7 @@ from tastegrid.operators.reshape import stack
 from tastegrid.operators.scores import restaurant_scores, shape_scores
 from tastegrid.operators.training import DEFAULT_SEED, TEST_SHARE, Holdout, Training
 from tastegrid.operators.tuning import cross_validate
+from tastegrid.session import for_each
 
 
 def rating_triples(spark: SparkSession, source: Source) -> DataFrame:
@@ -85,12 +86,13 @@ def holdout_predictions(spark: SparkSession, source: Source, seed: int = DEFAULT
 
 def holdout_rmse(spark: SparkSession, source: Source, seed: int = DEFAULT_SEED) -> DataFrame:
     """The training and held-out error of both models, beside that of predicting the mean."""
-    inputs, settings = Inputs(spark, source), Training(seed=seed)
-    errors = {
-        "restaurant": Holdout.fit(inputs.restaurant_ratings, "restaurant_id", settings).errors(),
-        "menu": Holdout.fit(inputs.menu_ratings, "menu_id", settings).errors(),
-    }
-    return stack(errors, "grain")
+    inputs = Inputs(spark, source)
+
+    def errors(grain: str) -> DataFrame:
+        rated = inputs.menu_ratings if grain == "menu" else inputs.restaurant_ratings
+        return Holdout.fit(rated, f"{grain}_id", Training(seed=seed)).errors()
+
+    return stack(for_each(spark, ["restaurant", "menu"], errors), "grain")
 
 
 def recommend_mf_restaurant(

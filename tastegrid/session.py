@@ -1,12 +1,19 @@
-"""A Spark session set up for these jobs."""
+"""Starting a Spark session for these jobs, and keeping it busy."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Results depend on none of these settings. The first group can only be set when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -52,3 +59,18 @@ def local_session(
     cores = cores or os.cpu_count()
     local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
     return build_session({**local, **LOCAL_SETTINGS, **(settings or {})})
+
+
+def for_each(
+    spark: SparkSession, items: Iterable[Item], step: Callable[[Item], Result], at_once: int = 4
+) -> dict[Item, Result]:
+    """Run an independent `step` per item, several at once, so that they fill each other's gaps.
+
+    If a step fails, its error is raised once the others have ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        running = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(step), item)
+            for item in items
+        }
+        return {item: future.result() for item, future in running.items()}
