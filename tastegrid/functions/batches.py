@@ -14,11 +14,11 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists as a matrix of doubles, one row per list."""
+def to_matrix(lists: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
+    """A non-empty column of equally long lists as a matrix, one row per list."""
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
-    return lists.flatten().to_numpy().reshape(len(lists), -1).astype(np.float64, copy=False)
+    return np.asarray(lists.flatten().to_numpy(), dtype).reshape(len(lists), -1)
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:

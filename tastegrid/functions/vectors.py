@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The most products that fit into a whole-stage method which the JVM will still compile.
-_MAX_INLINED = 16
+from tastegrid.functions.batches import ship_with_tasks, to_matrix
 
-# The most products that are spelled out at all.
-_MAX_SPELLED_OUT = 128
+# The most products that fit into a generated method which the JVM will still compile.
+_MAX_SPELLED_OUT = 16
+
+
+def _row_dots(left: pa.Array, right: pa.Array) -> pa.Array:
+    present = np.asarray(left.is_valid()) & np.asarray(right.is_valid())
+    dots = np.zeros(len(left))
+    if present.any():
+        a, b = (to_matrix(side.filter(present), dtype=None) for side in (left, right))
+        dots[present] = np.einsum("ij,ij->i", a, b, dtype=np.float64)
+    return pa.array(dots, mask=~present)
 
 
 def dot(left: str, right: str, length: int) -> Column:
     """The dot product, in double precision, of two array columns of the given length.
 
-    Spelled-out products run several times faster than a fold. A long sum ends with a fold over
-    what is left, even if that is nothing: this takes it out of whole-stage code generation, and
-    Spark then cuts it into methods that are short enough to compile.
+    A short one is spelled out, and stays in generated code. A long one goes to NumPy in Arrow
+    batches, which is about twice as fast as Spark's interpreted fold over an array.
     """
-    spelled = min(length, _MAX_SPELLED_OUT)
-    terms = [f"double(get({left}, {i})) * get({right}, {i})" for i in range(spelled)]
-    if length > _MAX_INLINED:
-        rests = ", ".join(f"slice({side}, {spelled + 1}, {length})" for side in (left, right))
-        products = f"zip_with({rests}, (a, b) -> double(a) * b)"
-        terms.append(f"aggregate({products}, 0D, (so_far, product) -> so_far + product)")
+    if length > _MAX_SPELLED_OUT:
+        return F.arrow_udf(_row_dots, "double")(left, right)
+    terms = (f"double(get({left}, {i})) * get({right}, {i})" for i in range(length))
     return F.expr(" + ".join(terms) or "0D")
+
+
+ship_with_tasks(__name__)

@@ -154,8 +154,9 @@ def backtest_recommenders(
     source: Source,
     radius_m: float = DEFAULT_RADIUS_M,
     k: int = 5,
+    rank: int = Training.rank,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Month by month, how each recommender would have done when trained on all earlier months."""
-    inputs = Inputs(spark, source)
-    return backtest(inputs.users, inputs.places, inputs.reviews, radius_m, k, Training(seed=seed))
+    inputs, settings = Inputs(spark, source), Training(rank=rank, seed=seed)
+    return backtest(inputs.users, inputs.places, inputs.reviews, radius_m, k, settings)
