@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.geo import Point, Radius
 from tastegrid.functions.numeric import total
-from tastegrid.operators.neighborhood import as_anchors, local_raters
+from tastegrid.operators.neighborhood import as_anchors, local_raters, own_ratings
 from tastegrid.operators.ratings import is_rated, reviewed_restaurants, writers
 from tastegrid.operators.skew import lookup
 from tastegrid.operators.spatial import radius_join
@@ -25,6 +25,21 @@ def _pooled(*tables: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def _distinct_writers(near: DataFrame, visits: DataFrame) -> DataFrame:
+    """`n_reviewers` per anchor. Anchors with the same restaurants nearby share one count."""
+    # Two independent 64-bit digests identify a set of restaurants without listing it.
+    digests = {f"digest_{n}": F.bit_xor(F.xxhash64(F.lit(n), "restaurant_id")) for n in (1, 2)}
+    sets = materialize(
+        near.groupBy("anchor_id").agg(*(value.alias(name) for name, value in digests.items()))
+    )
+    firsts = materialize(sets.groupBy(*digests).agg(F.min("anchor_id").alias("anchor_id")))
+    signed = visits.select("restaurant_id", "user_id").dropna()
+    pairs = local_raters(near.join(firsts, "anchor_id", "left_semi"), signed).count()
+    counts = pairs.groupBy("anchor_id").agg(F.count("*").alias("n_reviewers"))
+    by_set = firsts.join(counts, "anchor_id").drop("anchor_id")
+    return lookup(sets, by_set, list(digests)).select("anchor_id", "n_reviewers")
+
+
 def nearby_review_summary(anchors: DataFrame, near: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per anchor: how many restaurants, reviews and distinct writers their neighbourhood has."""
     visits = materialize(
@@ -37,18 +52,17 @@ def nearby_review_summary(anchors: DataFrame, near: DataFrame, reviews: DataFram
     restaurants = visits.groupBy("restaurant_id").agg(
         *(F.sum(name).alias(name) for name in ("n_reviews", "n_verdicts", "n_likes"))
     )
-    signed = visits.where(F.isnotnull("user_id")).select("restaurant_id", "user_id", "n_reviews")
-    local_writers = local_raters(near, signed).agg(F.sum("n_reviews").alias("n_written"))
-    own = F.when(F.col("user_id") == F.col("anchor_id"), F.col("n_written"))
-    everyone = as_anchors(anchors).select("anchor_id")
     return (
-        _pooled(everyone, lookup(near, restaurants, ["restaurant_id"], "left"), local_writers)
+        _pooled(
+            as_anchors(anchors).select("anchor_id"),
+            lookup(near, restaurants, ["restaurant_id"], "left"),
+            own_ratings(near, visits).select("anchor_id", F.col("n_reviews").alias("n_own")),
+            _distinct_writers(near, visits),
+        )
         .groupBy("anchor_id")
         .agg(
             F.count("restaurant_id").alias("n_restaurants"),
-            total("n_reviews").alias("n_reviews"),
-            total(own).alias("n_own"),
-            F.count("user_id").alias("n_reviewers"),
+            *(total(name).alias(name) for name in ("n_reviews", "n_own", "n_reviewers")),
             F.try_divide(F.sum("n_likes"), F.sum("n_verdicts")).alias("like_rate"),
         )
     )

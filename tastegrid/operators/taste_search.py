@@ -19,7 +19,7 @@ from tastegrid.functions.numeric import NOISE
 from tastegrid.operators.ordering import best_first, top_k
 from tastegrid.operators.ratings import MENU, drop_constant_raters, unit_deviation
 from tastegrid.operators.similarity import best_matches, pair_similarity
-from tastegrid.operators.skew import HotKeys, spread
+from tastegrid.operators.skew import HotKeys, Salt, find_salts, spread
 from tastegrid.workspace import materialize
 
 # Weights that agree to this many decimals count as tied, so that noise cannot change a shortlist.
@@ -39,7 +39,7 @@ class Effort:
     combination_champions: int = 8
 
 
-def _meet_champions(traits: HotKeys, n_champions: int) -> DataFrame:
+def _meet_champions(traits: HotKeys, n_champions: int, hot_users: Salt = Salt()) -> DataFrame:
     """Pair each user with the other champions of each of their traits, with both weights."""
     champion = F.struct(F.col("user_id").alias("target_user_id"), F.col("weight").alias("theirs"))
     lists = (
@@ -47,7 +47,8 @@ def _meet_champions(traits: HotKeys, n_champions: int) -> DataFrame:
         .groupBy("trait")
         .agg(F.collect_list(champion).alias("champions"))
     )
-    packed = spread(traits.lookup(traits.rows, lists), "user_id").sortWithinPartitions("user_id")
+    packed = hot_users.split(traits.lookup(traits.rows, lists))
+    packed = spread(packed, "user_id", *hot_users.columns).sortWithinPartitions("user_id")
     pairs = packed.select("user_id", "weight", F.inline("champions"))
     return pairs.where("user_id <> target_user_id")
 
@@ -75,7 +76,7 @@ def approx_best_matches(ratings: DataFrame, k: int, effort: Effort = Effort()) -
     )
     traits = HotKeys(rows, ["trait"])
     overlaps = (
-        _meet_champions(traits, max(effort.champions, k + 1))
+        _meet_champions(traits, max(effort.champions, k + 1), *find_salts(["user_id"], rows))
         .groupBy(*_PAIR)
         .agg(F.sum(F.col("weight") * F.col("theirs")).alias("overlap"))
     )

@@ -21,7 +21,7 @@ from tastegrid.operators.factor_model import RATING_SCALE, FactorModel
 from tastegrid.operators.ordering import dense_index
 from tastegrid.operators.ridge import hot_ids, ridge_by_id
 from tastegrid.operators.skew import HotKeys, lookup
-from tastegrid.workspace import materialize, materialize_measured
+from tastegrid.workspace import materialize, materialize_measured, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -117,13 +117,15 @@ def alternate(
         rows = rows.withColumnRenamed(key, "id")
         examples = rows.select("id", *id_columns(rows), "x", unexplained, penalty)
         solved = ridge_by_id(examples, salts[key], training.damping)
-        return materialize(_as_side(solved, key, training.rank))
-
-    start = ratings.select("*", F.lit(0.0).alias("bias"), _features(_start_factors(training)))
-    users = None
-    for _ in range(training.iterations):
-        items = refit(item, start if users is None else holding(users, "user_id"))
-        users = refit("user_id", holding(items, item))
+        return _as_side(solved, key, training.rank)
+
+    by_users = ratings.select("*", F.lit(0.0).alias("bias"), _features(_start_factors(training)))
+    with scratch_scope(ratings.sparkSession) as keep:
+        for remaining in reversed(range(training.iterations)):
+            store = materialize if remaining else keep
+            items = store(refit(item, by_users))
+            users = store(refit("user_id", holding(items, item)))
+            by_users = holding(users, "user_id") if remaining else None
     return FactorModel(global_mean, users, items, item, training.rank)
 
 

@@ -17,6 +17,7 @@ from tastegrid.operators.scores import restaurant_scores, shape_scores
 from tastegrid.operators.training import DEFAULT_SEED, TEST_SHARE, Holdout, Training
 from tastegrid.operators.tuning import cross_validate
 from tastegrid.session import for_each
+from tastegrid.workspace import scratch_scope
 
 
 def rating_triples(spark: SparkSession, source: Source) -> DataFrame:
@@ -145,8 +146,9 @@ def tune_factors(
 ) -> DataFrame:
     """The cross-validated error of both models for each setting, with the best one marked."""
     inputs = Inputs(spark, source)
-    grains = {"restaurant_id": inputs.restaurant_ratings, "menu_id": inputs.menu_ratings}
-    return cross_validate(grains, ranks, regularizations, n_folds, Training(seed=seed))
+    with scratch_scope(spark) as keep:
+        grains = {"restaurant_id": inputs.restaurant_ratings, "menu_id": inputs.menu_ratings}
+        return keep(cross_validate(grains, ranks, regularizations, n_folds, Training(seed=seed)))
 
 
 def backtest_recommenders(
@@ -159,4 +161,5 @@ def backtest_recommenders(
 ) -> DataFrame:
     """Month by month, how each recommender would have done when trained on all earlier months."""
     inputs, settings = Inputs(spark, source), Training(rank=rank, seed=seed)
-    return backtest(inputs.users, inputs.places, inputs.reviews, radius_m, k, settings)
+    with scratch_scope(spark) as keep:
+        return keep(backtest(inputs.users, inputs.places, inputs.reviews, radius_m, k, settings))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tastegrid.inputs import Inputs
 from tastegrid.operators.upsert import MergeRule
+from tastegrid.sources.jdbc import Database
 from tastegrid.sources.parquet import stream_table
 from tastegrid.sources.store import StoredTable
 from tastegrid.workspace import materialize, new_folder, scratch_scope
@@ -31,6 +32,8 @@ class StreamJob:
     """One run of a stream. Starting another with the same `output` resumes where it stopped."""
 
     def __init__(self, spark: SparkSession, source: str, output: str | None, pace: Pace) -> None:
+        if isinstance(source, Database):
+            raise TypeError("A stream reads a folder of files, not a database")
         self.inputs = Inputs(spark, source)
         self.output = output or new_folder(spark, "stream")
         self._spark = spark

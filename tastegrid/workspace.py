@@ -7,9 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,13 +36,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Put the tables materialized inside the block in a new folder, and remove it at the end."""
-    folder = Folder(spark, new_folder(spark, "scratch"))
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Put the tables materialized inside the block in a new folder, and remove it at the end.
+
+    The block gets a function `keep`, which materializes a table that outlives it.
+    """
+    folder, outside = Folder(spark, new_folder(spark, "scratch")), copy_context()
     token = _scope.set(folder.path)
     try:
         with folder.temporary():
-            yield
+            yield lambda rows: outside.copy().run(materialize, rows)
     finally:
         _scope.reset(token)
 

@@ -86,10 +86,12 @@ def test_a_scratch_scope_removes_only_what_was_made_in_it(spark, tmp_path):
         return Path(urlparse(table.inputFiles()[0]).path)
 
     outside = file_of(workspace.materialize(spark.range(1)))
-    with workspace.scratch_scope(spark):
+    with workspace.scratch_scope(spark) as keep:
+        kept = file_of(keep(spark.range(1)))
         inside = file_of(workspace.materialize(spark.range(1)))
         assert inside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert outside.exists()
+    assert kept.exists()
     assert not inside.exists()
     with pytest.raises(FileExistsError), Folder(spark, str(tmp_path)).temporary():
         pass
