@@ -123,6 +123,18 @@ def test_quantiles_are_close_in_rank(spark, folder):
         assert (values <= row.estimate).sum() >= (row.percentile / 100 - 0.001) * len(values) - 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        tastes.approx_global_neighbors,
+        tastes.approx_similar_menus,
+        neighborhoods.approx_nearby_raters,
+    ],
+)
+def test_a_search_among_nothing_finds_nothing(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
+
+
 def test_quantiles_of_nothing_are_null(spark, empty_dir):
     found = scores.approx_score_quantiles(spark, empty_dir).collect()
     assert [(row.n_values, row.estimate) for row in found] == [(0, None)] * 28

@@ -53,6 +53,12 @@ def test_a_stopped_daily_run_resumes_with_the_unfinished_jobs(
     assert (scores[1, 60], scores[9, 10]) == (None, 0.75)
 
 
+def test_a_model_without_any_verdict_scores_the_middle_of_the_scale(spark, tmp_path):
+    given = {**tables.village(), "reviews": [(1, 1, 10, None, None)], "user_predict": []}
+    source = tables.write_tables(tmp_path, given)
+    assert rows_of(daily.daily_menu_model_refresh(spark, source)) == [(1, 10, 0.5)]
+
+
 def test_a_second_run_ends_with_the_same_rows(spark, village_dir, tmp_path):
     first = rows_of(daily.daily_cf_refresh(spark, village_dir, str(tmp_path)))
     assert rows_of(daily.daily_cf_refresh(spark, village_dir, str(tmp_path))) == first

@@ -84,6 +84,16 @@ def test_a_first_review_of_any_kind_brings_in_earlier_ratings(spark, tmp_path):
     assert found == [{}, {(1, 10): 1.0}, {(1, 10): 0.5}]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_factor_updates_count_every_odd_rating_once_per_side(spark, odd_dir):
+    updated = model.stream_factor_updates(spark, odd_dir)
+    n_ratings = Inputs(spark, odd_dir).menu_ratings.count()
+    counts = as_dict(updated.groupBy("side").sum("n_ratings"))
+    assert counts == {"user": n_ratings, "menu": n_ratings}
+    sound = "abs(bias) < 10 AND size(factors) = 16 AND forall(factors, x -> abs(x) < 10)"
+    assert updated.where(sound).count() == updated.count()
+
+
 def test_factor_updates_learn_and_survive_a_crash(spark, medium_dir, tmp_path, monkeypatch):
     given = {
         name: [tuple(row.values()) for row in run_sql(medium_dir, f"FROM {name}").to_pylist()]
