@@ -9,7 +9,7 @@ from tastegrid.inputs import Inputs
 from tastegrid.operators import collaborative, neighborhood, similarity
 from tastegrid.plans import collaborative as cf_queries
 from tastegrid.plans import neighborhoods, reviews, tastes
-from tests.support import as_dict, frame, rows_of
+from tests.support import as_dict, frame, plan_of, rows_of
 
 RATINGS = "user_id bigint, restaurant_id bigint, menu_id bigint, rating double"
 
@@ -56,6 +56,15 @@ def test_the_sparse_formula_is_pearson_on_the_mean_filled_matrix(spark):
     assert found == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("query", [tastes.user_similarity, neighborhoods.rater_stats])
+def test_the_rows_per_anchor_and_rating_are_never_shuffled(spark, village_dir, query):
+    after_expansion, before_expansion = plan_of(query(spark, village_dir)).split("posexplode")
+    assert "HashAggregate" in after_expansion
+    assert "Exchange" not in after_expansion
+    assert "Exchange" in before_expansion
+
+
 def test_the_scale_of_similarities_cancels_and_contributions_add_up(spark, small_dir):
     votes = cf_queries.neighbor_ratings(spark, small_dir)
     scores = as_dict(collaborative.cf_scores(votes))
