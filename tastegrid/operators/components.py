@@ -7,11 +7,11 @@ number of steps grows with the logarithm of their number, however long the chain
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.batches import ship_with_tasks
@@ -34,6 +34,17 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield held
 
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest position in each position's set, once the sets of `a[i]` and `b[i]` are one."""
+    a, b = root[a], root[b]
+    while (a != b).any():
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+        a, b = root[a], root[b]
+    return root
+
+
 def _label_chunk(edges: pa.Table) -> pa.RecordBatch:
     """Label each node with the first node, by `order`, that these edges connect it to."""
     ends = np.concatenate([edges["a"], edges["b"]])
@@ -41,13 +52,7 @@ def _label_chunk(edges: pa.Table) -> pa.RecordBatch:
     by_order = np.argsort(np.concatenate([edges["a_order"], edges["b_order"]])[seen_at])
     nodes = nodes[by_order]
     a, b = np.split(np.argsort(by_order)[positions], 2)
-    root = np.arange(len(nodes))
-    while (a != b).any():
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root != root[root]).any():
-            root = root[root]
-        a, b = root[a], root[b]
-    return pa.record_batch({"node": nodes, "label": nodes[root]})
+    return pa.record_batch({"node": nodes, "label": nodes[unite(np.arange(len(nodes)), a, b)]})
 
 
 def _labels(edges: DataFrame, step: int, chunk_edges: int) -> DataFrame:
@@ -66,12 +71,15 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, chunk_edges: int = CHUNK_EDGES
+    nodes: DataFrame,
+    edges: DataFrame,
+    chunk_edges: int = CHUNK_EDGES,
+    combine: Callable[[str], Column] = F.sum,
 ) -> DataFrame:
     """For each `node`: its `component`, named by the smallest node in it, and `n_nodes`, its size.
 
     `edges` has the bigint columns `a` and `b`, in either direction. Any other column of `nodes` is
-    returned as its sum over the component.
+    returned as its sum over the component, or as the aggregate `combine`.
     """
     steps = []
     while True:
@@ -90,7 +98,7 @@ def connected_components(
     totals = labelled.groupBy("label").agg(
         F.min("node").alias("component"),
         F.count("*").alias("n_nodes"),
-        *(F.sum(name).alias(name) for name in nodes.columns if name != "node"),
+        *(combine(name).alias(name) for name in nodes.columns if name != "node"),
     )
     return lookup(labelled.select("node", "label"), totals, ["label"]).drop("label")
 

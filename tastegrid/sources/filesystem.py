@@ -14,6 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._spark = spark
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._to_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -29,6 +30,16 @@ class Folder:
         """Whether a file, as opposed to a folder or nothing, has that name."""
         return self._fs.isFile(self._to_path(self._root, name))
 
+    def size_of(self, name: str) -> int:
+        """The length of a file in bytes."""
+        return self._fs.getFileStatus(self._to_path(self._root, name)).getLen()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is free."""
+        source, target = (self._to_path(self._root, each) for each in (name, new_name))
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise FileExistsError(f"{self.path}/{new_name} could not be created")
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         with closing(self._fs.open(self._to_path(self._root, name))) as stream:
@@ -36,11 +47,22 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. The name must be free."""
-        draft = self._to_path(self._root, f"_{uuid.uuid4().hex}")
-        with closing(self._fs.create(draft, False)) as stream:
+        draft = f"_{uuid.uuid4().hex}"
+        with closing(self._fs.create(self._to_path(self._root, draft), False)) as stream:
             stream.write(text.encode())
-        if self.has_file(name) or not self._fs.rename(draft, self._to_path(self._root, name)):
-            raise FileExistsError(f"{self.path}/{name} could not be created")
+        self.rename(draft, name)
+
+    @contextmanager
+    def draft(self) -> Iterator[Folder]:
+        """A hidden folder to fill, which becomes this one at the end. This one must not exist."""
+        if self._fs.exists(self._root):
+            raise FileExistsError(self.path)
+        parent = Folder(self._spark, self._fs.makeQualified(self._root).getParent().toString())
+        name = f"_{uuid.uuid4().hex}"
+        draft = Folder(self._spark, f"{parent.path}/{name}")
+        with draft.temporary():
+            yield draft
+            parent.rename(name, self._root.getName())
 
     @contextmanager
     def temporary(self) -> Iterator[None]:

@@ -50,11 +50,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         _scope.reset(token)
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path for an intermediate table, in the current scratch scope if there is one."""
+    scope = _scope.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "table")
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and return a scan of the result, in session `reader` if one is given."""
     spark = reader or rows.sparkSession
-    scope = _scope.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "table")
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
