@@ -33,6 +33,7 @@ from tastegrid.llm.ragged import (
     to_ragged,
 )
 from tastegrid.llm.word_blocks import WordBlocks, in_waves, slots_of
+from tastegrid.workspace import materialize
 
 # The pre-tokens of GPT-2 style vocabularies: contractions, words, numbers, marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,6 +43,9 @@ MAX_VOCABULARY_BYTES = 64 << 20
 
 _WORDS_AT_ONCE = 1 << 17
 
+# Decoding joins this many consecutive tokens in one row, since a row costs far more than a lookup.
+_STRIP = 12
+
 
 def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     """The parts of a token's bytes when they are merged by rank until two are left, if they can be."""
@@ -163,55 +167,60 @@ def encode(
     )
 
 
-def _join_tokens(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per document from its tokens, which must be complete and in order."""
-    position = tokens["position"].fill_null(0).to_numpy()
-    starts = np.flatnonzero(position == 0)
-    if position[0] or ((np.diff(position) != 1) & (position[1:] != 0)).any():
+def _join_strips(strips: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per document from its strips of tokens, which must be complete and in order."""
+    number = strips["number"].to_numpy()
+    if number[0] or ((np.diff(number) != 1) & (number[1:] != 0)).any():
         raise RuntimeError("the tokens of a document arrived out of order")
-    rows = np.append(starts, len(tokens))
-
-    def has_null(name: str) -> np.ndarray:
-        return np.logical_or.reduceat(tokens[name].is_null().to_numpy(zero_copy_only=False), starts)
-
-    is_empty, (data, offsets) = has_null("position"), byte_view(tokens["bytes"])
-    ids = tokens["id"].filter(tokens["position"].is_valid())
+    starts = np.flatnonzero(number == 0)
+    rows = np.append(starts, len(strips))
+    ids = strips["strip"].flatten().fill_null(-1).to_numpy().astype("<u4")
+    id_offsets = offsets_of(strips["strip"].value_lengths().to_numpy())
+    data, offsets = byte_view(strips["bytes"])
+    unknown = np.logical_or.reduceat(np.asarray(strips["bytes"].is_null()), starts)
     return pa.record_batch(
         {
-            "doc_id": tokens["doc_id"].take(starts),
-            "ids": to_ragged(ids, offsets_of(np.diff(rows) - is_empty)),
-            "content": pc.if_else(has_null("bytes") & ~is_empty, None, to_binary(data, offsets[rows])),
+            "doc_id": strips["doc_id"].take(starts),
+            "packed_ids": to_binary(ids, id_offsets[rows]),
+            "content": pc.if_else(unknown, None, to_binary(data, offsets[rows])),
         }
     )
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, n_held = [], 0
+    held = []
     for batch in batches:
-        last_start = len(batch) - 1 - (batch["position"][-1].as_py() or 0)
-        if n_held >= _WORDS_AT_ONCE and last_start >= 0:
-            yield _join_tokens(pa.concat_batches([*held, batch[:last_start]]))
-            held, n_held, batch = [], 0, batch[last_start:]
+        last_start = len(batch) - 1 - batch["number"][-1].as_py()
+        if held and last_start >= 0:
+            yield _join_strips(pa.concat_batches([*held, batch[:last_start]]))
+            held, batch = [], batch[last_start:]
         held.append(batch)
-        n_held += len(batch)
     if held:
-        yield _join_tokens(pa.concat_batches(held))
+        yield _join_strips(pa.concat_batches(held))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """For each row of `doc_id` and `ids`: both again, and the bytes they stand for, `content`.
+    """For each row of `doc_id` and `ids`: the id, `packed_ids` and the bytes they mean, `content`.
 
-    Null ids count as no ids. The content is null if any id is null or is not in the vocabulary. The
-    join is a broadcast, which leaves a document's tokens together, so nothing is shuffled.
+    The ids are packed as little-endian 32-bit integers, and a null list is an empty one. The content
+    is null if any id is null or is not in the vocabulary. The joins are broadcasts, which leave a
+    document's tokens together, so nothing is shuffled.
     """
     table = pa.table({"id": vocabulary.ids.astype(np.int32), "bytes": vocabulary.tokens})
-    token_bytes = F.broadcast(encoded.sparkSession.createDataFrame(table))
-    exploded = encoded.select(
-        encoded["doc_id"].cast("bigint").alias("doc_id"),
-        F.posexplode_outer(encoded["ids"].cast("array<int>")).alias("position", "id"),
-    )
-    return exploded.join(token_bytes, "id", "left").mapInArrow(
-        _documents, "doc_id bigint, ids array<int>, content binary"
+    token_bytes = materialize(encoded.sparkSession.createDataFrame(table))
+    ids = F.coalesce(encoded["ids"], F.array()).cast("array<int>")
+    rows = encoded.select(encoded["doc_id"].cast("bigint"), ids).toDF("doc_id", "ids")
+    last_number = f"int(greatest(size(ids) - 1, 0) div {_STRIP})"
+    rows = rows.withColumn("number", F.expr(f"explode(sequence(0, {last_number}))"))
+
+    first, parts = F.col("number") * _STRIP, []
+    for at in range(_STRIP):
+        tokens = F.broadcast(token_bytes.toDF(f"id_{at}", f"bytes_{at}"))
+        rows = rows.join(tokens, F.get("ids", first + at) == F.col(f"id_{at}"), "left")
+        parts.append(F.when(first + at < F.size("ids"), F.col(f"bytes_{at}")).otherwise(F.lit(b"")))
+    strip = F.slice("ids", first + 1, _STRIP).alias("strip")
+    return rows.select("doc_id", "number", strip, F.concat(*parts).alias("bytes")).mapInArrow(
+        _documents, "doc_id bigint, packed_ids binary, content binary"
     )
 
 

@@ -6,9 +6,7 @@ text) and `pages` (page_id, url, html).
 
 from __future__ import annotations
 
-import hashlib
 import zlib
-from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -42,14 +40,10 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def _digest_of_ids(digest: Callable[[np.ndarray], int | str], result_type: str) -> Column:
-    """A digest of the column `ids` as little-endian unsigned 32-bit integers."""
-
-    def of_each(lists: pa.Array) -> pa.Array:
-        ids, offsets = from_ragged(lists)
-        return pa.array([digest(ids[a:b].astype("<u4")) for a, b in pairwise(offsets)])
-
-    return F.arrow_udf(of_each, result_type)("ids")
+def _checksums(lists: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids as little-endian unsigned 32-bit integers."""
+    ids, offsets = from_ragged(lists)
+    return pa.array([zlib.crc32(ids[a:b].astype("<u4")) for a, b in pairwise(offsets)])
 
 
 def language_predictions(spark: SparkSession, source: str) -> DataFrame:
@@ -121,7 +115,7 @@ def stored_token_ids(
         "doc_id",
         "start",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        _digest_of_ids(zlib.crc32, "bigint").alias("ids_crc32"),
+        F.arrow_udf(_checksums, "bigint")("ids").alias("ids_crc32"),
     )
 
 
@@ -167,20 +161,21 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The byte-level BPE `ids` of each row, with digests of them and of what they decode to."""
+    """Each row's byte-level BPE `packed_ids`, with digests of them and of what they decode to."""
     vocabulary = bpe.Vocabulary.read(tokenizer_path(BYTE_RANKS, tokenizer_dir))
     return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
+        F.expr("length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("content", 256).alias("decoded_sha256"),
-        "ids",
+        "packed_ids",
     )
 
 
 def bpe_round_trip(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document by byte-level BPE and decode it again, with a digest of both."""
-    return encode_and_decode(read_table(spark, source, "documents"), tokenizer_dir).drop("ids")
+    docs = read_table(spark, source, "documents")
+    return encode_and_decode(docs, tokenizer_dir).drop("packed_ids")
 
 
 LANGUAGE_MODEL_SCORES_SQL = r"""
