@@ -39,7 +39,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `n_tokens` and `ids`, with digests of the ids and of their decoding."""
+    """Each row's `doc_id`, `n_tokens` and `packed_ids`, with digests of those and of their decoding."""
     return encode_and_decode(docs)
 
 
