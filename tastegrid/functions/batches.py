@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,19 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def in_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The same rows in tables of `size` rows, but for the last."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        while len(held) >= size:
+            yield held.slice(0, size)
+            held = held.slice(size)
+    if held:
+        yield held
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix, one row per list."""
     if isinstance(lists, pa.ChunkedArray):

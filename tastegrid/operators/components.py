@@ -7,14 +7,14 @@ number of steps grows with the logarithm of their number, however long the chain
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.batches import ship_with_tasks
+from tastegrid.functions.batches import in_chunks, ship_with_tasks
 from tastegrid.operators.skew import lookup
 from tastegrid.workspace import materialize, materialize_measured
 
@@ -22,18 +22,6 @@ from tastegrid.workspace import materialize, materialize_measured
 CHUNK_EDGES = 500_000
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table])
-        while len(held) >= size:
-            yield held.slice(0, size)
-            held = held.slice(size)
-    if held:
-        yield held
-
-
 def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest position in each position's set, once the sets of `a[i]` and `b[i]` are one."""
     a, b = root[a], root[b]
@@ -58,7 +46,7 @@ def _label_chunk(edges: pa.Table) -> pa.RecordBatch:
 def _labels(edges: DataFrame, step: int, chunk_edges: int) -> DataFrame:
     ordered = edges.withColumns({f"{end}_order": F.xxhash64(end, F.lit(step)) for end in "ab"})
     found = ordered.mapInArrow(
-        lambda batches: map(_label_chunk, _chunks(batches, chunk_edges)),
+        lambda batches: map(_label_chunk, in_chunks(batches, chunk_edges)),
         "node bigint, label bigint",
     )
     first = F.min_by("label", F.xxhash64("label", F.lit(step)))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.geo import EARTH_RADIUS_M, angle_over, squared_chord
 from tastegrid.operators.ordering import top_k
-from tastegrid.operators.skew import spread
+from tastegrid.operators.sizing import will_broadcast
+from tastegrid.operators.skew import lookup, spread
 from tastegrid.operators.spatial import HERE, on_unit_sphere
 from tastegrid.workspace import materialize, materialize_measured
 
@@ -23,8 +24,8 @@ LEVELS = 10
 # The walk ends at the first level at which no tile holds more places than this.
 LEAF_PLACES = 64
 
-# All origins crowd into the few tiles of an upper level, so those are broadcast. Below them, a
-# crowded tile is left to adaptive execution, as both sides come straight from a shuffle.
+# All origins crowd into the few tiles of an upper level, so those are broadcast. Below them,
+# crowded tiles are salted.
 MAX_BROADCAST_TILES = 100_000
 
 # Allowance for rounding when two straight distances on the unit sphere are compared.
@@ -50,7 +51,14 @@ def _summarize(places: DataFrame) -> DataFrame:
     )
 
 
-def _walk(candidates: DataFrame, origin: str, levels: list[DataFrame], k: int) -> DataFrame:
+def _join_by_tile(candidates: DataFrame, rows: DataFrame, tile: str) -> DataFrame:
+    """Join on a tile, in which any number of origins may crowd."""
+    return lookup(candidates if will_broadcast(rows) else materialize(candidates), rows, [tile])
+
+
+def _walk(
+    candidates: DataFrame, origin: str, tiles: DataFrame, level_sizes: list[int], k: int
+) -> DataFrame:
     """From each origin's first-level tiles to the last-level ones that can hold its `k` nearest."""
     zero = ["0"] * 3
     gaps = [f"low_{axis} - origin_{axis}, origin_{axis} - high_{axis}" for axis in "xyz"]
@@ -65,12 +73,15 @@ def _walk(candidates: DataFrame, origin: str, levels: list[DataFrame], k: int) -
     promising = F.isnull("bound") | (F.col("closest") <= F.col("bound") + _SLACK)
 
     carried = candidates.columns
-    for level, tiles in enumerate(levels, 1):
-        link = "tile" if level == 1 else "parent"
+    for level, n_tiles in enumerate(level_sizes, 1):
+        link, below = "tile" if level == 1 else "parent", tiles.where(f"level = {level}")
+        candidates = candidates.withColumnRenamed("tile", link)
+        if n_tiles <= MAX_BROADCAST_TILES:
+            candidates = candidates.join(F.broadcast(below), link)
+        else:
+            candidates = _join_by_tile(candidates, below, link)
         candidates = (
-            candidates.withColumnRenamed("tile", link)
-            .join(tiles, link)
-            .withColumns({"closest": closest, "farthest": farthest})
+            candidates.withColumns({"closest": closest, "farthest": farthest})
             .withColumn("certain", certain)
             .withColumn("bound", bound)
             .where(promising)
@@ -100,16 +111,13 @@ def nearest_places(
         first=F.collect_list(F.when(F.col("level") == 1, F.col("tile"))),
     )
     depth = min((found["crowded"] or 0) + 1, LEVELS)
-    levels = []
-    for level in range(1, depth + 1):
-        rows = tiles.where(f"level = {level}")
-        levels.append(F.broadcast(rows) if found["n_tiles"][level] <= MAX_BROADCAST_TILES else rows)
 
     origins, here = on_unit_sphere(origins.where(HERE.is_valid()).select(origin, *HERE), "origin")
     first_tiles = F.explode(F.lit(found["first"]).cast("array<bigint>"))
     start = spread(origins, origin).withColumn("tile", first_tiles)
     leaves = places.withColumn("tile", F.get("path", depth))
     distance = angle_over(squared_chord(here, there)) * EARTH_RADIUS_M
-    pairs = _walk(start, origin, levels, k).join(leaves, "tile")
+    reached = _walk(start, origin, tiles, found["n_tiles"][1 : depth + 1], k)
+    pairs = _join_by_tile(reached, leaves, "tile")
     ranked = top_k(pairs.withColumn("distance_m", distance), [origin], ["distance_m", place], k)
     return ranked.select(origin, "rank", place, "distance_m")

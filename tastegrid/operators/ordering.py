@@ -29,6 +29,15 @@ def best_first(score: str, decimals: int, tie_break: str) -> list[Column]:
     return [F.floor(F.col(score) * 10.0**decimals + 0.5).desc(), F.col(tie_break)]
 
 
+def hash_sample(rows: DataFrame, key: str, size: int, n_rows: int, purpose: str) -> DataFrame:
+    """The `size` of `n_rows` rows whose unique `key` hashes lowest, by a hash for that `purpose`.
+
+    A threshold comes first, so the task that makes the final choice sees about twice that many.
+    """
+    order = F.shiftrightunsigned(F.xxhash64(key, F.lit(purpose)), 11) / float(1 << 53)
+    return rows.where(order * n_rows < 2 * size + 50).orderBy(order).limit(size)
+
+
 def row_in_partition() -> Column:
     """The position of a row in its partition, from 0."""
     return F.monotonically_increasing_id() % (1 << _ROW_BITS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.geo import Point, Radius
 from tastegrid.functions.numeric import total
 from tastegrid.operators.ratings import names_menu, writers
+from tastegrid.operators.skew import lookup
 from tastegrid.operators.spatial import with_both_ends
 from tastegrid.workspace import materialize
 
@@ -63,7 +64,9 @@ def validate_inputs(
         checks.append(_check(mentions, "reviews", rules, n))
 
     served = menus.select("menu_id", F.col("restaurant_id").alias("served_at"), listed)
-    mentions = reviews.groupBy("menu_id", "restaurant_id").count().join(served, "menu_id", "left")
+    # The unknown menu occurs at every restaurant, so it is a hot key even among these counts.
+    pairs = materialize(reviews.groupBy("menu_id", "restaurant_id").count())
+    mentions = lookup(pairs, served, ["menu_id"], "left")
     rules = {
         "no_menu": ~names_menu(),
         "unknown_menu": names_menu() & F.isnull("listed"),

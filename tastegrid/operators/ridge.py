@@ -62,7 +62,8 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[_Rows]:
         yield pending
 
 
-def _compress_all(dtype: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def compress_all(dtype: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Examples that are sorted by id, with no more rows per id than they have columns."""
     for rows in _whole_groups(batches):
         starts = rows.starts()
         for start, stop in zip(starts, [*starts[1:], None]):
@@ -71,13 +72,14 @@ def _compress_all(dtype: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             yield pa.record_batch({"id": ids, "n": n, "penalty": penalty, "x": x, "y": y})
 
 
-def _solve_all(base_penalty: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def solve_all(base_penalty: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The result of `ridge_by_id` for examples that are sorted by id."""
     for rows in _whole_groups(batches):
         starts = rows.starts()
         heights = np.diff(starts, append=len(rows.id))
         penalties = base_penalty + np.add.reduceat(rows.penalty, starts)
         width = rows.data.shape[1] - 1
-        solutions = np.empty((len(starts), width))
+        solutions, errors = np.empty((len(starts), width)), np.empty(len(starts))
         # Ids with equally many rows are solved as one stack, in whichever form is smaller.
         for height in np.unique(heights):
             chosen = heights == height
@@ -90,8 +92,9 @@ def _solve_all(base_penalty: float, batches: Iterator[pa.RecordBatch]) -> Iterat
             else:
                 solved = np.linalg.solve(xt @ x + ridge, xt @ y)
             solutions[chosen] = solved[..., 0]
-        n = np.add.reduceat(rows.n, starts)
-        yield pa.record_batch({"id": rows.id[starts], "n": n, "solution": to_lists(solutions)})
+            errors[chosen] = np.square(x @ solved - y).sum(axis=(1, 2))
+        counted = {"id": rows.id[starts], "n": np.add.reduceat(rows.n, starts)}
+        yield pa.record_batch({**counted, "solution": to_lists(solutions), "error": errors})
 
 
 def hot_ids(rows: DataFrame, *keys: str) -> list[Salt]:
@@ -100,32 +103,38 @@ def hot_ids(rows: DataFrame, *keys: str) -> list[Salt]:
     return find_salts(["id"], *ids, slice_rows=SLICE_EXAMPLES)
 
 
+def _arranged(examples: DataFrame, *keys: str) -> DataFrame:
+    """A fixed order makes the solutions repeatable to the last bit."""
+    columns = ["id", "n", "penalty", "x", "y"]
+    order = ["id", *(name for name in examples.columns if name not in columns), "y"]
+    return spread(examples, *keys).sortWithinPartitions(*order).select(*columns)
+
+
+def solve_by_id(examples: DataFrame, base_penalty: float) -> DataFrame:
+    """Like `ridge_by_id`, for rows that stand for `n` examples each, with no hot id."""
+    return _arranged(examples, "id").mapInArrow(
+        partial(solve_all, base_penalty),
+        "id bigint, n bigint, solution array<double>, error double",
+    )
+
+
 def ridge_by_id(examples: DataFrame, salt: Salt, base_penalty: float = 0.0) -> DataFrame:
     """For each `id`, the number `n` of its examples and the vector `solution` that minimizes
 
         Σ (y - x · solution)²  +  (base_penalty + Σ penalty) |solution|²
 
-    `examples` has the columns `id`, `x`, `y` and `penalty`, and further integer columns that tell
-    an id's rows apart. `salt` is from `hot_ids`. The examples of a hot id are first compressed
-    slice by slice in separate tasks, which changes no solution.
+    and the first of these sums as `error`. `examples` has the columns `id`, `x`, `y` and `penalty`,
+    and further integer columns that tell an id's rows apart. `salt` is from `hot_ids`. The examples
+    of a hot id are first compressed slice by slice in separate tasks, which changes no solution.
     """
     examples = examples.withColumn("n", F.lit(1).cast("bigint"))
-    columns = ["id", "n", "penalty", "x", "y"]
-    order = ["id", *(name for name in examples.columns if name not in columns), "y"]
-
-    def arranged(rows: DataFrame, *keys: str) -> DataFrame:
-        """A fixed order makes the solutions repeatable to the last bit."""
-        return spread(rows, *keys).sortWithinPartitions(*order).select(*columns)
-
-    if salt.slices is not None:
-        hot = arranged(salt.split(examples.where(salt.slices > 1)), "id", salt.name)
+    if salt.columns:
+        hot = _arranged(salt.split(examples.where(salt.slices > 1)), "id", salt.name)
         dtype = "float32" if dict(hot.dtypes)["x"] == "array<float>" else "float64"
-        compressed = hot.mapInArrow(partial(_compress_all, dtype), hot.schema)
+        compressed = hot.mapInArrow(partial(compress_all, dtype), hot.schema)
         others = examples.where(salt.slices == 1)
         examples = others.unionByName(compressed, allowMissingColumns=True)
-    return arranged(examples, "id").mapInArrow(
-        partial(_solve_all, base_penalty), "id bigint, n bigint, solution array<double>"
-    )
+    return solve_by_id(examples, base_penalty)
 
 
 ship_with_tasks(__name__)

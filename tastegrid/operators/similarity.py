@@ -103,7 +103,7 @@ def similarity_matrix(ratings: DataFrame) -> DataFrame:
     # Pairs that share no menu have a similarity too, 0, so every user visits every cohort.
     everyone = send_to_cohorts(
         as_anchors(users).withColumns({"cohort": cohort, "stop": cohort}),
-        Salt("stop", n_cohorts).replicate(users),
+        users.withColumn("stop", F.explode(F.sequence(F.lit(0), n_cohorts - 1))),
         ["stop"],
         [Salt(), Salt()],
     )
@@ -151,9 +151,12 @@ def pair_similarity(
     def deviation(side: str) -> Column:
         return F.col(f"{side}_rating") - F.col(f"{side}_mean")
 
+    # All partners of a popular user may have rated the same popular item.
+    (popular,) = find_salts(["heavy"], oriented)
+    expanded = balanced_join(oriented.drop("norms"), ratings_of("light"), ["light"])
     shared = (
-        balanced_join(oriented.drop("norms"), ratings_of("light"), ["light"])
-        .join(ratings_of("heavy"), ["heavy", *item])
+        popular.split(expanded)
+        .join(popular.replicate(ratings_of("heavy")), ["heavy", *item, *popular.columns])
         .select(key, target, (deviation("light") * deviation("heavy")).alias("product"))
     )
     sums = (

@@ -19,6 +19,12 @@ def will_broadcast(table: DataFrame) -> bool:
     return _size(table._jdf.queryExecution().optimizedPlan()) <= limit
 
 
+def scanned_bytes(*tables: DataFrame) -> int:
+    """The stored size of everything that the tables read."""
+    scans = [table._jdf.queryExecution().analyzed().collectLeaves() for table in tables]
+    return sum(_size(leaves.apply(at)) for leaves in scans for at in range(leaves.size()))
+
+
 def tasks_for(*tables: DataFrame) -> int:
     """The session's number of shuffle partitions, or down to one per core for small inputs."""
     spark = tables[0].sparkSession
@@ -26,6 +32,4 @@ def tasks_for(*tables: DataFrame) -> int:
     cores = spark.sparkContext.defaultParallelism
     if most <= cores:
         return most
-    scans = [table._jdf.queryExecution().analyzed().collectLeaves() for table in tables]
-    stored = sum(_size(leaves.apply(at)) for leaves in scans for at in range(leaves.size()))
-    return min(most, max(cores, stored // _BYTES_PER_TASK))
+    return min(most, max(cores, scanned_bytes(*tables) // _BYTES_PER_TASK))

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,17 +30,35 @@ MAX_HOT_KEYS = 10_000
 _MAX_SLICES_PER_PARTITION = 4
 
 
+def _hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
 @dataclass(frozen=True)
 class Salt:
     """A further join column `name` that cuts each key into `slices`, or nothing if none is hot."""
 
     name: str = "slice"
-    slices: Column | None = None
+    keys: Sequence[str] = ()
+    hashes_by_slices: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
         """What to add to the join keys."""
-        return [] if self.slices is None else [self.name]
+        return [self.name] if self.hashes_by_slices else []
+
+    @property
+    def slices(self) -> Column:
+        """The number of slices of a row's key."""
+        return self.slices_of(*self.keys)
+
+    def slices_of(self, *keys: str) -> Column:
+        """Like `slices`, for key columns that have other names."""
+        cases = [
+            f"WHEN {_hash(keys)} IN ({', '.join(f'{each}L' for each in hashes)}) THEN {slices}"
+            for slices, hashes in self.hashes_by_slices.items()
+        ]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1")
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Put each row in one of its key's slices.
@@ -48,14 +66,14 @@ class Salt:
         Only integer columns decide. They are the same when a lost task runs again, which a random
         number or the last bit of a floating-point sum is not.
         """
-        if self.slices is None:
+        if not self.columns:
             return rows
         integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
         return rows.withColumn(self.name, F.pmod(F.xxhash64(*integers), self.slices).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to all of its key's slices."""
-        if self.slices is None:
+        if not self.columns:
             return rows
         return rows.withColumn(self.name, F.explode(F.sequence(F.lit(0), self.slices - 1)))
 
@@ -65,18 +83,19 @@ def find_salts(
     *tables: DataFrame,
     slice_rows: int | None = None,
     max_hot_keys: int = MAX_HOT_KEYS,
+    weight: str = "1",
 ) -> list[Salt]:
     """For each table, the salt that its hot values of `keys` need.
 
     Runs one job that counts rows per key, and collects at most `max_hot_keys` counts per table.
+    A row counts `weight` times, for tables that are already aggregated.
     """
     slice_rows = slice_rows or SLICE_ROWS
     most_slices = _MAX_SLICES_PER_PARTITION * tasks_for(*tables)
-    key = f"xxhash64({', '.join(keys)})"
     heaviest = [
-        table.selectExpr(f"{key} AS key")
+        table.selectExpr(f"{_hash(keys)} AS key", f"{weight} AS weight")
         .groupBy("key")
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .where(f"count > {slice_rows}")
         .orderBy(F.desc("count"), "key")
         .limit(max_hot_keys)
@@ -87,14 +106,8 @@ def find_salts(
     hot = [defaultdict(list) for _ in tables]
     for hashed, n_rows, position in reduce(DataFrame.union, heaviest).collect():
         slices = min(2 ** math.ceil(math.log2(n_rows / slice_rows)), most_slices)
-        hot[position][slices].append(f"{hashed}L")
-
-    def salt(position: int) -> Salt:
-        cases = [f"WHEN {key} IN ({', '.join(of)}) THEN {n}" for n, of in hot[position].items()]
-        slices = F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
-        return Salt(f"slice_{position}", slices)
-
-    return [salt(position) for position in range(len(tables))]
+        hot[position][slices].append(hashed)
+    return [Salt(f"slice_{position}", keys, hashes) for position, hashes in enumerate(hot)]
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
