@@ -1,8 +1,8 @@
 """Training factor models by alternating least squares.
 
-With one side fixed, every user or item is a small ridge regression of its own. A half-step is
-therefore a join, a shuffle by id and `ridge_by_id`. MLlib's ALS does not serve here: it learns no
-biases, takes only 32-bit ids, and holds all ratings of a hot item in one task.
+With one side fixed, every user or item is a small ridge regression of its own. The ratings stay
+in their `RatingBlocks`, and a half-step shuffles only vectors. MLlib's ALS does not serve here: it
+learns no biases, takes only 32-bit ids, and holds all ratings of a hot item in one task.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import math
 import random
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from tastegrid.functions.numeric import rmse, snap_to_zero
 from tastegrid.operators.factor_model import RATING_SCALE, FactorModel
 from tastegrid.operators.ordering import dense_index
+from tastegrid.operators.rating_blocks import BIAS_FEATURE, RatingBlocks, send
 from tastegrid.operators.ridge import hot_ids, ridge_by_id
 from tastegrid.operators.skew import HotKeys, lookup
+from tastegrid.session import for_each
 from tastegrid.workspace import materialize, materialize_measured, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -28,10 +31,6 @@ log = logging.getLogger(__name__)
 DEFAULT_SEED = 42
 TEST_SHARE = 0.25
 
-# A bias is learned as the weight of this constant feature. Below 1, it is damped more than a
-# factor, so that a user's first few ratings cannot swing it.
-_BIAS_FEATURE = 0.5
-
 # Training starts each user at one of this many random vectors of about this length.
 _START_VECTORS = 1024
 _START_LENGTH = 0.7
@@ -39,16 +38,21 @@ _START_LENGTH = 0.7
 
 @dataclass(frozen=True)
 class Training:
-    """Settings for `fit_factors`. An id's penalty is `damping` plus `regularization` per rating."""
+    """Settings for `fit_factors`. An id's penalty is `damping` plus `regularization` per rating.
+
+    Training stops once an iteration changes the RMSE on its own ratings by less than `tolerance`.
+    If that takes more than `max_iterations`, it stops there with a warning.
+    """
 
     rank: int = 100
     regularization: float | Column = 0.05
     damping: float = 0.5
-    iterations: int = 3
+    tolerance: float = 0.005
+    max_iterations: int = 50
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
-        if self.rank < 1 or self.iterations < 1:
+        if self.rank < 1 or self.max_iterations < 1:
             raise ValueError("Training needs at least one factor and one iteration")
 
 
@@ -77,7 +81,7 @@ def rating_triples(ratings: DataFrame, item: str) -> DataFrame:
 
 
 def _features(factors: str) -> Column:
-    return F.expr(f"concat(array({_BIAS_FEATURE}F), {factors}) AS x")
+    return F.expr(f"concat(array({BIAS_FEATURE}F), {factors}) AS x")
 
 
 def _start_factors(training: Training) -> str:
@@ -85,14 +89,14 @@ def _start_factors(training: Training) -> str:
     rng, scale = random.Random(training.seed), _START_LENGTH / math.sqrt(training.rank)
     values = " ".join(f"{rng.gauss(0, scale):.4f}" for _ in range(_START_VECTORS + training.rank))
     pool = f"CAST(split('{values}', ' ') AS array<float>)"
-    return f"slice({pool}, 1 + pmod(hash(user_id), {_START_VECTORS}), {training.rank})"
+    return f"slice({pool}, 1 + pmod(hash(id), {_START_VECTORS}), {training.rank})"
 
 
 def _as_side(solved: DataFrame, key: str, rank: int) -> DataFrame:
     return solved.selectExpr(
         f"id AS {key}",
         "n AS n_ratings",
-        f"solution[0] * {_BIAS_FEATURE}D AS bias",
+        f"solution[0] * {BIAS_FEATURE}D AS bias",
         f"CAST(slice(solution, 2, {rank}) AS array<float>) AS factors",
     )
 
@@ -103,29 +107,39 @@ def alternate(
     """Learn biases and factors around a given mean from materialized `ratings`.
 
     Ratings that share no ids do not affect each other. So with the mean and the regularization
-    given as columns, one call trains any number of separate models.
+    given as columns, one call trains any number of separate models. They all stop together.
     """
-    salts = dict(zip(("user_id", item), hot_ids(ratings, "user_id", item)))
-    hot = {key: HotKeys(ratings, [key]) for key in salts}
-    unexplained = (F.col("rating") - global_mean - F.col("bias")).alias("y")
-    penalty = F.lit(training.regularization).cast("double").alias("penalty")
-
-    def holding(fixed: DataFrame, key: str) -> DataFrame:
-        return hot[key].lookup(ratings, fixed.select(key, "bias", _features("factors")))
-
-    def refit(key: str, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumnRenamed(key, "id")
-        examples = rows.select("id", *id_columns(rows), "x", unexplained, penalty)
-        solved = ridge_by_id(examples, salts[key], training.damping)
-        return _as_side(solved, key, training.rank)
-
-    by_users = ratings.select("*", F.lit(0.0).alias("bias"), _features(_start_factors(training)))
+    rows = ratings.select(
+        "user_id",
+        F.col(item).alias("item_id"),
+        F.col("restaurant_id" if "restaurant_id" in ratings.columns else item).alias("place_id"),
+        (F.col("rating") - global_mean).alias("y"),
+        F.lit(training.regularization).cast("double").alias("penalty"),
+    )
+    start = F.expr(f"concat(array(0F), {_start_factors(training)})")
+    mean_square = F.coalesce(F.try_divide(F.sum("error"), F.sum("n")), F.lit(0.0))
     with scratch_scope(ratings.sparkSession) as keep:
-        for remaining in reversed(range(training.iterations)):
-            store = materialize if remaining else keep
-            items = store(refit(item, by_users))
-            users = store(refit("user_id", holding(items, item)))
-            by_users = holding(users, "user_id") if remaining else None
+        blocks, errors = RatingBlocks.of(rows), [math.inf]
+        sent = blocks.wanted("item").withColumn("vector", start)
+        for _ in range(training.max_iterations):
+            items = blocks.refit("item", sent, training.damping)
+            users = blocks.refit("user", send(items), training.damping)
+            users, found = materialize_measured(users, rmse=F.sqrt(mean_square))
+            sent = send(users)
+            errors.append(found["rmse"])
+            if abs(errors[-1] - errors[-2]) < training.tolerance:
+                log.info("Training by %s converged, with the errors %s", item, errors[1:])
+                break
+        else:
+            log.warning("Training by %s has not converged, with the errors %s", item, errors[1:])
+
+        sides = {"user_id": users, item: blocks.refit("item", sent, training.damping)}
+
+        def store(key: str) -> DataFrame:
+            solved = sides[key].withColumnRenamed("vector", "solution")
+            return keep(_as_side(solved, key, training.rank))
+
+        users, items = for_each(ratings.sparkSession, sides, store).values()
     return FactorModel(global_mean, users, items, item, training.rank)
 
 
@@ -168,9 +182,16 @@ class Holdout:
         )
 
     def report_error(self) -> float | None:
-        """Log and return the error on the held-out ratings, None if there are none."""
+        """Report and return the error on the held-out ratings, None if there are none.
+
+        It goes to the log, or to standard error where the log would not show it.
+        """
         error = self.predictions().where("is_test").agg(rmse("predict")).first()[0]
-        log.info("Held-out RMSE of the model by %s: %s", self.model.item, error)
+        message = f"Held-out RMSE of the model by {self.model.item}: {error}"
+        if log.isEnabledFor(logging.INFO):
+            log.info(message)
+        else:
+            print(message, file=sys.stderr)
         return error
 
 

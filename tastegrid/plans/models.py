@@ -15,7 +15,7 @@ from tastegrid.operators.backtest import backtest
 from tastegrid.operators.reshape import stack
 from tastegrid.operators.scores import restaurant_scores, shape_scores
 from tastegrid.operators.training import DEFAULT_SEED, TEST_SHARE, Holdout, Training
-from tastegrid.operators.tuning import cross_validate
+from tastegrid.operators.tuning import N_FOLDS, RANKS, REGULARIZATIONS, cross_validate
 from tastegrid.session import for_each
 from tastegrid.workspace import scratch_scope
 
@@ -102,7 +102,7 @@ def recommend_mf_restaurant(
     radius_km: float = DEFAULT_RADIUS_KM,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train the restaurant model, log its held-out error, and score the restaurants nearby."""
+    """Train the restaurant model, report its held-out error, and score the restaurants nearby."""
     inputs, radius = Inputs(spark, source), Radius.kilometers(radius_km)
     holdout = Holdout.fit(inputs.restaurant_ratings, "restaurant_id", Training(seed=seed))
     holdout.report_error()
@@ -117,13 +117,16 @@ def recommend_mf_menu(
     radius_m: float = DEFAULT_RADIUS_M,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train the menu model, log its held-out error, and score every reviewed menu nearby."""
+    """Train the menu model, report its held-out error, and score every reviewed menu nearby.
+
+    The error is also kept as `holdout_rmse` in the metadata of the column `predict`.
+    """
     inputs, radius = Inputs(spark, source), Radius.meters(radius_m)
     holdout = Holdout.fit(inputs.menu_ratings, "menu_id", Training(seed=seed))
-    holdout.report_error()
-    return recommend.menu_scores(
+    scores = recommend.menu_scores(
         holdout.model, inputs.anchors, inputs.places, inputs.reviews, radius
     )
+    return scores.withMetadata("predict", {"holdout_rmse": holdout.report_error()})
 
 
 def recommend_mf_menu_mean(
@@ -139,9 +142,9 @@ def recommend_mf_menu_mean(
 def tune_factors(
     spark: SparkSession,
     source: Source,
-    ranks: Sequence[int] = (10, 100),
-    regularizations: Sequence[float] = (0.02, 0.05, 0.1),
-    n_folds: int = 3,
+    ranks: Sequence[int] = RANKS,
+    regularizations: Sequence[float] = REGULARIZATIONS,
+    n_folds: int = N_FOLDS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The cross-validated error of both models for each setting, with the best one marked."""

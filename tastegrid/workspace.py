@@ -24,7 +24,8 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    # Only a session that is a single process may use a folder of its own machine.
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tastegrid-"))
     return context.getCheckpointDir()
@@ -64,6 +65,17 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int, **options: str) -> DataFrame:
+    """Like `materialize`, in buckets by `key`, so that grouping by it will need no shuffle."""
+    spark, name = rows.sparkSession, f"tastegrid_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(buckets, key)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark), **options)
+    # Only a catalog entry can declare buckets. The files and the plan outlive it.
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows` and evaluate whole-table aggregates during the same pass."""
     observation = Observation()
