@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from tastegrid.functions.numeric import is_finite
 from tastegrid.operators.ordering import run_number
+from tastegrid.operators.upsert import has_key
+from tastegrid.session import for_each
 from tastegrid.sources.schemas import check_schema
 
 # The most rows that one transaction upserts.
@@ -26,11 +29,19 @@ _NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
 # The SQL state by which Derby confirms that it has dropped a database.
 _DERBY_DROPPED = "08006"
 
+# The class of SQL states for a transaction that lost to another, and how often one is tried.
+_CONFLICT = "40"
+_ATTEMPTS = 8
+
 
 class DatabaseError(RuntimeError):
     """A statement failed, and its transaction was rolled back."""
 
 
+class ConflictError(DatabaseError):
+    """A transaction lost to another, as in a deadlock, and may succeed if it is tried again."""
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC URL, its properties such as user and password, and how many connections it allows."""
@@ -56,6 +67,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     system = spark._jvm.java.lang.System
     if system.getProperty("derby.stream.error.file") is None:
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    if system.getProperty("derby.locks.deadlockTimeout") is None:
+        system.setProperty("derby.locks.deadlockTimeout", "1")
     url = f"jdbc:derby:memory:tastegrid{uuid.uuid4().hex}"
     manager = spark._jvm.java.sql.DriverManager
     manager.getConnection(f"{url};create=true").close()
@@ -84,7 +97,10 @@ class Connection:
             self._jdbc.commit()
         except Py4JJavaError as error:
             self._jdbc.rollback()
-            raise DatabaseError(f"{error.java_exception.getMessage()} in: {sql}") from error
+            cause = error.java_exception
+            lost = (cause.getSQLState() or "").startswith(_CONFLICT)
+            message = f"{cause.getMessage()} in: {sql}"
+            raise (ConflictError if lost else DatabaseError)(message) from error
 
     def execute(self, *statements: str) -> None:
         """Run the statements as one transaction."""
@@ -131,21 +147,49 @@ def _check_names(*names: str) -> None:
             raise ValueError(f"Not a plain SQL name: {name!r}")
 
 
+def key_ranges(spark: SparkSession, database: Database, rows: str, key: str) -> list[str]:
+    """Conditions that cut the integer column `key` into a range per connection, and null.
+
+    The bounds are quantiles of the table or subquery `rows`, so the ranges are even however the ids
+    are spaced. Each is found by stepping on from the last, which walks the key's index once in all.
+    """
+    _check_names(key)
+    bounds, rest = [], f"{key} IS NOT NULL"
+    with connect(spark, database) as connection:
+        n_rows = connection.first_value(f"SELECT COUNT(*) FROM {rows} WHERE {rest}")
+        step = int(n_rows) // database.connections
+        skip = f"OFFSET {step} ROWS FETCH FIRST 1 ROW ONLY"
+        if database.dialect in ("mysql", "mariadb", "sqlite"):
+            skip = f"LIMIT 1 OFFSET {step}"
+        for _ in range(database.connections - 1):
+            following = f"SELECT {key} FROM {rows} WHERE {rest} ORDER BY {key} {skip}"
+            if (bound := connection.first_value(following)) is None:
+                break
+            bounds.append(int(bound))
+            rest = f"{key} > {bounds[-1]}"
+    lowest = [f"{key} <= {bound}" for bound in bounds[:1]]
+    inner = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(bounds)]
+    return [*lowest, *inner, rest, f"{key} IS NULL"]
+
+
 def read_query(
-    spark: SparkSession, database: Database, query: str, schema: str, split_by: str | None = None
+    spark: SparkSession,
+    database: Database,
+    query: str,
+    schema: str,
+    split_by: str | None = None,
+    split_like: str | None = None,
 ) -> DataFrame:
     """The result of a query that the database evaluates, checked against the declared `schema`.
 
-    With the integer column `split_by`, every connection reads one remainder class of it. Unlike
-    ranges, these are even when ids have large gaps. Null forms a class of its own.
+    With the integer column `split_by`, every connection reads one of its `key_ranges`. For a costly
+    query, name a table `split_like` that has the column, and the bounds are taken from there.
     """
-    parts = None
-    if split_by:
-        _check_names(split_by)
-        n = database.connections
-        parts = [f"ABS(MOD({split_by}, {n})) = {i}" for i in range(n)] + [f"{split_by} IS NULL"]
+    _check_names(*filter(None, [split_like]))
+    result = f"({query}) q"
+    parts = key_ranges(spark, database, split_like or result, split_by) if split_by else None
     properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **database.properties}
-    rows = spark.read.jdbc(database.url, f"({query}) q", predicates=parts, properties=properties)
+    rows = spark.read.jdbc(database.url, result, predicates=parts, properties=properties)
     rows = rows.toDF(*(name.lower() for name in rows.columns))
     check_schema(rows.schema, schema, query)
     return rows.select(*StructType.fromDDL(schema).names)
@@ -183,12 +227,20 @@ def _staged(
             connection.execute(f"DROP TABLE {staging}")
 
 
-def load_if_absent(rows: DataFrame, database: Database, table: str, keys: Sequence[str]) -> None:
+def _create_index(connection: Connection, table: str, columns: Sequence[str]) -> None:
+    name = f"index_{uuid.uuid4().hex[:12]}"
+    connection.execute(f"CREATE INDEX {name} ON {table} ({', '.join(columns)})")
+
+
+def load_if_absent(
+    rows: DataFrame, database: Database, table: str, keys: Sequence[str], index: Sequence[str] = ()
+) -> None:
     """Create `table` with the primary key `keys` and fill it with `rows`, unless it exists.
 
     It is filled under another name, so a load that stopped halfway never passes for the table.
+    `index` names the columns of a further index.
     """
-    _check_names(table, *keys)
+    _check_names(table, *keys, *index)
     with connect(rows.sparkSession, database) as connection, ExitStack() as stages:
         if connection.has_table(table):
             return
@@ -203,6 +255,8 @@ def load_if_absent(rows: DataFrame, database: Database, table: str, keys: Sequen
             for key in keys:
                 connection.execute(f"ALTER TABLE {draft} ALTER COLUMN {key} SET NOT NULL")
         connection.execute(f"ALTER TABLE {draft} ADD PRIMARY KEY ({', '.join(keys)})")
+        if index:
+            _create_index(connection, draft, index)
         connection.execute(rename)
 
 
@@ -236,6 +290,19 @@ def upsert_statements(
     ]
 
 
+def _check_keys(rows: DataFrame, keys: Sequence[str]) -> None:
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
+    if bad := counted.where(~has_key(keys) | (F.col("_copies") > 1)).select(*keys).first():
+        raise ValueError(f"A source key is null or repeated: {bad.asDict()}")
+
+
+def _retrying(connection: Connection, statements: Sequence[str]) -> None:
+    for _ in range(_ATTEMPTS - 1):
+        with suppress(ConflictError):
+            return connection.execute(*statements)
+    connection.execute(*statements)
+
+
 def write_upsert(
     rows: DataFrame,
     database: Database,
@@ -247,13 +314,15 @@ def write_upsert(
     """Upsert `rows`, one per key, into a database table. Returns the number of slices.
 
     New keys are inserted, known keys get column `update` overwritten, and nothing is deleted.
-    Executors load a staging table in parallel; the database then applies it in transactions of at
-    most `slice_rows` rows. A slice that fails is rolled back and raises `DatabaseError`. Earlier
-    slices stay, and applying them again changes nothing, so a restart simply runs it all again.
+    Executors load a staging table; the database then applies it over all its connections, in
+    transactions of at most `slice_rows` rows. A slice that fails is rolled back and raises
+    `DatabaseError`. Other slices stay, and applying them again changes nothing, so a restart simply
+    runs it all again. A null or repeated key is refused before anything is written.
     """
     _check_names(table, update, *keys, *rows.columns)
     if slice_rows < 1:
         raise ValueError("A slice must hold at least one row")
+    _check_keys(rows, keys)
     # A slice is a range of keys, so it touches only one stretch of the table's index.
     sliced = (
         rows.repartitionByRange(database.connections, *keys)
@@ -264,15 +333,16 @@ def write_upsert(
         connect(rows.sparkSession, database) as connection,
         _staged(sliced, database, connection, table) as staging,
     ):
-        index = f"slices_{uuid.uuid4().hex[:12]}"
-        connection.execute(f"CREATE INDEX {index} ON {staging} (slice_no, {', '.join(keys)})")
-        following = f"SELECT MIN(slice_no) FROM {staging} WHERE slice_no > "
-        slice_no, n_slices = -1, 0
-        while (slice_no := connection.first_value(f"{following}{slice_no}")) is not None:
-            connection.execute(
-                *upsert_statements(
-                    database.dialect, table, staging, rows.columns, keys, update, slice_no
-                )
-            )
-            n_slices += 1
-    return n_slices
+        _create_index(connection, staging, ["slice_no", *keys])
+        following, slices = f"SELECT MIN(slice_no) FROM {staging} WHERE slice_no > ", [-1]
+        while (slice_no := connection.first_value(f"{following}{slices[-1]}")) is not None:
+            slices.append(slice_no)
+        names = (database.dialect, table, staging, rows.columns, keys, update)
+
+        def apply(share: int) -> None:
+            with connect(rows.sparkSession, database) as own:
+                for slice_no in slices[1 + share :: database.connections]:
+                    _retrying(own, upsert_statements(*names, slice_no))
+
+        for_each(rows.sparkSession, range(database.connections), apply, database.connections)
+    return len(slices) - 1

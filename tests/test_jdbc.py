@@ -2,13 +2,15 @@
 
 import sqlite3
 from contextlib import closing
+from threading import Barrier
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tastegrid.sources import jdbc
 from tastegrid.sources.schemas import SchemaError
-from tests.support import frame, rows_of
+from tests.support import as_dict, frame, rows_of
 from tests.tables import INF, LARGEST_ID, NAN
 
 SCORES = "id bigint, score double, origin int"
@@ -37,6 +39,40 @@ def test_a_divided_read_loses_and_repeats_nothing(spark, database):
         jdbc.read_query(spark, database, "SELECT id, origin FROM scores", SCORES)
 
 
+def test_reads_are_even_key_ranges_however_the_ids_are_spaced(spark, database):
+    rows = frame(spark, SCORES, [(2**power, 0.5, 1) for power in range(60)])
+    jdbc.load_if_absent(rows, database, "scores", ["id"])
+    assert jdbc.key_ranges(spark, database, "scores", "id")[1] == f"id > {2**15} AND id <= {2**31}"
+    read = jdbc.read_query(spark, database, "SELECT * FROM scores", SCORES, "id")
+    assert as_dict(read.groupBy(F.spark_partition_id()).count()) == {0: 16, 1: 16, 2: 16, 3: 12}
+
+
+@pytest.mark.parametrize("keys", [(1, 1), (2, None)])
+def test_a_repeated_or_null_source_key_is_refused(spark, database, keys):
+    jdbc.load_if_absent(frame(spark, SCORES, [(1, 0.1, 0)]), database, "scores", ["id"])
+    rows = frame(spark, SCORES, [(key, float(n), 1) for n, key in enumerate(keys)])
+    with pytest.raises(ValueError, match="null or repeated"):
+        jdbc.write_upsert(rows, database, "scores", ["id"], "score")
+    assert stored(spark, database) == [(1, 0.1, 0)]
+
+
+def test_slices_apply_side_by_side_and_a_conflict_is_tried_again(spark, database, monkeypatch):
+    execute, together, arrived = jdbc.Connection.execute, Barrier(database.connections), set()
+
+    def after_one_conflict(connection, *statements):
+        if statements[0].startswith("UPDATE") and connection not in arrived:
+            arrived.add(connection)
+            together.wait(timeout=60)
+            raise jdbc.ConflictError("made up for the test")
+        execute(connection, *statements)
+
+    rows = [(key, 0.5, 1) for key in range(200)]
+    jdbc.load_if_absent(frame(spark, SCORES, rows[::2]), database, "scores", ["id"])
+    monkeypatch.setattr(jdbc.Connection, "execute", after_one_conflict)
+    jdbc.write_upsert(frame(spark, SCORES, rows), database, "scores", ["id"], "score", 30)
+    assert stored(spark, database) == rows
+
+
 @pytest.mark.parametrize("slice_rows", [1, 3, jdbc.SLICE_ROWS])
 def test_the_upsert_does_not_depend_on_the_slice_size(spark, database, slice_rows):
     old = [(1, 0.1, 0), (2, 0.2, 0), (3, 0.3, 0), (4, INF, 0)]
