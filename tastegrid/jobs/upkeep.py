@@ -24,7 +24,7 @@ from tastegrid.workspace import materialize, new_folder
 log = logging.getLogger(__name__)
 
 
-def _set_aside(rows: DataFrame, path: str, key: str) -> StoredTable:
+def _store(rows: DataFrame, path: str, key: str) -> StoredTable:
     table = StoredTable(rows.sparkSession, path, rows.schema, MergeRule([key]))
     table.replace(rows)
     return table
@@ -34,7 +34,7 @@ def valid_reviews(spark: SparkSession, source: Source, output: str | None = None
     """Return the reviews that name a user and a menu, and store the others with their reasons."""
     reviews = Inputs(spark, source).table("reviews")
     output = output or new_folder(spark, "reviews")
-    _set_aside(ratings.invalid_reviews(reviews), f"{output}/invalid_reviews", "review_id")
+    _store(ratings.invalid_reviews(reviews), f"{output}/invalid_reviews", "review_id")
     return ratings.valid_reviews(reviews)
 
 
@@ -60,7 +60,7 @@ def apply_menu_changes(
     accepted = collapse_changes(changes.where(has_key(keys)), rule, "change_id")
 
     keyless = changes.where(~has_key(keys)).distinct()
-    rejected = _set_aside(keyless, f"{output}/rejected_menu_changes", "change_id")
+    rejected = _store(keyless, f"{output}/rejected_menu_changes", "change_id")
     n_rejected = rejected.read().count()
     if n_rejected:
         log.warning("%d menu changes have no key; see %s", n_rejected, rejected.path)
@@ -119,15 +119,16 @@ LEFT JOIN restaurant_info r USING (restaurant_id) WHERE reason IS NOT NULL"""
 def narrow_types(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the input tables with the narrowest numeric types, and describe what was written.
 
-    Each goes to `<output>/<name>.parquet`, which must not exist yet.
+    Each is the stored table `<output>/narrow_<name>`. It appears whole, and a later run replaces
+    it.
     """
     output = output or new_folder(spark, "narrow")
     tables = Inputs(spark, source).tables(*CORE_TABLES)
 
     def rewrite(name: str) -> DataFrame:
-        path = f"{output}/{name}.parquet"
-        compaction.narrow_types(tables[name]).write.parquet(path)
-        return compaction.describe_types(spark.read.parquet(path))
+        narrowed = compaction.narrow_types(tables[name])
+        stored = _store(narrowed, f"{output}/narrow_{name}", narrowed.columns[0])
+        return compaction.describe_types(stored.read())
 
     return stack(for_each(spark, tables, rewrite)).withColumnRenamed("type", "new_type")
 

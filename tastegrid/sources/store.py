@@ -3,37 +3,48 @@
 Plain Parquet cannot be merged into in place. Every write therefore goes to a new folder under
 `parts/`, and takes effect only when a small numbered file under `commits/` names that folder.
 Nothing is overwritten or removed. A table has one writer at a time.
+
+A large table that takes batches is cut into ranges of its first key's hash. Looking up some keys,
+or folding some batches in, then reads only the ranges that they touch.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastegrid.operators.sizing import scanned_bytes
 from tastegrid.operators.skew import lookup
 from tastegrid.operators.upsert import OUTCOMES, MergeRule, apply_in_order, upsert
 from tastegrid.sources.filesystem import Folder
 from tastegrid.sources.schemas import small_table
+from tastegrid.workspace import scratch_path
 
-# Batches kept beside a full copy of the table before they are folded into a new one.
+# Batches kept beside the ranges before they are folded into them.
 MAX_PENDING_BATCHES = 8
 
+# The stored size of a new range. A table is cut anew once its ranges have grown to four times that.
+RANGE_BYTES = 32 << 20
+MAX_RANGES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. `parts` names a full copy, then the batches that apply on top of it."""
+    """One finished write: the folder of each range, None if empty, and the batches on top."""
 
     version: int
     tag: str | None
     report: dict[str, Any]
-    parts: list[str]
+    ranges: list[str | None]
+    batches: list[str]
     schema: str
     rule: dict[str, list[str]]
 
@@ -50,9 +61,10 @@ class _CommitLog:
         return f"{version:010d}.json"
 
     def newest_first(self) -> Iterator[Commit]:
-        while self._folder.has_file(self._file(self._newest + 1)):
-            self._newest += 1
         version = self._newest
+        while self._folder.has_file(self._file(version + 1)):
+            version += 1
+        self._newest = version
         while self._folder.has_file(self._file(version)):
             yield Commit(**json.loads(self._folder.read_text(self._file(version))))
             version -= 1
@@ -85,6 +97,14 @@ class StoredTable:
         """A writable copy of `initial`. Its rows are copied with the first write."""
         return cls(initial.sparkSession, path, initial.schema, rule, initial)
 
+    @classmethod
+    def index(cls, rows: DataFrame, key: str) -> StoredTable:
+        """A scratch copy of stored `rows`, for looking them up by `key` again and again."""
+        table = cls.copy_of(rows, scratch_path(rows.sparkSession), MergeRule([key]))
+        if scanned_bytes(rows) > RANGE_BYTES:
+            table.replace(rows)
+        return table
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StoredTable:
         """A table that some job has written."""
@@ -101,13 +121,14 @@ class StoredTable:
         """The commit made under `tag`, by which a restarted job knows that a step is done."""
         return next((commit for commit in self._log.newest_first() if commit.tag == tag), None)
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned DataFrame."""
-        return self._merged(self._layers(self.latest()))
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """The rows as of now, or of `commit`. Later writes do not change the returned DataFrame."""
+        return self._merged(self._layers(commit or self.latest()))
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of `keys`, which has some or all of the key columns."""
-        layers = self._layers(self.latest())
+        """The rows that match a row of `keys`, which has the first key column and maybe more."""
+        commit = self.latest()
+        layers = self._layers(commit, self._touched(commit, keys) if commit else None)
         found = [lookup(layer, keys, keys.columns, "left_semi") for layer in layers]
         return self._merged(found).select(*self.schema.names)
 
@@ -118,49 +139,99 @@ class StoredTable:
         counts = (F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES)
         merged = upsert(self._merged(self._layers(base)), rows, self.rule)
         part = self._write(merged.observe(observation, *counts))
-        return self._commit(base, tag, [part], {**observation.get, **report})
+        return self._commit(base, tag, [part], [], {**observation.get, **report})
 
-    def upsert_batch(self, rows: DataFrame, tag: str | None = None) -> Commit:
-        """Merge a small batch of whole rows, one per key, without rewriting the table each time."""
+    def upsert_batch(self, rows: DataFrame, tag: str | None = None, **report: Any) -> Commit:
+        """Merge a small batch of whole rows, one per key, without rewriting the table."""
         base = self.latest()
-        if base and len(base.parts) <= MAX_PENDING_BATCHES:
-            return self._commit(base, tag, [*base.parts, self._write(rows)], {})
-        return self._commit(base, tag, [self._write(self._merged([*self._layers(base), rows]))], {})
-
-    def replace(self, rows: DataFrame, tag: str | None = None) -> Commit:
+        if base is None and self._initial is None:
+            return self._commit(base, tag, [self._write(rows)], [], report)
+        batches = [*(base.batches if base else []), self._write(rows)]
+        if base and len(batches) <= MAX_PENDING_BATCHES:
+            return self._commit(base, tag, base.ranges, batches, report)
+        pending = [self._scan([batch]) for batch in batches]
+        return self._commit(base, tag, self._fold(base, pending), [], report)
+
+    def replace(self, rows: DataFrame, tag: str | None = None, **report: Any) -> Commit:
         """Make `rows` the whole content of the table."""
         base = self.latest()
-        return self._commit(base, tag, [self._write(rows)], {})
+        return self._commit(base, tag, self._cut(rows), [], report)
 
     def unused_parts(self) -> list[str]:
         """Folders left by earlier commits and failed writes, for a retention policy to remove."""
         latest = self.latest()
-        used = latest.parts if latest else []
+        folders = filter(None, [*latest.ranges, *latest.batches] if latest else [])
+        used = {folder.partition("/")[0] for folder in folders}
         return [f"{self._parts.path}/{name}" for name in self._parts.names() if name not in used]
 
-    def _layers(self, commit: Commit | None) -> list[DataFrame]:
+    def _range(self, n_ranges: int) -> Column:
+        key = self.schema[self.rule.keys[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(n_ranges))
+
+    def _touched(self, commit: Commit, keys: DataFrame) -> list[int]:
+        if len(commit.ranges) == 1:
+            return [0]
+        return [row[0] for row in keys.select(self._range(len(commit.ranges))).distinct().collect()]
+
+    def _scan(self, folders: Sequence[str | None]) -> DataFrame:
+        paths = [f"{self._parts.path}/{folder}" for folder in folders if folder]
+        return self._spark.read.schema(self.schema).parquet(*paths) if paths else self._merged([])
+
+    def _layers(self, commit: Commit | None, only: list[int] | None = None) -> list[DataFrame]:
+        """The rows of all ranges, or `only` of some, and then those of each batch."""
         if commit is None:
             return [] if self._initial is None else [self._initial]
-        paths = (f"{self._parts.path}/{part}" for part in commit.parts)
-        return [self._spark.read.schema(self.schema).parquet(path) for path in paths]
+        ranges = commit.ranges if only is None else [commit.ranges[number] for number in only]
+        return [self._scan(ranges), *(self._scan([batch]) for batch in commit.batches)]
 
     def _merged(self, layers: list[DataFrame]) -> DataFrame:
         if not layers:
             return small_table(self._spark, [], self.schema)
         return apply_in_order(layers, self.rule)
 
+    def _fold(self, base: Commit | None, pending: list[DataFrame]) -> list[str | None]:
+        """The ranges with the `pending` batches merged in. Untouched ones keep their folders."""
+        if base:
+            touched = self._touched(base, reduce(DataFrame.union, pending))
+            merged = self._merged([self._layers(base, touched)[0], *pending])
+            # One large range among several is a hot key, which cutting anew would not help.
+            is_hot = len(touched) == 1 < len(base.ranges)
+            if is_hot or scanned_bytes(merged) <= 4 * RANGE_BYTES * max(len(touched), 1):
+                folded = self._cut(merged, len(base.ranges))
+                return [new or old for new, old in zip(folded, base.ranges)]
+        return self._cut(self._merged([self._layers(base)[0], *pending]))
+
+    def _cut(self, rows: DataFrame, n_ranges: int | None = None) -> list[str | None]:
+        """Write `rows` in ranges, by default as many as suit the size of their sources."""
+        n_ranges = n_ranges or min(scanned_bytes(rows) // RANGE_BYTES + 1, MAX_RANGES)
+        if n_ranges == 1:
+            return [self._write(rows)]
+        part = uuid.uuid4().hex
+        folder = Folder(self._spark, f"{self._parts.path}/{part}")
+        ranged = self._typed(rows).withColumn("key_range", self._range(n_ranges))
+        ranged.hint("rebalance", "key_range").write.partitionBy("key_range").parquet(folder.path)
+        written = {name: f"{part}/{name}" for name in folder.names()}
+        return [written.get(f"key_range={number}") for number in range(n_ranges)]
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+
     def _write(self, rows: DataFrame) -> str:
         part = uuid.uuid4().hex
-        columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        rows.select(*columns).write.parquet(f"{self._parts.path}/{part}")
+        self._typed(rows).write.parquet(f"{self._parts.path}/{part}")
         return part
 
     def _commit(
-        self, base: Commit | None, tag: str | None, parts: list[str], report: dict[str, Any]
+        self,
+        base: Commit | None,
+        tag: str | None,
+        ranges: list[str | None],
+        batches: list[str],
+        report: dict[str, Any],
     ) -> Commit:
         """Commit on top of `base`. This fails if another writer has done so in the meantime."""
         version = base.version + 1 if base else 1
         rule = {name: list(columns) for name, columns in asdict(self.rule).items()}
-        commit = Commit(version, tag, report, parts, self.schema.toDDL(), rule)
+        commit = Commit(version, tag, report, ranges, batches, self.schema.toDDL(), rule)
         self._log.append(commit)
         return commit

@@ -87,7 +87,7 @@ def stream_factor_updates(
     users, menus = (side.withColumn("n_ratings", unused) for side in (saved.users, saved.items))
     initial = replace(saved, users=users, items=menus).parameters()
     # One table for both sides lets one commit advance them together.
-    rule = MergeRule(["side", "id"], overwrite=["bias", "factors"], add=["n_ratings"])
+    rule = MergeRule(["id", "side"], overwrite=["bias", "factors"], add=["n_ratings"])
     table = job.table("model", initial.schema, rule, initial)
 
     def learn(reviews: DataFrame) -> DataFrame:

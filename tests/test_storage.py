@@ -14,7 +14,7 @@ from tastegrid.sources import parquet, store
 from tastegrid.sources.filesystem import Folder
 from tastegrid.sources.schemas import SchemaError
 from tastegrid.sources.store import StoredTable
-from tests.support import frame, rows_of
+from tests.support import as_dict, frame, rows_of
 from tests.tables import to_arrow
 
 SCORES = "key bigint, score double"
@@ -59,7 +59,7 @@ def test_a_failed_write_leaves_the_last_state_readable(spark, tmp_path):
     reopened.replace(frame(spark, SCORES, [(9, None)]))
     assert rows_of(table.read()) == [(9, None)]
     assert rows_of(earlier_reader) == expected
-    assert f"{tmp_path}/parts/{commit.parts[0]}" in table.unused_parts()
+    assert f"{tmp_path}/parts/{commit.ranges[0]}" in table.unused_parts()
 
 
 def test_batches_add_up_and_are_folded_now_and_then(spark, tmp_path, monkeypatch):
@@ -68,11 +68,47 @@ def test_batches_add_up_and_are_folded_now_and_then(spark, tmp_path, monkeypatch
     table = StoredTable(spark, str(tmp_path), schema, MergeRule(["key"], ["last"], ["total"]))
     assert rows_of(table.read()) == []
     batches = (frame(spark, schema, [(None, n, n, n), (n, n, n, n)]) for n in range(1, 6))
-    assert [len(table.upsert_batch(batch).parts) for batch in batches] == [1, 2, 3, 1, 2]
+    assert [len(table.upsert_batch(batch).batches) for batch in batches] == [0, 1, 2, 0, 1]
     assert rows_of(table.read())[:2] == [(None, 1, 5, 15), (1, 1, 1, 1)]
     assert rows_of(table.matching(frame(spark, "key bigint", [(5,), (6,)]))) == [(5, 5, 5, 5)]
 
 
+def test_lookups_and_folds_touch_only_the_ranges_of_their_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PENDING_BATCHES", 1)
+    monkeypatch.setattr(store, "RANGE_BYTES", 4000)
+    rows = spark.range(4000).selectExpr("nullif(id, 0) AS key", "0.5D AS score")
+    table = StoredTable(spark, str(tmp_path), SCORES, RULE)
+    before = table.replace(rows).ranges
+    assert len(before) > 8
+
+    found = table.matching(frame(spark, "key int", [(7,)]))
+    assert rows_of(found) == [(7, 0.5)]
+    assert len(found.inputFiles()) == 1
+    for key in (7, None):
+        commit = table.upsert_batch(frame(spark, SCORES, [(key, 1.0)]))
+    assert not commit.batches
+    assert 1 <= len(set(commit.ranges) - set(before)) <= 2
+    assert as_dict(table.read()) == {**as_dict(rows), 7: 1.0, None: 1.0}
+    assert len(table.unused_parts()) == 2
+
+    monkeypatch.setattr(store, "RANGE_BYTES", 700)
+    for key in (8, 9):
+        commit = table.upsert_batch(frame(spark, SCORES, [(key, 1.0), (-key, 1.0)]))
+    assert len(commit.ranges) > 2 * len(before)
+    assert as_dict(table.read().groupBy("score").count()) == {0.5: 3996, 1.0: 6}
+
+
+def test_a_draft_folder_appears_whole_or_not_at_all(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path / "result"))
+    with pytest.raises(KeyError), folder.draft() as draft:
+        draft.publish_text("note", "lost")
+        raise KeyError
+    assert list(tmp_path.iterdir()) == []
+    with folder.draft() as draft:
+        draft.publish_text("note", "kept")
+    assert folder.read_text("note") == "kept"
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("note", "é")
@@ -98,7 +134,8 @@ def test_a_scratch_scope_removes_only_what_was_made_in_it(spark, tmp_path):
     assert tmp_path.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.new_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
