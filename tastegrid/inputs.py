@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable, Sequence
 from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,7 +13,10 @@ from tastegrid.functions.geo import Radius
 from tastegrid.operators import ratings
 from tastegrid.operators.factor_model import FactorModel
 from tastegrid.operators.neighborhood import neighborhoods
+from tastegrid.operators.skew import lookup
+from tastegrid.operators.spatial import within
 from tastegrid.sources.jdbc import Database, read_query
+from tastegrid.sources.models import ModelStore
 from tastegrid.sources.parquet import read_table
 from tastegrid.sources.schemas import SCHEMAS, SCORE_TABLES
 from tastegrid.workspace import materialize
@@ -20,15 +24,28 @@ from tastegrid.workspace import materialize
 # A folder of Parquet tables, or a database with tables of the same names.
 Source = str | Database
 
+# Users named in a list, or in the column `user_id` of a table. Nulls and repeats do no harm.
+UserIds = Sequence[int] | DataFrame
+
 # The global mean that belongs to the tables `user_factors` and `menu_factors`.
 SAVED_GLOBAL_MEAN = 0.625
 
 
+def _id_table(spark: SparkSession, user_ids: UserIds) -> DataFrame:
+    if not isinstance(user_ids, DataFrame):
+        user_ids = spark.createDataFrame(pa.table({"user_id": pa.array(user_ids, pa.int64())}))
+    return ratings.writers(user_ids)
+
+
 class Inputs:
-    """Reads each table on first use. Jobs that share an instance share its derived tables."""
+    """Reads each table on first use. Jobs that share an instance share its derived tables.
 
-    def __init__(self, spark: SparkSession, source: Source) -> None:
+    The anchors are the users who wrote any review, and with `named` only those among them.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, named: UserIds | None = None) -> None:
         self.spark = spark
+        self.named = None if named is None else _id_table(spark, named)
         self._source = source
         self._made: dict[Hashable, DataFrame] = {}
         self._locks: dict[Hashable, Lock] = {}
@@ -82,7 +99,7 @@ class Inputs:
 
     @property
     def anchors(self) -> DataFrame:
-        """The users who wrote any review, materialized."""
+        """The anchors with their positions, materialized."""
         return self._once("anchors", lambda: materialize(self._active_users()))
 
     @property
@@ -96,16 +113,24 @@ class Inputs:
         return self._ratings(ratings.restaurant_ratings)
 
     def _active_users(self) -> DataFrame:
-        return ratings.active_users(self.users, self.reviews)
+        active = ratings.active_users(self.users, self.reviews)
+        return active if self.named is None else active.join(self.named, "user_id", "left_semi")
 
     def _ratings(self, rate: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return self._once(rate, lambda: materialize(rate(self.reviews).drop("n_reviews")))
 
     def near(self, radius: Radius) -> DataFrame:
-        """The neighbourhoods of the users who wrote any review."""
-        return neighborhoods(self._active_users(), self.places, radius)
-
-    def saved_model(self, global_mean: float = SAVED_GLOBAL_MEAN) -> FactorModel:
-        """The stored user-by-menu factor model."""
+        """The neighbourhoods of the anchors."""
+        return self._once(radius, lambda: neighborhoods(self._active_users(), self.places, radius))
+
+    def reviews_near(self, lat: float, lng: float, radius: Radius) -> DataFrame:
+        """The reviews of the restaurants near one point."""
+        nearby = materialize(within(self.places, lat, lng, radius).select("restaurant_id"))
+        return lookup(self.reviews, nearby, ["restaurant_id"], "left_semi")
+
+    def saved_model(self, published: str | None = None) -> FactorModel:
+        """The user-by-menu model of the input tables, or the one `published` in that folder."""
+        if published:
+            return ModelStore(self.spark, published).model("menu")
         users, menus = self.table("user_factors"), self.table("menu_factors")
-        return FactorModel.from_tables(global_mean, users, menus, "menu_id")
+        return FactorModel.from_tables(SAVED_GLOBAL_MEAN, users, menus, "menu_id")

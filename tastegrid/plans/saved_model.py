@@ -1,4 +1,8 @@
-"""Queries that use the stored user-by-menu model without training again."""
+"""Queries that use the stored user-by-menu model without training again.
+
+That is the model in the input tables, or the one that `publish_tuned_models` left in the folder
+`published`.
+"""
 
 from __future__ import annotations
 
@@ -10,20 +14,23 @@ from tastegrid.inputs import Inputs, Source
 from tastegrid.operators import evaluation, ratings, recommend, scores, training
 
 
-def predict_ratings(spark: SparkSession, source: Source) -> DataFrame:
+def predict_ratings(spark: SparkSession, source: Source, published: str | None = None) -> DataFrame:
     """The saved model's estimate for each review's user and menu, and which of them it knows."""
     inputs = Inputs(spark, source)
-    predictions = inputs.saved_model().predict(ratings.fill_unknown_menu(inputs.reviews))
+    predictions = inputs.saved_model(published).predict(ratings.fill_unknown_menu(inputs.reviews))
     return predictions.select("review_id", "predict", "basis")
 
 
 PREDICT_RATINGS_SQL = f"SELECT review_id, predict, basis FROM ({sql.scored('reviews')})"
 
 
-def saved_model_rmse(spark: SparkSession, source: Source) -> DataFrame:
+def saved_model_rmse(
+    spark: SparkSession, source: Source, published: str | None = None
+) -> DataFrame:
     """The saved model's error on today's ratings, overall and by which ids it knows."""
     inputs = Inputs(spark, source)
-    return evaluation.error_by_basis(inputs.saved_model(), ratings.menu_ratings(inputs.reviews))
+    rated = ratings.menu_ratings(inputs.reviews)
+    return evaluation.error_by_basis(inputs.saved_model(published), rated)
 
 
 SAVED_MODEL_RMSE_SQL = f"""WITH {sql.MENU_RATINGS}
@@ -33,14 +40,16 @@ FROM ({sql.scored("ratings")}) s GROUP BY ROLLUP (s.basis)"""
 
 
 def rescore_with_saved_model(
-    spark: SparkSession, source: Source, radius_m: float = DEFAULT_RADIUS_M
+    spark: SparkSession,
+    source: Source,
+    radius_m: float = DEFAULT_RADIUS_M,
+    published: str | None = None,
 ) -> DataFrame:
     """Each nearby restaurant's mean menu score for every active user, from the saved model."""
     inputs = Inputs(spark, source)
-    menu_scores = recommend.menu_scores(
-        inputs.saved_model(), inputs.anchors, inputs.places, inputs.reviews, Radius.meters(radius_m)
-    )
-    return scores.restaurant_scores(menu_scores)
+    model, radius = inputs.saved_model(published), Radius.meters(radius_m)
+    by_menu = recommend.menu_scores(model, inputs.anchors, inputs.places, inputs.reviews, radius)
+    return scores.restaurant_scores(by_menu)
 
 
 RESCORE_WITH_SAVED_MODEL_SQL = f"""WITH {sql.NEAR}, {sql.REVIEWED_MENUS}, pairs AS (
@@ -50,13 +59,17 @@ FROM ({sql.scored("pairs")}) GROUP BY 1, 2"""
 
 
 def top_menus(
-    spark: SparkSession, source: Source, radius_m: float = DEFAULT_RADIUS_M, k: int = 10
+    spark: SparkSession,
+    source: Source,
+    radius_m: float = DEFAULT_RADIUS_M,
+    k: int = 10,
+    published: str | None = None,
 ) -> DataFrame:
     """The best nearby menus that each active user has not reviewed, with names and prices."""
     inputs = Inputs(spark, source)
-    menus, radius = inputs.table("menu_info"), Radius.meters(radius_m)
+    model, menus = inputs.saved_model(published), inputs.table("menu_info")
     return recommend.top_new_menus(
-        inputs.saved_model(), inputs.anchors, inputs.places, menus, inputs.reviews, radius, k
+        model, inputs.anchors, inputs.places, menus, inputs.reviews, Radius.meters(radius_m), k
     )
 
 
@@ -69,8 +82,10 @@ SELECT user_id, row_number() OVER (
 FROM ({sql.scored("pairs")}) QUALIFY rank <= 10"""
 
 
-def fold_in_users(spark: SparkSession, source: Source, regularization: float = 0.02) -> DataFrame:
+def fold_in_users(
+    spark: SparkSession, source: Source, regularization: float = 0.02, published: str | None = None
+) -> DataFrame:
     """A bias and factors for the users whom the saved model lacks, with its menus held fixed."""
     inputs = Inputs(spark, source)
     rated = ratings.menu_ratings(inputs.reviews)
-    return training.fold_in_users(inputs.saved_model(), rated, regularization)
+    return training.fold_in_users(inputs.saved_model(published), rated, regularization)
