@@ -1,87 +1,166 @@
-"""Approximate best taste matches among all users, in time linear in the number of ratings.
+"""Approximate best taste matches among all users, with the effort set by measured quality.
 
-A trait is rating one menu above, or below, one's own mean; its weight is how far. A similarity is
-large when two users put much of their weight on the same traits. So each trait keeps only its
-champions, the few users with the most weight on it, and users are compared with those.
+A trait is rating one menu above, or below, one's own mean. In each round every user draws two of
+their traits by weighted min-hash, so users who weigh the same traits tend to draw the same. Users
+are sorted by what they drew, and compared exactly with those beside them.
 
-For a menu that very many users rated, a few champions say little. Among such common traits, a
-user's heaviest two, three and four together therefore count as traits with champions of their own.
+Any two users with a positive similarity share a trait, and so have a chance to meet in every round.
+The exact matches of a sample tell how much is still missing, and rounds are added until that is
+little enough.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.numeric import NOISE
-from tastegrid.operators.ordering import best_first, top_k
+from tastegrid.functions.batches import in_chunks, ship_with_tasks
+from tastegrid.functions.numeric import NOISE, clip, to_percent
+from tastegrid.operators.ordering import hash_sample
 from tastegrid.operators.ratings import MENU, drop_constant_raters, unit_deviation
-from tastegrid.operators.similarity import best_matches, pair_similarity
-from tastegrid.operators.skew import HotKeys, Salt, find_salts, spread
-from tastegrid.workspace import materialize
+from tastegrid.operators.similarity import best_matches
+from tastegrid.operators.sizing import tasks_for
+from tastegrid.operators.skew import balanced_join, lookup, spread
+from tastegrid.workspace import materialize, materialize_measured
 
-# Weights that agree to this many decimals count as tied, so that noise cannot change a shortlist.
-_DECIMALS = 9
+log = logging.getLogger(__name__)
 
 _PAIR = ("user_id", "target_user_id")
+_MENUS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
-class Effort:
-    """How hard to look. Raising a count finds more of the best matches, and costs more."""
-
-    champions: int = 32
-    shortlist: int = 25
-    common_above: int = 400
-    longest_combination: int = 4
-    combination_champions: int = 8
-
-
-def _meet_champions(traits: HotKeys, n_champions: int, hot_users: Salt = Salt()) -> DataFrame:
-    """Pair each user with the other champions of each of their traits, with both weights."""
-    champion = F.struct(F.col("user_id").alias("target_user_id"), F.col("weight").alias("theirs"))
-    lists = (
-        top_k(traits.rows, ["trait"], best_first("weight", _DECIMALS, "user_id"), n_champions)
-        .groupBy("trait")
-        .agg(F.collect_list(champion).alias("champions"))
+class Search:
+    """The matches must hold the share `quality` of the best possible sum of similarities.
+
+    That is judged on `sample` users, with two standard errors to spare. The other settings change
+    only the cost: the rounds before the first judgement, the users compared with each other, and
+    the ratings beyond which a user is too large for one row and is matched exactly, by a join.
+    """
+
+    quality: float = 0.95
+    sample: int = 128
+    first_rounds: int = 4
+    block_users: int = 512
+    heavy_above: int = 20_000
+
+    def __post_init__(self) -> None:
+        if not 0 < self.quality < 1:
+            raise ValueError("The quality must be above 0 and below 1")
+
+
+def _best(products: DataFrame, k: int) -> DataFrame:
+    similarity = to_percent(clip(F.col("product"), -1.0, 1.0))
+    return best_matches(products.select(*_PAIR, similarity.alias("similarity")), k)
+
+
+def _exact_products(weights: DataFrame, users: DataFrame) -> DataFrame:
+    """The `product` of each of `users` with everyone who shares a menu with them."""
+    theirs = weights.toDF("target_user_id", "menu", "target_weight")
+    own = materialize(lookup(weights, users, ["user_id"], "left_semi"))
+    products = F.sum(F.col("weight") * F.col("target_weight"))
+    return balanced_join(own, theirs, ["menu"]).groupBy(*_PAIR).agg(products.alias("product"))
+
+
+def _compare(block: pa.Table, k: int) -> pa.RecordBatch:
+    """The `k` largest positive products of each user with the others in a block."""
+    users, first = np.unique(block["user_id"], return_index=True)
+    vectors = block["vector"].take(first).combine_chunks()
+    rows, entries = pc.list_parent_indices(vectors).to_numpy(), vectors.flatten()
+    _, menus, raters = np.unique(entries.field("menu"), return_inverse=True, return_counts=True)
+    columns = np.where(raters > 1, np.cumsum(raters > 1) - 1, -1)[menus]
+    weights, products = entries.field("weight").to_numpy(), np.zeros((len(users), len(users)))
+    for start in range(0, columns.max() + 1, _MENUS_AT_ONCE):
+        chosen = (columns >= start) & (columns < start + _MENUS_AT_ONCE)
+        matrix = np.zeros((len(users), columns[chosen].max() - start + 1))
+        matrix[rows[chosen], columns[chosen] - start] = weights[chosen]
+        products += matrix @ matrix.T
+    np.fill_diagonal(products, 0)
+    k = min(k, len(users))
+    best = np.argpartition(products, -k, axis=1)[:, -k:]
+    user, place = np.nonzero(np.take_along_axis(products, best, 1) > 0)
+    target = best[user, place]
+    found = [users[user], users[target], products[user, target]]
+    return pa.record_batch(found, [*_PAIR, "product"])
+
+
+def _drawn_trait(draw: int) -> Column:
+    """The trait that wins a race in which each runs as fast as its squared weight."""
+    trait = f"xxhash64(entry.menu, entry.weight > 0, round, {draw})"
+    time = f"-ln((shiftrightunsigned({trait}, 11) + 1) / {2**53}) / (entry.weight * entry.weight)"
+    return F.expr(f"array_min(transform(vector, entry -> struct({time}, {trait} AS trait))).trait")
+
+
+def _search(vectors: DataFrame, rounds: range, k: int, block_users: int) -> DataFrame:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_compare(block, k) for block in in_chunks(batches, block_users))
+
+    order = ["round", "first", "second", F.xxhash64("user_id", "round")]
+    drawn = vectors.withColumn("round", F.explode(F.lit(list(rounds))))
+    return (
+        materialize(drawn.withColumns({"first": _drawn_trait(1), "second": _drawn_trait(2)}))
+        .repartitionByRange(tasks_for(vectors), *order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(compare, "user_id bigint, target_user_id bigint, product double")
     )
-    packed = hot_users.split(traits.lookup(traits.rows, lists))
-    packed = spread(packed, "user_id", *hot_users.columns).sortWithinPartitions("user_id")
-    pairs = packed.select("user_id", "weight", F.inline("champions"))
-    return pairs.where("user_id <> target_user_id")
 
 
-def _combinations(traits: HotKeys, effort: Effort) -> HotKeys:
-    """Each user's heaviest common traits, taken two at once, three at once and so on."""
-    common = traits.rows.groupBy("trait").count().where(F.col("count") > effort.common_above)
-    shared = traits.lookup(traits.rows, common, "left_semi")
-    order = best_first("weight", _DECIMALS, "trait")
-    so_far = Window.partitionBy("user_id").orderBy("rank")
-    combined = {"trait": F.bit_xor("trait").over(so_far), "weight": F.sum("weight").over(so_far)}
-    heaviest = top_k(shared, ["user_id"], order, effort.longest_combination)
-    rows = heaviest.withColumns(combined).where("rank > 1").drop("rank")
-    return HotKeys(materialize(rows), ["trait"])
+def _sums(matches: DataFrame) -> dict[int, float]:
+    return dict(matches.groupBy("user_id").sum("similarity").collect())
 
 
-def approx_best_matches(ratings: DataFrame, k: int, effort: Effort = Effort()) -> DataFrame:
+def _assured_share(found: DataFrame, best: dict[int, float]) -> float:
+    """The share of the sample's `best` sums that `found` reaches, less two standard errors."""
+    if not best:
+        return 1.0
+    sums = _sums(found.where(F.col("user_id").isin(list(best))))
+    reached, possible = np.array([(sums.get(user, 0.0), most) for user, most in best.items()]).T
+    share = reached.sum() / possible.sum()
+    return share - 2 * np.linalg.norm(reached - share * possible) / possible.sum()
+
+
+def approx_best_matches(ratings: DataFrame, k: int, search: Search = Search()) -> DataFrame:
     """Up to `k` matches per user with their true similarity. Some better ones may be missed."""
-    weight = unit_deviation()
-    trait = F.xxhash64(*MENU, weight > 0)
-    rows = materialize(
+    weights = materialize(
         drop_constant_raters(ratings)
-        .select("user_id", trait.alias("trait"), F.abs(weight).alias("weight"))
-        .where(F.col("weight") > NOISE)
+        .select("user_id", F.xxhash64(*MENU).alias("menu"), unit_deviation().alias("weight"))
+        .where(F.abs("weight") > NOISE**2)
     )
-    traits = HotKeys(rows, ["trait"])
-    overlaps = (
-        _meet_champions(traits, max(effort.champions, k + 1), *find_salts(["user_id"], rows))
-        .groupBy(*_PAIR)
-        .agg(F.sum(F.col("weight") * F.col("theirs")).alias("overlap"))
+    is_heavy = F.col("count") > search.heavy_above
+    users, counted = materialize_measured(
+        weights.groupBy("user_id").count(), n=F.count("*"), n_heavy=F.count_if(is_heavy)
     )
-    order = best_first("overlap", _DECIMALS, "target_user_id")
-    shortlisted = top_k(overlaps, ["user_id"], order, max(effort.shortlist, k))
-    alike = _meet_champions(_combinations(traits, effort), effort.combination_champions)
-    candidates = materialize(shortlisted.select(*_PAIR).union(alike.select(*_PAIR)).distinct())
-    return best_matches(pair_similarity(candidates, ratings, "user_id", MENU).drop("n_shared"), k)
+    sample = hash_sample(users, "user_id", search.sample, counted["n"], "matches")
+    best = _sums(_best(_exact_products(weights, sample), k))
+
+    light, known = weights, []
+    if counted["n_heavy"]:
+        light = lookup(weights, users.where(is_heavy), ["user_id"], "left_anti")
+        exact = materialize(_exact_products(weights, users.where(is_heavy)))
+        known = [exact, exact.select(*reversed(_PAIR), "product")]
+    entries = F.collect_list(F.struct("menu", "weight")).alias("vector")
+    vectors = materialize(spread(light, "user_id").groupBy("user_id").agg(entries))
+
+    rounds = range(search.first_rounds)
+    while True:
+        products = _search(vectors, rounds, k, search.block_users)
+        for earlier in known:
+            products = products.union(earlier)
+        distinct = products.groupBy(*_PAIR).agg(F.max("product").alias("product"))
+        found = materialize(_best(distinct, k))
+        share = _assured_share(found, best)
+        log.info("After %d rounds the matches hold at least %.3f of the best", rounds.stop, share)
+        if share >= search.quality:
+            return found
+        known = [found.select(*_PAIR, F.col("similarity") / 100)]
+        rounds = range(rounds.stop, 2 * rounds.stop)
+
+
+ship_with_tasks(__name__)

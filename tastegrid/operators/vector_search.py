@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.batches import ship_with_tasks, to_lists, to_matrix
-from tastegrid.operators.ordering import top_k
+from tastegrid.operators.ordering import hash_sample, top_k
 from tastegrid.operators.skew import find_salts, into_blocks, spread
 from tastegrid.sources.schemas import small_table
 from tastegrid.workspace import materialize, materialize_measured
 
-# These bound what is collected and broadcast.
-MAX_CELLS = 65_536
-CALIBRATION_SAMPLE = 256
-
 # A cell with more vectors than this on either side is searched in several blocks.
 BLOCK_VECTORS = 50_000
 
@@ -34,6 +31,19 @@ _MAX_COSINES = 4_000_000
 _MATCHES = "query_id bigint, id bigint, cosine double"
 
 
+@dataclass(frozen=True)
+class Index:
+    """The share of exact neighbours to find, and the bounds on what is collected and broadcast.
+
+    `recall` is calibrated on `calibration_sample` vectors. There are 2√n cells for n vectors, but
+    no more than `max_cells`; beyond that, recall holds and the search gets slower.
+    """
+
+    recall: float = 0.92
+    max_cells: int = 1_000_000
+    calibration_sample: int = 256
+
+
 def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     vectors = to_matrix(rows["vector"])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -67,13 +77,9 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return top_k(matches, ["query_id"], [F.desc("cosine"), "id"], k)
 
 
-def _sample(vectors: DataFrame, size: int, purpose: str) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("id", F.lit(purpose))).limit(size).toArrow()
-
-
-def _cells_needed(vectors: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
-    """In how many cells a vector must be offered for a sample of queries to reach `recall`."""
-    queries = _sample(vectors, CALIBRATION_SAMPLE, "queries")
+def _cells_needed(vectors: DataFrame, n: int, centres: np.ndarray, k: int, index: Index) -> int:
+    """In how many cells each of `n` vectors must be offered for a sample to reach the recall."""
+    queries = hash_sample(vectors, "id", index.calibration_sample, n, "queries").toArrow()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +96,7 @@ def _cells_needed(vectors: DataFrame, centres: np.ndarray, k: int, recall: float
     for query, neighbor in zip(exact["query_id"].to_pylist(), _units(exact)):
         closeness = centres @ neighbor
         needed.append((closeness >= closeness[home[query]]).sum())
-    return int(np.quantile(needed, recall, method="higher"))
+    return int(np.quantile(needed, index.recall, method="higher"))
 
 
 def _with_cells(vectors: DataFrame, centres: np.ndarray, n_cells: int) -> DataFrame:
@@ -105,34 +111,37 @@ def _with_cells(vectors: DataFrame, centres: np.ndarray, n_cells: int) -> DataFr
     return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cells array<int>")
 
 
-def _search_cells(assigned: DataFrame, k: int) -> DataFrame:
+def _search_cells(assigned: DataFrame, k: int, n_centres: int) -> DataFrame:
     queries = assigned.select("id", "vector", F.get("cells", 0).alias("cell"))
     targets = assigned.where("offered").select("id", "vector", F.explode("cells").alias("cell"))
-    salts = find_salts(["cell"], queries, targets, slice_rows=BLOCK_VECTORS, max_hot_keys=MAX_CELLS)
+    salts = find_salts(["cell"], queries, targets, slice_rows=BLOCK_VECTORS, max_hot_keys=n_centres)
     queries, targets, block = into_blocks(queries, targets, ["cell"], salts)
     blocks = queries.groupBy("cell", *block).cogroup(targets.groupBy("cell", *block))
     return blocks.applyInArrow(lambda asking, offered: _matches(asking, offered, k), _MATCHES)
 
 
 def approx_similar_vectors(
-    table: DataFrame, key: str, column: str, k: int, recall: float = 0.92
+    table: DataFrame, key: str, column: str, k: int, index: Index = Index()
 ) -> DataFrame:
     """Up to `k` others per `key` as `target_<key>`, with `rank` and the true `cosine` of `column`.
 
-    About the share `recall` of the exact neighbours is found. Vectors of zeros are left out.
+    About the share `index.recall` of the exact neighbours is found. Vectors of zeros are left out.
     """
     vectors = table.select(key, column).toDF("id", "vector")
     vectors = spread(vectors.where("array_min(vector) < 0 OR array_max(vector) > 0"), "id")
     # Among equal vectors, only the first k + 1 can be anyone's match.
     firsts = top_k(vectors, ["vector"], ["id"], k + 1).drop("vector")
     flagged = vectors.join(firsts, "id", "left").withColumn("offered", F.isnotnull("rank"))
-    vectors, found = materialize_measured(flagged.drop("rank"), n=F.count_if("offered"))
+    vectors, found = materialize_measured(
+        flagged.drop("rank"), n=F.count("*"), n_offered=F.count_if("offered")
+    )
     matches = small_table(table.sparkSession, [], _MATCHES)
-    if found["n"]:
-        n_centres = min(math.ceil(2 * math.sqrt(found["n"])), MAX_CELLS)
-        centres = np.unique(_units(_sample(vectors.where("offered"), n_centres, "centres")), axis=0)
-        n_cells = _cells_needed(vectors, centres, k, recall)
-        matches = _search_cells(materialize(_with_cells(vectors, centres, n_cells)), k)
+    if n_offered := found["n_offered"]:
+        n_centres = min(math.ceil(2 * math.sqrt(n_offered)), index.max_cells)
+        drawn = hash_sample(vectors.where("offered"), "id", n_centres, n_offered, "centres")
+        centres = np.unique(_units(drawn.toArrow()), axis=0)
+        n_cells = _cells_needed(vectors, found["n"], centres, k, index)
+        matches = _search_cells(materialize(_with_cells(vectors, centres, n_cells)), k, n_centres)
     ranked = _best(matches, k).select("query_id", "rank", "id", "cosine")
     return ranked.toDF(key, "rank", f"target_{key}", "cosine")
 

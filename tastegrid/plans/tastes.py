@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid import plain_sql as sql
 from tastegrid.functions.geo import DEFAULT_RADIUS_M, Radius
-from tastegrid.inputs import Inputs, Source
-from tastegrid.operators import graphs, ratings, similarity, spatial
-from tastegrid.operators.skew import lookup
-from tastegrid.operators.taste_search import approx_best_matches
-from tastegrid.operators.vector_search import approx_similar_vectors
+from tastegrid.inputs import Inputs, Source, UserIds
+from tastegrid.operators import graphs, ratings, similarity
+from tastegrid.operators.taste_search import Search, approx_best_matches
+from tastegrid.operators.vector_search import Index, approx_similar_vectors
 from tastegrid.plans.places import DEFAULT_LAT, DEFAULT_LNG
 from tastegrid.sources.schemas import SIMILARITIES
 from tastegrid.workspace import materialize
@@ -68,9 +67,8 @@ def pearson_similarity(
     radius_m: float = DEFAULT_RADIUS_M,
 ) -> DataFrame:
     """The full user-by-user similarity matrix for the neighbourhood of one point."""
-    inputs = Inputs(spark, source)
-    nearby = materialize(spatial.within(inputs.places, lat, lng, Radius.meters(radius_m)))
-    local = ratings.menu_ratings(lookup(inputs.reviews, nearby, ["restaurant_id"], "left_semi"))
+    reviews = Inputs(spark, source).reviews_near(lat, lng, Radius.meters(radius_m))
+    local = ratings.menu_ratings(reviews)
     return similarity.similarity_matrix(materialize(local.drop("n_reviews")))
 
 
@@ -85,10 +83,13 @@ FROM (SELECT a.user_id, b.user_id AS target_user_id FROM kept a, kept b)
 LEFT JOIN products USING (user_id, target_user_id)"""
 
 
-def similarities_for(spark: SparkSession, source: Source) -> DataFrame:
-    """The stored similarities that start at an active user. No job reads any of the others."""
-    inputs = Inputs(spark, source)
-    return similarity.similarities_for(inputs.table(SIMILARITIES), inputs.anchors)
+def similarities_for(
+    spark: SparkSession, source: Source, user_ids: UserIds | None = None
+) -> DataFrame:
+    """The stored similarities that start at the named users, by default at any active user."""
+    inputs = Inputs(spark, source, user_ids)
+    users = inputs.anchors if user_ids is None else inputs.named
+    return similarity.similarities_for(inputs.table(SIMILARITIES), users)
 
 
 SIMILARITIES_FOR_SQL = f"WITH {sql.ANCHORS} FROM user_comp SEMI JOIN anchors USING (user_id)"
@@ -114,9 +115,14 @@ SELECT user_id, target_user_id, n_shared,
 FROM products"""
 
 
-def approx_global_neighbors(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
-    """Approximately each user's best taste matches anywhere, without comparing all pairs."""
-    return approx_best_matches(Inputs(spark, source).menu_ratings, k)
+def approx_global_neighbors(
+    spark: SparkSession, source: Source, k: int = 10, quality: float = Search.quality
+) -> DataFrame:
+    """Approximately each user's best taste matches anywhere, without comparing all pairs.
+
+    The search goes on until its matches hold the share `quality` of the best possible similarity.
+    """
+    return approx_best_matches(Inputs(spark, source).menu_ratings, k, Search(quality))
 
 
 def similar_restaurants(
@@ -143,10 +149,18 @@ SELECT restaurant_id, row_number() OVER (
 FROM pairs WHERE similarity >= 1e-9 QUALIFY rank <= 5"""
 
 
-def approx_similar_menus(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
+def approx_similar_menus(
+    spark: SparkSession,
+    source: Source,
+    k: int = 10,
+    recall: float = Index.recall,
+    max_cells: int = Index.max_cells,
+    calibration_sample: int = Index.calibration_sample,
+) -> DataFrame:
     """Approximately each menu's most similar menus in the saved model's factor space."""
     menus = Inputs(spark, source).table("menu_factors").where(ratings.names_menu())
-    return approx_similar_vectors(menus, "menu_id", "factors", k)
+    index = Index(recall, max_cells, calibration_sample)
+    return approx_similar_vectors(menus, "menu_id", "factors", k, index)
 
 
 def taste_communities(

@@ -6,8 +6,9 @@ import pytest
 
 from tastegrid import plain_sql as sql
 from tastegrid.operators import vector_search
-from tastegrid.operators.taste_search import approx_best_matches
+from tastegrid.operators.taste_search import Search, approx_best_matches
 from tastegrid.plans import neighborhoods, scores, tastes
+from tastegrid.workspace import materialize
 from tests.support import frame, run_sql
 
 ON_BOTH = pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"], indirect=True)
@@ -86,15 +87,41 @@ def test_global_neighbors_carry_most_of_the_best_similarity(spark, folder):
     assert found.similarity.sum() >= 0.95 * np.sort(exact, axis=1)[:, -10:].clip(0).sum()
 
 
-def test_global_neighbors_when_everyone_rates_the_same_few_menus(spark):
-    matrix = np.random.default_rng(7).choice([0.0, 1.0, np.nan, np.nan, np.nan], (4000, 10))
+def share_of_the_best(spark, matrix, search=Search()):
+    """The share of the best ten similarities per row of a user-by-menu matrix that is found."""
     ratings = pd.DataFrame(matrix)
     ratings = ratings[ratings.nunique(axis=1) > 1]
     exact = 100 * cosines_of(ratings.sub(ratings.mean(axis=1), axis=0).fillna(0).to_numpy())
     cells = [(user, 1, menu, rating) for (user, menu), rating in ratings.stack().dropna().items()]
     schema = "user_id bigint, restaurant_id bigint, menu_id bigint, rating double"
-    found = approx_best_matches(frame(spark, schema, cells).checkpoint(), 10).toPandas()
-    assert found.similarity.sum() >= 0.9 * np.sort(exact, axis=1)[:, -10:].sum()
+    found = approx_best_matches(materialize(frame(spark, schema, cells)), 10, search).toPandas()
+    rows, columns = (ratings.index.get_indexer(found[key]) for key in ("user_id", "target_user_id"))
+    np.testing.assert_allclose(found.similarity, exact[rows, columns], atol=1e-8)
+    return found.similarity.sum() / np.partition(exact, -10, axis=1)[:, -10:].clip(0).sum()
+
+
+def dense_town(n_users):
+    """Everyone rates 20 of 100 menus, and likes them by a hidden taste."""
+    rng = np.random.default_rng(n_users)
+    odds = np.exp(0.7 + rng.normal(size=(n_users, 4)) @ rng.normal(size=(4, 100)))
+    rated = rng.random(odds.shape).argsort(axis=1) < 20
+    return np.where(rated, rng.random(odds.shape) < odds / (1 + odds), np.nan)
+
+
+def test_global_neighbors_when_everyone_rates_the_same_few_menus(spark):
+    matrix = np.random.default_rng(7).choice([0.0, 1.0, np.nan, np.nan, np.nan], (4000, 10))
+    assert share_of_the_best(spark, matrix) >= 0.9
+
+
+@pytest.mark.parametrize("n_users", [3000, 8000])
+def test_global_neighbors_keep_their_quality_in_a_dense_town(spark, n_users):
+    assert share_of_the_best(spark, dense_town(n_users)) >= 0.94
+
+
+def test_a_weak_search_goes_on_until_it_is_good_and_heavy_users_are_matched_too(spark):
+    matrix = dense_town(500)
+    matrix[:3] = np.random.default_rng(1).integers(0, 2, (3, 100))
+    assert share_of_the_best(spark, matrix, Search(0.9, 128, 2, 32, heavy_above=50)) >= 0.9
 
 
 @ON_BOTH
