@@ -8,7 +8,7 @@ from tastegrid import plain_sql as sql
 from tastegrid.functions.geo import DEFAULT_RADIUS_KM, DEFAULT_RADIUS_M, Radius
 from tastegrid.inputs import Inputs, Source
 from tastegrid.operators import coverage, neighborhood, ratings
-from tastegrid.workspace import materialize
+from tastegrid.plans.places import DEFAULT_LAT, DEFAULT_LNG
 
 
 def nearby_review_summary(
@@ -38,46 +38,65 @@ def approx_nearby_raters(
     return coverage.approx_nearby_raters(inputs.anchors, inputs.places, inputs.reviews, radius)
 
 
+def _reviews_around(distance: str) -> str:
+    return f"""{sql.CENTRE}, nearby AS (
+    SELECT v.* FROM centre c, restaurant_info r JOIN reviews v USING (restaurant_id)
+    WHERE {distance})"""
+
+
+_WITHIN_METERS = _reviews_around(f"{sql.meters('c', 'r')} < 3000")
+_WITHIN_KM = _reviews_around(f"{sql.kilometers('c', 'r')} <= 3")
+
+
 def nearby_reviews(
-    spark: SparkSession, source: Source, radius_m: float = DEFAULT_RADIUS_M
+    spark: SparkSession,
+    source: Source,
+    lat: float = DEFAULT_LAT,
+    lng: float = DEFAULT_LNG,
+    radius_m: float = DEFAULT_RADIUS_M,
 ) -> DataFrame:
-    """Every verdict on a restaurant in each active user's neighbourhood, whoever gave it."""
-    inputs = Inputs(spark, source)
-    verdicts = inputs.reviews.select("review_id", *ratings.MENU_RATING_KEY, "like_dislike")
-    return neighborhood.nearby_rows(inputs.near(Radius.meters(radius_m)), verdicts)
+    """Every verdict on a restaurant near one point, wherever its writer lives."""
+    reviews = Inputs(spark, source).reviews_near(lat, lng, Radius.meters(radius_m))
+    return reviews.select("review_id", *ratings.MENU_RATING_KEY, "like_dislike")
 
 
-NEARBY_REVIEWS_SQL = f"""WITH {sql.NEAR}
-SELECT anchor_id, review_id, user_id, restaurant_id, menu_id, like_dislike
-FROM near JOIN reviews USING (restaurant_id)"""
+NEARBY_REVIEWS_SQL = f"""WITH {_WITHIN_METERS}
+SELECT review_id, user_id, restaurant_id, menu_id, like_dislike FROM nearby"""
 
 
 def local_menu_ratings(
-    spark: SparkSession, source: Source, radius_m: float = DEFAULT_RADIUS_M
+    spark: SparkSession,
+    source: Source,
+    lat: float = DEFAULT_LAT,
+    lng: float = DEFAULT_LNG,
+    radius_m: float = DEFAULT_RADIUS_M,
 ) -> DataFrame:
-    """Every menu rating in each active user's neighbourhood: what their similarities rest on."""
-    inputs = Inputs(spark, source)
-    return neighborhood.nearby_rows(inputs.near(Radius.meters(radius_m)), inputs.menu_ratings)
+    """The menu ratings near one point. Null users form a group, and no verdict rates null."""
+    reviews = Inputs(spark, source).reviews_near(lat, lng, Radius.meters(radius_m))
+    return ratings.menu_ratings(reviews, keep_incomplete=True).drop("n_reviews")
 
 
-LOCAL_MENU_RATINGS_SQL = f"""WITH {sql.NEAR}, {sql.MENU_RATINGS}
-SELECT anchor_id, user_id, restaurant_id, menu_id, rating
-FROM near JOIN ratings USING (restaurant_id)"""
+LOCAL_MENU_RATINGS_SQL = f"""WITH {_WITHIN_METERS}
+SELECT user_id, restaurant_id, coalesce(menu_id, -1) AS menu_id, avg(like_dislike) AS rating
+FROM nearby GROUP BY 1, 2, 3"""
 
 
 def local_restaurant_ratings(
-    spark: SparkSession, source: Source, radius_km: float = DEFAULT_RADIUS_KM
+    spark: SparkSession,
+    source: Source,
+    lat: float = DEFAULT_LAT,
+    lng: float = DEFAULT_LNG,
+    radius_km: float = DEFAULT_RADIUS_KM,
 ) -> DataFrame:
-    """Every restaurant rating from valid reviews in each active user's neighbourhood."""
-    inputs = Inputs(spark, source)
-    valid = ratings.restaurant_ratings(ratings.valid_reviews(inputs.reviews)).drop("n_reviews")
-    return neighborhood.nearby_rows(inputs.near(Radius.kilometers(radius_km)), materialize(valid))
+    """The restaurant ratings from valid reviews near one point. One with no verdict is null."""
+    reviews = Inputs(spark, source).reviews_near(lat, lng, Radius.kilometers(radius_km))
+    valid = ratings.valid_reviews(reviews)
+    return ratings.restaurant_ratings(valid, keep_incomplete=True).drop("n_reviews")
 
 
-LOCAL_RESTAURANT_RATINGS_SQL = f"""WITH {sql.NEAR_KM}
-SELECT anchor_id, user_id, restaurant_id, avg(like_dislike) AS rating
-FROM near_km JOIN reviews USING (restaurant_id)
-WHERE {sql.IS_RATED} AND menu_id <> -1 GROUP BY 1, 2, 3"""
+LOCAL_RESTAURANT_RATINGS_SQL = f"""WITH {_WITHIN_KM}
+SELECT user_id, restaurant_id, avg(like_dislike) AS rating
+FROM nearby WHERE user_id IS NOT NULL AND menu_id <> -1 GROUP BY 1, 2"""
 
 
 def menu_candidates(
