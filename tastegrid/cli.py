@@ -8,8 +8,9 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
+from types import ModuleType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -26,20 +27,29 @@ _HELP = {
     "source": "folder of Parquet tables, or for batch commands a JDBC URL",
     "output": "folder for the stored tables; give the same one again to build on them",
     "database": "JDBC URL",
+    "tuned": "output folder of publish_tuned_models, to train with its settings",
+    "published": "output folder of publish_tuned_models, to score with its menu model",
     "publish_to": "JDBC URL of a database that also gets the computed rows",
 }
 
 
-def commands() -> dict[str, Command]:
+def commands_in(module: ModuleType) -> dict[str, Command]:
     """The public functions that take a session and a source and return a DataFrame, by name."""
     found = {}
+    for name, value in vars(module).items():
+        if inspect.isfunction(value) and not name.startswith("_"):
+            hints = get_type_hints(value)
+            if list(hints)[:2] == ["spark", "source"] and hints["return"] is DataFrame:
+                found[name] = value
+    return found
+
+
+def commands() -> dict[str, Command]:
+    """Every query, job and stream of the recommender, by name."""
+    found = {}
     for package in (jobs, plans, streaming):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, value in vars(importlib.import_module(listed.name)).items():
-                if inspect.isfunction(value) and not name.startswith("_"):
-                    hints = get_type_hints(value)
-                    if list(hints)[:2] == ["spark", "source"] and hints["return"] is DataFrame:
-                        found[name] = value
+            found |= commands_in(importlib.import_module(listed.name))
     return found
 
 
@@ -49,6 +59,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, h
         parser.add_argument("--interval", help='keep running, with a batch every e.g. "1 minute"')
         return
     required = parameter.name in ("source", "output")
+    hint = next((kind for kind in get_args(hint) if get_origin(kind) is Sequence), hint)
     parser.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=next((kind for kind in (hint, *get_args(hint)) if kind in (int, float)), str),
@@ -59,11 +70,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, h
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per entry of `commands`."""
+def build_parser(offered: Mapping[str, Command]) -> argparse.ArgumentParser:
+    """A parser with one subcommand per entry of `offered`."""
     parser = argparse.ArgumentParser(prog="tastegrid", description=__doc__)
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in commands().items():
+    for name, command in offered.items():
         text = inspect.getdoc(command)
         options = choices.add_parser(name, help=text.splitlines()[0], description=text)
         options.set_defaults(command=command)
@@ -77,9 +88,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Command] | None = None) -> None:
     """Run one command. Without `--save`, the first rows of its result are shown."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(offered or commands()).parse_args(argv))
     command, save, secrets = (arguments.pop(key) for key in ("command", "save", "jdbc_properties"))
     properties = json.loads(secrets.read_text()) if secrets else {}
     for name, value in arguments.items():

@@ -1,8 +1,8 @@
-"""Jobs that bring a stored table up to date from only what has newly arrived."""
+"""Jobs that bring a stored table up to date for only what has arrived, or for only some users."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,54 +10,65 @@ from pyspark.sql import functions as F
 from tastegrid import plain_sql as sql
 from tastegrid.functions.geo import DEFAULT_RADIUS_M, Radius
 from tastegrid.functions.time import moment
-from tastegrid.inputs import Inputs, Source
+from tastegrid.inputs import Inputs, Source, UserIds
 from tastegrid.jobs.daily import DAILY_SIMILARITY_REFRESH_SQL, result_table
 from tastegrid.operators import ratings, similarity
+from tastegrid.operators.collaborative import Votes, cf_scores
 from tastegrid.operators.neighborhood import neighborhoods
+from tastegrid.operators.reshape import stack
 from tastegrid.operators.skew import lookup
-from tastegrid.operators.upsert import MergeRule
-from tastegrid.sources.schemas import SIMILARITIES
+from tastegrid.operators.upsert import MergeRule, upsert
+from tastegrid.sources.schemas import CF_SCORES, SIMILARITIES
 from tastegrid.sources.store import StoredTable
-from tastegrid.workspace import materialize, new_folder
+from tastegrid.workspace import materialize, new_folder, scratch_scope
 
 
 class RatingLedger:
-    """Restaurant ratings stored as running counts, so that a batch needs no earlier review."""
+    """Restaurant ratings stored as counts per batch, so that a batch needs no earlier review.
 
-    _SCHEMA = (
-        "user_id bigint, restaurant_id bigint, n_reviews bigint, likes bigint, last_batch date"
-    )
-    _RULE = MergeRule(
-        ratings.RESTAURANT_RATING_KEY, overwrite=("last_batch",), add=("n_reviews", "likes")
-    )
+    Merging a batch again replaces its counts. So one that is offered twice counts once, and one
+    that has grown is made up for.
+    """
+
+    _SCHEMA = "user_id bigint, restaurant_id bigint, batch date, n_reviews bigint, likes bigint"
+    _RULE = MergeRule((*ratings.RESTAURANT_RATING_KEY, "batch"), overwrite=("n_reviews", "likes"))
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = StoredTable(spark, path, self._SCHEMA, self._RULE)
 
     @property
-    def last_day(self) -> date | None:
-        """The day of the last merged batch."""
+    def sizes(self) -> dict[date, int]:
+        """The number of reviews in each merged batch."""
         latest = self._table.latest()
-        return date.fromisoformat(latest.tag) if latest else None
-
-    def merge(self, day: date, reviews: DataFrame) -> None:
-        """Add one day's reviews. A day that is already in is ignored; days must come in order."""
-        if self.last_day and day <= self.last_day:
-            if self._table.find(day.isoformat()) is None:
-                raise ValueError(f"The batch of {day} was offered after that of {self.last_day}")
+        return {date.fromisoformat(day): n for day, n in (latest.report if latest else {}).items()}
+
+    def merge(self, day: date, reviews: DataFrame, size: int | None = None) -> None:
+        """Store all `size` reviews of one day so far. Fewer than it had before are refused."""
+        size, sizes = reviews.count() if size is None else size, self.sizes
+        if size < sizes.get(day, 0):
+            raise ValueError(f"The batch of {day} had {sizes[day]} reviews, and now has {size}")
+        if size == sizes.get(day):
             return
         counts = (
             reviews.where(ratings.is_rated())
-            .groupBy(*self._RULE.keys)
+            .groupBy(*ratings.RESTAURANT_RATING_KEY)
             .agg(F.count("*").alias("n_reviews"), F.sum("like_dislike").alias("likes"))
-            .withColumn("last_batch", moment(day).cast("date"))
+            .withColumn("batch", moment(day).cast("date"))
         )
-        self._table.upsert_batch(counts, day.isoformat())
+        report = {batch.isoformat(): n for batch, n in {**sizes, day: size}.items()}
+        self._table.upsert_batch(counts, day.isoformat(), **report)
 
     def read(self) -> DataFrame:
         """`n_reviews`, `rating` and the day of the `last_batch` per user and restaurant."""
-        rating = (F.col("likes") / F.col("n_reviews")).alias("rating")
-        return self._table.read().select(*self._RULE.keys, "n_reviews", rating, "last_batch")
+        return (
+            self._table.read()
+            .groupBy(*ratings.RESTAURANT_RATING_KEY)
+            .agg(
+                F.sum("n_reviews").alias("n_reviews"),
+                (F.sum("likes") / F.sum("n_reviews")).alias("rating"),
+                F.max("batch").alias("last_batch"),
+            )
+        )
 
 
 def incremental_ratings_merge(
@@ -66,22 +77,20 @@ def incremental_ratings_merge(
     """Merge each day's newly stored reviews into a stored rating table, and return that table.
 
     The first batch holds everything stored up to the end of `first_day`, or at no known time.
-    Batches go by arrival, so late reviews are not missed. A day is merged once, so run this when
-    the days in the input are complete.
+    Batches go by arrival, so late reviews are not missed. Of the days already merged, only the
+    arrival times are read again, and a day that has grown since is merged anew.
     """
-    reviews = Inputs(spark, source).reviews
+    reviews, first = Inputs(spark, source).reviews, date.fromisoformat(first_day)
     ledger = RatingLedger(spark, f"{output or new_folder(spark, 'ledger')}/restaurant_ratings")
-    stored_at, one_day = F.col("stored_at"), timedelta(days=1)
-    if ledger.last_day is None:
-        day = date.fromisoformat(first_day)
-        ledger.merge(day, reviews.where(stored_at.isNull() | (stored_at < moment(day + one_day))))
-
-    pending = reviews.where(stored_at >= moment(ledger.last_day + one_day))
-    days = pending.agg(F.collect_set(stored_at.cast("date"))).first()[0]
-    for day in sorted(days):
-        start = moment(day)
-        batch = reviews.where((stored_at >= start) & (stored_at < start + F.expr("INTERVAL 1 DAY")))
-        ledger.merge(day, batch)
+    if min(ledger.sizes, default=first) < first:
+        raise ValueError(f"This table was begun with a first day before {first_day}")
+    stored_at = F.col("stored_at")
+    batch = F.greatest(stored_at.cast("date"), moment(first).cast("date"))
+    for day, size in sorted(reviews.groupBy(batch).count().collect()):
+        before_end = stored_at < moment(day) + F.expr("INTERVAL 1 DAY")
+        in_day = before_end & (stored_at >= moment(day))
+        chosen = before_end | stored_at.isNull() if day == first else in_day
+        ledger.merge(day, reviews.where(chosen), size)
     return ledger.read()
 
 
@@ -91,6 +100,12 @@ SELECT user_id, restaurant_id, count(*) AS n_reviews, avg(like_dislike) AS ratin
 FROM reviews WHERE {sql.IS_RATED} GROUP BY 1, 2"""
 
 
+def _ratings_in_reach(near: DataFrame, reviews: DataFrame) -> DataFrame:
+    in_reach = near.select("restaurant_id").distinct()
+    relevant = lookup(reviews, in_reach, ["restaurant_id"], "left_semi")
+    return materialize(ratings.menu_ratings(relevant).drop("n_reviews"))
+
+
 def incremental_similarity_refresh(
     spark: SparkSession,
     source: Source,
@@ -107,9 +122,7 @@ def incremental_similarity_refresh(
     recent = inputs.reviews.where(F.col("stored_at") >= moment(since))
     due = materialize(ratings.active_users(inputs.users, recent))
     near = neighborhoods(due, inputs.places, Radius.meters(radius_m))
-    in_reach = near.select("restaurant_id").distinct()
-    relevant = lookup(inputs.reviews, in_reach, ["restaurant_id"], "left_semi")
-    local_ratings = materialize(ratings.menu_ratings(relevant).drop("n_reviews"))
+    local_ratings = _ratings_in_reach(near, inputs.reviews)
     table.upsert_batch(similarity.user_similarity(near, local_ratings), f"since={since}")
     return table.matching(due.select("user_id"))
 
@@ -117,3 +130,62 @@ def incremental_similarity_refresh(
 INCREMENTAL_SIMILARITY_REFRESH_SQL = f"""
 SELECT * FROM ({DAILY_SIMILARITY_REFRESH_SQL}) WHERE user_id IN (
     SELECT user_id FROM reviews JOIN user_info USING (user_id) WHERE stored_at >= '2024-12-31')"""
+
+
+def refresh_named_users(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    user_ids: UserIds | None = None,
+    radius_m: float = DEFAULT_RADIUS_M,
+) -> DataFrame:
+    """Refresh the similarities and then the scores of some users, by default of everyone.
+
+    Returns their rows of both stored tables, each with its `outcome`. The values are those that the
+    daily jobs would leave. Other users' rows are not touched.
+    """
+    output = output or new_folder(spark, "daily")
+    with scratch_scope(spark) as keep:
+        inputs = Inputs(spark, source, user_ids)
+        tables = {name: result_table(inputs, output, name) for name in (SIMILARITIES, CF_SCORES)}
+        near = inputs.near(Radius.meters(radius_m))
+        local_ratings = _ratings_in_reach(near, inputs.reviews)
+
+        def refresh(table: StoredTable, rows: DataFrame) -> DataFrame:
+            rows = materialize(rows)
+            theirs = table.read() if user_ids is None else table.matching(inputs.named)
+            table.upsert_batch(rows, "named users")
+            return keep(upsert(theirs, rows, table.rule))
+
+        edges = refresh(tables[SIMILARITIES], similarity.user_similarity(near, local_ratings))
+        scores = refresh(tables[CF_SCORES], cf_scores(Votes.of(near, local_ratings, edges)))
+    columns = ("user_id", "target_id", "value", "outcome")
+    return stack({SIMILARITIES: edges.toDF(*columns), CF_SCORES: scores.toDF(*columns)})
+
+
+def refresh_moved_users(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    radius_m: float = DEFAULT_RADIUS_M,
+) -> DataFrame:
+    """Run `refresh_named_users` for everyone who has reported a move."""
+    movers = Inputs(spark, source).table("user_moves")
+    return refresh_named_users(spark, source, output, movers, radius_m)
+
+
+def _outcomes(table: str, computed: str, target: str, value: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, user_id, {target} AS target_id,
+           if(new.user_id IS NULL, old.{value}, new.{value}) AS value,
+           CASE WHEN new.user_id IS NULL THEN 'kept' WHEN old.user_id IS NULL THEN 'inserted'
+                ELSE 'overwritten' END AS outcome
+    FROM {table} AS old FULL JOIN {computed} AS new USING (user_id, {target})"""
+
+
+REFRESH_MOVED_USERS_SQL = f"""WITH {sql.SIMILARITIES},
+edges AS ({_outcomes("user_comp", "similarities", "target_user_id", "similarity")}),
+refreshed AS (SELECT user_id, target_id AS target_user_id, value AS similarity FROM edges),
+{sql.cf_from("refreshed")}
+FROM (FROM edges UNION ALL {_outcomes("user_predict_2", "cf_scores", "restaurant_id", "predict")})
+WHERE user_id IN (SELECT user_id FROM user_moves)"""

@@ -1,80 +1,145 @@
-"""Collaborative filtering: scores from the ratings of users with a similar taste."""
+"""Collaborative filtering: scores from the ratings of users with a similar taste.
+
+A vote is one neighbour's rating of one menu near one anchor. Their number grows with the square of
+a town's density, so they are never shuffled. Each cohort of anchors gets its similarities and the
+ratings within its reach in one task, where the votes are made and both means are finished.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.geo import Radius
-from tastegrid.operators.neighborhood import neighborhoods
+from tastegrid.operators.neighborhood import cohort_reach, is_seated, neighborhoods
 from tastegrid.operators.ordering import best_first, top_k
 from tastegrid.operators.ratings import MENU
 from tastegrid.operators.scores import RANK_DECIMALS, SCORE_KEY, restaurant_scores, shape_scores
 from tastegrid.operators.similarity import positive_neighbors, user_similarity
-from tastegrid.operators.skew import lookup
-from tastegrid.operators.spatial import radius_join
-from tastegrid.workspace import materialize
-
-# The neighbour's id already makes the join selective, so wide cells only save copies of ratings.
-_CELL_RADII = 16
+from tastegrid.operators.skew import Salt, balanced_join, find_salts, lookup, spread
+from tastegrid.workspace import materialize, materialize_measured
+
+# A cohort with more ratings within its reach is split by neighbour, and only its sums are shuffled.
+COHORT_RATINGS = 200_000
+
+_ANCHOR = ("cohort", "user_id")
+
+
+def _cast(followers: DataFrame, offered: DataFrame, salt: Salt) -> DataFrame:
+    """Bring each neighbour's followers and ratings in a cohort together, and expand them."""
+    rows = followers.unionByName(offered, allowMissingColumns=True)
+    if salt.columns:
+        rows = rows.withColumn(salt.name, F.pmod(F.xxhash64("neighbor_id"), salt.slices))
+    return (
+        spread(rows, "cohort", *salt.columns)
+        .groupBy("cohort", *salt.columns, "neighbor_id")
+        .agg(F.collect_list("follower").alias("followers"), F.collect_list("rated").alias("rated"))
+        .select("cohort", "neighbor_id", "rated", F.inline("followers"))
+        .select("*", F.inline("rated"))
+        .where(is_seated())
+        .select(*_ANCHOR, *MENU, "neighbor_id", "rating", "similarity")
+    )
 
 
-def neighbor_ratings(
-    anchors: DataFrame,
-    places: DataFrame,
-    ratings: DataFrame,
-    similarities: DataFrame,
-    radius: Radius,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Votes:
     """Every menu `rating` near an anchor (`user_id`) by one of their neighbours (`neighbor_id`).
 
-    Neighbours are the users to whom the anchor has a positive `similarity`, however many.
+    Neighbours are the users to whom the anchor has a positive `similarity`, however many. The votes
+    come in `parts`: those of ordinary cohorts, and those of crowded ones if there are any.
     """
-    edges = positive_neighbors(similarities).withColumnRenamed("target_user_id", "neighbor_id")
-    rated = ratings.select(F.col("user_id").alias("neighbor_id"), *MENU, "rating")
-    origins, offered = lookup(edges, anchors, ["user_id"]), lookup(rated, places, ["restaurant_id"])
-    pairs = radius_join(origins, offered, radius, _CELL_RADII)
-    return pairs.select("user_id", *MENU, "neighbor_id", "rating", "similarity")
 
-
-def weighted_menu_scores(votes: DataFrame) -> DataFrame:
-    """The similarity-weighted mean of the `neighbor_ratings` per anchor and menu."""
+    parts: list[DataFrame]
+
+    @classmethod
+    def of(cls, near: DataFrame, ratings: DataFrame, similarities: DataFrame) -> Votes:
+        """The votes on the pairs in `near`, from materialized menu `ratings`."""
+        rated = F.struct(*MENU, "rating", "seats").alias("rated")
+        in_reach = balanced_join(cohort_reach(near), ratings, ["restaurant_id"])
+        offered, found = materialize_measured(
+            in_reach.select("cohort", F.col("user_id").alias("neighbor_id"), rated), n=F.count("*")
+        )
+        seats = near.select(F.col("anchor_id").alias("user_id"), "cohort", "seat").distinct()
+        followers = lookup(positive_neighbors(similarities), seats, ["user_id"]).select(
+            "cohort",
+            F.col("target_user_id").alias("neighbor_id"),
+            F.struct("user_id", "seat", "similarity").alias("follower"),
+        )
+        crowded = Salt()
+        if found["n"] > COHORT_RATINGS:
+            (crowded,) = find_salts(["cohort"], offered, slice_rows=COHORT_RATINGS)
+
+        def part(salt: Salt) -> DataFrame:
+            belongs = (crowded.slices > 1) == bool(salt.columns)
+            return _cast(followers.where(belongs), offered.where(belongs), salt)
+
+        return cls([part(Salt()), part(crowded)] if crowded.columns else [part(Salt())])
+
+    def tally(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply `step` to each part. Grouping by `cohort` among other keys needs no shuffle."""
+        return reduce(DataFrame.union, map(step, self.parts)).drop("cohort")
+
+    def rows(self) -> DataFrame:
+        """The votes themselves."""
+        return self.tally(lambda votes: votes)
+
+
+def _menu_scores(votes: DataFrame) -> DataFrame:
     weighted = F.sum(F.col("rating") * F.col("similarity")) / F.sum("similarity")
-    return votes.groupBy("user_id", *MENU).agg(
+    return votes.groupBy(*_ANCHOR, *MENU).agg(
         F.count("*").alias("n_neighbors"), weighted.alias("predict")
     )
 
 
-def cf_scores(votes: DataFrame) -> DataFrame:
-    """Restaurant scores from `neighbor_ratings`: the plain mean of the weighted menu scores."""
-    return shape_scores(restaurant_scores(weighted_menu_scores(votes)))
+def weighted_menu_scores(votes: Votes) -> DataFrame:
+    """The similarity-weighted mean of the votes per anchor and menu."""
+    return votes.tally(_menu_scores)
+
+
+def mean_menu_scores(votes: Votes) -> DataFrame:
+    """The plain mean of the `n_menus` weighted menu scores per anchor and restaurant."""
+    return votes.tally(lambda part: restaurant_scores(_menu_scores(part), per=_ANCHOR))
+
+
+def cf_scores(votes: Votes) -> DataFrame:
+    """The `mean_menu_scores` as rows of a score table."""
+    return shape_scores(mean_menu_scores(votes))
 
 
 def fresh_cf_scores(
     users: DataFrame, places: DataFrame, ratings: DataFrame, radius: Radius
 ) -> DataFrame:
     """`cf_scores` with similarities computed from the same materialized menu `ratings`."""
-    similarities = user_similarity(neighborhoods(users, places, radius), ratings)
-    neighbors = materialize(positive_neighbors(similarities))
-    return cf_scores(neighbor_ratings(users, places, ratings, neighbors, radius))
+    near = neighborhoods(users, places, radius)
+    neighbors = materialize(positive_neighbors(user_similarity(near, ratings)))
+    return cf_scores(Votes.of(near, ratings, neighbors))
 
 
-def top_contributors(votes: DataFrame, k: int) -> DataFrame:
-    """The `k` neighbours with the largest `contribution` to each of the `cf_scores`.
-
-    The contributions of all neighbours add up to the score.
-    """
-    weights = votes.groupBy("user_id", *MENU).agg(F.sum("similarity").alias("weight"))
-    n_menus = F.count("*").over(Window.partitionBy(*SCORE_KEY))
-    divisors = weights.select("user_id", *MENU, (F.col("weight") * n_menus).alias("divisor"))
-    share = F.col("rating") * F.col("similarity") / F.col("divisor")
+def _top_contributors(votes: DataFrame, k: int) -> DataFrame:
+    score = ["cohort", *SCORE_KEY]
+    per_menu = Window.partitionBy(*score, "menu_id")
+    is_first = F.col("neighbor_id") == F.min("neighbor_id").over(per_menu)
+    n_menus = F.count_if("is_first").over(Window.partitionBy(*score))
+    share = F.col("rating") * F.col("similarity") / (F.col("weight") * n_menus)
     contributions = (
-        votes.where(F.col("rating") != 0)
-        .join(materialize(divisors), ["user_id", *MENU])
-        .groupBy(*SCORE_KEY, "neighbor_id")
-        .agg(F.sum(share).alias("contribution"))
+        votes.withColumns({"weight": F.sum("similarity").over(per_menu), "is_first": is_first})
+        .withColumn("share", share)
+        .groupBy(*score, "neighbor_id")
+        .agg(F.sum("share").alias("contribution"))
         .where(F.col("contribution") > 0)
     )
     order = best_first("contribution", RANK_DECIMALS, "neighbor_id")
-    ranked = top_k(contributions, SCORE_KEY, order, k)
+    ranked = top_k(contributions, score, order, k)
     return ranked.select(*SCORE_KEY, "rank", "neighbor_id", "contribution")
+
+
+def top_contributors(votes: Votes, k: int) -> DataFrame:
+    """The `k` neighbours with the largest `contribution` to each of the `cf_scores`.
+
+    The contributions of all neighbours add up to the score.
+    """
+    return votes.tally(lambda part: _top_contributors(part, k))

@@ -88,11 +88,16 @@ class FactorModel:
         )
         return self._scored(self.with_terms(pairs).withColumn("basis", basis))
 
+    def with_item_terms(self, items: DataFrame) -> DataFrame:
+        """Add `item_bias` and `item_factors`, unless `items` have them already."""
+        if "item_bias" in items.columns:
+            return items
+        return lookup(items, _terms(self.items, self.item, "item"), [self.item], "left")
+
     def predict_nearby(self, users: DataFrame, items: DataFrame, radius: Radius) -> DataFrame:
         """Score every item near every user. Both have positions, as for `radius_join`.
 
         The factors are attached before the pairs are formed, so they are never shuffled per pair.
         """
         users = lookup(users, _terms(self.users, "user_id", "user"), ["user_id"], "left")
-        items = lookup(items, _terms(self.items, self.item, "item"), [self.item], "left")
-        return self._scored(radius_join(users, items, radius, _CELL_RADII))
+        return self._scored(radius_join(users, self.with_item_terms(items), radius, _CELL_RADII))

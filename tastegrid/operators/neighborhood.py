@@ -11,13 +11,14 @@ can, and is expanded and aggregated inside the receiving task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastegrid.functions.geo import Radius
-from tastegrid.operators.ordering import run_number
+from tastegrid.operators.ordering import row_in_partition, run_number
 from tastegrid.operators.ratings import MENU, menu_ratings, restaurant_ratings, valid_reviews
 from tastegrid.operators.skew import Salt, balanced_join, find_salts, spread
 from tastegrid.operators.spatial import HERE, Grid, radius_join
@@ -43,15 +44,30 @@ def cohorts_for(n_anchors: int) -> int:
 def neighborhoods(users: DataFrame, places: DataFrame, radius: Radius) -> DataFrame:
     """The table that operators call `near`: one row per `anchor_id` and nearby `restaurant_id`.
 
-    It is materialized, and also holds the anchor's `cohort`.
+    It is materialized, and also holds the anchor's `cohort` and their `seat` in it, from 0.
     """
     anchors = (
         as_anchors(users.where(HERE.is_valid()))
         .orderBy(Grid(radius, _COHORT_CELL_RADII).cell(), "anchor_id")
         .withColumn("cohort", run_number(COHORT_SIZE))
+        .withColumn("seat", (row_in_partition() % COHORT_SIZE).cast("int"))
     )
     pairs = radius_join(materialize(anchors), places, radius)
-    return materialize(pairs.select("anchor_id", "restaurant_id", "cohort"))
+    return materialize(pairs.select("anchor_id", "restaurant_id", "cohort", "seat"))
+
+
+def cohort_reach(near: DataFrame) -> DataFrame:
+    """Each `cohort` and `restaurant_id` near any of its anchors, with their `seats` as a bitmap."""
+    words = (
+        f"bit_or(if(seat div 64 = {word}, shiftleft(1L, seat % 64), 0))"
+        for word in range(math.ceil(COHORT_SIZE / 64))
+    )
+    return near.groupBy("cohort", "restaurant_id").agg(F.array(*map(F.expr, words)).alias("seats"))
+
+
+def is_seated() -> Column:
+    """Whether an anchor's `seat` is among the `seats` from `cohort_reach`."""
+    return F.expr("bit_get(seats[int(seat div 64)], seat % 64) = 1")
 
 
 def send_to_cohorts(

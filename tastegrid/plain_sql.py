@@ -104,7 +104,8 @@ SIMILARITIES = f"""{NEAR}, {MENU_RATINGS}, deviations AS (
     LEFT JOIN products p ON p.anchor_id = b.anchor_id AND p.user_id = b.user_id)"""
 
 
-def _cf(similarities: str) -> str:
+def cf_from(similarities: str) -> str:
+    """The subqueries of collaborative filtering, from the relation `similarities`."""
     return f"""votes AS (
     SELECT s.user_id, r.restaurant_id, r.menu_id, r.user_id AS neighbor_id, r.rating, s.similarity
     FROM {similarities} s JOIN ratings r ON r.user_id = s.target_user_id
@@ -118,8 +119,8 @@ def _cf(similarities: str) -> str:
     SELECT user_id, restaurant_id, avg(predict) AS predict FROM menu_scores GROUP BY 1, 2)"""
 
 
-STORED_CF = f"{NEAR}, {MENU_RATINGS}, {_cf('user_comp')}"
-FRESH_CF = f"{SIMILARITIES}, {_cf('similarities')}"
+STORED_CF = f"{NEAR}, {MENU_RATINGS}, {cf_from('user_comp')}"
+FRESH_CF = f"{SIMILARITIES}, {cf_from('similarities')}"
 
 _ALL_SCORES = " UNION ALL ".join(f"SELECT '{t}' AS table_name, * FROM {t}" for t in SCORE_TABLES)
 

@@ -9,20 +9,22 @@ from tastegrid import plain_sql as sql
 from tastegrid.functions.geo import DEFAULT_RADIUS_M, Radius
 from tastegrid.functions.time import moment
 from tastegrid.inputs import Inputs, Source
-from tastegrid.operators import collaborative, evaluation, ratings, scores
+from tastegrid.operators import collaborative, evaluation, ratings
 from tastegrid.sources.schemas import SIMILARITIES
 from tastegrid.workspace import materialize
 
 
+def _stored_votes(spark: SparkSession, source: Source, radius_m: float) -> collaborative.Votes:
+    inputs = Inputs(spark, source)
+    near = inputs.near(Radius.meters(radius_m))
+    return collaborative.Votes.of(near, inputs.menu_ratings, inputs.table(SIMILARITIES))
+
+
 def neighbor_ratings(
     spark: SparkSession, source: Source, radius_m: float = DEFAULT_RADIUS_M
 ) -> DataFrame:
     """The nearby menu ratings of each active user's stored neighbours, with their weights."""
-    inputs = Inputs(spark, source)
-    similarities, radius = inputs.table(SIMILARITIES), Radius.meters(radius_m)
-    return collaborative.neighbor_ratings(
-        inputs.anchors, inputs.places, inputs.menu_ratings, similarities, radius
-    )
+    return _stored_votes(spark, source, radius_m).rows()
 
 
 NEIGHBOR_RATINGS_SQL = f"WITH {sql.STORED_CF} SELECT * FROM votes"
@@ -32,7 +34,7 @@ def weighted_menu_scores(
     spark: SparkSession, source: Source, radius_m: float = DEFAULT_RADIUS_M
 ) -> DataFrame:
     """Every nearby menu's similarity-weighted rating among an active user's stored neighbours."""
-    return collaborative.weighted_menu_scores(neighbor_ratings(spark, source, radius_m))
+    return collaborative.weighted_menu_scores(_stored_votes(spark, source, radius_m))
 
 
 WEIGHTED_MENU_SCORES_SQL = f"WITH {sql.STORED_CF} SELECT * FROM menu_scores"
@@ -42,7 +44,7 @@ def restaurant_scores(
     spark: SparkSession, source: Source, radius_m: float = DEFAULT_RADIUS_M
 ) -> DataFrame:
     """The scores that the daily job would store, with the number of menus that each rests on."""
-    return scores.restaurant_scores(weighted_menu_scores(spark, source, radius_m))
+    return collaborative.mean_menu_scores(_stored_votes(spark, source, radius_m))
 
 
 RESTAURANT_SCORES_SQL = f"""WITH {sql.STORED_CF}
@@ -54,7 +56,7 @@ def explain_cf_scores(
     spark: SparkSession, source: Source, radius_m: float = DEFAULT_RADIUS_M, k: int = 3
 ) -> DataFrame:
     """The stored neighbours who contribute most to each restaurant score."""
-    return collaborative.top_contributors(neighbor_ratings(spark, source, radius_m), k)
+    return collaborative.top_contributors(_stored_votes(spark, source, radius_m), k)
 
 
 EXPLAIN_CF_SCORES_SQL = f"""WITH {sql.STORED_CF}, shares AS (

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid import plain_sql as sql
-from tastegrid.functions.geo import DEFAULT_RADIUS_M, Point, Radius
+from tastegrid.functions.geo import DEFAULT_RADIUS_M, Radius
 from tastegrid.operators import recommend
 from tastegrid.operators.scores import restaurant_scores
+from tastegrid.operators.spatial import HERE, Grid
 from tastegrid.operators.upsert import MergeRule
+from tastegrid.sources.store import StoredTable
 from tastegrid.streaming.runner import Pace, StreamJob
+from tastegrid.workspace import materialize
 
 
 def stream_user_locations(
@@ -24,7 +29,7 @@ def stream_user_locations(
     job = StreamJob(spark, source, output, pace)
     latest = (
         job.read("user_moves")
-        .where(F.isnotnull("user_id") & F.isnotnull("moved_at") & Point.of().is_valid())
+        .where(F.isnotnull("user_id") & F.isnotnull("moved_at") & HERE.is_valid())
         .groupBy("user_id")
         .agg(F.max(F.struct("moved_at", "move_id", "lat", "lng")).alias("move"))
         .select("user_id", "move.lat", "move.lng", "move.move_id")
@@ -51,14 +56,25 @@ def stream_move_recommendations(
     pace: Pace = Pace(),
     radius_m: float = DEFAULT_RADIUS_M,
     k: int = 3,
+    published: str | None = None,
 ) -> DataFrame:
-    """Answer each move with the saved model's best restaurants around the new position."""
+    """Answer each move with the saved model's best restaurants around the new position.
+
+    The menus get their factors and their grid cell once. A batch looks up the cells that it
+    reaches.
+    """
     job = StreamJob(spark, source, output, pace)
-    model = job.inputs.saved_model()
-    menus = recommend.menus_on_offer(job.inputs.places, job.inputs.reviews)
+    model, grid = job.inputs.saved_model(published), Grid(Radius.meters(radius_m), cell_radii=2)
+    menus = recommend.menus_on_offer(job.inputs.places.where(HERE.is_valid()), job.inputs.reviews)
+    menus = materialize(model.with_item_terms(menus).withColumn("home_cell", grid.cell()))
+    catalogue = StoredTable.index(menus, "home_cell")
+    users = StoredTable.index(model.users, "user_id")
 
     def answer(moves: DataFrame) -> DataFrame:
-        menu_scores = model.predict_nearby(moves, menus, Radius.meters(radius_m))
+        cells = materialize(grid.reach(moves).select(F.col("cell").alias("home_cell")).distinct())
+        in_reach = materialize(catalogue.matching(cells))
+        of_movers = replace(model, users=users.matching(moves.select("user_id").distinct()))
+        menu_scores = of_movers.predict_nearby(moves, in_reach, grid.radius)
         scores = restaurant_scores(menu_scores, per=["move_id", "user_id"])
         return recommend.best_scored(scores, ["move_id"], "restaurant_id", k).drop("n_menus")
 

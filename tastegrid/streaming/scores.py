@@ -1,7 +1,7 @@
 """Streams that follow what arriving reviews mean for the users nearby.
 
 The stream's state holds a compact summary of the reviews. Each batch then recomputes the result
-for just the users whom it affects.
+for just the keys that it affects, and looks up the standing tables by key instead of scanning them.
 """
 
 from __future__ import annotations
@@ -12,17 +12,24 @@ from pyspark.sql import functions as F
 from tastegrid import plain_sql as sql
 from tastegrid.functions.geo import DEFAULT_RADIUS_M, Radius
 from tastegrid.functions.time import moment
-from tastegrid.operators import collaborative, ratings
-from tastegrid.operators.neighborhood import neighborhoods
+from tastegrid.operators import ratings
+from tastegrid.operators.collaborative import Votes, cf_scores
+from tastegrid.operators.neighborhood import as_anchors, neighborhoods
 from tastegrid.operators.scores import SCORE_KEY
-from tastegrid.operators.similarity import positive_neighbors, similarities_for
-from tastegrid.operators.skew import HotKeys, lookup
+from tastegrid.operators.similarity import positive_neighbors
+from tastegrid.operators.skew import balanced_join, lookup
 from tastegrid.operators.upsert import MergeRule
 from tastegrid.sources.schemas import CF_SCORES, SCHEMAS, SIMILARITIES
+from tastegrid.sources.store import StoredTable
 from tastegrid.streaming.runner import Pace, StreamJob
 from tastegrid.workspace import materialize
 
 
+def _keys(rows: DataFrame, column: str, name: str | None = None) -> DataFrame:
+    """The distinct values of a column, under its own or another `name`."""
+    return rows.select(F.col(column).alias(name or column)).distinct()
+
+
 def stream_refresh_queue(
     spark: SparkSession,
     source: str,
@@ -34,7 +41,8 @@ def stream_refresh_queue(
     """Track the users whose neighbourhood has had new reviews since the `last_refresh`."""
     job = StreamJob(spark, source, output, pace)
     near = neighborhoods(job.inputs.users, job.inputs.places, Radius.meters(radius_m))
-    by_restaurant = HotKeys(near, ["restaurant_id"])
+    by_restaurant = StoredTable.index(near, "restaurant_id")
+    by_user = StoredTable.index(near, "anchor_id")
     activity = (
         job.read("reviews")
         .where(ratings.is_rated() & (F.col("stored_at") >= moment(last_refresh)))
@@ -51,10 +59,11 @@ def stream_refresh_queue(
 
     def affected_users(changed: DataFrame) -> DataFrame:
         restaurants.upsert_batch(changed)
-        affected = by_restaurant.lookup(near, changed, "left_semi").select("anchor_id").distinct()
-        theirs = near.join(affected, "anchor_id", "left_semi")
+        affected = by_restaurant.matching(changed.select("restaurant_id"))
+        theirs = materialize(by_user.matching(materialize(_keys(affected, "anchor_id"))))
+        activity = restaurants.matching(_keys(theirs, "restaurant_id"))
         return (
-            by_restaurant.lookup(theirs, restaurants.read())
+            lookup(theirs, activity, ["restaurant_id"])
             .groupBy(F.col("anchor_id").alias("user_id"))
             .agg(
                 F.sum("n_reviews").alias("n_reviews"),
@@ -82,28 +91,44 @@ def stream_cf_scores(
     pace: Pace = Pace(),
     radius_m: float = DEFAULT_RADIUS_M,
 ) -> DataFrame:
-    """Keep collaborative-filtering scores current as reviews arrive, with stored similarities."""
+    """Keep collaborative-filtering scores current as reviews arrive, with stored similarities.
+
+    A batch writes the scores that a changed rating enters, and all scores of users who are new.
+    """
     job = StreamJob(spark, source, output, pace)
-    users, places, radius = job.inputs.users, job.inputs.places, Radius.meters(radius_m)
+    near = neighborhoods(job.inputs.users, job.inputs.places, Radius.meters(radius_m))
+    near = StoredTable.index(near, "anchor_id")
     edges = positive_neighbors(job.inputs.table(SIMILARITIES))
+    following, followed = (StoredTable.index(edges, key) for key in ("user_id", "target_user_id"))
     # A review without a restaurant or a verdict still makes its writer an anchor.
     signed = job.read("reviews").where(F.isnotnull("user_id"))
     updates = ratings.menu_ratings(signed, keep_incomplete=True).drop("n_reviews")
-    rated = job.table("cf_ratings", updates.schema, MergeRule(ratings.MENU_RATING_KEY, ["rating"]))
+    rule = MergeRule(ratings.MENU_RATING_KEY, ["rating"])
+    rated = job.table("cf_ratings", f"{updates.schema.toNullable().toDDL()}, since int", rule)
     scores = job.table("cf_scores", SCHEMAS[CF_SCORES], MergeRule(SCORE_KEY, ["predict"]))
 
+    def affected_pairs(changed: DataFrame, batch: int) -> DataFrame:
+        news = changed.dropna().select(F.col("user_id").alias("target_user_id"), "restaurant_id")
+        followers = followed.matching(_keys(news, "target_user_id"))
+        concerned = materialize(_keys(followers.unionByName(changed, True), "user_id"))
+        is_new = (F.min("since") == batch).alias("is_new")
+        anchors = materialize(rated.matching(concerned).groupBy("user_id").agg(is_new))
+        regulars = lookup(followers, anchors.where("NOT is_new"), ["user_id"], "left_semi")
+        reached = balanced_join(regulars, news.distinct(), ["target_user_id"])
+        reached = as_anchors(reached.select(*SCORE_KEY, F.lit(True).alias("is_reached")).distinct())
+        anchors = as_anchors(anchors)
+        pairs = near.matching(anchors.select("anchor_id")).join(anchors, "anchor_id")
+        pairs = pairs.join(reached, ["anchor_id", "restaurant_id"], "left")
+        return materialize(pairs.where("is_new OR is_reached"))
+
     def rescore(changed: DataFrame) -> DataFrame:
-        rated.upsert_batch(changed)
-        writers = ratings.writers(changed)
-        followers = lookup(edges, writers.toDF("target_user_id"), ["target_user_id"], "left_semi")
-        affected = ratings.active_users(users, followers.select("user_id").union(writers))
-        affected = materialize(affected)
-        anchors = ratings.active_users(affected, rated.matching(affected.select("user_id")))
-        anchors = materialize(anchors)
-        neighbors = similarities_for(edges, anchors).select("target_user_id").distinct()
-        their_ratings = materialize(rated.matching(neighbors.toDF("user_id")).dropna())
-        votes = collaborative.neighbor_ratings(anchors, places, their_ratings, edges, radius)
-        return collaborative.cf_scores(votes)
+        # The scores are committed last, so a batch that is offered again gets the same number.
+        batch = latest.version if (latest := scores.latest()) else 0
+        rated.upsert_batch(changed.withColumn("since", F.lit(batch)))
+        pairs = affected_pairs(changed, batch)
+        neighbors = materialize(following.matching(_keys(pairs, "anchor_id", "user_id")))
+        theirs = rated.matching(_keys(neighbors, "target_user_id", "user_id"))
+        return cf_scores(Votes.of(pairs, materialize(theirs.dropna().drop("since")), neighbors))
 
     job.upsert(updates, scores, rescore)
     job.run()
