@@ -3,10 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tastegrid.session import local_session
 from tests import tables
-from tests.support import large_input_paths
+from tests.support import assert_scales, large_input_paths, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,31 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def before_each_write(patch, inspect):
+    writer_of = DataFrame.write.fget
+
+    def write(rows):
+        inspect(plan_of(rows))
+        return writer_of(rows)
+
+    patch.setattr(DataFrame, "write", property(write))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def every_written_plan_scales():
+    """Results hide the steps that were written on the way, so each is checked as it is written."""
+    with pytest.MonkeyPatch.context() as patch:
+        before_each_write(patch, assert_scales)
+        yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    plans = []
+    before_each_write(monkeypatch, plans.append)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,7 +12,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tastegrid.operators import neighborhood, ridge, skew
+from tastegrid.operators import collaborative, neighborhood, rating_blocks, ridge, skew
+from tastegrid.session import session_settings
 from tastegrid.sources.schemas import SCHEMAS
 from tests.tables import to_arrow
 
@@ -72,17 +73,10 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def assert_scales(plan: str) -> None:
+    """The plan has no cross join and no row-at-a-time Python."""
+    for slow in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert slow not in plan
 
 
 @contextmanager
@@ -93,8 +87,10 @@ def large_input_paths(spark: SparkSession) -> Iterator[None]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    with pytest.MonkeyPatch.context() as patch, settings(spark, cluster):
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, cluster):
         patch.setattr(skew, "SLICE_ROWS", 12)
         patch.setattr(ridge, "SLICE_EXAMPLES", 30)
         patch.setattr(neighborhood, "COHORT_SIZE", 7)
+        patch.setattr(collaborative, "COHORT_RATINGS", 150)
+        patch.setattr(rating_blocks, "BLOCK_RATINGS", 60)
         yield

@@ -1,33 +1,39 @@
 """What the batch jobs store, and how they behave when they are stopped or run again."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tastegrid import cli
+from tastegrid import plain_sql as sql
 from tastegrid.inputs import Inputs
-from tastegrid.jobs import daily, incremental, upkeep
+from tastegrid.jobs import daily, incremental, models, upkeep
+from tastegrid.jobs.models import publish_tuned_models
 from tastegrid.operators import recommend, similarity
+from tastegrid.operators.training import Training
+from tastegrid.plans import neighborhoods, saved_model
 from tastegrid.sources import jdbc
 from tastegrid.sources.schemas import SCHEMAS, SCORE_TABLES, SchemaError
 from tastegrid.sources.store import StoredTable
 from tests import tables
-from tests.support import as_dict, assert_same_rows, frame, rows_of, run_sql
+from tests.support import as_dict, assert_same_rows, frame, root_mean_square, rows_of, run_sql
 
 
 def stop(*args, **kwargs):
     raise RuntimeError("stopped")
 
 
-def test_a_stopped_daily_run_resumes_with_the_unfinished_jobs(
+def test_a_stopped_daily_run_resumes_with_the_unfinished_jobs_after_midnight(
     spark, village_dir, tmp_path, monkeypatch
 ):
-    def run():
-        return rows_of(daily.daily_refresh_all(spark, village_dir, str(tmp_path), run_id="monday"))
+    def run(run_id=None):
+        return rows_of(daily.daily_refresh_all(spark, village_dir, str(tmp_path), run_id=run_id))
 
     with monkeypatch.context() as patch:
+        patch.setattr(daily, "_today", lambda: "monday")
         patch.setattr(recommend, "restaurant_model_scores", stop)
         with pytest.raises(RuntimeError, match="stopped"):
             run()
@@ -39,7 +45,7 @@ def test_a_stopped_daily_run_resumes_with_the_unfinished_jobs(
         ("user_predict_2", 3, 7, 1, 2, 10),
     ]
     assert run() == expected
-    assert run() == expected
+    assert run("monday") == expected
 
     tables = {name: StoredTable.open(spark, f"{tmp_path}/{name}") for name, *_ in expected}
     assert [table.read().count() for table in tables.values()] == [row[-1] for row in expected]
@@ -52,6 +58,82 @@ def test_a_stopped_daily_run_resumes_with_the_unfinished_jobs(
     assert scores[1, 10] == pytest.approx((menu_101 + 1) / 2)
     assert (scores[1, 60], scores[9, 10]) == (None, 0.75)
 
+    # That run is finished, so the next one is the new day's.
+    with pytest.raises(RuntimeError, match="stopped"):
+        daily.daily_refresh_all(spark, village_dir, str(tmp_path), ["similarity"])
+
+
+@pytest.mark.parametrize(
+    ("refresh", "candidates", "gain"),
+    [
+        (daily.daily_restaurant_model_refresh, neighborhoods.RESTAURANT_CANDIDATES_SQL, 0.15),
+        (daily.daily_menu_model_refresh, neighborhoods.MENU_CANDIDATES_SQL, 0.10),
+    ],
+    ids=["restaurant", "menu"],
+)
+def test_a_daily_model_scores_every_candidate_better_than_the_mean(
+    spark, small_dir, refresh, candidates, gain
+):
+    pairs = f"SELECT DISTINCT anchor_id AS user_id, restaurant_id FROM ({candidates})"
+    stored = refresh(spark, small_dir).toPandas()
+    scored = run_sql(small_dir, pairs).to_pandas().merge(stored, "left")
+    assert scored.predict.between(0, 1).all()
+    ratings = run_sql(small_dir, f"WITH {sql.RESTAURANT_RATINGS} FROM ratings").to_pandas()
+    rated = scored.merge(ratings)
+    baseline = root_mean_square(rated.rating - ratings.rating.mean())
+    assert root_mean_square(rated.rating - rated.predict) <= (1 - gain) * baseline
+
+
+def test_published_models_are_whole_and_feed_other_jobs(spark, small_dir, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+
+    def publish(rank):
+        return publish_tuned_models(spark, small_dir, folder, 1, [rank], [0.05, 50.0]).toPandas()
+
+    saved = publish(12).set_index(["grain", "side", "id"]).sort_index()
+    shapes = zip(saved.n_factors, saved.regularization, map(len, saved.factors))
+    assert set(shapes) == {(12, 0.05, 12)}
+    rated = run_sql(small_dir, f"WITH {sql.MENU_RATINGS} FROM ratings").to_pandas()
+    users, menus = saved.loc["menu", "user"], saved.loc["menu", "item"]
+    assert menus.n_ratings.to_dict() == rated.menu_id.value_counts().to_dict()
+    np.testing.assert_allclose(users.global_mean, rated.rating.mean())
+    users, menus = users.loc[rated.user_id], menus.loc[rated.menu_id]
+    products = (np.stack(users.factors) * np.stack(menus.factors)).sum(axis=1)
+    estimates = rated.rating.mean() + users.bias.to_numpy() + menus.bias.to_numpy() + products
+    error = root_mean_square(estimates.clip(0, 1) - rated.rating)
+    assert error < 0.85 * rated.rating.std()
+
+    chosen = StoredTable.open(spark, f"{folder}/tuned_settings").read()
+    same_choice = chosen.selectExpr("*", "true AS is_best")
+    monkeypatch.setattr(models, "cross_validate", lambda *_: same_choice)
+    monkeypatch.setattr(models, "fit_factors", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        publish(3)
+    errors = saved_model.saved_model_rmse(spark, small_dir, published=folder)
+    assert errors.where("basis = 'all'").first().rmse == pytest.approx(error)
+
+    used = []
+    monkeypatch.setattr(daily.Holdout, "fit", lambda *arguments: stop(used.append(arguments[-1])))
+    with pytest.raises(RuntimeError, match="stopped"):
+        daily.daily_menu_model_refresh(spark, small_dir, tolerance=0.5, tuned=folder)
+    assert used == [Training(12, 0.05, tolerance=0.5)]
+
+
+def test_named_users_get_the_daily_values_and_others_are_untouched(spark, village_dir, tmp_path):
+    def refresh():
+        return incremental.refresh_named_users(spark, village_dir, str(tmp_path), [1, 1, 9, 404])
+
+    first = refresh()
+    assert as_dict(first.groupBy("outcome").count()) == {"inserted": 4, "kept": 4, "overwritten": 2}
+    values = as_dict(first.drop("outcome"))
+    assert values["user_comp", 1, 2] == pytest.approx(81.649658)
+    menu_101 = (100 * 0.5 + 81.649658 + 50) / (100 + 81.649658 + 50)
+    assert values["user_predict_2", 1, 10] == pytest.approx((menu_101 + 1) / 2)
+    assert as_dict(refresh().drop("outcome")) == pytest.approx(values)
+    for name in ("user_comp", "user_predict_2"):
+        stored = StoredTable.open(spark, f"{tmp_path}/{name}").read()
+        assert {row.user_id for row in stored.collect()} == {1, 9}
+
 
 def test_a_model_without_any_verdict_scores_the_middle_of_the_scale(spark, tmp_path):
     given = {**tables.village(), "reviews": [(1, 1, 10, None, None)], "user_predict": []}
@@ -95,15 +177,27 @@ def test_a_day_of_reviews_counts_once(spark, tmp_path):
         incremental.RatingLedger(spark, str(tmp_path)).merge(date(2024, 1, day), reviews)
     ledger = incremental.RatingLedger(spark, str(tmp_path))
     assert rows_of(ledger.read()) == [(7, 8, 4, 0.5, date(2024, 1, 5))]
-    with pytest.raises(ValueError, match="offered after"):
-        ledger.merge(date(2024, 1, 4), reviews)
+    with pytest.raises(ValueError, match="had 2 reviews"):
+        ledger.merge(date(2024, 1, 3), reviews.limit(1))
+
+
+def test_deliveries_that_split_a_day_or_follow_a_far_future_review_lose_nothing(spark, tmp_path):
+    source = tables.write_tables(tmp_path / "source", {}, skip="reviews")
+    hours = [(27, 9), (29, 9), (30, 9), (30, 15), (31, 9), (27, 15)]
+    times = (datetime(2024, 12, day, hour) for day, hour in hours)
+    reviews = [(n, 7, 8 + n % 2, 1, n % 3 % 2, None, at) for n, at in enumerate(times)]
+    for delivery in ([*reviews[:3], (9, 7, 8, 1, 1, None, datetime(2999, 1, 1))], reviews[3:]):
+        tables.deliver(source, "reviews", delivery)
+        merged = incremental.incremental_ratings_merge(spark, source, str(tmp_path / "output"))
+        assert_same_rows(merged, run_sql(source, incremental.INCREMENTAL_RATINGS_MERGE_SQL))
+    assert rows_of(merged.drop("last_batch")) == [(7, 8, 4, 0.5), (7, 9, 3, 1 / 3)]
 
 
 def test_the_ratings_merge_continues_after_its_last_batch(spark, odd_dir, tmp_path, monkeypatch):
     merge = incremental.RatingLedger.merge
 
-    def merge_until_the_30th(ledger, day, reviews):
-        return merge(ledger, day, reviews) if day < date(2024, 12, 30) else stop()
+    def merge_until_the_30th(ledger, day, *batch):
+        return merge(ledger, day, *batch) if day < date(2024, 12, 30) else stop()
 
     with monkeypatch.context() as patch:
         patch.setattr(incremental.RatingLedger, "merge", merge_until_the_30th)
@@ -147,9 +241,12 @@ def test_menu_changes_apply_once_and_report_rejects(spark, odd_dir, tmp_path):
     assert_same_rows(StoredTable.open(spark, f"{tmp_path}/rejected_menu_changes").read(), keyless)
 
 
-def test_narrowed_tables_keep_their_rows(spark, odd_dir, tmp_path):
-    upkeep.narrow_types(spark, odd_dir, str(tmp_path))
-    narrowed = spark.read.parquet(f"{tmp_path}/reviews.parquet")
+def test_narrowed_tables_keep_their_rows_and_replace_earlier_ones(
+    spark, village_dir, odd_dir, tmp_path
+):
+    for source in (village_dir, odd_dir):
+        upkeep.narrow_types(spark, source, str(tmp_path))
+    narrowed = StoredTable.open(spark, f"{tmp_path}/narrow_reviews").read()
     assert dict(narrowed.dtypes)["like_dislike"] == "tinyint"
     assert rows_of(narrowed) == rows_of(Inputs(spark, odd_dir).table("reviews"))
 
@@ -160,6 +257,11 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, village_dir
     assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == [("user_predict_2", 3, 0, 1, 2, 3)]
 
 
+def test_the_command_line_takes_user_ids(spark, village_dir, tmp_path):
+    cli.main(f"similarities_for --source {village_dir} --user-ids 9 --save {tmp_path}/rows".split())
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rows")) == [(9, 9, 100.0)]
+
+
 def test_every_command_is_documented():
     catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert [name for name in cli.commands() if f"- `{name}`:" not in catalogue] == []

@@ -1,6 +1,6 @@
 """Training, judged on held-out ratings, and the exact solvers, against NumPy."""
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tastegrid import plain_sql as sql
 from tastegrid.inputs import Inputs
-from tastegrid.operators import ridge, training
+from tastegrid.operators import rating_blocks, ridge, training
 from tastegrid.operators.backtest import backtest
 from tastegrid.operators.factor_model import FactorModel
 from tastegrid.operators.training import Holdout, Training
 from tastegrid.plans import collaborative, models, neighborhoods, saved_model, scores
-from tests.support import as_dict, frame, root_mean_square, rows_of, run_sql, settings
+from tastegrid.session import session_settings
+from tastegrid.workspace import materialize
+from tests import tables
+from tests.support import as_dict, frame, plan_of, root_mean_square, rows_of, run_sql
 
 
 def ratings_in(folder, definition):
@@ -32,7 +35,7 @@ def test_ridge_is_exact_for_small_hot_and_straddling_groups(spark):
     x, y = rng.normal(size=(len(ids), 6)), rng.normal(size=len(ids))
     table = pd.DataFrame({"id": ids, "x": x.tolist(), "y": y, "penalty": 0.1})
     examples = spark.createDataFrame(table.reset_index())
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         solved = ridge.ridge_by_id(examples, *ridge.hot_ids(examples, "id"), 0.5).collect()
     assert len(solved) == 6
     for row in solved:
@@ -94,6 +97,29 @@ def test_the_returned_parameters_explain_the_ratings(spark, medium_dir, fit, def
     assert error < 0.8 * root_mean_square(biased.clip(0, 1) - ratings.rating)
 
 
+def test_training_stops_when_it_has_converged_and_says_when_it_has_not(spark, small_dir, caplog):
+    ratings = Inputs(spark, small_dir).restaurant_ratings
+    with caplog.at_level("INFO", "tastegrid"):
+        for most in (50, 1):
+            training.fit_factors(ratings, "restaurant_id", Training(8, 0.05, 0.5, 0.002, most))
+    converged, stopped = (record for record in caplog.records if record.name == training.__name__)
+    changes = abs(np.diff(converged.args[1]))
+    assert changes[-1] < 0.002 <= changes[:-1].min()
+    assert stopped.levelname == "WARNING"
+
+
+def test_a_vector_goes_to_few_blocks_and_the_ratings_stay_put(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(rating_blocks, "tasks_for", lambda _: 16)
+    names = {"menu_id": "item_id", "restaurant_id": "place_id", "rating": "y"}
+    ratings = Inputs(spark, medium_dir).menu_ratings.withColumnsRenamed(names)
+    blocks = rating_blocks.RatingBlocks.of(ratings.withColumn("penalty", F.lit(0.1)))
+    # With random blocks, about two vectors would be sent for every three ratings.
+    for side in ("user", "item"):
+        assert blocks.wanted(side).count() < ratings.count() / 5
+    vectors = materialize(blocks.wanted("user").withColumn("vector", F.expr("array(0F, 1F)")))
+    assert plan_of(blocks.refit("user", vectors, 0.5)).count("Exchange") == 1
+
+
 def test_both_models_beat_the_mean_on_held_out_ratings(spark, medium_dir):
     errors = models.holdout_rmse(spark, medium_dir).collect()
     assert {row.grain for row in errors} == {"restaurant", "menu"}
@@ -113,8 +139,13 @@ def test_held_out_ratings_and_hot_key_handling_change_no_prediction(spark, odd_d
     assert as_dict(after.drop("rating")) == pytest.approx(expected, abs=1e-5)
 
 
-def test_the_menu_model_scores_exactly_the_menu_candidates(spark, small_dir):
-    found = models.recommend_mf_menu(spark, small_dir).toPandas()
+def test_the_menu_model_scores_exactly_the_menu_candidates(spark, small_dir, capsys, caplog):
+    caplog.set_level("WARNING", "tastegrid")
+    result = models.recommend_mf_menu(spark, small_dir)
+    held_out_error = result.schema["predict"].metadata["holdout_rmse"]
+    assert 0.3 < held_out_error < 0.5
+    assert str(held_out_error) in capsys.readouterr().err
+    found = result.toPandas()
     wanted = run_sql(small_dir, neighborhoods.MENU_CANDIDATES_SQL).to_pandas()
     assert sorted(zip(found.user_id, found.restaurant_id, found.menu_id)) == sorted(
         zip(wanted.anchor_id, wanted.restaurant_id, wanted.menu_id)
@@ -186,7 +217,7 @@ def test_tuning_prefers_the_sensible_setting(spark, small_dir):
 
 
 def test_a_backtest_month_sees_nothing_of_later_ones(spark, small_dir):
-    inputs, quick = Inputs(spark, small_dir), Training(rank=8, iterations=2)
+    inputs, quick = Inputs(spark, small_dir), Training(rank=8, max_iterations=2)
 
     def replay(reviews):
         report = backtest(inputs.users, inputs.places, reviews, 3000, 5, quick).toPandas()
@@ -206,6 +237,18 @@ def test_a_backtest_month_sees_nothing_of_later_ones(spark, small_dir):
     assert december.rmse["cf"] ** 2 == pytest.approx(mean_square)
 
 
+def test_a_backtest_breaks_ties_by_the_original_restaurant_id(spark, tmp_path):
+    places, january = range(1, 13), datetime(2024, 1, 5)
+    history = [(n, 1, n, n, int(n < 12), january) for n in places]
+    given = {
+        "user_info": [(1, 37.5, 127.0)],
+        "restaurant_info": [(n, None, None, 37.5, 127.0) for n in places],
+        "reviews": [*history, (99, 1, 1, 1, 1, datetime(2024, 2, 5))],
+    }
+    report = models.backtest_recommenders(spark, tables.write_tables(tmp_path, given), k=1, rank=2)
+    assert report.where("recommender = 'cf'").first().precision_at_1 == 1
+
+
 @pytest.mark.parametrize(
     ("query", "n_rows"),
     [

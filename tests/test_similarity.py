@@ -65,22 +65,42 @@ def test_the_rows_per_anchor_and_rating_are_never_shuffled(spark, village_dir, q
     assert "Exchange" in before_expansion
 
 
+def stored_votes(spark, folder, scale=1):
+    inputs = Inputs(spark, folder)
+    edges = inputs.table("user_comp").withColumn("similarity", F.col("similarity") * scale)
+    return collaborative.Votes.of(inputs.near(Radius.meters()), inputs.menu_ratings, edges)
+
+
 def test_the_scale_of_similarities_cancels_and_contributions_add_up(spark, small_dir):
-    votes = cf_queries.neighbor_ratings(spark, small_dir)
+    votes, doubled = (stored_votes(spark, small_dir, scale) for scale in (1, 2))
     scores = as_dict(collaborative.cf_scores(votes))
-    doubled = votes.withColumn("similarity", F.col("similarity") * 2)
     assert as_dict(collaborative.cf_scores(doubled)) == pytest.approx(scores)
     parts = collaborative.top_contributors(votes, 999).groupBy("user_id", "restaurant_id")
     positive = {pair: score for pair, score in scores.items() if score > 0}
     assert as_dict(parts.sum("contribution")) == pytest.approx(positive)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_votes_are_summed_where_they_are_made(spark, odd_dir):
+    ordinary, crowded = (collaborative.Votes([part]) for part in stored_votes(spark, odd_dir).parts)
+    for result in (collaborative.cf_scores(ordinary), collaborative.top_contributors(ordinary, 3)):
+        after_expansion, _ = plan_of(result).split("inline(rated")
+        assert "Exchange" not in after_expansion
+    after_expansion, _ = plan_of(collaborative.cf_scores(crowded)).split("inline(rated")
+    assert "partial_sum" in after_expansion.rpartition("Exchange")[2]
+
+
 def test_nearby_reviews_go_by_the_restaurant_not_by_the_writer(spark, village_dir):
     inputs = Inputs(spark, village_dir)
     nearby = neighborhood.nearby_rows(inputs.near(Radius.meters()), inputs.reviews)
     assert as_dict(nearby.groupBy("anchor_id").count()) == {1: 18, 2: 21, 3: 18, 4: 18}
 
 
+def test_the_stored_similarities_of_named_users(spark, village_dir):
+    assert rows_of(tastes.similarities_for(spark, village_dir, [9, 9, 404])) == [(9, 9, 100.0)]
+    assert rows_of(tastes.similarities_for(spark, village_dir, [])) == []
+
+
 def test_edges_can_be_selected_by_sign_and_by_user(spark, village_dir):
     edges = Inputs(spark, village_dir).table("user_comp")
     chosen = similarity.similarities_for(edges, frame(spark, "user_id bigint", [(1,), (3,)]))

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tastegrid.operators import ordering, sizing, skew
-from tests.support import frame, plan_of, rows_of, settings
+from tastegrid.operators import nearest, ordering, similarity, sizing, skew
+from tastegrid.session import session_settings
+from tests.support import frame, plan_of, rows_of
 
 
 def keyed(spark, n_rows, name):
@@ -37,6 +38,49 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
+@pytest.fixture
+def split_rows(monkeypatch):
+    """Every table that is split by a salt, with the salt's column."""
+    split, seen = skew.Salt.split, []
+
+    def watched(salt, rows):
+        seen.append((split(salt, rows), salt.columns))
+        return seen[-1][0]
+
+    monkeypatch.setattr(skew.Salt, "split", watched)
+    return seen
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_partners_of_a_popular_user_on_a_popular_menu_are_spread(spark, split_rows):
+    ratings = spark.range(600).selectExpr("id div 2 AS user_id", "id % 2 AS item")
+    ratings = ratings.withColumn("rating", F.col("item").cast("double"))
+    pairs = spark.range(299).selectExpr("id AS user_id", "299L AS target_user_id")
+    found = similarity.pair_similarity(pairs, ratings, "user_id", ["item"])
+    assert found.where("n_shared = 2 AND similarity > 99.999").count() == 299
+    rows, salt = split_rows[-1]
+    assert largest_share(rows.repartition(8, "heavy", "item", *salt)) < 0.3
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_users_who_share_a_position_are_spread_over_their_tiles(spark, split_rows, monkeypatch):
+    monkeypatch.setattr(nearest, "MAX_BROADCAST_TILES", 0)
+    users = spark.range(300).selectExpr("id AS user", "0D AS lat", "0D AS lng")
+    places = spark.range(5).selectExpr("id AS place", "id / 100D AS lat", "0D AS lng")
+    found = nearest.nearest_places(users, "user", places, "place", 1)
+    assert rows_of(found) == [(user, 1, 0, 0.0) for user in range(300)]
+    assert len(split_rows) == 2
+    for rows, salt in split_rows:
+        assert largest_share(rows.repartition(8, "tile", *salt)) < 0.35
+
+
+def test_a_sample_is_filtered_before_it_is_cut(spark):
+    sample = ordering.hash_sample(spark.range(50_000), "id", 10, 50_000, "test")
+    assert "Filter" in plan_of(sample)
+    unfiltered = ordering.hash_sample(spark.range(50_000), "id", 10, 0, "test")
+    assert rows_of(sample) == rows_of(unfiltered)
+
+
 def test_a_small_table_is_looked_up_without_a_shuffle(spark):
     plan = plan_of(skew.lookup(keyed(spark, 90_000, "a"), spark.range(9).toDF("key"), ["key"]))
     assert "BroadcastHashJoin" in plan
@@ -44,7 +88,7 @@ def test_a_small_table_is_looked_up_without_a_shuffle(spark):
 
 
 def test_only_small_inputs_get_fewer_tasks_than_the_session_asks_for(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
         assert sizing.tasks_for(spark.range(10)) == spark.sparkContext.defaultParallelism
         assert sizing.tasks_for(spark.range(10), spark.range(10**10)) == 5000
 
@@ -58,6 +102,6 @@ def test_top_k_limits_each_group_before_the_shuffle(spark):
 def test_dense_index_counts_across_partitions(spark):
     ids = [-(2**63), -1, *range(0, 2**50, 2**42), 2**63 - 1]
     rows = frame(spark, "id bigint", [(key,) for key in ids * 2])
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         indexed = ordering.dense_index(rows, "id", "index")
     assert rows_of(indexed) == [(key, index) for index, key in enumerate(ids)]

@@ -10,12 +10,13 @@ from tastegrid.functions.numeric import rmse
 from tastegrid.inputs import Inputs
 from tastegrid.operators import ratings
 from tastegrid.operators.factor_model import FactorModel
+from tastegrid.sources import store
 from tastegrid.sources.schemas import SCHEMAS
 from tastegrid.sources.store import StoredTable
 from tastegrid.streaming import model, moves, reviews, scores
 from tastegrid.streaming.runner import Pace
 from tests import tables
-from tests.support import as_dict, assert_same_rows, frame, run_sql
+from tests.support import as_dict, assert_same_rows, frame, rows_of, run_sql
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -84,6 +85,33 @@ def test_a_first_review_of_any_kind_brings_in_earlier_ratings(spark, tmp_path):
     assert found == [{}, {(1, 10): 1.0}, {(1, 10): 0.5}]
 
 
+def test_a_batch_writes_only_the_scores_that_it_affects(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "RANGE_BYTES", 600)
+    source = tables.write_tables(tmp_path / "source", tables.village(), skip="reviews")
+    for reviews_due in (tables.village()["reviews"], [(99, 3, 20, 201, 0), (98, 3, 40, 401, 0)]):
+        tables.deliver(source, "reviews", reviews_due)
+        found = scores.stream_cf_scores(spark, source, str(tmp_path))
+    assert rows_of(found) == [(1, 10, 1.0), (1, 20, 0.5)]
+    (batch,) = StoredTable.open(spark, f"{tmp_path}/cf_scores").latest().batches
+    assert rows_of(spark.read.parquet(f"{tmp_path}/cf_scores/parts/{batch}")) == [(1, 20, 0.5)]
+
+
+def test_a_move_meets_only_the_menus_of_its_own_town(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "RANGE_BYTES", 2000)
+    source = tables.write_tables(tmp_path / "source", tables.odd_world(), skip="user_moves")
+    tables.deliver(source, "user_moves", [(1, 404, -16.0, 179.999)])
+    predict_nearby, latitudes = FactorModel.predict_nearby, set()
+
+    def watched(factors, users, items, radius):
+        latitudes.update(round(row.lat) for row in items.collect())
+        return predict_nearby(factors, users, items, radius)
+
+    monkeypatch.setattr(FactorModel, "predict_nearby", watched)
+    found = moves.stream_move_recommendations(spark, source)
+    assert_same_rows(found, run_sql(source, moves.STREAM_MOVE_RECOMMENDATIONS_SQL))
+    assert latitudes == {-16}
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_factor_updates_count_every_odd_rating_once_per_side(spark, odd_dir):
     updated = model.stream_factor_updates(spark, odd_dir)
