@@ -2,8 +2,8 @@
 
 Documents are exploded into n-grams, each known by a 63-bit hash. Grouping them by hash gives the
 count table, whose shards are ranges of hashes. Each shard is joined to the n-grams that fall in it,
-the counts return to their documents, and the words' log scores are summed per document. The model is
-never collected or broadcast.
+the counts return to their documents, and the words' log scores are summed per document. The model
+is never collected or broadcast.
 
 N-grams travel pre-aggregated: a row holds one block's distinct n-grams of one length in one shard,
 as the sorted array `grams` beside the array `counts`.
@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from tastegrid.functions.batches import ship_with_tasks
 from tastegrid.llm.corpus import texts
 from tastegrid.llm.ragged import from_ragged, offsets_of, owners, runs, to_ragged
-from tastegrid.llm.word_blocks import WordBlocks, in_waves, slots_of
+from tastegrid.llm.word_blocks import Block, WordBlocks, in_waves, slots_of
 from tastegrid.operators.skew import spread
 
-# In lower-cased text, a word is a run of letters, marks and digits, or a run of other visible signs.
+# A word is a run of letters, marks and digits, or a run of other visible signs. Case is ignored.
 WORD = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 
 _WORD_HASHES = "transform(words, word -> xxhash64(word)) AS hashes"
@@ -61,7 +61,7 @@ def _positions(lengths: np.ndarray) -> np.ndarray:
     )
 
 
-def _ngrams(block: pa.Table | pa.RecordBatch, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ngrams(block: Block, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length from 1: at which words of a block an n-gram ends, and those n-grams."""
     words = from_ragged(block["hashes"])[0].view(np.uint64)[slots_of(block)]
     position, state = _positions(from_ragged(block["lengths"])[0]), words
@@ -209,7 +209,7 @@ def backoff_scores(
 
     scores = scored.finish(
         [_WORD_HASHES],
-        in_waves(docs.sparkSession, model.waves, counts),
+        in_waves(model.waves, counts),
         lambda block, answers: _score_block(block, answers, n_counted, leave_out, model),
         _SCORES,
     )

@@ -12,7 +12,7 @@ from tastegrid.functions.batches import ship_with_tasks
 
 @dataclass(frozen=True)
 class Boosting:
-    """How trees are grown. Each sees a random `feature_share` of the features, drawn from `seed`."""
+    """How trees are grown. Each sees a `feature_share` of the features, drawn from `seed`."""
 
     n_trees: int = 80
     depth: int = 4

@@ -32,7 +32,7 @@ from tastegrid.llm.ragged import (
     to_binary,
     to_ragged,
 )
-from tastegrid.llm.word_blocks import WordBlocks, in_waves, slots_of
+from tastegrid.llm.word_blocks import WordBlocks, in_waves, slots_of, write_and_free
 from tastegrid.workspace import materialize
 
 # The pre-tokens of GPT-2 style vocabularies: contractions, words, numbers, marks and white space.
@@ -48,7 +48,7 @@ _STRIP = 12
 
 
 def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    """The parts of a token's bytes when they are merged by rank until two are left, if they can be."""
+    """A token's bytes, merged by rank until two parts are left or no pair is a token."""
     parts = [token[at : at + 1] for at in range(len(token))]
     while len(parts) > 2:
         known = [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]
@@ -139,7 +139,7 @@ def encode(
     There are no special tokens. A null or empty text has no ids. Null ids and repeated rows pass
     through. The join runs in `waves` over ranges of words, so more of them need less disk.
     """
-    spark, id_type = docs.sparkSession, vocabulary.ids.dtype
+    id_type = vocabulary.ids.dtype
     blocks = WordBlocks.of(texts(docs), pattern, block_bytes)
     used = blocks.table.select("block", F.posexplode("words").alias("slot", "word"))
 
@@ -148,7 +148,7 @@ def encode(
 
     distinct = used.select("word").distinct()
     encoded = distinct.withColumn("ids", F.arrow_udf(ids_of, "binary")("word"))
-    lexicon = in_waves(spark, 1, lambda _: encoded)
+    lexicon = write_and_free(encoded)
 
     def joined(wave: int) -> DataFrame:
         is_due = F.pmod(F.xxhash64("word"), F.lit(waves)) == wave
@@ -161,7 +161,7 @@ def encode(
 
     return blocks.finish(
         [],
-        in_waves(spark, waves, joined),
+        in_waves(waves, joined),
         lambda block, answers: _reassemble(block, answers, id_type),
         "doc_id bigint, ids array<int>",
     )
@@ -202,9 +202,9 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For each row of `doc_id` and `ids`: the id, `packed_ids` and the bytes they mean, `content`.
 
-    The ids are packed as little-endian 32-bit integers, and a null list is an empty one. The content
-    is null if any id is null or is not in the vocabulary. The joins are broadcasts, which leave a
-    document's tokens together, so nothing is shuffled.
+    The ids are packed as little-endian 32-bit integers, and a null list is an empty one. The
+    content is null if any id is null or is not in the vocabulary. The joins are broadcasts, which
+    leave a document's tokens together, so nothing is shuffled.
     """
     table = pa.table({"id": vocabulary.ids.astype(np.int32), "bytes": vocabulary.tokens})
     token_bytes = materialize(encoded.sparkSession.createDataFrame(table))

@@ -93,5 +93,6 @@ def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return single
     repeats = docs.join(repeated, _is_listed(docs, repeated), "left_semi")
-    rows = repeats.select(F.struct("*").alias("row"), "doc_id", or_empty(F.col("text")).alias("text"))
-    return single.union(rows.dropDuplicates(["doc_id", "text"]).select("row.*"))
+    rows = repeats.select(F.struct("*"), "doc_id", or_empty(F.col("text")))
+    once = rows.toDF("row", "id", "text").dropDuplicates(["id", "text"])
+    return single.union(once.select("row.*"))

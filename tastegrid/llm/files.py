@@ -1,4 +1,4 @@
-"""Writing binary files through Spark's own writer, which commits each task's output exactly once."""
+"""Writing binary files through Spark's own writer, which commits each task's output just once."""
 
 from __future__ import annotations
 
@@ -16,11 +16,11 @@ _PART_NAME = re.compile(r"part-(\d+)-.*-c(\d+)\.txt")
 def write_binary(
     rows: DataFrame, path: str, rows_per_file: int, names: Callable[[], Iterable[str]]
 ) -> None:
-    """Write the column `content` to files in the new folder `path`, which appears whole or not at all.
+    """Write the column `content` to files in the new folder `path`, which appears only when whole.
 
     Each value must end in a zero byte. The text writer copies bytes unchanged but insists on a line
-    end, so that byte serves as one. Once all is written, `names` gives the files' names in the order
-    of the rows.
+    end, so that byte serves as one. Once all is written, `names` gives the files' names in the
+    order of the rows.
     """
     body = F.substring("content", 1, F.length("content") - 1).cast("string")
     writer = rows.select(body).write.option("maxRecordsPerFile", rows_per_file)

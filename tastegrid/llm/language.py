@@ -257,7 +257,7 @@ def fit_language_model(docs: DataFrame, settings: Training = Training()) -> Lang
 
 
 def predict_language(text: Column, model: LanguageModel) -> Column:
-    """A struct of the likeliest language of a whole text, `lang_pred`, and its probability, `score`.
+    """A struct of a whole text's likeliest language, `lang_pred`, and its probability, `score`.
 
     Ties go to the first language by name. A text that is null or has no letter is "und" with score
     0, and so is every text if the model knows no language.

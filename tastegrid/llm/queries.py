@@ -9,7 +9,6 @@ from __future__ import annotations
 import zlib
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +55,8 @@ def language_predictions(spark: SparkSession, source: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the group that links of at most 4 bits put it in."""
-    groups = near_duplicates(read_table(spark, source, "documents"), shingle_words=4, max_distance=4)
+    docs = read_table(spark, source, "documents")
+    groups = near_duplicates(docs, shingle_words=4, max_distance=4)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 

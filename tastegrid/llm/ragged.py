@@ -60,7 +60,7 @@ def from_ragged(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 def substitute(
     slots: np.ndarray, offsets: np.ndarray, lists: pa.ListArray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The values and offsets of rows of `slots`, with each slot replaced by that entry of `lists`."""
+    """The values and offsets of rows of `slots`, each replaced by that entry of `lists`."""
     taken = lists.take(slots)
     return taken.values.to_numpy(), taken.offsets.to_numpy()[offsets].astype(np.int64)
 

@@ -35,7 +35,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SEGMENT_BITS = 2
 _SAME_SIDE_OF_WALL = 5 / 8
 
-# A cell with more points is cut into slices of this size, and each pair of slices is searched apart.
+# A crowded cell is cut into slices of this size, and each pair of slices is searched on its own.
 SLICE_POINTS = 512
 
 # Shuffling one point takes about as long as this many comparisons inside a cell.
@@ -90,10 +90,9 @@ def segment_counts(fingerprint: str) -> Column:
     of two points is the bit count of their exclusive or.
     """
     segment = (1 << SEGMENT_BITS) - 1
-    unary = (
-        f"shiftleft(shiftleft(1L, bit_count(shiftright({fingerprint}, {at}) & {segment})) - 1, {at})"
-        for at in range(0, 64, SEGMENT_BITS)
-    )
+    starts = range(0, 64, SEGMENT_BITS)
+    counts = (f"bit_count(shiftright({fingerprint}, {at}) & {segment})" for at in starts)
+    unary = (f"shiftleft(shiftleft(1L, {ones}) - 1, {at})" for ones, at in zip(counts, starts))
     return F.expr(" | ".join(unary))
 
 
@@ -105,7 +104,7 @@ def grid_walls(side: int, max_distance: int) -> list[int]:
 
 
 def grid_side(n_points: int, max_distance: int) -> int:
-    """The side with the least work. A larger one makes more copies of a point, but emptier cells."""
+    """The side with the least work. A larger one copies each point more, into emptier cells."""
 
     def work(side: int) -> float:
         cell_mates = n_points * _SAME_SIDE_OF_WALL ** (64 * (side - max_distance) / side)

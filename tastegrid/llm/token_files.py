@@ -116,7 +116,7 @@ def _to_shard(batch: pa.RecordBatch, file: TokenizerFile, end_id: int) -> TokenS
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_path: str, end_id: int, text_per_file: int = BATCH_BYTES
 ) -> None:
-    """Encode each text, append `end_id`, and write all in order of `doc_id` to the new folder `path`.
+    """Encode each text, append `end_id`, and write all by rising `doc_id` to the new folder `path`.
 
     A file holds about `text_per_file` bytes' worth of whole documents. A null text is an empty one.
     Null ids come first, rows that share an id are ordered by a hash of their text, and a repeated
@@ -154,7 +154,7 @@ def _documents(shard: TokenShard, first_id: int) -> Iterator[pa.RecordBatch]:
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each stored document's `doc_id`, its `start` among all ids, and its `ids`, with no shuffle."""
+    """Each stored document's `doc_id`, its `start` among all ids, and its `ids`."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -71,7 +71,8 @@ def _cut(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class TokenizerFile:
     """The content of a file of the tokenizers library. It travels with the tasks.
 
-    `separator` is one of its special tokens that leaves the text on both sides alone, if it has any.
+    `separator` is one of its special tokens that leaves the text on both sides alone, if it has
+    any.
     """
 
     definition: str
@@ -109,7 +110,8 @@ class TokenizerFile:
         else:
             chunks, counts = [strings], [np.ones(len(strings), int)]
         coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
-        return Pieces(coded.dictionary, coded.indices.to_numpy(), offsets_of(np.concatenate(counts)))
+        offsets = offsets_of(np.concatenate(counts))
+        return Pieces(coded.dictionary, coded.indices.to_numpy(), offsets)
 
 
 def _load(definition: str) -> Tokenizer:

@@ -69,7 +69,7 @@ _BYTES_AT_ONCE = 4 << 20
 
 @dataclass(frozen=True)
 class Layout:
-    """How records are cut into segments, HTTP chunks and files, and how hard they are compressed."""
+    """How records are cut into segments, HTTP chunks and files, and how they are compressed."""
 
     segment_bytes: int = 8_192
     chunk_bytes: int = 4_096
@@ -223,7 +223,7 @@ def _stored_records(chunks: DataFrame, segmented: bool) -> DataFrame:
 
 
 def _reassemble(segments: DataFrame) -> DataFrame:
-    """One row per origin. Copies of a segment merge before the shuffle, so a group is one record."""
+    """One row per origin. Copies of a segment merge before the shuffle, which bounds a group."""
     part = F.struct("segment", "total_length", "intact", *_DESCRIPTION, "block")
     # As strings, which hold any bytes, blocks compare by value and join in linear time.
     gathered = (
@@ -259,8 +259,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     The columns are `record_id`, `record_type`, `url`, `date`, `declared_digest`,
     `refers_to_record`, `page_id`, `n_segments`, `http_status`, `payload` and `problem`. A damaged
     record has a null payload and the problem "truncated", "broken_sequence" (a segment is missing
-    or comes in two versions), "wrong_total_length" or "broken_chunks". Identical copies of a segment
-    count once. A revisit has no payload of its own; see `resolve_revisits`.
+    or comes in two versions), "wrong_total_length" or "broken_chunks". Identical copies of a
+    segment count once. A revisit has no payload of its own; see `resolve_revisits`.
     """
     chunks = _file_chunks(spark, path)
     whole = _stored_records(chunks, segmented=False).select(

@@ -12,6 +12,9 @@ BLANK_LINE = b"\r\n\r\n"
 
 _VERSION = b"WARC/1."
 _GZIP_WINDOW = 31
+_HTTP_HEAD = b"\r\n".join(
+    [b"HTTP/1.1 200 OK", b"Content-Type: text/html; charset=utf-8", b"Transfer-Encoding: chunked"]
+)
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
@@ -67,9 +70,8 @@ def parse_records(chunks: Iterable[bytes]) -> Iterator[tuple[dict[str, str], byt
 
 def http_response(payload: bytes, chunk_bytes: int) -> bytes:
     """A response that carries a web page in chunked transfer framing."""
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked"
     chunks = [payload[at : at + chunk_bytes] for at in range(0, len(payload), chunk_bytes)]
-    return head + BLANK_LINE + b"".join(b"%x\r\n%b\r\n" % (len(c), c) for c in [*chunks, b""])
+    return _HTTP_HEAD + BLANK_LINE + b"".join(b"%x\r\n%b\r\n" % (len(c), c) for c in [*chunks, b""])
 
 
 def decode_chunks(body: bytes) -> bytes | None:

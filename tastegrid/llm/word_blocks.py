@@ -8,8 +8,7 @@ row per block. The blocks are a bucketed table: the answers come to them, and th
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,14 +16,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tastegrid.functions.batches import ship_with_tasks
 from tastegrid.llm.ragged import regroup, text_spans, to_ragged
 from tastegrid.operators.sizing import tasks_for
 from tastegrid.session import session_settings
-from tastegrid.workspace import materialize, scratch_path
+from tastegrid.workspace import materialize, materialize_bucketed
+
+# One row of the table of blocks.
+Block = pa.Table | pa.RecordBatch
 
 _SCHEMA = (
     "n_positions bigint, doc_ids array<bigint>, lengths array<int>, words array<string>, "
@@ -49,8 +51,8 @@ def _pack_slots(slots: np.ndarray) -> bytes:
     return lowest.tobytes() + rest[rest > 0].view(np.uint8).reshape(-1, 4).T[:3].tobytes()
 
 
-def slots_of(block: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """For each position of a block, given as one row, the slot of its word."""
+def slots_of(block: Block) -> np.ndarray:
+    """For each position of a block, the slot of its word."""
     packed = np.frombuffer(block["slots"][0].as_buffer(), np.uint8)
     lowest, planes = np.split(packed, [block["n_positions"][0].as_py()])
     low, middle, high = planes.reshape(3, -1).astype(np.int32)
@@ -94,23 +96,16 @@ class WordBlocks:
     @classmethod
     def of(cls, rows: DataFrame, pattern: str, block_bytes: int) -> WordBlocks:
         """Split each never-null `text` into the matches of `pattern`, and write the blocks."""
-        spark, word = rows.sparkSession, regex.compile(pattern)
+        word = regex.compile(pattern)
         if word.groups:
             raise ValueError("the pattern must not have capturing groups")
         blocks = rows.select("doc_id", "text").mapInArrow(
             lambda batches: (_to_block(batch, word) for batch in regroup(batches, block_bytes)),
             _SCHEMA,
         )
-        seen, name = Observation(), f"word_blocks_{uuid.uuid4().hex}"
-        (
-            blocks.withColumn("block", F.monotonically_increasing_id())
-            .observe(seen, F.sum("n_positions").alias("n"))
-            .write.bucketBy(tasks_for(rows), "block")
-            .saveAsTable(name, "parquet", path=scratch_path(spark), compression="zstd")
-        )
-        # Only a catalog entry can declare buckets. The files and the plan outlive it.
-        table = spark.table(name)
-        spark.sql(f"DROP TABLE {name}")
+        seen, numbered = Observation(), blocks.withColumn("block", F.monotonically_increasing_id())
+        counted = numbered.observe(seen, F.sum("n_positions").alias("n"))
+        table = materialize_bucketed(counted, "block", tasks_for(rows), compression="zstd")
         return cls(table, seen.get["n"] or 0)
 
     def finish(
@@ -120,15 +115,21 @@ class WordBlocks:
         combine: Callable[[pa.Table, pa.Table], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Bring each block, with its positions and some further `columns`, its rows of `answers`."""
-        blocks = self.table.selectExpr("block", "n_positions", "doc_ids", "lengths", "slots", *columns)
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(combine, schema)
+        """Combine each block, with its positions and some further `columns`, with its `answers`."""
+        positions = ["block", "n_positions", "doc_ids", "lengths", "slots"]
+        blocks = self.table.selectExpr(*positions, *columns).groupBy("block")
+        return blocks.cogroup(answers.groupBy("block")).applyInArrow(combine, schema)
+
+
+def write_and_free(rows: DataFrame) -> DataFrame:
+    """Materialize `rows` compactly, and free the shuffle files behind them at once."""
+    with session_settings(rows.sparkSession, _LEAN_ON_DISK):
+        return materialize(rows)
 
 
-def in_waves(spark: SparkSession, waves: int, step: Callable[[int], DataFrame]) -> DataFrame:
-    """The union of `step` for each wave. Each is written, and its shuffles freed, before the next."""
-    with session_settings(spark, _LEAN_ON_DISK):
-        return reduce(DataFrame.union, [materialize(step(wave)) for wave in range(waves)])
+def in_waves(waves: int, step: Callable[[int], DataFrame]) -> DataFrame:
+    """The union of `step` for each wave. Only one wave's shuffle files are on disk at a time."""
+    return reduce(DataFrame.union, [write_and_free(step(wave)) for wave in range(waves)])
 
 
 ship_with_tasks(__name__)
