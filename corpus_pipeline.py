@@ -19,7 +19,7 @@ from tastegrid.workspace import scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier, trained on the folder's labelled documents, scores under one half."""
+    """Drop what the classifier, trained on the folder's labels, scores under one half."""
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
@@ -39,7 +39,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `n_tokens` and `packed_ids`, with digests of those and of their decoding."""
+    """Each row's `doc_id`, `n_tokens` and `packed_ids`, with digests of ids and decoded text."""
     return encode_and_decode(docs)
 
 
