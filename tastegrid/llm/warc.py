@@ -134,8 +134,8 @@ def _page_records(page: tuple, date: str, layout: Layout) -> Iterator[tuple[dict
         "Page-ID": page_id,
     }
     if refers_to:
-        reference = {"WARC-Refers-To": refers_to, "WARC-Profile": _REVISIT_PROFILE}
-        yield {"WARC-Type": "revisit", **first, **reference}, b""
+        original = {"WARC-Refers-To": refers_to, "WARC-Profile": _REVISIT_PROFILE}
+        yield {"WARC-Type": "revisit", **first, **original}, b""
         return
 
     block, size = http_response(payload, layout.chunk_bytes), layout.segment_bytes
