@@ -1,11 +1,11 @@
 """Approximate best taste matches among all users, with the effort set by measured quality.
 
-A trait is rating one menu above, or below, one's own mean. In each round every user draws two of
+A trait is rating one menu above, or below, one's own mean. In each sweep every user draws two of
 their traits by weighted min-hash, so users who weigh the same traits tend to draw the same. Users
 are sorted by what they drew, and compared exactly with those beside them.
 
-Any two users with a positive similarity share a trait, and so have a chance to meet in every round.
-The exact matches of a sample tell how much is still missing, and rounds are added until that is
+Any two users with a positive similarity share a trait, and so have a chance to meet in every sweep.
+The exact matches of a sample tell how much is still missing, and sweeps are added until that is
 little enough.
 """
 
@@ -41,13 +41,13 @@ class Search:
     """The matches must hold the share `quality` of the best possible sum of similarities.
 
     That is judged on `sample` users, with two standard errors to spare. The other settings change
-    only the cost: the rounds before the first judgement, the users compared with each other, and
+    only the cost: the sweeps before the first judgement, the users compared with each other, and
     the ratings beyond which a user is too large for one row and is matched exactly, by a join.
     """
 
     quality: float = 0.95
     sample: int = 128
-    first_rounds: int = 4
+    first_sweeps: int = 4
     block_users: int = 512
     heavy_above: int = 20_000
 
@@ -93,17 +93,17 @@ def _compare(block: pa.Table, k: int) -> pa.RecordBatch:
 
 def _drawn_trait(draw: int) -> Column:
     """The trait that wins a race in which each runs as fast as its squared weight."""
-    trait = f"xxhash64(entry.menu, entry.weight > 0, round, {draw})"
+    trait = f"xxhash64(entry.menu, entry.weight > 0, sweep, {draw})"
     time = f"-ln((shiftrightunsigned({trait}, 11) + 1) / {2**53}) / (entry.weight * entry.weight)"
     return F.expr(f"array_min(transform(vector, entry -> struct({time}, {trait} AS trait))).trait")
 
 
-def _search(vectors: DataFrame, rounds: range, k: int, block_users: int) -> DataFrame:
+def _search(vectors: DataFrame, sweeps: range, k: int, block_users: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_compare(block, k) for block in in_chunks(batches, block_users))
 
-    order = ["round", "first", "second", F.xxhash64("user_id", "round")]
-    drawn = vectors.withColumn("round", F.explode(F.lit(list(rounds))))
+    order = ["sweep", "first", "second", F.xxhash64("user_id", "sweep")]
+    drawn = vectors.withColumn("sweep", F.explode(F.lit(list(sweeps))))
     return (
         materialize(drawn.withColumns({"first": _drawn_trait(1), "second": _drawn_trait(2)}))
         .repartitionByRange(tasks_for(vectors), *order)
@@ -148,19 +148,19 @@ def approx_best_matches(ratings: DataFrame, k: int, search: Search = Search()) -
     entries = F.collect_list(F.struct("menu", "weight")).alias("vector")
     vectors = materialize(spread(light, "user_id").groupBy("user_id").agg(entries))
 
-    rounds = range(search.first_rounds)
+    sweeps = range(search.first_sweeps)
     while True:
-        products = _search(vectors, rounds, k, search.block_users)
+        products = _search(vectors, sweeps, k, search.block_users)
         for earlier in known:
             products = products.union(earlier)
         distinct = products.groupBy(*_PAIR).agg(F.max("product").alias("product"))
         found = materialize(_best(distinct, k))
         share = _assured_share(found, best)
-        log.info("After %d rounds the matches hold at least %.3f of the best", rounds.stop, share)
+        log.info("After %d sweeps the matches hold at least %.3f of the best", sweeps.stop, share)
         if share >= search.quality:
             return found
         known = [found.select(*_PAIR, F.col("similarity") / 100)]
-        rounds = range(rounds.stop, 2 * rounds.stop)
+        sweeps = range(sweeps.stop, 2 * sweeps.stop)
 
 
 ship_with_tasks(__name__)
