@@ -120,6 +120,9 @@ def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # Distinct pieces gain nothing from the word cache, whose memory outlives the tokenizer.
+    if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
+        resize_cache(0)
     return tokenizer
 
 
