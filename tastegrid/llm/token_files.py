@@ -20,6 +20,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,7 +39,7 @@ _SUFFIX = ".tokens"
 
 _IDS_AT_ONCE = 1 << 19
 _DOCUMENTS_AT_ONCE = 4_096
-_BYTES_PER_CALL = 1 << 13
+_BYTES_PER_CALL = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -89,25 +90,41 @@ class TokenShard:
         return pa.array(steps.view(np.int64) + self.first_doc_id, mask=~named)
 
 
-def _encode_pieces(pieces: list[str], tokenizer: Tokenizer, file: TokenizerFile) -> pa.Array:
-    """The library's ids for each piece."""
-    if file.separator:
-        # One call, with a special token after each piece, is faster than a call per piece.
-        joined = [file.separator.join([*pieces, ""])]
-        ids = np.int32(tokenizer.encode_batch_fast(joined, add_special_tokens=False)[0].ids)
-        is_end = ids == tokenizer.token_to_id(file.separator)
-        ends = np.flatnonzero(is_end)
-        if len(ends) == len(pieces):
-            return to_ragged(ids[~is_end], np.append(0, ends - np.arange(len(ends))))
-    encoded = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+def _encode_each(pieces: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+    encoded = tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
     return pa.array([each.ids for each in encoded], pa.list_(pa.int32()))
 
 
+def _encode_words(words: pa.Array, tokenizer: Tokenizer, ends_word: np.ndarray) -> pa.Array:
+    """Encode single words as one text, which takes half the time, and part it at the word ends."""
+    text = pc.binary_join(to_ragged(words, [0, len(words)]), " ")
+    ids = _encode_each(text, tokenizer).flatten().to_numpy()
+    ends = np.flatnonzero(ends_word[ids])
+    if len(ends) != len(words):
+        return _encode_each(words, tokenizer)
+    return to_ragged(ids, np.append(0, ends + 1))
+
+
+def _encode_pieces(pieces: pa.Array, file: TokenizerFile) -> pa.Array:
+    """The library's ids for each piece."""
+    tokenizer = file.load()
+    bare = pc.ascii_ltrim(pc.ascii_lower(pieces) if file.ignores_case else pieces, " \n")
+    is_word = np.asarray(pc.utf8_is_alpha(bare)) & file.ends_word.any()
+    coded = bare.filter(is_word).dictionary_encode()
+    words, others = coded.dictionary, pieces.filter(~is_word)
+    encoded = [
+        _encode_words(words[span], tokenizer, file.ends_word)
+        for span in text_spans(words, _BYTES_PER_CALL)
+    ] + [_encode_each(others[span], tokenizer) for span in text_spans(others, _BYTES_PER_CALL)]
+    places = len(words) - 1 + (~is_word).cumsum()
+    places[is_word] = coded.indices
+    return pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks().take(places)
+
+
 def _to_shard(batch: pa.RecordBatch, file: TokenizerFile, end_id: int) -> TokenShard:
-    tokenizer, (distinct, slots, offsets) = file.load(), file.pieces(batch["text"])
-    calls = (distinct[span].to_pylist() for span in text_spans(distinct, _BYTES_PER_CALL))
-    encoded = pa.concat_arrays([_encode_pieces(pieces, tokenizer, file) for pieces in calls])
-    width = pa.uint16() if max(file.n_ids - 1, end_id) < 1 << 16 else pa.uint32()
+    distinct, slots, offsets = file.pieces(batch["text"])
+    encoded = _encode_pieces(distinct, file)
+    width = pa.uint16() if max(len(file.ends_word) - 1, end_id) < 1 << 16 else pa.uint32()
     ids, offsets = substitute(slots, offsets, encoded.cast(pa.list_(width)))
     ended = np.insert(ids, offsets[1:], end_id)
     return TokenShard.build(batch["doc_id"], ended, offsets + np.arange(len(offsets)))

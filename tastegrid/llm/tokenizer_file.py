@@ -6,6 +6,7 @@ Words repeat, so a task that tokenizes each distinct piece once does a tenth of
 from __future__ import annotations
 
 import os
+import string
 from dataclasses import dataclass
 from pathlib import Path
 from typing import NamedTuple
@@ -13,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tastegrid.functions.batches import ship_with_tasks
 from tastegrid.llm.ragged import byte_view, offsets_of, text_spans
@@ -48,7 +50,9 @@ _LETTER = _byte_set(range(0x41, 0x5B)) | _byte_set(range(0x61, 0x7B))
 # The first bytes of U+00C0 to U+07FF, among which there is no white space.
 _VISIBLE_PAIR = _byte_set(range(0xC3, 0xE0))
 _GAP = _byte_set(b" \n")
-_GAP_OR_MARK = _GAP | _byte_set(b".,;:!?")
+# Any mark ends a word, but those that special tokens are spelled with must not be cut off.
+_MARKS = "".join(mark for mark in string.punctuation if mark not in "<>[]|_")
+_GAP_OR_MARK = _GAP | _byte_set(_MARKS.encode())
 
 
 def _cut(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -71,14 +75,13 @@ def _cut(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class TokenizerFile:
     """The content of a file of the tokenizers library. It travels with the tasks.
 
-    `separator` is one of its special tokens that leaves the text on both sides alone, if it has
-    any.
+    `ends_word` tells for each id whether it is marked as the last token of a pre-token.
     """
 
     definition: str
-    n_ids: int
     encodes_pieces_apart: bool
-    separator: str | None
+    ignores_case: bool
+    ends_word: np.ndarray
 
     @classmethod
     def read(cls, path: str) -> TokenizerFile:
@@ -86,18 +89,20 @@ class TokenizerFile:
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = _load(definition)
         added = tokenizer.get_added_tokens_decoder().values()
-        probe = " a ".join([_PROBE, *(token.content for token in added), _PROBE])
-        whole, *parts = (
-            tokenizer.encode(text, add_special_tokens=False).ids
-            for text in [probe, *_cut(pa.array([probe]))[0].to_pylist()]
-        )
-        plain = (t for t in added if not (t.lstrip or t.rstrip or t.single_word or t.normalized))
-        return cls(
-            definition,
-            n_ids=max(tokenizer.get_vocab().values()) + 1,
-            encodes_pieces_apart=whole == [each for part in parts for each in part],
-            separator=min((token.content for token in plain), key=len, default=None),
-        )
+        probe = " a ".join([_PROBE, "word".join(_MARKS), *(token.content for token in added), ""])
+        pieces = _cut(pa.array([probe]))[0].to_pylist()
+
+        def encode(*texts: str) -> list[int]:
+            encoded = tokenizer.encode_batch(list(texts), add_special_tokens=False)
+            return [number for each in encoded for number in each.ids]
+
+        ids = tokenizer.get_vocab()
+        ends_word = np.zeros(max(ids.values()) + 1, bool)
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if suffix and all(letter + suffix in ids for letter in ByteLevel.alphabet()):
+            ends_word[[number for token, number in ids.items() if token.endswith(suffix)]] = True
+        ignores_case = encode(string.ascii_uppercase) == encode(string.ascii_lowercase)
+        return cls(definition, encode(probe) == encode(*pieces), ignores_case, ends_word)
 
     def load(self) -> Tokenizer:
         """The library's tokenizer, without truncation or padding."""
