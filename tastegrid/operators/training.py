@@ -11,7 +11,7 @@ import logging
 import math
 import random
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +45,7 @@ class Training:
     """
 
     rank: int = 100
-    regularization: float | Column = 0.05
+    regularization: float = 0.05
     damping: float = 0.5
     tolerance: float = 0.005
     max_iterations: int = 50
@@ -101,46 +101,56 @@ def _as_side(solved: DataFrame, key: str, rank: int) -> DataFrame:
     )
 
 
+def train(
+    blocks: RatingBlocks,
+    item: str,
+    global_mean: float | Column,
+    training: Training,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> FactorModel:
+    """Refit items and users in turn until the error settles. `keep` stores the two results."""
+    start = F.expr(f"concat(array(0F), {_start_factors(training)})")
+    mean_square = F.coalesce(F.try_divide(F.sum("error"), F.sum("n")), F.lit(0.0))
+    sent, errors = blocks.wanted("item").withColumn("vector", start), [math.inf]
+    for _ in range(training.max_iterations):
+        items = blocks.refit("item", sent, training.damping)
+        users = blocks.refit("user", send(items), training.damping)
+        users, found = materialize_measured(users, rmse=F.sqrt(mean_square))
+        sent = send(users)
+        errors.append(found["rmse"])
+        if abs(errors[-1] - errors[-2]) < training.tolerance:
+            log.info("Training by %s converged, with the errors %s", item, errors[1:])
+            break
+    else:
+        log.warning("Training by %s has not converged, with the errors %s", item, errors[1:])
+
+    sides = {"user_id": users, item: blocks.refit("item", sent, training.damping)}
+
+    def store(key: str) -> DataFrame:
+        solved = sides[key].withColumnRenamed("vector", "solution")
+        return keep(_as_side(solved, key, training.rank))
+
+    users, items = for_each(users.sparkSession, sides, store).values()
+    return FactorModel(global_mean, users, items, item, training.rank)
+
+
 def alternate(
     ratings: DataFrame, item: str, global_mean: float | Column, training: Training
 ) -> FactorModel:
     """Learn biases and factors around a given mean from materialized `ratings`.
 
-    Ratings that share no ids do not affect each other. So with the mean and the regularization
-    given as columns, one call trains any number of separate models. They all stop together.
+    Ratings that share no ids do not affect each other. So with the mean given as a column, one call
+    trains any number of separate models. They all stop together.
     """
     rows = ratings.select(
         "user_id",
         F.col(item).alias("item_id"),
         F.col("restaurant_id" if "restaurant_id" in ratings.columns else item).alias("place_id"),
         (F.col("rating") - global_mean).alias("y"),
-        F.lit(training.regularization).cast("double").alias("penalty"),
+        F.lit(float(training.regularization)).alias("penalty"),
     )
-    start = F.expr(f"concat(array(0F), {_start_factors(training)})")
-    mean_square = F.coalesce(F.try_divide(F.sum("error"), F.sum("n")), F.lit(0.0))
     with scratch_scope(ratings.sparkSession) as keep:
-        blocks, errors = RatingBlocks.of(rows), [math.inf]
-        sent = blocks.wanted("item").withColumn("vector", start)
-        for _ in range(training.max_iterations):
-            items = blocks.refit("item", sent, training.damping)
-            users = blocks.refit("user", send(items), training.damping)
-            users, found = materialize_measured(users, rmse=F.sqrt(mean_square))
-            sent = send(users)
-            errors.append(found["rmse"])
-            if abs(errors[-1] - errors[-2]) < training.tolerance:
-                log.info("Training by %s converged, with the errors %s", item, errors[1:])
-                break
-        else:
-            log.warning("Training by %s has not converged, with the errors %s", item, errors[1:])
-
-        sides = {"user_id": users, item: blocks.refit("item", sent, training.damping)}
-
-        def store(key: str) -> DataFrame:
-            solved = sides[key].withColumnRenamed("vector", "solution")
-            return keep(_as_side(solved, key, training.rank))
-
-        users, items = for_each(ratings.sparkSession, sides, store).values()
-    return FactorModel(global_mean, users, items, item, training.rank)
+        return train(RatingBlocks.of(rows), item, global_mean, training, keep)
 
 
 def fit_factors(ratings: DataFrame, item: str, training: Training = Training()) -> FactorModel:

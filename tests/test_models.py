@@ -202,8 +202,11 @@ def test_the_learned_blend_is_the_ridge_solution(spark, odd_dir):
     np.testing.assert_allclose(found.coefficient, expected)
 
 
-def test_tuning_prefers_the_sensible_setting(spark, small_dir):
+def test_tuning_prefers_the_sensible_setting(spark, small_dir, written_plans):
     report = models.tune_factors(spark, small_dir, ranks=[1, 12], regularizations=[0.05, 50.0])
+    iterations = [plan for plan in written_plans if "FlatMapCoGroupsInArrow" in plan]
+    assert iterations
+    assert not any("Bucketed: false" in plan for plan in iterations)
     report = report.toPandas()
     assert len(report) == 8
     assert (report.n_folds == 3).all()
