@@ -15,6 +15,7 @@ from tastegrid.operators.factor_model import FactorModel
 from tastegrid.operators.neighborhood import neighborhoods
 from tastegrid.operators.skew import lookup
 from tastegrid.operators.spatial import within
+from tastegrid.session import together
 from tastegrid.sources.jdbc import Database, read_query
 from tastegrid.sources.models import ModelStore
 from tastegrid.sources.parquet import read_table
@@ -123,6 +124,10 @@ class Inputs:
         """The neighbourhoods of the anchors."""
         return self._once(radius, lambda: neighborhoods(self._active_users(), self.places, radius))
 
+    def near_and_ratings(self, radius: Radius) -> list[DataFrame]:
+        """`near` and `menu_ratings`, made side by side."""
+        return together(self.spark, lambda: self.near(radius), lambda: self.menu_ratings)
+
     def reviews_near(self, lat: float, lng: float, radius: Radius) -> DataFrame:
         """The reviews of the restaurants near one point."""
         nearby = materialize(within(self.places, lat, lng, radius).select("restaurant_id"))

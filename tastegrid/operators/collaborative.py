@@ -14,8 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.functions.geo import Radius
-from tastegrid.operators.neighborhood import cohort_reach, is_seated, neighborhoods
+from tastegrid.operators.neighborhood import cohort_reach, is_seated
 from tastegrid.operators.ordering import best_first, top_k
 from tastegrid.operators.ratings import MENU
 from tastegrid.operators.scores import RANK_DECIMALS, SCORE_KEY, restaurant_scores, shape_scores
@@ -110,11 +109,8 @@ def cf_scores(votes: Votes) -> DataFrame:
     return shape_scores(mean_menu_scores(votes))
 
 
-def fresh_cf_scores(
-    users: DataFrame, places: DataFrame, ratings: DataFrame, radius: Radius
-) -> DataFrame:
+def fresh_cf_scores(near: DataFrame, ratings: DataFrame) -> DataFrame:
     """`cf_scores` with similarities computed from the same materialized menu `ratings`."""
-    near = neighborhoods(users, places, radius)
     neighbors = materialize(positive_neighbors(user_similarity(near, ratings)))
     return cf_scores(Votes.of(near, ratings, neighbors))
 

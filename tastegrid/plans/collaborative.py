@@ -10,14 +10,15 @@ from tastegrid.functions.geo import DEFAULT_RADIUS_M, Radius
 from tastegrid.functions.time import moment
 from tastegrid.inputs import Inputs, Source
 from tastegrid.operators import collaborative, evaluation, ratings
+from tastegrid.operators.neighborhood import neighborhoods
 from tastegrid.sources.schemas import SIMILARITIES
 from tastegrid.workspace import materialize
 
 
 def _stored_votes(spark: SparkSession, source: Source, radius_m: float) -> collaborative.Votes:
     inputs = Inputs(spark, source)
-    near = inputs.near(Radius.meters(radius_m))
-    return collaborative.Votes.of(near, inputs.menu_ratings, inputs.table(SIMILARITIES))
+    near, rated = inputs.near_and_ratings(Radius.meters(radius_m))
+    return collaborative.Votes.of(near, rated, inputs.table(SIMILARITIES))
 
 
 def neighbor_ratings(
@@ -76,8 +77,7 @@ def recommend_cf(
 ) -> DataFrame:
     """Restaurant scores straight from the reviews, with freshly computed similarities."""
     inputs = Inputs(spark, source)
-    radius = Radius.meters(radius_m)
-    return collaborative.fresh_cf_scores(inputs.users, inputs.places, inputs.menu_ratings, radius)
+    return collaborative.fresh_cf_scores(*inputs.near_and_ratings(Radius.meters(radius_m)))
 
 
 RECOMMEND_CF_SQL = f"WITH {sql.FRESH_CF} SELECT * FROM cf_scores"
@@ -96,8 +96,8 @@ def cf_holdout_error(
     # Only the scores of users who wrote something later can be tested.
     tested = materialize(ratings.active_users(inputs.users, later))
     known = materialize(ratings.menu_ratings(earlier).drop("n_reviews"))
-    scored = collaborative.fresh_cf_scores(tested, inputs.places, known, Radius.meters(radius_m))
-    return evaluation.later_error(scored, earlier, later)
+    near = neighborhoods(tested, inputs.places, Radius.meters(radius_m))
+    return evaluation.later_error(collaborative.fresh_cf_scores(near, known), earlier, later)
 
 
 CF_HOLDOUT_ERROR_SQL = f"""WITH earlier AS (

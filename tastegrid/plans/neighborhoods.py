@@ -136,7 +136,7 @@ def rater_stats(
 ) -> DataFrame:
     """Every rater within each active user's neighbourhood, and whether their ratings vary there."""
     inputs = Inputs(spark, source)
-    return neighborhood.rater_stats(inputs.near(Radius.meters(radius_m)), inputs.menu_ratings)
+    return neighborhood.rater_stats(*inputs.near_and_ratings(Radius.meters(radius_m)))
 
 
 RATER_STATS_SQL = f"""WITH {sql.NEAR}, {sql.MENU_RATINGS}
@@ -150,7 +150,7 @@ def impute_user_mean(
 ) -> DataFrame:
     """Each active user's ratings of nearby menus, with the gaps filled by their own local mean."""
     inputs = Inputs(spark, source)
-    return neighborhood.impute_user_mean(inputs.near(Radius.meters(radius_m)), inputs.menu_ratings)
+    return neighborhood.impute_user_mean(*inputs.near_and_ratings(Radius.meters(radius_m)))
 
 
 IMPUTE_USER_MEAN_SQL = f"""WITH {sql.NEAR}, {sql.MENU_RATINGS}, cells AS (

@@ -29,7 +29,7 @@ def user_similarity(
 ) -> DataFrame:
     """Each active user's similarity to everyone who rated restaurants near them."""
     inputs = Inputs(spark, source)
-    return similarity.user_similarity(inputs.near(Radius.meters(radius_m)), inputs.menu_ratings)
+    return similarity.user_similarity(*inputs.near_and_ratings(Radius.meters(radius_m)))
 
 
 USER_SIMILARITY_SQL = f"WITH {sql.SIMILARITIES} SELECT * FROM similarities"

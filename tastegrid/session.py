@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -88,3 +88,8 @@ def for_each(
             for item in items
         }
         return {item: future.result() for item, future in running.items()}
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of some independent steps, which run side by side."""
+    return list(for_each(spark, steps, lambda step: step()).values())

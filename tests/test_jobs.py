@@ -12,7 +12,7 @@ from tastegrid import plain_sql as sql
 from tastegrid.inputs import Inputs
 from tastegrid.jobs import daily, incremental, models, upkeep
 from tastegrid.jobs.models import publish_tuned_models
-from tastegrid.operators import recommend, similarity
+from tastegrid.operators import similarity
 from tastegrid.operators.training import Training
 from tastegrid.plans import neighborhoods, saved_model
 from tastegrid.sources import jdbc
@@ -34,7 +34,7 @@ def test_a_stopped_daily_run_resumes_with_the_unfinished_jobs_after_midnight(
 
     with monkeypatch.context() as patch:
         patch.setattr(daily, "_today", lambda: "monday")
-        patch.setattr(recommend, "restaurant_model_scores", stop)
+        patch.setitem(daily._MODELS, "user_predict_1", ("restaurant", stop))
         with pytest.raises(RuntimeError, match="stopped"):
             run()
     monkeypatch.setattr(similarity, "user_similarity", stop)
