@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.batches import ship_with_tasks, to_lists, to_matrix
 from tastegrid.llm.corpus import bounded_sample, or_empty
 from tastegrid.llm.ragged import from_ragged, offsets_of, owners, runs, text_spans, to_ragged
-from tastegrid.workspace import materialize
+from tastegrid.workspace import materialize_bucketed
 
 UNDETERMINED = "und"
 
@@ -145,21 +145,26 @@ def _inverse_document_frequencies(labelled: DataFrame, settings: Training) -> np
 
 
 def _examples(labelled: DataFrame, model: LanguageModel) -> DataFrame:
-    """The sample as TF-IDF vectors. Copies of a text count once, so none is on both sides."""
+    """The sample as TF-IDF vectors, bucketed by shard so that no epoch has to shuffle them.
+
+    Copies of a text count once, so none both trains and calibrates.
+    """
     settings, idf = model.settings, model.idf
 
     def vectorize(strings: pa.Array) -> pa.Array:
         parts = [tf_idf(part, idf) for part in ngram_counts(strings, settings)]
         features = pa.concat_arrays([to_ragged(part.features, part.offsets) for part in parts])
         values = pa.concat_arrays([to_ragged(part.values, part.offsets) for part in parts])
+        values = values.cast(pa.list_(pa.float32()))
         return pa.StructArray.from_arrays([features, values], ["features", "values"])
 
     keyed = labelled.withColumn("key", F.xxhash64("text"))
     sample = bounded_sample(keyed, settings.max_examples_per_language, settings.shards, ["lang"])
-    vector = F.arrow_udf(vectorize, "features array<int>, values array<double>")("text")
+    vector = F.arrow_udf(vectorize, "features array<int>, values array<float>")("text")
     label = F.array_position(F.lit(list(model.languages)), F.col("lang")) - 1
-    rows = sample.select("shard", "rank", label.alias("label"), vector.alias("vector"))
-    return materialize(rows.select("shard", "rank", "label", "vector.*"))
+    buckets = 2 * settings.shards
+    rows = sample.repartition(buckets, "shard").withColumns({"label": label, "vector": vector})
+    return materialize_bucketed(rows.select("shard", "rank", "label", "vector.*"), "shard", buckets)
 
 
 def _vectors(examples: pa.Table | pa.RecordBatch) -> Sparse:
