@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.operators.ordering import top_k
+from tastegrid.operators.sizing import scanned_bytes
 from tastegrid.workspace import materialize_measured
 
 DOCUMENT_KEY = ("doc_id", "text_key")
@@ -20,10 +21,18 @@ DOCUMENT_KEY = ("doc_id", "text_key")
 # A table of ids or hashes is broadcast up to this many rows, which is some tens of megabytes.
 BROADCAST_ROWS = 250_000
 
+_LEAST_BYTES_PER_TASK = 1 << 20
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table kept as `<folder>/<name>.parquet`, with all its columns."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    rows = spark.read.parquet(f"{folder}/{name}.parquet")
+    size = scanned_bytes(rows)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    # A small file is a single row group, which would leave all but one core idle.
+    is_lumpy = size < _ROW_GROUP_BYTES and len(rows.inputFiles()) < tasks
+    return rows.repartition(tasks) if is_lumpy else rows
 
 
 def or_empty(text: Column) -> Column:
