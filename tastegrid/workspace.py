@@ -57,11 +57,11 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "table")
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute `rows` once and return a scan of the result, in session `reader` if one is given."""
     spark = reader or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
