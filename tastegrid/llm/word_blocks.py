@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +35,9 @@ _SCHEMA = (
 )
 _BYTES_AT_ONCE = 1 << 18
 
-_LEAN_ON_DISK = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+# The setting belongs to the whole session, so threads take turns to change and restore it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTING_LOCK = Lock()
 
 # A slot is stored as its lowest byte, and in three more only if it is this large or larger.
 _FIRST_WIDE_SLOT = 128
@@ -123,8 +123,8 @@ class WordBlocks:
 
 def write_and_free(rows: DataFrame) -> DataFrame:
     """Materialize `rows` compactly, and free the shuffle files behind them at once."""
-    with session_settings(rows.sparkSession, _LEAN_ON_DISK):
-        return materialize(rows)
+    with _SETTING_LOCK, session_settings(rows.sparkSession, _FREE_SHUFFLES):
+        return materialize(rows, compression="zstd")
 
 
 def in_waves(waves: int, step: Callable[[int], DataFrame]) -> DataFrame:

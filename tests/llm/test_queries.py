@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tastegrid.llm import queries
+from tastegrid.llm.word_blocks import write_and_free
 from tastegrid.session import for_each
 from tastegrid.workspace import materialize
 from tests.llm.samples import ODD_TEXTS, SCHEMAS, documents, odd_rows, prose, write_corpus
@@ -85,6 +86,13 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, tmp_path):
         assert result.isEmpty()
 
 
+def test_queries_that_run_side_by_side_leave_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    for_each(spark, range(8), lambda n: write_and_free(spark.range(n)))
+    assert {name: spark.conf.get(name) for name in before} == before
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_each_stage_drops_what_was_planted_for_it(spark, planted_dir):
     docs = spark.read.parquet(f"{planted_dir}/documents.parquet")
     for (_, stage), planted in zip(corpus_pipeline.STAGES, [range(60, 90), [90], [91], [92]]):
