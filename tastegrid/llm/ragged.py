@@ -96,6 +96,8 @@ def regroup(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Record
                 held, size = [], 0
     if held:
         yield pa.concat_batches(held)
+    # Spark keeps idle workers alive, and Arrow would let each keep all the memory it has used.
+    pa.default_memory_pool().release_unused()
 
 
 ship_with_tasks(__name__)
