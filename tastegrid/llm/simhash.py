@@ -35,8 +35,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 SEGMENT_BITS = 2
 _SAME_SIDE_OF_WALL = 5 / 8
 
-# A crowded cell is cut into slices of this size, and each pair of slices is searched on its own.
+# A crowded cell is cut into slices, and each pair of slices is searched on its own. A point is
+# copied once per slice, so larger cells get larger slices, within these bounds.
 SLICE_POINTS = 512
+MAX_SLICE_POINTS = 32_768
 
 # Shuffling one point takes about as long as this many comparisons inside a cell.
 _SHUFFLE_COST = 100
@@ -146,7 +148,9 @@ def _forest(cells: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
 
 def _split_crowded(placed: DataFrame) -> DataFrame:
     """Replace each crowded cell by one cell per pair of its slices."""
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / SLICE_POINTS).alias("slices"))
+    n_points = F.count("*")
+    slices = F.greatest(F.sqrt(2 * n_points / SLICE_POINTS), n_points / MAX_SLICE_POINTS)
+    sizes = placed.groupBy("cell").agg(F.ceil(slices).alias("slices"))
     crowded, found = materialize_measured(sizes.where("slices > 2"), n=F.count("*"))
     if not found["n"]:
         return placed
