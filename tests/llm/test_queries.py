@@ -1,12 +1,17 @@
 """The corpus queries against their SQL and on empty tables, and the pipeline from end to end."""
 
 import hashlib
+import struct
+import zlib
 
 import duckdb
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tastegrid import cli
 from tastegrid.llm import queries
+from tastegrid.llm.tokenizer_file import tokenizer_path
 from tastegrid.llm.word_blocks import write_and_free
 from tastegrid.session import for_each
 from tastegrid.workspace import materialize
@@ -93,6 +98,23 @@ def test_queries_that_run_side_by_side_leave_the_session_as_it_was(spark):
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
 
 
+def test_the_command_line_writes_token_files_and_describes_them(spark, tmp_path):
+    source = write_corpus(tmp_path, documents=[(2, "Hello"), (1, None)])
+    options = f"--source {source} --output {tmp_path}/tokens --end-id 7 --save {tmp_path}/report"
+    cli.main(f"stored_token_ids {options}".split(), cli.commands_in(queries))
+    (hello,) = Tokenizer.from_file(tokenizer_path(queries.WORD_TOKENIZER)).encode("Hello").ids
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == [
+        (1, 0, 1, zlib.crc32(struct.pack("<I", 7))),
+        (2, 1, 2, zlib.crc32(struct.pack("<2I", hello, 7))),
+    ]
+
+
+def test_a_document_is_over_the_limit_only_beyond_it(spark, tmp_path):
+    source = write_corpus(tmp_path, documents=[(1, "a " * 2048), (2, "é " + "a " * 2048)])
+    expected = [(1, 4096, 2048, False), (2, 4099, 2049, True)]
+    assert rows_of(queries.token_counts(spark, source)) == expected
+
+
 def test_each_stage_drops_what_was_planted_for_it(spark, planted_dir):
     docs = spark.read.parquet(f"{planted_dir}/documents.parquet")
     for (_, stage), planted in zip(corpus_pipeline.STAGES, [range(60, 90), [90], [91], [92]]):
