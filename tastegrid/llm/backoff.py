@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.batches import ship_with_tasks
 from tastegrid.llm.corpus import texts
 from tastegrid.llm.ragged import from_ragged, offsets_of, owners, runs, to_ragged
+from tastegrid.llm.splitting import matches_of
 from tastegrid.llm.word_blocks import Block, WordBlocks, in_waves, slots_of
 from tastegrid.operators.skew import spread
 
@@ -176,7 +177,8 @@ def _score_block(
 
 
 def _blocks(docs: DataFrame, model: Backoff) -> WordBlocks:
-    return WordBlocks.of(texts(docs).withColumn("text", F.lower("text")), WORD, model.block_bytes)
+    lowered = texts(docs).withColumn("text", F.lower("text"))
+    return WordBlocks.of(lowered, matches_of(WORD), model.block_bytes)
 
 
 def backoff_scores(

@@ -32,6 +32,7 @@ from tastegrid.llm.ragged import (
     to_binary,
     to_ragged,
 )
+from tastegrid.llm.splitting import pre_tokens_of
 from tastegrid.llm.word_blocks import WordBlocks, in_waves, slots_of, write_and_free
 from tastegrid.workspace import materialize
 
@@ -140,7 +141,7 @@ def encode(
     through. The join runs in `waves` over ranges of words, so more of them need less disk.
     """
     id_type = vocabulary.ids.dtype
-    blocks = WordBlocks.of(texts(docs), pattern, block_bytes)
+    blocks = WordBlocks.of(texts(docs), pre_tokens_of(pattern), block_bytes)
     used = blocks.table.select("block", F.posexplode("words").alias("slot", "word"))
 
     def ids_of(words: pa.Array) -> pa.Array:

@@ -16,12 +16,12 @@ from threading import Lock
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tastegrid.functions.batches import ship_with_tasks
 from tastegrid.llm.ragged import regroup, text_spans, to_ragged
+from tastegrid.llm.splitting import Split
 from tastegrid.operators.sizing import tasks_for
 from tastegrid.session import session_settings
 from tastegrid.workspace import materialize, materialize_bucketed
@@ -62,10 +62,9 @@ def slots_of(block: Block) -> np.ndarray:
     return slots
 
 
-def _to_block(batch: pa.RecordBatch, word: regex.Pattern) -> pa.RecordBatch:
+def _to_block(batch: pa.RecordBatch, split: Split) -> pa.RecordBatch:
     def explode(strings: pa.Array) -> pa.Array:
-        found = [word.findall(text, concurrent=False) for text in strings.to_pylist()]
-        return pa.array(found, pa.list_(pa.string()))
+        return pa.array(split(strings), pa.list_(pa.string()))
 
     strings = batch["text"]
     exploded = pa.chunked_array(explode(strings[s]) for s in text_spans(strings, _BYTES_AT_ONCE))
@@ -94,13 +93,10 @@ class WordBlocks:
     n_positions: int
 
     @classmethod
-    def of(cls, rows: DataFrame, pattern: str, block_bytes: int) -> WordBlocks:
-        """Split each never-null `text` into the matches of `pattern`, and write the blocks."""
-        word = regex.compile(pattern)
-        if word.groups:
-            raise ValueError("the pattern must not have capturing groups")
+    def of(cls, rows: DataFrame, split: Split, block_bytes: int) -> WordBlocks:
+        """Split each never-null `text` into its words, and write the blocks."""
         blocks = rows.select("doc_id", "text").mapInArrow(
-            lambda batches: (_to_block(batch, word) for batch in regroup(batches, block_bytes)),
+            lambda batches: (_to_block(batch, split) for batch in regroup(batches, block_bytes)),
             _SCHEMA,
         )
         seen, numbered = Observation(), blocks.withColumn("block", F.monotonically_increasing_id())

@@ -120,6 +120,8 @@ def test_bpe_equals_tiktoken_and_decodes_to_the_text(spark):
         "ranks", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     rows.append((2000, "".join(token.decode(errors="ignore") for token in ranks)))
+    # Letters and a digit that only recent versions of Unicode know.
+    rows.append((2001, "a\u088f's \ua7ce't 1\U00011de0'll 日\U000323b0'd"))
     vocabulary = bpe.Vocabulary.read(path)
     encoded = bpe.encode(documents(spark, rows), vocabulary, block_bytes=10_000, waves=3)
     texts = [(doc_id, text or "") for doc_id, text in rows]
