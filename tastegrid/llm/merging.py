@@ -2,6 +2,9 @@
 
 In each step every word applies its own lowest-ranked pair, all words at the same time. Words with
 no pair left drop out, and only the pairs next to a merge are looked up again.
+
+A word takes one step per rank that it uses, which is thousands for a long one. So a long word is
+first parted wherever no merge can ever join its symbols, and the parts merge as words of their own.
 """
 
 from __future__ import annotations
@@ -12,10 +15,38 @@ from dataclasses import dataclass
 import numpy as np
 
 from tastegrid.functions.batches import ship_with_tasks
-from tastegrid.llm.ragged import owners, runs
+from tastegrid.llm.ragged import offsets_of, owners, row_sums, runs
+from tastegrid.operators.components import unite
 
 _NO_PAIR = np.iinfo(np.int32).max
 _JUST_MERGED = -1
+_LONG_WORD = 64
+
+
+@dataclass(frozen=True)
+class _Seams:
+    """Which neighbours a merge may join, now or after any others.
+
+    A merged symbol ends like its right part and begins like its left one. So the `ending` before a
+    place and the `beginning` after it never change, and only the `joinable` pairs of them matter.
+    """
+
+    ending: np.ndarray
+    beginning: np.ndarray
+    joinable: np.ndarray
+
+    @classmethod
+    def of(cls, left: np.ndarray, right: np.ndarray, products: np.ndarray) -> _Seams:
+        # The last entry stands for all the symbols beyond those that the merges name.
+        size = np.max([left, right, products], initial=0) + 2
+        ending, beginning = (unite(np.arange(size), products, part) for part in (right, left))
+        return cls(ending, beginning, np.unique(ending[left] << 32 | beginning[right]))
+
+    def lasting(self, at: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Those of the places `at` whose symbol never merges with the one before it."""
+        before = self.ending.take(symbols[at - 1], mode="clip")
+        after = self.beginning.take(symbols[at], mode="clip")
+        return at[~np.isin(before << 32 | after, self.joinable)]
 
 
 @dataclass(frozen=True)
@@ -26,6 +57,7 @@ class Merges:
     ranks: np.ndarray
     products: np.ndarray
     everywhere: np.ndarray
+    seams: _Seams
 
     @classmethod
     def from_rules(cls, rules: Sequence[tuple[int, int, int]]) -> Merges:
@@ -39,7 +71,8 @@ class Merges:
         np.minimum.at(first_use, right, ranks)
         pairs = np.append(left << 32 | right, np.iinfo(np.int64).max)
         order = np.argsort(pairs, kind="stable").astype(np.int32)
-        return cls(pairs[order], order, products.astype(np.int32), first_use[products] > ranks)
+        everywhere, seams = first_use[products] > ranks, _Seams.of(left, right, products)
+        return cls(pairs[order], order, products.astype(np.int32), everywhere, seams)
 
     def _ranks_at(self, at: np.ndarray, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
         after = np.minimum(at + 1, len(symbols) - 1)
@@ -50,6 +83,13 @@ class Merges:
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols that survive in words of the given lengths, and how many each word keeps."""
+        offsets, in_long_words = offsets_of(lengths), np.repeat(lengths > _LONG_WORD, lengths)
+        seams = self.seams.lasting(np.flatnonzero(in_long_words), symbols)
+        cuts = np.sort(np.concatenate([offsets, seams]))
+        survivors, per_part = self._merge(symbols, np.diff(cuts))
+        return survivors, row_sums(per_part, np.searchsorted(cuts, offsets))
+
+    def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         symbols, word = symbols.astype(np.int32), owners(lengths)
         rank = self._ranks_at(np.arange(len(symbols)), symbols, word)
         finished = [(word[:0], symbols[:0])]

@@ -53,6 +53,32 @@ def test_merging_in_step_equals_merging_one_pair_at_a_time(rules, words):
     assert (symbols.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_long_words_are_parted_only_where_nothing_can_merge(seed):
+    rng, made = random.Random(seed), {}
+    for symbol in range(4, 16):
+        made[rng.randrange(symbol), rng.randrange(symbol)] = symbol
+    rules = [(*pair, symbol) for pair, symbol in made.items()]
+    words = [rng.choices([0, 1, 2, 3, 99], [9, 9, 9, 9, 1], k=n) for n in (300, 0, 5, 200, 0)]
+    lengths = np.array([len(word) for word in words])
+    symbols, counts = Merges.from_rules(rules).apply(np.array(sum(words, [])), lengths)
+    expected = [merged_by_hand(word, rules) for word in words]
+    assert (symbols.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+
+def test_words_without_a_break_are_encoded_as_by_tiktoken():
+    vocabulary = bpe.Vocabulary.read(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    ranks = dict(zip(vocabulary.tokens.to_pylist(), vocabulary.ids.tolist()))
+    library = tiktoken.Encoding("whole", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    # Latin, Cyrillic and Chinese letters.
+    alphabets = [range(0x61, 0x7B), range(0x430, 0x450), range(0x4E00, 0x6000)]
+    rng = random.Random(7)
+    words = ["".join(map(chr, rng.choices(letters, k=30_000))) for letters in alphabets]
+    packed = vocabulary.encode_words(pa.array(words)).to_pylist()
+    found = [np.frombuffer(ids, vocabulary.ids.dtype).tolist() for ids in packed]
+    assert found == [library.encode_ordinary(word) for word in words]
+
+
 @BOTH_TOKENIZERS
 def test_counts_equal_the_library_s(spark, name):
     rows, tokenizer = jumbled_rows(), Tokenizer.from_file(tokenizer_path(name))
