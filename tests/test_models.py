@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastegrid import plain_sql as sql
 from tastegrid.inputs import Inputs
 from tastegrid.operators import rating_blocks, ridge, training
-from tastegrid.operators.backtest import backtest
+from tastegrid.operators.backtest import History, backtest
 from tastegrid.operators.factor_model import FactorModel
 from tastegrid.operators.training import Holdout, Training
 from tastegrid.plans import collaborative, models, neighborhoods, saved_model, scores
@@ -252,6 +252,36 @@ def test_a_backtest_breaks_ties_by_the_original_restaurant_id(spark, tmp_path):
     assert report.where("recommender = 'cf'").first().precision_at_1 == 1
 
 
+def test_a_backtest_offers_no_restaurant_whose_reviews_name_no_menu(spark, tmp_path):
+    january, february = datetime(2024, 1, 5), datetime(2024, 2, 5)
+    given = {
+        "user_info": [(1, 37.5, 127.0)],
+        "restaurant_info": [(n, None, None, 37.5, 127.0) for n in (10, 20)],
+        "reviews": [
+            (1, 1, 10, 100, 1, january),
+            (2, 1, 20, -1, 0, january),
+            (3, 1, 10, 100, 1, february),
+            (4, 1, 20, 200, 1, february),
+        ],
+    }
+    report = models.backtest_recommenders(spark, tables.write_tables(tmp_path, given), rank=2)
+    scored = dict(report.select("recommender", "n_scored").collect())
+    assert scored == {"cf": 2, "menu_model": 2, "restaurant_model": 1}
+
+
+def test_ratings_at_each_cutoff_are_running_totals_that_are_copied_last(spark, tmp_path):
+    verdicts = [(None, 1), (1, 0), (1, 0), (3, 1), (3, None), (4, 0)]
+    written = [(month and datetime(2024, month, 9), like) for month, like in verdicts]
+    rows = [(n, 1, 10, 100, like, at) for n, (at, like) in enumerate(written)]
+    rows.append((9, 2, 10, 100, 1, datetime(2024, 2, 1)))
+    history = History.of(Inputs(spark, tables.write_tables(tmp_path, {"reviews": rows})).reviews)
+    found = history.ratings(["user_id", "restaurant_id"])
+    by_month = sorted((row.cutoff.month, row.rating) for row in found.collect())
+    assert by_month == [(2, 1 / 3), (3, 1 / 3), (3, 1), (4, 1 / 2), (4, 1)]
+    after_copying, _ = plan_of(history.ratings(["user_id"])).split("explode")
+    assert "Exchange" not in after_copying
+
+
 @pytest.mark.parametrize(
     ("query", "n_rows"),
     [
