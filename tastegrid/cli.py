@@ -58,10 +58,14 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, h
         parser.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
         parser.add_argument("--interval", help='keep running, with a batch every e.g. "1 minute"')
         return
+    flag = f"--{parameter.name.replace('_', '-')}"
+    if hint is bool:
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        return
     required = parameter.name in ("source", "output")
     hint = next((kind for kind in get_args(hint) if get_origin(kind) is Sequence), hint)
     parser.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        flag,
         type=next((kind for kind in (hint, *get_args(hint)) if kind in (int, float)), str),
         nargs="+" if get_origin(hint) is Sequence else None,
         required=required,

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.geo import Radius
@@ -96,13 +96,21 @@ def send_to_cohorts(
     return balanced_join(lists, rater_rows, keys, salts)
 
 
-def by_anchor_and_rater(sent: DataFrame, *more_keys: str) -> GroupedData:
+def by_anchor_and_rater(
+    sent: DataFrame, *more_keys: str, needing: Column | None = None
+) -> GroupedData:
     """Expand the rows from `send_to_cohorts`, and group them with no further shuffle.
 
-    `member` is the anchor's position in the carried lists.
+    `member` is the anchor's position in the carried lists. With `needing`, a pair is expanded only
+    if that holds for one of its rows; the other rows must then carry no lists.
     """
     # Sorting the few packed rows keeps the groups that are being added to in the processor's cache.
     packed = spread(sent, "cohort", "user_id").sortWithinPartitions("cohort", "user_id")
+    if needing is not None:
+        lists = F.collect_set(F.when(needing, F.col("anchors")))
+        wanted = F.flatten(lists.over(Window.partitionBy("cohort", "user_id")))
+        anchors = F.when(needing, F.col("anchors")).otherwise(F.array_intersect("anchors", wanted))
+        packed = packed.withColumn("anchors", anchors)
     expanded = packed.select("*", F.posexplode("anchors").alias("member", "anchor_id"))
     return expanded.groupBy("cohort", "anchor_id", "user_id", *more_keys)
 

@@ -44,12 +44,13 @@ def _edges(sums: DataFrame, correlation: Column) -> DataFrame:
     )
 
 
-def user_similarity(near: DataFrame, ratings: DataFrame) -> DataFrame:
+def user_similarity(near: DataFrame, ratings: DataFrame, shared_only: bool = False) -> DataFrame:
     """Each anchor's (`user_id`) similarity to everyone (`target_user_id`) who rated near them.
 
     Only menu ratings inside the anchor's neighbourhood count, so the reverse pair generally
     differs. Users whose ratings there are all equal are left out on both sides. Self, zero and
-    negative pairs are included.
+    negative pairs are included. With `shared_only`, pairs that share no menu, whose similarity is
+    0, are never formed.
     """
     rating = F.col("rating")
     profiles = rating_profiles(own_ratings(near, ratings), "anchor_id").where(F.isnotnull("norm"))
@@ -70,7 +71,7 @@ def user_similarity(near: DataFrame, ratings: DataFrame) -> DataFrame:
         send_to_cohorts(weights, ratings, MENU, salts, carry=["weight"]), allowMissingColumns=True
     )
     weight = F.get("weight", "member")
-    sums = by_anchor_and_rater(sent).agg(
+    sums = by_anchor_and_rater(sent, needing=F.isnotnull("weight") if shared_only else None).agg(
         *(F.sum(name).alias(name) for name in ("n", "sum", "squares")),
         (F.max("high") - F.min("low")).alias("range"),
         total(weight * rating).alias("weighted"),

@@ -25,11 +25,17 @@ def _weights(key: str, rows: str = "ratings") -> str:
 
 
 def user_similarity(
-    spark: SparkSession, source: Source, radius_m: float = DEFAULT_RADIUS_M
+    spark: SparkSession,
+    source: Source,
+    radius_m: float = DEFAULT_RADIUS_M,
+    shared_only: bool = False,
 ) -> DataFrame:
-    """Each active user's similarity to everyone who rated restaurants near them."""
-    inputs = Inputs(spark, source)
-    return similarity.user_similarity(*inputs.near_and_ratings(Radius.meters(radius_m)))
+    """Each active user's similarity to everyone who rated restaurants near them.
+
+    `shared_only` leaves out the pairs without a common menu, whose similarity is 0.
+    """
+    near, menu_ratings = Inputs(spark, source).near_and_ratings(Radius.meters(radius_m))
+    return similarity.user_similarity(near, menu_ratings, shared_only)
 
 
 USER_SIMILARITY_SQL = f"WITH {sql.SIMILARITIES} SELECT * FROM similarities"

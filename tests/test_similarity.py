@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tastegrid.cli import build_parser
 from tastegrid.functions.geo import Radius
 from tastegrid.inputs import Inputs
 from tastegrid.operators import collaborative, neighborhood, similarity
@@ -29,6 +30,18 @@ def test_similarity_depends_on_whose_neighbourhood_it_is(spark, village_dir):
     assert as_dict(tastes.user_similarity(spark, village_dir)) == pytest.approx(pairs)
 
 
+def test_pairs_without_a_common_menu_can_be_left_out(spark, village_dir):
+    everyone = as_dict(tastes.user_similarity(spark, village_dir))
+    sharing = as_dict(tastes.user_similarity(spark, village_dir, shared_only=True))
+    assert sharing == pytest.approx({pair: value for pair, value in everyone.items() if value})
+
+
+@pytest.mark.parametrize("flags", [[], ["--shared-only"]])
+def test_shared_only_is_a_flag_of_the_command_line(flags):
+    parser = build_parser({"similarity": tastes.user_similarity})
+    assert parser.parse_args(["similarity", "--source", "in", *flags]).shared_only is bool(flags)
+
+
 def test_scores_and_coverage_of_the_village(spark, village_dir):
     expected = {
         1: {10: 0.862372, 20: 0.5},
