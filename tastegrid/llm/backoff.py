@@ -178,7 +178,7 @@ def _score_block(
 
 def _blocks(docs: DataFrame, model: Backoff) -> WordBlocks:
     lowered = texts(docs).withColumn("text", F.lower("text"))
-    return WordBlocks.of(lowered, matches_of(WORD), model.block_bytes)
+    return WordBlocks.of(lowered, matches_of(WORD), model.block_bytes, by_pieces=True)
 
 
 def backoff_scores(

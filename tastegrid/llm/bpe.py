@@ -141,7 +141,9 @@ def encode(
     through. The join runs in `waves` over ranges of words, so more of them need less disk.
     """
     id_type = vocabulary.ids.dtype
-    blocks = WordBlocks.of(texts(docs), pre_tokens_of(pattern), block_bytes)
+    # Another pattern's matches might span pieces.
+    by_pieces = pattern == SPLIT_PATTERN
+    blocks = WordBlocks.of(texts(docs), pre_tokens_of(pattern), block_bytes, by_pieces)
     used = blocks.table.select("block", F.posexplode("words").alias("slot", "word"))
 
     def ids_of(words: pa.Array) -> pa.Array:

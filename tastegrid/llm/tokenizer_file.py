@@ -71,6 +71,17 @@ def _cut(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.diff(np.searchsorted(cuts, offsets))
 
 
+def to_pieces(strings: pa.Array, apart: bool) -> Pieces:
+    """Texts cut `apart` before white space and between a letter and a mark, or else left whole."""
+    if apart:
+        chunks, counts = zip(*(_cut(strings[s]) for s in text_spans(strings, _BYTES_AT_ONCE)))
+    else:
+        chunks, counts = [strings], [np.ones(len(strings), int)]
+    coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+    offsets = offsets_of(np.concatenate(counts))
+    return Pieces(coded.dictionary, coded.indices.to_numpy(), offsets)
+
+
 @dataclass(frozen=True)
 class TokenizerFile:
     """The content of a file of the tokenizers library. It travels with the tasks.
@@ -110,13 +121,7 @@ class TokenizerFile:
 
     def pieces(self, strings: pa.Array) -> Pieces:
         """Texts as pieces. For a tokenizer whose tokens span words, each text is one piece."""
-        if self.encodes_pieces_apart:
-            chunks, counts = zip(*(_cut(strings[s]) for s in text_spans(strings, _BYTES_AT_ONCE)))
-        else:
-            chunks, counts = [strings], [np.ones(len(strings), int)]
-        coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
-        offsets = offsets_of(np.concatenate(counts))
-        return Pieces(coded.dictionary, coded.indices.to_numpy(), offsets)
+        return to_pieces(strings, self.encodes_pieces_apart)
 
 
 def _load(definition: str) -> Tokenizer:

@@ -8,20 +8,20 @@ row per block. The blocks are a bucketed table: the answers come to them, and th
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from threading import Lock
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tastegrid.functions.batches import ship_with_tasks
-from tastegrid.llm.ragged import regroup, text_spans, to_ragged
+from tastegrid.llm.ragged import offsets_of, regroup, substitute, text_spans, to_ragged
 from tastegrid.llm.splitting import Split
+from tastegrid.llm.tokenizer_file import to_pieces
 from tastegrid.operators.sizing import tasks_for
 from tastegrid.session import session_settings
 from tastegrid.workspace import materialize, materialize_bucketed
@@ -62,18 +62,17 @@ def slots_of(block: Block) -> np.ndarray:
     return slots
 
 
-def _to_block(batch: pa.RecordBatch, split: Split) -> pa.RecordBatch:
-    def explode(strings: pa.Array) -> pa.Array:
-        return pa.array(split(strings), pa.list_(pa.string()))
-
-    strings = batch["text"]
-    exploded = pa.chunked_array(explode(strings[s]) for s in text_spans(strings, _BYTES_AT_ONCE))
-    coded = pc.list_flatten(exploded).dictionary_encode().combine_chunks()
-    numbers = coded.indices.to_numpy()
+def _to_block(batch: pa.RecordBatch, split: Split, by_pieces: bool) -> pa.RecordBatch:
+    pieces, word_lists = to_pieces(batch["text"], by_pieces), pa.list_(pa.string())
+    found = (split(pieces.distinct[span]) for span in text_spans(pieces.distinct, _BYTES_AT_ONCE))
+    exploded = pa.chunked_array(found, word_lists).combine_chunks()
+    coded = exploded.values.dictionary_encode()
+    per_piece = to_ragged(coded.indices, exploded.offsets)
+    numbers, offsets = substitute(pieces.slots, pieces.offsets, per_piece)
     frequent_first = np.argsort(-np.bincount(numbers), kind="stable")
     lists = {
         "doc_ids": batch["doc_id"],
-        "lengths": pc.list_value_length(exploded).combine_chunks(),
+        "lengths": np.diff(offsets).astype(np.int32),
         "words": coded.dictionary.take(frequent_first),
     }
     return pa.record_batch(
@@ -93,12 +92,17 @@ class WordBlocks:
     n_positions: int
 
     @classmethod
-    def of(cls, rows: DataFrame, split: Split, block_bytes: int) -> WordBlocks:
-        """Split each never-null `text` into its words, and write the blocks."""
-        blocks = rows.select("doc_id", "text").mapInArrow(
-            lambda batches: (_to_block(batch, split) for batch in regroup(batches, block_bytes)),
-            _SCHEMA,
-        )
+    def of(cls, rows: DataFrame, split: Split, block_bytes: int, by_pieces: bool) -> WordBlocks:
+        """Split each never-null `text` into its words, and write the blocks.
+
+        With `by_pieces`, a block splits each of its distinct pieces only once. That requires that
+        `to_pieces` cuts through no word.
+        """
+
+        def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_to_block(batch, split, by_pieces) for batch in regroup(batches, block_bytes))
+
+        blocks = rows.select("doc_id", "text").mapInArrow(explode, _SCHEMA)
         seen, numbered = Observation(), blocks.withColumn("block", F.monotonically_increasing_id())
         counted = numbered.observe(seen, F.sum("n_positions").alias("n"))
         table = materialize_bucketed(counted, "block", tasks_for(rows), compression="zstd")

@@ -1,13 +1,18 @@
 """Pre-tokens end where tiktoken's do, whichever version of Unicode the `regex` package follows."""
 
 import sys
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from tastegrid.llm.backoff import WORD
 from tastegrid.llm.bpe import SPLIT_PATTERN
 from tastegrid.llm.splitting import matches_of, pre_tokens_of
+from tastegrid.llm.tokenizer_file import to_pieces
 
 EVERY_CHARACTER = "".join(chr(n) for n in range(sys.maxunicode + 1) if not 0xD800 <= n < 0xE000)
 
@@ -26,6 +31,17 @@ def test_stand_ins_never_reach_the_words():
     assert ["".join(words) for words in pre_tokens_of(SPLIT_PATTERN)(pa.array(texts))] == texts
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, WORD])
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text(" \n\t\xa0\x85'stlA1.,_é×\u0301日"), min_size=1))
+def test_splitting_piece_by_piece_gives_the_words_of_the_whole_text(pattern, texts):
+    split, strings = matches_of(pattern), pa.array(texts)
+    distinct, slots, offsets = to_pieces(strings, apart=True)
+    words = split(distinct)
+    found = [[word for slot in slots[a:b] for word in words[slot]] for a, b in pairwise(offsets)]
+    assert found == split(strings)
+
+
 @pytest.mark.parametrize("split_by", [matches_of, pre_tokens_of])
 def test_capturing_groups_are_refused(split_by):
     with pytest.raises(ValueError, match="capturing"):
