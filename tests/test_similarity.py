@@ -118,3 +118,14 @@ def test_edges_can_be_selected_by_sign_and_by_user(spark, village_dir):
     edges = Inputs(spark, village_dir).table("user_comp")
     chosen = similarity.similarities_for(edges, frame(spark, "user_id bigint", [(1,), (3,)]))
     assert rows_of(similarity.positive_neighbors(chosen)) == [(1, 3, 50.0)]
+
+
+def test_anchors_of_different_cutoffs_fill_different_cohorts(spark, monkeypatch):
+    monkeypatch.setattr(neighborhood, "COHORT_SIZE", 8)
+    columns = "bigint, cutoff int, lat double, lng double"
+    users = frame(spark, f"user_id {columns}", [(n, n % 4, 37.5, 127.0) for n in range(32)])
+    places = frame(spark, f"restaurant_id {columns}", [(n, n, 37.5, 127.0) for n in range(4)])
+    near = neighborhood.neighborhoods(users, places, Radius.meters(3000))
+    assert near.count() == 32
+    # Mixed cohorts would each reach all four restaurants, and be sent all their ratings.
+    assert neighborhood.cohort_reach(near).count() == 4
