@@ -25,7 +25,7 @@ from tastegrid.functions.batches import in_chunks, ship_with_tasks
 from tastegrid.functions.numeric import NOISE, clip, to_percent
 from tastegrid.operators.ordering import hash_sample
 from tastegrid.operators.ratings import MENU, drop_constant_raters, unit_deviation
-from tastegrid.operators.similarity import best_matches
+from tastegrid.operators.similarity import RANK_DECIMALS, best_matches
 from tastegrid.operators.sizing import tasks_for
 from tastegrid.operators.skew import balanced_join, lookup, spread
 from tastegrid.workspace import materialize, materialize_measured
@@ -35,6 +35,9 @@ log = logging.getLogger(__name__)
 _PAIR = ("user_id", "target_user_id")
 _MENUS_AT_ONCE = 4096
 
+# Up to this many raters of a menu in a block, listing their pairs beats a column in a matrix.
+_FEW_RATERS = 16
+
 
 @dataclass(frozen=True)
 class Search:
@@ -69,43 +72,69 @@ def _exact_products(weights: DataFrame, users: DataFrame) -> DataFrame:
     return balanced_join(own, theirs, ["menu"]).groupBy(*_PAIR).agg(products.alias("product"))
 
 
+def _products(n_users: int, rows: np.ndarray, menus: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """All dot products of the users' vectors, given as one entry per rating."""
+    order = np.argsort(menus)
+    rows, weights = rows[order], weights[order]
+    _, starts, raters = np.unique(menus[order], return_index=True, return_counts=True)
+    products = np.zeros(n_users * n_users)
+    for count in range(2, _FEW_RATERS + 1):
+        at = starts[raters == count, None] + np.arange(count)
+        cells = rows[at][:, :, None] * n_users + rows[at][:, None]
+        np.add.at(products, cells.ravel(), (weights[at][:, :, None] * weights[at][:, None]).ravel())
+    products, popular = products.reshape(n_users, n_users), raters > _FEW_RATERS
+    columns = np.repeat(np.where(popular, np.cumsum(popular) - 1, -1), raters)
+    for start in range(0, popular.sum(), _MENUS_AT_ONCE):
+        chosen = (columns >= start) & (columns < start + _MENUS_AT_ONCE)
+        matrix = np.zeros((n_users, columns[chosen].max() - start + 1))
+        matrix[rows[chosen], columns[chosen] - start] = weights[chosen]
+        products += matrix @ matrix.T
+    return products
+
+
 def _compare(block: pa.Table, k: int) -> pa.RecordBatch:
-    """The `k` largest positive products of each user with the others in a block."""
+    """Each user's `k` largest products with the others in a block that exceed their `floor`."""
     users, first = np.unique(block["user_id"], return_index=True)
     vectors = block["vector"].take(first).combine_chunks()
     rows, entries = pc.list_parent_indices(vectors).to_numpy(), vectors.flatten()
-    _, menus, raters = np.unique(entries.field("menu"), return_inverse=True, return_counts=True)
-    columns = np.where(raters > 1, np.cumsum(raters > 1) - 1, -1)[menus]
-    weights, products = entries.field("weight").to_numpy(), np.zeros((len(users), len(users)))
-    for start in range(0, columns.max() + 1, _MENUS_AT_ONCE):
-        chosen = (columns >= start) & (columns < start + _MENUS_AT_ONCE)
-        matrix = np.zeros((len(users), columns[chosen].max() - start + 1))
-        matrix[rows[chosen], columns[chosen] - start] = weights[chosen]
-        products += matrix @ matrix.T
+    menus, weights = (entries.field(name).to_numpy() for name in ("menu", "weight"))
+    products = _products(len(users), rows, menus, weights)
     np.fill_diagonal(products, 0)
-    k = min(k, len(users))
-    best = np.argpartition(products, -k, axis=1)[:, -k:]
-    user, place = np.nonzero(np.take_along_axis(products, best, 1) > 0)
-    target = best[user, place]
+    good = products > block["floor"].to_numpy()[first, None]
+    if len(many := np.flatnonzero(np.count_nonzero(good, axis=1) > k)):
+        good[many[:, None], np.argpartition(products[many], -k, axis=1)[:, :-k]] = False
+    user, target = np.divmod(np.flatnonzero(good), len(users))
     found = [users[user], users[target], products[user, target]]
     return pa.record_batch(found, [*_PAIR, "product"])
 
 
 def _drawn_trait(draw: int) -> Column:
     """The trait that wins a race in which each runs as fast as its squared weight."""
-    trait = f"xxhash64(entry.menu, entry.weight > 0, sweep, {draw})"
-    time = f"-ln((shiftrightunsigned({trait}, 11) + 1) / {2**53}) / (entry.weight * entry.weight)"
-    return F.expr(f"array_min(transform(vector, entry -> struct({time}, {trait} AS trait))).trait")
+    trait = f"xxhash64(menu, weight > 0, sweep, {draw})"
+    time = f"-ln((shiftrightunsigned({trait}, 11) + 1) / {2**53}) / (weight * weight)"
+    return F.expr(f"min_by({trait}, {time})")
 
 
-def _search(vectors: DataFrame, sweeps: range, k: int, block_users: int) -> DataFrame:
+def _search(
+    vectors: DataFrame, floors: DataFrame, sweeps: range, k: int, block_users: int
+) -> DataFrame:
+    """The products from some sweeps. A user in `floors` has no use for those below their floor."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_compare(block, k) for block in in_chunks(batches, block_users))
 
     order = ["sweep", "first", "second", F.xxhash64("user_id", "sweep")]
-    drawn = vectors.withColumn("sweep", F.explode(F.lit(list(sweeps))))
+    # An aggregation runs as generated code, while a function over each list would be interpreted.
+    drawn = (
+        vectors.withColumn("sweep", F.explode(F.lit(list(sweeps))))
+        .select("user_id", "sweep", F.inline("vector"))
+        .groupBy("user_id", "sweep")
+        .agg(_drawn_trait(1).alias("first"), _drawn_trait(2).alias("second"))
+    )
     return (
-        materialize(drawn.withColumns({"first": _drawn_trait(1), "second": _drawn_trait(2)}))
+        vectors.join(floors.hint("merge"), "user_id", "left")
+        .fillna({"floor": 0.0})
+        .join(drawn.hint("merge"), "user_id")
         .repartitionByRange(tasks_for(vectors), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(compare, "user_id bigint, target_user_id bigint, product double")
@@ -149,8 +178,9 @@ def approx_best_matches(ratings: DataFrame, k: int, search: Search = Search()) -
     vectors = materialize(spread(light, "user_id").groupBy("user_id").agg(entries))
 
     sweeps = range(search.first_sweeps)
+    floors = vectors.select("user_id", F.lit(0.0).alias("floor")).limit(0)
     while True:
-        products = _search(vectors, sweeps, k, search.block_users)
+        products = _search(vectors, floors, sweeps, k, search.block_users)
         for earlier in known:
             products = products.union(earlier)
         distinct = products.groupBy(*_PAIR).agg(F.max("product").alias("product"))
@@ -160,6 +190,9 @@ def approx_best_matches(ratings: DataFrame, k: int, search: Search = Search()) -
         if share >= search.quality:
             return found
         known = [found.select(*_PAIR, F.col("similarity") / 100)]
+        # A floor lies just under the last of a full list, so that ties with it still compete.
+        floor = F.greatest((F.col("similarity") - 2 * 10.0**-RANK_DECIMALS) / 100, F.lit(0.0))
+        floors = found.where(F.col("rank") == k).select("user_id", floor.alias("floor"))
         sweeps = range(sweeps.stop, 2 * sweeps.stop)
 
 

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tastegrid import plain_sql as sql
-from tastegrid.operators import vector_search
+from tastegrid.operators import taste_search, vector_search
 from tastegrid.operators.taste_search import Search, approx_best_matches
 from tastegrid.plans import neighborhoods, scores, tastes
 from tastegrid.workspace import materialize
@@ -165,3 +165,15 @@ def test_a_search_among_nothing_finds_nothing(spark, empty_dir, query):
 def test_quantiles_of_nothing_are_null(spark, empty_dir):
     found = scores.approx_score_quantiles(spark, empty_dir).collect()
     assert [(row.n_values, row.estimate) for row in found] == [(0, None)] * 28
+
+
+def test_a_later_sweep_returns_only_products_that_could_enter_a_list(spark):
+    weights = [(user, 7, (user + 1) / 10) for user in range(6)]
+    vectors = frame(spark, "user_id bigint, menu bigint, weight double", weights)
+    vectors = materialize(vectors.selectExpr("user_id", "array(struct(menu, weight)) AS vector"))
+    floors = frame(spark, "user_id bigint, floor double", [(5, 0.2)])
+    found = taste_search._search(vectors, floors, range(1), 3, 512).toPandas()
+    targets = found.groupby("user_id").target_user_id.agg(set)
+    assert (targets[0], targets[5]) == ({3, 4, 5}, {3, 4})
+    expected = (found.user_id + 1) * (found.target_user_id + 1) / 100
+    np.testing.assert_allclose(found["product"], expected)
