@@ -7,6 +7,7 @@ An id that the model does not know adds no bias and no product.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -63,8 +64,17 @@ class FactorModel:
         }
         return stack(sides, "side")
 
-    def with_terms(self, pairs: DataFrame) -> DataFrame:
-        """Add `user_bias`, `user_factors`, `item_bias` and `item_factors`, null for unknown ids."""
+    def with_terms(self, pairs: DataFrame, shuffle_by: Sequence[HotKeys] = ()) -> DataFrame:
+        """Add `user_bias`, `user_factors`, `item_bias` and `item_factors`, null for unknown ids.
+
+        With the hot keys of both ids to `shuffle_by`, in that order, the model is never broadcast.
+        """
+        if shuffle_by:
+            sides = {"user_id": (self.users, "user"), self.item: (self.items, "item")}
+            for hot in shuffle_by:
+                table, side = sides[hot.keys[0]]
+                pairs = hot.shuffled(pairs, _terms(table, hot.keys[0], side), "left")
+            return pairs
         rows = lookup(pairs, _terms(self.users, "user_id", "user"), ["user_id"], "left")
         items = _terms(self.items, self.item, "item")
         return HotKeys(pairs, [self.item]).lookup(rows, items, "left")

@@ -157,7 +157,13 @@ class HotKeys:
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Like `lookup`, for any `rows` that have the same hot keys."""
-        salt = Salt() if will_broadcast(table) else self.salt
+        return self._join(rows, table, how, Salt() if will_broadcast(table) else self.salt)
+
+    def shuffled(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Like `lookup`, but `table` is never broadcast, however small it is."""
+        return self._join(rows, table.hint("shuffle_hash"), how, self.salt)
+
+    def _join(self, rows: DataFrame, table: DataFrame, how: str, salt: Salt) -> DataFrame:
         joined = salt.split(rows).join(salt.replicate(table), [*self.keys, *salt.columns], how)
         return joined.drop(*salt.columns)
 

@@ -294,10 +294,12 @@ def nudge(model: FactorModel, ratings: DataFrame, inertia: float) -> FactorModel
     """
     zeros = f"array_repeat(0F, {model.rank})"
     salts = dict(zip(("user", "item"), hot_ids(ratings, "user_id", model.item)))
+    keys = {"user": "user_id", "item": model.item}
+    # The vectors grow with the batch, and every step would broadcast them anew.
+    hot = {side: HotKeys(ratings, [key]) for side, key in keys.items()}
 
     def moved(current: FactorModel, side: str, other: str) -> DataFrame:
-        keys = {"user": "user_id", "item": model.item}
-        examples = current.with_terms(ratings).select(
+        examples = current.with_terms(ratings, [hot[other], hot[side]]).select(
             F.col(keys[side]).alias("id"),
             *id_columns(ratings),
             _features(f"coalesce({other}_factors, {zeros})"),
@@ -309,7 +311,7 @@ def nudge(model: FactorModel, ratings: DataFrame, inertia: float) -> FactorModel
         before = before.select(keys[side], F.struct("bias", "factors").alias("before"))
         factors = F.expr(f"zip_with(factors, coalesce(before.factors, {zeros}), (a, b) -> a + b)")
         bias = F.col("bias") + F.coalesce("before.bias", F.lit(0.0))
-        after = steps.join(before, keys[side], "left")
+        after = steps.join(before.hint("merge"), keys[side], "left")
         return materialize(after.withColumns({"bias": bias, "factors": factors}).drop("before"))
 
     halfway = replace(model, users=moved(model, "user", "item"))

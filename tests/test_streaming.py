@@ -152,3 +152,10 @@ def test_factor_updates_learn_and_survive_a_crash(spark, medium_dir, tmp_path, m
     run_until_crash(monkeypatch, lambda: run("broken"), batch=0, after_commit=True)
     numbers = ["side", "id", "n_ratings", "bias", F.posexplode("factors")]
     assert_same_rows(run("broken").select(*numbers), unbroken.select(*numbers).toArrow())
+
+
+def test_factor_updates_never_broadcast_the_vectors(spark, village_dir, written_plans):
+    model.stream_factor_updates(spark, village_dir)
+    steps = [plan for plan in written_plans if "MapInArrow" in plan]
+    assert len(steps) == 2
+    assert not any("BroadcastExchange" in plan for plan in steps)
