@@ -27,6 +27,9 @@ from tastegrid.workspace import materialize
 # The most anchors in one cohort, and so in any list of anchors.
 COHORT_SIZE = 256
 
+# A cohort that expands into more rows than this is split by rater.
+COHORT_ROWS = 2_000_000
+
 # Anchors are dealt into cohorts cell by cell, in cells this many radii wide.
 _COHORT_CELL_RADII = 2
 
@@ -98,23 +101,39 @@ def send_to_cohorts(
     return balanced_join(lists, rater_rows, keys, salts)
 
 
+def crowded_cohorts(near: DataFrame, rows: DataFrame) -> Salt:
+    """The salt for the cohorts whose anchors, taken together, have too many of `rows` nearby."""
+    anchors = near.groupBy("cohort", "restaurant_id").agg(F.count("*").alias("n_anchors"))
+    sizes = anchors.join(rows.groupBy("restaurant_id").count(), "restaurant_id")
+    (salt,) = find_salts(["cohort"], sizes, slice_rows=COHORT_ROWS, weight="n_anchors * count")
+    return salt
+
+
 def by_anchor_and_rater(
-    sent: DataFrame, *more_keys: str, needing: Column | None = None
+    sent: DataFrame, *more_keys: str, needing: Column | None = None, crowded: Salt | None = None
 ) -> GroupedData:
     """Expand the rows from `send_to_cohorts`, and group them with no further shuffle.
 
     `member` is the anchor's position in the carried lists. With `needing`, a pair is expanded only
     if that holds for one of its rows; the other rows must then carry no lists.
+
+    Given the `crowded_cohorts`, only those are split by rater. The copies of a list then travel
+    side by side, and compress to almost nothing.
     """
+    share = ["user_id"]
+    if crowded is not None:
+        share = crowded.columns
+        sent = sent.withColumn(crowded.name, F.pmod(F.xxhash64("user_id"), crowded.slices))
+    rater = list(dict.fromkeys(["cohort", *share, "user_id"]))
     # Sorting the few packed rows keeps the groups that are being added to in the processor's cache.
-    packed = spread(sent, "cohort", "user_id").sortWithinPartitions("cohort", "user_id")
+    packed = spread(sent, "cohort", *share).sortWithinPartitions(*rater)
     if needing is not None:
         lists = F.collect_set(F.when(needing, F.col("anchors")))
-        wanted = F.flatten(lists.over(Window.partitionBy("cohort", "user_id")))
+        wanted = F.flatten(lists.over(Window.partitionBy(*rater)))
         anchors = F.when(needing, F.col("anchors")).otherwise(F.array_intersect("anchors", wanted))
         packed = packed.withColumn("anchors", anchors)
     expanded = packed.select("*", F.posexplode("anchors").alias("member", "anchor_id"))
-    return expanded.groupBy("cohort", "anchor_id", "user_id", *more_keys)
+    return expanded.groupBy("cohort", "anchor_id", *rater[1:], *more_keys)
 
 
 def local_raters(near: DataFrame, rows: DataFrame, *more_keys: str) -> GroupedData:

@@ -18,6 +18,7 @@ from tastegrid.operators.neighborhood import (
     as_anchors,
     by_anchor_and_rater,
     cohorts_for,
+    crowded_cohorts,
     own_ratings,
     send_to_cohorts,
 )
@@ -71,7 +72,8 @@ def user_similarity(near: DataFrame, ratings: DataFrame, shared_only: bool = Fal
         send_to_cohorts(weights, ratings, MENU, salts, carry=["weight"]), allowMissingColumns=True
     )
     weight = F.get("weight", "member")
-    sums = by_anchor_and_rater(sent, needing=F.isnotnull("weight") if shared_only else None).agg(
+    needing = F.isnotnull("weight") if shared_only else None
+    sums = by_anchor_and_rater(sent, needing=needing, crowded=crowded_cohorts(near, ratings)).agg(
         *(F.sum(name).alias(name) for name in ("n", "sum", "squares")),
         (F.max("high") - F.min("low")).alias("range"),
         total(weight * rating).alias("weighted"),

@@ -83,17 +83,19 @@ def find_salts(
     *tables: DataFrame,
     slice_rows: int | None = None,
     max_hot_keys: int = MAX_HOT_KEYS,
+    weight: str = "1",
 ) -> list[Salt]:
     """For each table, the salt that its hot values of `keys` need.
 
     Runs one job that counts rows per key, and collects at most `max_hot_keys` counts per table.
+    A row counts as `weight` rows.
     """
     slice_rows = slice_rows or SLICE_ROWS
     most_slices = _MAX_SLICES_PER_PARTITION * tasks_for(*tables)
     heaviest = [
-        table.selectExpr(f"{_hash(keys)} AS key")
+        table.selectExpr(f"{_hash(keys)} AS key", f"{weight} AS weight")
         .groupBy("key")
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .where(f"count > {slice_rows}")
         .orderBy(F.desc("count"), "key")
         .limit(max_hot_keys)

@@ -129,3 +129,16 @@ def test_anchors_of_different_cutoffs_fill_different_cohorts(spark, monkeypatch)
     assert near.count() == 32
     # Mixed cohorts would each reach all four restaurants, and be sent all their ratings.
     assert neighborhood.cohort_reach(near).count() == 4
+
+
+def test_only_crowded_cohorts_are_split_by_rater(spark, village_dir, monkeypatch):
+    def last_shuffle(result):
+        return plan_of(result).split("Exchange hashpartitioning(")[1].split(")")[0]
+
+    given = Inputs(spark, village_dir).near_and_ratings(Radius.meters(3000))
+    whole = similarity.user_similarity(*given)
+    assert last_shuffle(whole).count("#") == 1
+    monkeypatch.setattr(neighborhood, "COHORT_ROWS", 2)
+    split = similarity.user_similarity(*given)
+    assert "slice" in last_shuffle(split)
+    assert as_dict(split) == pytest.approx(as_dict(whole))
