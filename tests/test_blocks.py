@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from tastegrid.operators import training, tuning
-from tastegrid.operators.training import Training
+from tastegrid.operators.factor_model import FactorModel
+from tastegrid.operators.training import Holdout, Training
 from tastegrid.workspace import materialize, scratch_path, scratch_scope
-from tests.support import frame
+from tests.support import assert_same_rows, frame, plan_of
 
 
 def made_up_ratings(spark, n_users, n_menus):
@@ -59,3 +60,20 @@ def test_hot_and_scattered_ids_are_solved_as_in_one_place(spark, shape):
     for row in found:
         vector = [2 * row.bias, *row.factors]
         np.testing.assert_allclose(vector, expected[row.side][row.id], atol=1e-5)
+
+
+@pytest.fixture(scope="module")
+def holdout(spark):
+    return Holdout.fit(made_up_ratings(spark, 30, 20), "menu_id", Training(3, max_iterations=1))
+
+
+def assert_scored_in_blocks(model, score):
+    """`score` joins no factors to its rows, and gives what joining them would."""
+    joined = FactorModel(model.global_mean, model.users, model.items, model.item, model.rank)
+    result = score(model)
+    assert "user_factors" not in plan_of(result)
+    assert_same_rows(result, score(joined).toArrow())
+
+
+def test_held_out_errors_are_measured_in_the_blocks(holdout):
+    assert_scored_in_blocks(holdout.model, lambda model: Holdout(model, holdout.ratings).errors())
