@@ -77,3 +77,9 @@ def assert_scored_in_blocks(model, score):
 
 def test_held_out_errors_are_measured_in_the_blocks(holdout):
     assert_scored_in_blocks(holdout.model, lambda model: Holdout(model, holdout.ratings).errors())
+
+
+def test_predictions_are_made_in_the_blocks_also_for_unknown_ids(spark, holdout):
+    ids = [(1, 0), (1, 0), (0, 3), (1, 99), (99, 0), (99, 99), (None, 0), (1, None), (None, None)]
+    pairs = frame(spark, "user_id bigint, menu_id bigint", ids)
+    assert_scored_in_blocks(holdout.model, lambda model: model.predict(pairs))
