@@ -6,7 +6,8 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from tastegrid.operators import training, tuning
+from tastegrid.functions.geo import Radius
+from tastegrid.operators import block_model, recommend, training, tuning
 from tastegrid.operators.factor_model import FactorModel
 from tastegrid.operators.training import Holdout, Training
 from tastegrid.workspace import materialize, scratch_path, scratch_scope
@@ -83,3 +84,18 @@ def test_predictions_are_made_in_the_blocks_also_for_unknown_ids(spark, holdout)
     ids = [(1, 0), (1, 0), (0, 3), (1, 99), (99, 0), (99, 99), (None, 0), (1, None), (None, None)]
     pairs = frame(spark, "user_id bigint, menu_id bigint", ids)
     assert_scored_in_blocks(holdout.model, lambda model: model.predict(pairs))
+
+
+def scorer(spark, operator):
+    """`operator` for known and unknown users near two restaurants, one of them with a long menu."""
+    position = "bigint, lat double, lng double"
+    users = frame(spark, f"user_id {position}", [(n, 37.5, 127.0) for n in range(25, 35)])
+    places = frame(spark, f"restaurant_id {position}", [(n, 37.5, 127.0) for n in (1, 2)])
+    menus = [(1, 0), *((2, menu) for menu in range(40))]
+    reviews = frame(spark, "restaurant_id bigint, menu_id bigint", menus)
+    return lambda model: operator(model, users, places, reviews, Radius.meters(3000))
+
+
+def test_nearby_menus_are_scored_in_the_blocks_also_in_split_ones(spark, holdout, monkeypatch):
+    monkeypatch.setattr(block_model, "BLOCK_PAIRS", 10)
+    assert_scored_in_blocks(holdout.model, scorer(spark, recommend.menu_scores))
