@@ -99,3 +99,7 @@ def scorer(spark, operator):
 def test_nearby_menus_are_scored_in_the_blocks_also_in_split_ones(spark, holdout, monkeypatch):
     monkeypatch.setattr(block_model, "BLOCK_PAIRS", 10)
     assert_scored_in_blocks(holdout.model, scorer(spark, recommend.menu_scores))
+
+
+def test_mean_menu_scores_are_made_in_the_blocks(spark, holdout):
+    assert_scored_in_blocks(holdout.model, scorer(spark, recommend.menu_model_scores))
