@@ -141,7 +141,8 @@ class BlockModel(FactorModel):
             rows = rows.withColumn("trial", F.lit(0))
         scored = self._scores(rows.withColumn("items", F.array(self.item)).drop(self.item))
         bases = F.lit(["none", "user", self.item.removesuffix("_id"), "both"])
-        return scored.select(*pairs.columns, F.get(bases, "known").alias("basis"), "predict")
+        columns = dict.fromkeys([self.item, "user_id", *pairs.columns])
+        return scored.select(*columns, F.get(bases, "known").alias("basis"), "predict")
 
     def predict_nearby(self, users: DataFrame, items: DataFrame, radius: Radius) -> DataFrame:
         """Score every item near every user, without the distance. A place's items go as lists."""
