@@ -167,7 +167,9 @@ def test_quantiles_of_nothing_are_null(spark, empty_dir):
     assert [(row.n_values, row.estimate) for row in found] == [(0, None)] * 28
 
 
-def test_a_later_sweep_returns_only_products_that_could_enter_a_list(spark):
+def test_a_later_sweep_returns_only_products_that_could_enter_a_list(spark, monkeypatch):
+    # One task puts all six users in the same block.
+    monkeypatch.setattr(taste_search, "tasks_for", lambda _: 1)
     weights = [(user, 7, (user + 1) / 10) for user in range(6)]
     vectors = frame(spark, "user_id bigint, menu bigint, weight double", weights)
     vectors = materialize(vectors.selectExpr("user_id", "array(struct(menu, weight)) AS vector"))
