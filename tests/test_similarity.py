@@ -1,5 +1,7 @@
 """Similarities and collaborative filtering, against hand-worked values and NumPy."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -142,3 +144,10 @@ def test_only_crowded_cohorts_are_split_by_rater(spark, village_dir, monkeypatch
     split = similarity.user_similarity(*given)
     assert "slice" in last_shuffle(split)
     assert as_dict(split) == pytest.approx(as_dict(whole))
+
+
+def test_anchors_are_joined_to_their_own_ratings_once(spark, village_dir, written_plans):
+    given = Inputs(spark, village_dir).near_and_ratings(Radius.meters(3000))
+    written_plans.append(plan_of(similarity.user_similarity(*given)))
+    joins = re.findall(r"Join \[anchor_id#\w+, restaurant_id#\w+\]", "".join(written_plans))
+    assert len(joins) == 1
