@@ -2,6 +2,7 @@
 
 import pytest
 
+from tastegrid.jobs import daily
 from tastegrid.plans import models
 from tastegrid.workspace import BucketedParts
 
@@ -27,3 +28,8 @@ def test_held_out_errors_write_two_models_and_shuffle_links_once(
     assert len(vector_writes) == 4
     elections = [plan for plan in written_plans if "min(place_label" in plan]
     assert [plan.count("Bucketed: true") for plan in elections] == [3, 3]
+
+
+def test_the_daily_menu_model_is_written_once(spark, village_dir, vector_writes):
+    assert daily.daily_menu_model_refresh(spark, village_dir).count() == 12
+    assert len(vector_writes) == 2
