@@ -33,3 +33,8 @@ def test_held_out_errors_write_two_models_and_shuffle_links_once(
 def test_the_daily_menu_model_is_written_once(spark, village_dir, vector_writes):
     assert daily.daily_menu_model_refresh(spark, village_dir).count() == 12
     assert len(vector_writes) == 2
+
+
+def test_the_model_behind_menu_scores_is_written_once(spark, village_dir, vector_writes):
+    assert models.recommend_mf_menu(spark, village_dir).collect()
+    assert len(vector_writes) == 2
