@@ -38,3 +38,8 @@ def test_the_daily_menu_model_is_written_once(spark, village_dir, vector_writes)
 def test_the_model_behind_menu_scores_is_written_once(spark, village_dir, vector_writes):
     assert models.recommend_mf_menu(spark, village_dir).collect()
     assert len(vector_writes) == 2
+
+
+def test_the_model_behind_mean_menu_scores_is_written_once(spark, village_dir, vector_writes):
+    assert models.recommend_mf_menu_mean(spark, village_dir).count() == 10
+    assert len(vector_writes) == 2
