@@ -17,7 +17,7 @@ from tastegrid.operators.collaborative import Votes, cf_scores
 from tastegrid.operators.neighborhood import neighborhoods
 from tastegrid.operators.reshape import stack
 from tastegrid.operators.skew import lookup
-from tastegrid.operators.upsert import MergeRule, upsert
+from tastegrid.operators.upsert import MergeRule
 from tastegrid.sources.schemas import CF_SCORES, SIMILARITIES
 from tastegrid.sources.store import StoredTable
 from tastegrid.workspace import materialize, new_folder, scratch_scope
@@ -151,14 +151,11 @@ def refresh_named_users(
         near = inputs.near(Radius.meters(radius_m))
         local_ratings = _ratings_in_reach(near, inputs.reviews)
 
-        def refresh(table: StoredTable, rows: DataFrame) -> DataFrame:
-            rows = materialize(rows)
-            theirs = table.read() if user_ids is None else table.matching(inputs.named)
-            table.upsert_batch(rows, "named users")
-            return keep(upsert(theirs, rows, table.rule))
+        def refresh(name: str, rows: DataFrame) -> DataFrame:
+            return tables[name].upsert_matching(rows, inputs.named, "named users", keep)
 
-        edges = refresh(tables[SIMILARITIES], similarity.user_similarity(near, local_ratings))
-        scores = refresh(tables[CF_SCORES], cf_scores(Votes.of(near, local_ratings, edges)))
+        edges = refresh(SIMILARITIES, similarity.user_similarity(near, local_ratings))
+        scores = refresh(CF_SCORES, cf_scores(Votes.of(near, local_ratings, edges)))
     columns = ("user_id", "target_id", "value", "outcome")
     return stack({SIMILARITIES: edges.toDF(*columns), CF_SCORES: scores.toDF(*columns)})
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
@@ -26,7 +26,7 @@ from tastegrid.operators.skew import lookup
 from tastegrid.operators.upsert import OUTCOMES, MergeRule, apply_in_order, upsert
 from tastegrid.sources.filesystem import Folder
 from tastegrid.sources.schemas import small_table
-from tastegrid.workspace import scratch_path
+from tastegrid.workspace import materialize, scratch_path
 
 # Batches kept beside the ranges before they are folded into them.
 MAX_PENDING_BATCHES = 8
@@ -146,11 +146,35 @@ class StoredTable:
         base = self.latest()
         if base is None and self._initial is None:
             return self._commit(base, tag, [self._write(rows)], [], report)
-        batches = [*(base.batches if base else []), self._write(rows)]
-        if base and len(batches) <= MAX_PENDING_BATCHES:
-            return self._commit(base, tag, base.ranges, batches, report)
-        pending = [self._scan([batch]) for batch in batches]
-        return self._commit(base, tag, self._fold(base, pending), [], report)
+        return self._add_batch(base, self._write(rows), tag, report)
+
+    def upsert_matching(
+        self,
+        rows: DataFrame,
+        keys: DataFrame | None,
+        tag: str | None = None,
+        keep: Callable[[DataFrame], DataFrame] = materialize,
+    ) -> DataFrame:
+        """Merge whole `rows` that match the distinct `keys`, where None matches everything.
+
+        Returns all matching rows of the table afterwards, each with its `outcome`. Where the table
+        only takes a batch, they are materialized by `keep`.
+        """
+        base = self.latest()
+        if base and keys is not None:
+            before = self.matching(keys)
+            self._add_batch(base, batch := self._write(rows), tag, {})
+            return keep(upsert(before, self._scan([batch]), self.rule))
+        # Every row has to be copied anyway, so the new copy can carry the outcomes.
+        before, chosen = self.read(base), F.lit(True).alias("chosen")
+        if keys is None:
+            before = before.select("*", chosen)
+        else:
+            before = lookup(before, keys.select("*", chosen), keys.columns, "left")
+        part = self._write(upsert(before, rows, self.rule), "outcome", "chosen")
+        self._commit(base, tag, [part], [], {})
+        merged = self._scan([part], f"{self.schema.toDDL()}, outcome string, chosen boolean")
+        return merged.where("chosen OR outcome = 'inserted'").drop("chosen")
 
     def replace(self, rows: DataFrame, tag: str | None = None, **report: Any) -> Commit:
         """Make `rows` the whole content of the table."""
@@ -164,6 +188,15 @@ class StoredTable:
         used = {folder.partition("/")[0] for folder in folders}
         return [f"{self._parts.path}/{name}" for name in self._parts.names() if name not in used]
 
+    def _add_batch(
+        self, base: Commit | None, part: str, tag: str | None, report: dict[str, Any]
+    ) -> Commit:
+        batches = [*(base.batches if base else []), part]
+        if base and len(batches) <= MAX_PENDING_BATCHES:
+            return self._commit(base, tag, base.ranges, batches, report)
+        pending = [self._scan([batch]) for batch in batches]
+        return self._commit(base, tag, self._fold(base, pending), [], report)
+
     def _range(self, n_ranges: int) -> Column:
         key = self.schema[self.rule.keys[0]]
         return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(n_ranges))
@@ -173,9 +206,10 @@ class StoredTable:
             return [0]
         return [row[0] for row in keys.select(self._range(len(commit.ranges))).distinct().collect()]
 
-    def _scan(self, folders: Sequence[str | None]) -> DataFrame:
+    def _scan(self, folders: Sequence[str | None], schema: str | None = None) -> DataFrame:
         paths = [f"{self._parts.path}/{folder}" for folder in folders if folder]
-        return self._spark.read.schema(self.schema).parquet(*paths) if paths else self._merged([])
+        reader = self._spark.read.schema(schema or self.schema)
+        return reader.parquet(*paths) if paths else self._merged([])
 
     def _layers(self, commit: Commit | None, only: list[int] | None = None) -> list[DataFrame]:
         """The rows of all ranges, or `only` of some, and then those of each batch."""
@@ -213,12 +247,13 @@ class StoredTable:
         written = {name: f"{part}/{name}" for name in folder.names()}
         return [written.get(f"key_range={number}") for number in range(n_ranges)]
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+    def _typed(self, rows: DataFrame, *extra: str) -> DataFrame:
+        columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        return rows.select(*columns, *extra)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, *extra: str) -> str:
         part = uuid.uuid4().hex
-        self._typed(rows).write.parquet(f"{self._parts.path}/{part}", compression="zstd")
+        self._typed(rows, *extra).write.parquet(f"{self._parts.path}/{part}", compression="zstd")
         return part
 
     def _commit(

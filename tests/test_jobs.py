@@ -272,3 +272,13 @@ def test_the_command_line_runs_a_stream(spark, village_dir, tmp_path, capsys):
     cli.main(f"stream_menu_ratings {options}".split())
     assert "n_reviews" in capsys.readouterr().out
     assert StoredTable.open(spark, f"{tmp_path}/menu_ratings").read().count() == 18
+
+
+@pytest.mark.parametrize("named", [[1, 404], None], ids=["some", "everyone"])
+def test_named_users_are_merged_once_per_table(spark, village_dir, tmp_path, written_plans, named):
+    result = incremental.refresh_named_users(spark, village_dir, str(tmp_path), named)
+    assert sum("max_by" in plan for plan in written_plans) == 2
+    everyone = incremental.REFRESH_MOVED_USERS_SQL.rpartition("WHERE")[0]
+    assert_same_rows(result, run_sql(village_dir, everyone + "WHERE user_id = 1" * bool(named)))
+    stored = StoredTable.open(spark, f"{tmp_path}/user_comp").read()
+    assert rows_of(stored.where("user_id = 9")) == [(9, 9, 100.0)]
