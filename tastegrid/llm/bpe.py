@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.batches import ship_with_tasks
 from tastegrid.llm.corpus import texts
+from tastegrid.llm.memory import frees_memory
 from tastegrid.llm.merging import Merges
 from tastegrid.llm.ragged import (
     byte_view,
@@ -99,6 +100,7 @@ class Vocabulary:
         return to_binary(ids.astype(self.ids.dtype), offsets_of(counts))
 
 
+@frees_memory
 def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather consecutive words of a block into one row, which halves their weight in a shuffle."""
     for batch in batches:
@@ -146,6 +148,7 @@ def encode(
     blocks = WordBlocks.of(texts(docs), pre_tokens_of(pattern), block_bytes, by_pieces)
     used = blocks.table.select("block", F.posexplode("words").alias("slot", "word"))
 
+    @frees_memory
     def ids_of(words: pa.Array) -> pa.Array:
         return vocabulary.encode_words(words)
 
@@ -190,6 +193,7 @@ def _join_strips(strips: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+@frees_memory
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:

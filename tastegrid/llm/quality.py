@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.batches import ship_with_tasks, to_lists, to_matrix
 from tastegrid.llm.boosting import Boosting, Trees, fit_trees
 from tastegrid.llm.corpus import bounded_sample, or_empty, texts
+from tastegrid.llm.memory import frees_memory
 from tastegrid.llm.ragged import text_spans
 from tastegrid.llm.text_statistics import text_statistics
 from tastegrid.workspace import materialize
@@ -29,6 +30,7 @@ def _statistics(strings: pa.Array) -> Iterator[np.ndarray]:
         yield np.column_stack(list(text_statistics(strings[span]).values()))
 
 
+@frees_memory
 def _feature_lists(strings: pa.Array) -> pa.Array:
     return to_lists(np.concatenate(list(_statistics(strings))))
 
@@ -68,6 +70,7 @@ def fit_quality_model(
 def quality_score(text: Column, model: Trees) -> Column:
     """The probability that a whole text is good. Null is scored as the empty text."""
 
+    @frees_memory
     def score(strings: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([model.predict(part) for part in _statistics(strings)]))
 

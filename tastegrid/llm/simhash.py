@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.batches import ship_with_tasks
 from tastegrid.llm.corpus import DOCUMENT_KEY, keep_once, lower_ascii, texts
+from tastegrid.llm.memory import frees_memory
 from tastegrid.llm.ragged import from_ragged, owners, runs, spans
 from tastegrid.operators.components import connected_components, unite
 from tastegrid.operators.skew import lookup, spread
@@ -46,6 +47,7 @@ _SHUFFLE_COST = 100
 _HASHES_AT_ONCE = 1 << 16
 
 
+@frees_memory
 def _majority_bits(hashes: pa.Array) -> pa.Array:
     """For each list of 64-bit hashes, the bits that are set in more than half of them."""
     values, offsets = from_ragged(hashes)
@@ -174,10 +176,12 @@ def spanning_links(distinct: DataFrame, max_distance: int, side: int) -> DataFra
         .sortWithinPartitions("cell", "weight", "fingerprint")
         .select("*", point)
     )
-    return cells.mapInArrow(
-        lambda batches: (_forest(batch, max_distance) for batch in _whole_cells(batches)),
-        "a bigint, b bigint",
-    )
+
+    @frees_memory
+    def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_forest(batch, max_distance) for batch in _whole_cells(batches))
+
+    return cells.mapInArrow(forests, "a bigint, b bigint")
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = 4) -> DataFrame:
