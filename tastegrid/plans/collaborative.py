@@ -93,11 +93,15 @@ def cf_holdout_error(
     inputs = Inputs(spark, source)
     is_later = F.isnotnull("written_at") & (F.col("written_at") >= moment(cutoff))
     earlier, later = inputs.reviews.where(~is_later), inputs.reviews.where(is_later)
+    # Incomplete reviews rate nothing, but still tell who wrote and which pairs were seen.
+    known = materialize(ratings.menu_ratings(earlier, keep_incomplete=True).drop("n_reviews"))
+    given = materialize(ratings.restaurant_ratings(later, keep_incomplete=True).drop("n_reviews"))
+    mean = earlier.agg(F.avg("like_dislike")).first()[0]
     # Only the scores of users who wrote something later can be tested.
-    tested = materialize(ratings.active_users(inputs.users, later))
-    known = materialize(ratings.menu_ratings(earlier).drop("n_reviews"))
+    tested = materialize(ratings.active_users(inputs.users, given))
     near = neighborhoods(tested, inputs.places, Radius.meters(radius_m))
-    return evaluation.later_error(collaborative.fresh_cf_scores(near, known), earlier, later)
+    scores = collaborative.fresh_cf_scores(near, known.dropna())
+    return evaluation.later_error(scores, known, given.dropna(), mean)
 
 
 CF_HOLDOUT_ERROR_SQL = f"""WITH earlier AS (

@@ -49,6 +49,20 @@ def written_plans(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def run_plans(monkeypatch):
+    """The plan of everything that is written or collected."""
+    plans, collect = [], DataFrame.collect
+
+    def watched(rows):
+        plans.append(plan_of(rows))
+        return collect(rows)
+
+    before_each_write(monkeypatch, plans.append)
+    monkeypatch.setattr(DataFrame, "collect", watched)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
