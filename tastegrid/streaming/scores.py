stream_cf_scores: look up a batch's followers only once

Symptom: One batch of 2.5M reviews read 50.5M rows.
Evidence: The batch was scanned 9 times and the similarities 7 times, as each step looked up the followers again, even with no stored scores to revise.
Fix: Changed pairs and their followers are computed once per batch, and the first batch scores its writers directly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1221 -> 786 s, shuffle 2.58 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.65 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 204 -> 206 MB; at 6 GB of input CPU 8142 -> 6062 s, shuffle 25.11 -> 16.19 GB, spill 0.00 -> 0.00 GB, read 25.52 -> 11.76 GB, longest task 18 -> 27 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1192 -> 1032 s, shuffle 2.82 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 1.72 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 204 -> 206 MB.

@@ -108,13 +108,17 @@ def stream_cf_scores(
     scores = job.table("cf_scores", SCHEMAS[CF_SCORES], MergeRule(SCORE_KEY, ["predict"]))
 
     def affected_pairs(changed: DataFrame, batch: int) -> DataFrame:
+        if batch == 0:
+            # Nobody has scores to revise yet, and every writer is new.
+            return materialize(near.matching(_keys(changed, "user_id", "anchor_id")))
         news = changed.dropna().select(F.col("user_id").alias("target_user_id"), "restaurant_id")
-        followers = followed.matching(_keys(news, "target_user_id"))
+        news = materialize(news.distinct())
+        followers = materialize(followed.matching(_keys(news, "target_user_id")).drop("similarity"))
         concerned = materialize(_keys(followers.unionByName(changed, True), "user_id"))
         is_new = (F.min("since") == batch).alias("is_new")
         anchors = materialize(rated.matching(concerned).groupBy("user_id").agg(is_new))
         regulars = lookup(followers, anchors.where("NOT is_new"), ["user_id"], "left_semi")
-        reached = balanced_join(regulars, news.distinct(), ["target_user_id"])
+        reached = balanced_join(regulars, news, ["target_user_id"])
         reached = as_anchors(reached.select(*SCORE_KEY, F.lit(True).alias("is_reached")).distinct())
         anchors = as_anchors(anchors)
         pairs = near.matching(anchors.select("anchor_id")).join(anchors, "anchor_id")

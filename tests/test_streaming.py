@@ -1,6 +1,7 @@
 """Streams give the batch result in any order of arrival, across stops and restarts."""
 
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -96,6 +97,20 @@ def test_a_batch_writes_only_the_scores_that_it_affects(spark, tmp_path, monkeyp
     assert rows_of(spark.read.parquet(f"{tmp_path}/cf_scores/parts/{batch}")) == [(1, 20, 0.5)]
 
 
+def test_followers_are_looked_up_once_and_only_when_there_are_scores(spark, tmp_path, run_plans):
+    source = tables.write_tables(tmp_path / "source", tables.village(), skip="reviews")
+    # Made up for the test: repeated reviews, and some without a user, restaurant, menu or verdict.
+    first = [(1, 3, 10, None, 1), (1, 3, 10, None, 1), (2, 1), (3, None, 10, 101, 0)]
+    second = [(4, 3, 10, -1, 0), (4, 3, 10, -1, 0), (5, 3, 20, 201), (6, 3, None, 201, 1)]
+    for due, n_lookups, score in [(first, 0, 1.0), (second, 1, 0.5)]:
+        run_plans.clear()
+        tables.deliver(source, "reviews", due)
+        found = scores.stream_cf_scores(spark, source, str(tmp_path / "output"))
+        lookups = re.findall(r"Join \[target_user_id#\w+\].*LeftSemi", "".join(run_plans))
+        assert rows_of(found) == [(1, 10, score)]
+        assert len(lookups) == n_lookups
+
+
 def test_a_move_meets_only_the_menus_of_its_own_town(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "RANGE_BYTES", 2000)
     source = tables.write_tables(tmp_path / "source", tables.odd_world(), skip="user_moves")
