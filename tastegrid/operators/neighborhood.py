rater_stats: keep a cohort's anchor lists together

Symptom: The query shuffled 213 MB for 0.08 GB of input, and spilled.
Evidence: One shuffle by cohort and rater took 124 MB, as it scattered the copies of each anchor list over all partitions, where they compress badly.
Fix: Only crowded cohorts are split by rater, and the number of tasks grows with the rows that they expand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1198 -> 1061 s, shuffle 4.01 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.59 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 675 -> 742 MB; at 6 GB of input CPU 8189 -> 4949 s, shuffle 24.06 -> 9.00 GB, spill 41.58 -> 0.00 GB, read 3.82 -> 3.52 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 3859 -> 780 MB; with hot keys, at 1 GB of input CPU 1510 -> 1443 s, shuffle 4.11 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.60 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 1116 -> 1179 MB.

@@ -162,7 +162,11 @@ def crowded_cohorts(reach: Reach) -> Salt:
 
 
 def by_anchor_and_rater(
-    sent: DataFrame, *more_keys: str, needing: Column | None = None, crowded: Salt | None = None
+    sent: DataFrame,
+    *more_keys: str,
+    needing: Column | None = None,
+    crowded: Salt | None = None,
+    min_tasks: int = 1,
 ) -> GroupedData:
     """Expand the rows from `send_to_cohorts`, and group them with no further shuffle.
 
@@ -178,7 +182,7 @@ def by_anchor_and_rater(
         sent = sent.withColumn(crowded.name, F.pmod(F.xxhash64("user_id"), crowded.slices))
     rater = list(dict.fromkeys(["cohort", *share, "user_id"]))
     # Sorting the few packed rows keeps the groups that are being added to in the processor's cache.
-    packed = spread(sent, "cohort", *share).sortWithinPartitions(*rater)
+    packed = spread(sent, "cohort", *share, min_tasks=min_tasks).sortWithinPartitions(*rater)
     if needing is not None:
         lists = F.collect_set(F.when(needing, F.col("anchors")))
         wanted = F.flatten(lists.over(Window.partitionBy(*rater)))
@@ -190,9 +194,13 @@ def by_anchor_and_rater(
 
 def local_raters(near: DataFrame, rows: DataFrame, *more_keys: str) -> GroupedData:
     """Group `rows` by their `user_id` and by each anchor who has their restaurant nearby."""
-    keys = ["restaurant_id"]
-    sent = send_to_cohorts(near, rows, keys, find_salts(keys, near, rows))
-    return by_anchor_and_rater(sent, *more_keys)
+    reach = Reach.of(near, rows)
+    sent = send_to_cohorts(near, rows, ["restaurant_id"], reach.salts)
+    # A task holds all its groups in memory, so the tasks must grow with the expanded rows.
+    n_expanded = reach.summary.agg(total(F.col("n_anchors") * F.col("n_rows"))).first()[0]
+    return by_anchor_and_rater(
+        sent, *more_keys, crowded=crowded_cohorts(reach), min_tasks=n_expanded // COHORT_ROWS
+    )
 
 
 def nearby_rows(near: DataFrame, rows: DataFrame) -> DataFrame:
@@ -211,16 +219,18 @@ def own_ratings(near: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def rater_stats(near: DataFrame, ratings: DataFrame) -> DataFrame:
     """Describe each user's ratings within each anchor's neighbourhood."""
-    values = local_raters(near, ratings, "rating").agg(F.count("*").alias("n"))
+    values = local_raters(near, ratings.drop("menu_id"), "rating").agg(F.count("*").alias("n"))
+    # With the cohort and its slice among the keys, grouping again needs no shuffle.
+    keys = values.drop("rating", "n").columns
     return (
-        values.groupBy("cohort", "anchor_id", "user_id")
+        values.groupBy(*keys)
         .agg(
             F.sum("n").alias("n_ratings"),
             F.count("*").alias("n_distinct"),
             (F.sum(F.col("rating") * F.col("n")) / F.sum("n")).alias("mean_rating"),
             (F.count("*") == 1).alias("is_constant"),
         )
-        .drop("cohort")
+        .select("anchor_id", "user_id", "n_ratings", "n_distinct", "mean_rating", "is_constant")
     )
 
 

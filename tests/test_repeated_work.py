@@ -8,9 +8,10 @@ import pytest
 from tastegrid.functions.geo import Radius
 from tastegrid.inputs import Inputs
 from tastegrid.operators import collaborative, neighborhood, skew
+from tastegrid.plans import neighborhoods
 from tastegrid.plans.collaborative import cf_holdout_error
 from tests import tables
-from tests.support import plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql
 
 
 def scans_of(name, plans):
@@ -72,3 +73,22 @@ def test_votes_get_more_tasks_as_more_ratings_are_sent(spark, village_dir, monke
     sent = neighborhood.cohort_reach(near).join(ratings, "restaurant_id")
     votes = collaborative.Votes.of(near, ratings, inputs.table("user_comp"))
     assert int(last_shuffle(votes.rows())[-1]) == sent.count()
+
+
+def test_rater_stats_sends_an_ordinary_cohort_to_one_task(spark, village_dir):
+    stats = neighborhoods.rater_stats(spark, village_dir)
+    (key,) = last_shuffle(stats)[:-1]
+    assert key.startswith("cohort")
+    assert "menu_id" not in plan_of(stats)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rater_stats_splits_crowded_cohorts_of_odd_rows(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(neighborhood, "COHORT_ROWS", 300)
+    stats = neighborhoods.rater_stats(spark, odd_dir)
+    expected = run_sql(odd_dir, neighborhoods.RATER_STATS_SQL)
+    _, share, n_tasks = last_shuffle(stats)
+    assert share.startswith("slice")
+    assert int(n_tasks) == sum(expected["n_ratings"].to_pylist()) // 300
+    assert "Exchange" not in plan_of(stats).split("posexplode")[0]
+    assert_same_rows(stats, expected)
